@@ -48,10 +48,6 @@ def add_up(terms: Iterable[Column]) -> Column:
 
 
 def edges_below(number: Column, edges: Sequence[float]) -> Column:
-    """How many of the ascending `edges` lie strictly below the number; null for null."""
-    if not edges:
-        return F.when(number.isNotNull(), 0)
-    position = F.when(number <= edges[0], 0)
-    for index, edge in enumerate(edges[1:], start=1):
-        position = position.when(number <= edge, index)
-    return position.when(number > edges[-1], len(edges))
+    """How many of the `edges` lie strictly below the number; null for null."""
+    in_order = F.sort_array(F.array(*map(F.lit, edges), number))
+    return F.array_position(in_order, number).cast("int") - 1

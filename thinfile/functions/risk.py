@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +25,10 @@ def sigmoid(log_odds: Column) -> Column:
 
 def clip_probability(probability: Column) -> Column:
     """Limit to between 0 and 1. Null and NaN give null rather than an extreme."""
-    known = probability.isNotNull() & ~F.isnan(probability)
-    return F.when(known, F.least(F.greatest(probability, F.lit(0.0)), F.lit(1.0)))
+    # `greatest` skips null but keeps NaN, so null travels as NaN and the upper limit is applied to
+    # the negated value. Naming the probability just once keeps a model's formula from being copied.
+    at_least_zero = F.greatest(F.coalesce(probability, F.lit(math.nan)), F.lit(0.0))
+    return F.nanvl(-F.greatest(-at_least_zero, F.lit(-1.0)), F.lit(None))
 
 
 def risk_score(probability: Column) -> Column:

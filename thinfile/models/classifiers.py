@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import classification
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.draws import DEFAULT_SEED
 from thinfile.models.ensembles import BOOSTED_TREES, RANDOM_FOREST
 from thinfile.models.preprocessing import FEATURES, Preprocessor, balanced_weight, count_labels
 from thinfile.operators.cleaning import Medians
-from thinfile.schema import INPUTS, LABEL
+from thinfile.schema import LABEL
 from thinfile.sources import files
 from thinfile.workspace import freeze
 
@@ -37,7 +38,7 @@ _SAVED_AS = {
     BOOSTED_TREES: classification.GBTClassificationModel,
 }
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 10_000, 500_000
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 2_500, 500_000
 
 
 @dataclass(frozen=True)
@@ -68,9 +69,8 @@ class TrainedModel:
 
     def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Fill gaps as in training, and add the probability of repayment as the column `name`."""
-        return apply_classifier(self.classifier, self.preprocessor.vectorize(rows), name).drop(
-            FEATURES
-        )
+        vectors = self.preprocessor.vectorize(rows)
+        return apply_classifier(self.classifier, vectors, name).drop(FEATURES)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write or replace the model in `folder`. It counts as saved only once all of it is."""
@@ -90,33 +90,59 @@ class TrainedModel:
 
 
 @dataclass(frozen=True)
-class TrainingSet:
-    """Labelled rows turned into vectors once, for any number of fits."""
+class Experiment:
+    """Labelled rows, some of them `in_holdout`, turned into vectors once for any number of fits.
+
+    Preprocessing, class weights and models are learned from the rows outside the holdout alone.
+    """
 
     preprocessor: Preprocessor
     vectors: DataFrame
-    rows: int
+    label_counts: Mapping[int, int]
 
     @classmethod
-    def prepare(cls, rows: DataFrame, medians: Medians, key: str = "applicant_id") -> TrainingSet:
-        """Fit the preprocessing on labelled `rows` and store their vectors and balanced weights."""
-        label_counts = count_labels(rows)
-        total = sum(label_counts.values())
-        if not total:
+    def prepare(cls, rows: DataFrame, medians: Medians, key: str = "applicant_id") -> Experiment:
+        """Fit the preprocessing, and store each row's key, label, `in_holdout` and `features`."""
+        training_rows = rows.where(~F.col("in_holdout"))
+        label_counts = count_labels(training_rows)
+        if not any(label_counts.values()):
             raise ValueError("There are no labelled rows to learn from")
-        preprocessor = Preprocessor.fit(rows, medians)
-        laid_out = lay_out_for_fitting(rows.select(key, *INPUTS, LABEL), key, total)
-        weighted = laid_out.withColumn("weight", balanced_weight(label_counts))
-        return cls(preprocessor, freeze(as_examples(preprocessor.vectorize(weighted))), total)
+        preprocessor = Preprocessor.fit(training_rows, medians)
+        vectors = preprocessor.vectorize(rows).select(key, LABEL, "in_holdout", FEATURES)
+        stored = store_for_fitting(vectors, key, sum(label_counts.values()))
+        return cls(preprocessor, stored, label_counts)
+
+    @classmethod
+    def without_holdout(cls, rows: DataFrame, medians: Medians) -> Experiment:
+        """Learn from all of the labelled rows."""
+        return cls.prepare(rows.withColumn("in_holdout", F.lit(False)), medians)
+
+    @property
+    def train_rows(self) -> int:
+        """The number of rows outside the holdout."""
+        return sum(self.label_counts.values())
+
+    def examples(self, *, holdout: bool = False) -> DataFrame:
+        """The training or the holdout part as MLlib takes it, with class-balancing weights."""
+        part = self.vectors.where(F.col("in_holdout") == holdout)
+        return as_examples(part, balanced_weight(self.label_counts))
 
     def fit(self, name: str, settings: TrainingSettings = DEFAULT_SETTINGS) -> TrainedModel:
         """Fit one of `MODEL_NAMES`."""
         estimators = {
-            LOGISTIC_REGRESSION: lambda: logistic_regression(settings, self.rows),
-            RANDOM_FOREST: lambda: random_forest(settings),
-            BOOSTED_TREES: lambda: boosted_trees(settings),
+            LOGISTIC_REGRESSION: partial(logistic_regression, total_weight=self.train_rows),
+            RANDOM_FOREST: random_forest,
+            BOOSTED_TREES: boosted_trees,
         }
-        return TrainedModel(name, self.preprocessor, estimators[name]().fit(self.vectors))
+        classifier = estimators[name](settings).fit(self.examples())
+        return TrainedModel(name, self.preprocessor, classifier)
+
+    def predict(self, **models: TrainedModel) -> DataFrame:
+        """All rows with a column of probabilities per model, named by its keyword."""
+        scored = self.vectors
+        for name, model in models.items():
+            scored = apply_classifier(model.classifier, scored, name)
+        return scored.drop(FEATURES)
 
 
 def logistic_regression(
@@ -132,6 +158,7 @@ def logistic_regression(
         regParam=settings.penalty / total_weight,
         standardization=False,
         maxIter=settings.logistic_iterations,
+        tol=1e-4,
     )
 
 
@@ -163,10 +190,10 @@ def boosted_trees(settings: TrainingSettings) -> classification.GBTClassifier:
     )
 
 
-def as_examples(vectors: DataFrame) -> DataFrame:
+def as_examples(vectors: DataFrame, weight: Column) -> DataFrame:
     """The `features`, `label` and `weight` columns that MLlib's classifiers expect."""
     label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
-    return vectors.select(FEATURES, label, "weight")
+    return vectors.select(FEATURES, label, weight.alias("weight"))
 
 
 def apply_classifier(classifier: Classifier, vectors: DataFrame, name: str) -> DataFrame:
@@ -176,15 +203,15 @@ def apply_classifier(classifier: Classifier, vectors: DataFrame, name: str) -> D
     return classifier.transform(vectors).withColumn(name, probability).drop("_chances")
 
 
-def lay_out_for_fitting(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Order `count` rows by key within partitions sized for hundreds of short passes.
+def store_for_fitting(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Checkpoint about `count` rows, in key order, in partitions sized for many short passes.
 
     MLlib seeds its sampling by partition and position, so a fixed layout makes fits repeatable.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     busy_cores = min(cores, math.ceil(count / _FEWEST_TASK_ROWS))
     tasks = max(2, busy_cores, math.ceil(count / _MOST_TASK_ROWS))
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
+    return freeze(rows.repartition(tasks, key).sortWithinPartitions(key))
 
 
 def fit_side_by_side(

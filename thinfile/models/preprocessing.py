@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,32 +91,34 @@ class Preprocessor:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Fill gaps, and add the array `scaled`, `location_slot` and `occupation_slot`."""
-        scaled = F.array(*self.scaling.scaled().values()).alias("scaled")
-        encoded = _prepare(rows, self.medians).select(*rows.columns, scaled)
+        encoded = _prepare(rows, self.medians)
         for name, slot in SLOT_COLUMNS.items():
             keyed = encoded.withColumns({"input_name": F.lit(name), "category": F.col(name)})
             encoded = self.categories.join(keyed).withColumnRenamed("slot", slot)
-        return encoded.drop(*_CATEGORY_KEY)
+        scaled = F.array(*self.scaling.scaled().values()).alias("scaled")
+        return encoded.select(*rows.columns, scaled, *SLOT_COLUMNS.values())
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Fill gaps and add the MLlib vector `features`, in which undefined entries are 0."""
         first_slot = len(self.scaling.centers)
-        numbers = {f"_x{n}": F.coalesce(F.col("scaled")[n], F.lit(0.0)) for n in range(first_slot)}
-        indexes = []
+        numbers = array_to_vector(F.transform("scaled", lambda x: F.coalesce(x, F.lit(0.0))))
+        parts = [numbers.alias("_numbers", metadata=_plain_vector(first_slot))]
         for name, slot in SLOT_COLUMNS.items():
             # An unseen value takes the index after the last, which the encoder drops.
             count = self.category_counts[name]
             nominal = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
             index = F.coalesce(F.col(slot) - first_slot, F.lit(count)).cast("double")
-            indexes.append(index.alias(slot, metadata=nominal))
+            parts.append(index.alias(slot, metadata=nominal))
             first_slot += count
-        indexed = self.encode(rows).withColumns(numbers).select(*rows.columns, *numbers, *indexes)
+        indexed = self.encode(rows).select(*rows.columns, *parts)
 
         slots = list(SLOT_COLUMNS.values())
         indicators = [f"_{slot}s" for slot in slots]
         encoder = OneHotEncoder(inputCols=slots, outputCols=indicators).fit(indexed)
-        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=FEATURES)
-        return assembler.transform(encoder.transform(indexed)).select(*rows.columns, FEATURES)
+        assembler = VectorAssembler(inputCols=["_numbers", *indicators], outputCol=FEATURES)
+        # Trees test a number much faster than a category, and for 0 or 1 the two are the same.
+        features = F.col(FEATURES).alias(FEATURES, metadata=_plain_vector(self.width))
+        return assembler.transform(encoder.transform(indexed)).select(*rows.columns, features)
 
     def save(self, folder: str) -> None:
         """Write or replace `statistics.json` and the `categories` table in `folder`."""
@@ -159,3 +162,8 @@ def balanced_weight(label_counts: Mapping[int, float]) -> Column:
 
 def _prepare(rows: DataFrame, medians: Medians) -> DataFrame:
     return fill_gaps(rows, medians).withColumns(derived_features())
+
+
+def _plain_vector(size: int) -> dict[str, dict[str, int]]:
+    """Column metadata that tells MLlib a vector's size and nothing else."""
+    return {"ml_attr": {"num_attrs": size}}

@@ -39,9 +39,10 @@ class Scorecard:
     def from_table(cls, table: DataFrame) -> Scorecard:
         """Load from a table of `term`, `center`, `spread` and `weight`."""
         rows = model_rows(table.select("term", "center", "spread", "weight"), MAX_TERMS)
-        if any(None in row for row in rows):
+        terms = [Term(*row) for row in rows]
+        if any(None in term for term in terms):
             raise ValueError("The scorecard has terms without a center, spread or weight")
-        return cls(tuple(sorted(Term(*row) for row in rows)))
+        return cls(tuple(sorted(terms)))
 
     def contributions(self) -> dict[str, Column]:
         """Each term's contribution to the row's log odds."""

@@ -24,7 +24,7 @@ from thinfile.workspace import freeze
 CELL_ROWS = 4096
 
 _MAX_FAN_OUT = 8
-_SEEKERS_PER_BLOCK = 16
+_SEEKERS_PER_BLOCK = 64
 _NEAREST_FIRST = ("distance", "neighbour_id")
 
 
@@ -39,7 +39,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each seeker's `count` nearest candidates among those with equal non-null `by` columns.
 
-    Both sides have a bigint `id` and the double columns `axes`; candidates also have an int `tag`
+    Both sides have a bigint `id` and the double columns `axes`; candidates also have a `tag`
     that is passed through. The result has `id`, `rank`, `neighbour_id`, `tag` and the Euclidean
     `distance`. Of several candidates tied for the last place, any may be returned.
     """
@@ -49,7 +49,7 @@ def nearest_neighbours(
     points = _as_points(seekers, by, axes)
 
     at_home = freeze(cells.closest(points.withColumn("root", F.col("cell"))))
-    first_found = freeze(cells.search(at_home))
+    first_found = freeze(cells.search(at_home.withColumn("bound", F.lit(np.inf))))
     bounds = first_found.groupBy("id").agg(F.max("distance").alias("bound"))
     from_root = at_home.join(bounds, "id").select(
         "id", *axes, "bound", F.col("cell").alias("home"), F.col("root").alias("cell")
@@ -116,23 +116,25 @@ class _Cells:
         shards = Lookup(demand, ["cell"])
         shard = F.pmod(F.xxhash64("id"), F.col("shards"))
         every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        visitors = shards.join(visits).select("cell", shard.alias("shard"), "id", *self.axes)
+        visitors = shards.join(visits).select(
+            "cell", shard.alias("shard"), "id", "bound", *self.axes
+        )
         hosts = shards.join(self.candidates, "inner").withColumn("shard", every_shard)
-        axes, count = list(self.axes), self.count
+        axes, count, tag_type = list(self.axes), self.count, dict(hosts.dtypes)["tag"]
         return (
             visitors.groupBy("cell", "shard")
             .cogroup(hosts.groupBy("cell", "shard"))
             .applyInArrow(
                 lambda seekers, candidates: _search_cell(seekers, candidates, axes, count),
-                "id bigint, neighbour_id bigint, tag int, distance double",
+                f"id bigint, neighbour_id bigint, tag {tag_type}, distance double",
             )
         )
 
     def _gap(self, part: Column) -> Column:
         """The distance from the row's point to the bounding box of a part."""
         gaps = [
-            F.greatest(part["low"][n] - F.col(axis), F.col(axis) - part["high"][n], F.lit(0.0))
-            for n, axis in enumerate(self.axes)
+            F.col(axis) - F.least(F.greatest(axis, part[f"{axis}_low"]), part[f"{axis}_high"])
+            for axis in self.axes
         ]
         return F.sqrt(add_up(gap * gap for gap in gaps))
 
@@ -179,40 +181,55 @@ def _parts_by_parent(points: DataFrame, axes: Sequence[str]) -> DataFrame:
         .groupBy("parent", "cell")
         .agg(
             F.count("*").alias("rows"),
-            F.array(*map(F.min, axes)).alias("low"),
-            F.array(*map(F.max, axes)).alias("high"),
+            *(F.min(axis).alias(f"{axis}_low") for axis in axes),
+            *(F.max(axis).alias(f"{axis}_high") for axis in axes),
         )
     )
-    parts = F.collect_list(F.struct("cell", "rows", "low", "high"))
+    parts = F.collect_list(F.struct(*boxes.drop("parent").columns))
     return boxes.groupBy("parent").agg(parts.alias("parts")).withColumnRenamed("parent", "cell")
 
 
 def _search_cell(
     seekers: pa.Table, candidates: pa.Table, axes: Sequence[str], count: int
 ) -> pa.Table:
-    """Compare one shard of seekers with one cell, a cache-sized block of seekers at a time."""
-    candidates = candidates.sort_by("id")
-    count = min(count, candidates.num_rows)
-    seeker_axes = [seekers[axis].to_numpy() for axis in axes]
-    candidate_axes = [candidates[axis].to_numpy() for axis in axes]
-    chosen = np.empty((seekers.num_rows, count), dtype=np.int64)
-    squares = np.empty((seekers.num_rows, count))
-    for start in range(0, seekers.num_rows, _SEEKERS_PER_BLOCK):
+    """Each seeker's nearest candidates of one cell, as far as they are within its `bound`."""
+    sought, offered = (
+        np.column_stack([side[axis].to_numpy() for axis in axes]) for side in (seekers, candidates)
+    )
+    bounds, ids = seekers["bound"].to_numpy(), candidates["id"].to_numpy()
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for start in range(0, len(sought) if len(offered) else 0, _SEEKERS_PER_BLOCK):
         block = slice(start, start + _SEEKERS_PER_BLOCK)
         with np.errstate(over="ignore", invalid="ignore"):
-            table = sum((x[block, None] - y) ** 2 for x, y in zip(seeker_axes, candidate_axes))
-        # Infinity marks the candidates already taken, so overflowed distances stay just below it.
-        np.fmin(table, np.finfo(float).max, out=table)
-        lines = np.arange(len(table))
-        for place in range(count):
-            best = table.argmin(axis=1)
-            chosen[block, place], squares[block, place] = best, table[lines, best]
-            table[lines, best] = np.inf
+            who, whom = _shortlist(sought[block], offered, bounds[block], count)
+            distances = np.sqrt(((sought[block][who] - offered[whom]) ** 2).sum(axis=1))
+        places = np.arange(len(who)) - np.searchsorted(who, who)
+        best = np.lexsort((ids[whom], distances, who))[places < count]
+        found.append((start + who[best], whom[best], distances[best]))
+    who, whom, distances = map(np.concatenate, zip(*found))
     return pa.table(
         {
-            "id": np.repeat(seekers["id"].to_numpy(), count),
-            "neighbour_id": candidates["id"].take(chosen.ravel()),
-            "tag": candidates["tag"].take(chosen.ravel()),
-            "distance": np.sqrt(squares.ravel()),
+            "id": seekers["id"].take(who),
+            "neighbour_id": ids[whom],
+            "tag": candidates["tag"].take(whom),
+            "distance": distances,
         }
     )
+
+
+def _shortlist(
+    sought: np.ndarray, offered: np.ndarray, bounds: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of positions, by seeker, that are worth measuring exactly.
+
+    One matrix product gives all squared distances, less each seeker's own squared length. It loses
+    digits to cancellation, so the limits are widened by more than it can lose.
+    """
+    own, theirs = np.einsum("ij,ij->i", sought, sought), np.einsum("ij,ij->i", offered, offered)
+    estimates = (-2 * sought) @ offered.T
+    estimates += theirs
+    limits = bounds**2 - own
+    if np.isinf(bounds).any() and len(offered) > count:
+        limits = np.partition(estimates, count - 1, axis=1)[:, count - 1]
+    too_far = estimates > (limits + 1e-13 * (own + theirs.max()))[:, None]
+    return np.divmod(np.flatnonzero(~too_far), len(offered))

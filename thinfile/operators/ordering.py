@@ -25,36 +25,28 @@ _GROUP, _SLICE, _POSITION = "_group", "_slice", "_position"
 
 def number_rows(rows: DataFrame, *, by: Sequence[str], order: Order) -> DataFrame:
     """Add `rank`, from 1 within each group, and `group_rows`, the size of the group."""
-    numbered = number_runs(_slices(rows, by, order), by=by, run=_SLICE, position=_POSITION)
-    return numbered.drop(_SLICE, _POSITION)
+    sliced = _slices(rows, by, order)
+    offsets, key = _run_offsets(sliced, _GROUP, _SLICE, _POSITION), [_GROUP, _SLICE]
+    # Without groups there is just one offset per slice, so there is no size to check.
+    placed = Lookup(offsets, key).join(sliced) if by else sliced.join(F.broadcast(offsets), key)
+    return placed.select(*rows.columns, *_rank_columns(_POSITION))
 
 
-def number_runs(rows: DataFrame, *, by: Sequence[str], run: str, position: str) -> DataFrame:
+def number_runs(rows: DataFrame, *, by: str, run: str, position: str) -> DataFrame:
     """As `number_rows`, for stored rows that are already laid out in order.
 
-    A group consists of runs that follow each other by the column `run`. Within a run, `position`
-    goes up in steps of one.
+    A group, which shares the non-null column `by`, consists of runs that follow each other by the
+    column `run`. Within a run, `position` goes up in steps of one.
     """
-    grouped = rows.withColumn(_GROUP, _group_key(by))
-    runs = grouped.groupBy(_GROUP, run).agg(
-        F.count("*").alias("run_rows"), F.max(position).alias("run_end")
-    )
-    group = Window.partitionBy(_GROUP)
-    offsets = runs.select(
-        _GROUP,
-        run,
-        (F.sum("run_rows").over(group.orderBy(run)) - F.col("run_end")).alias("_offset"),
-        F.sum("run_rows").over(group).alias("group_rows"),
-    )
-    rank = (F.col(position) + F.col("_offset")).alias("rank")
-    return Lookup(offsets, [_GROUP, run]).join(grouped).select(*rows.columns, rank, "group_rows")
+    placed = Lookup(_run_offsets(rows, by, run, position), [by, run]).join(rows)
+    return placed.select(*rows.columns, *_rank_columns(position))
 
 
 def with_running_totals(
     rows: DataFrame, amounts: Sequence[str], *, by: Sequence[str], order: Order
 ) -> DataFrame:
     """Add `<amount>_so_far`, including the row itself, and the group's `<amount>_total`."""
-    sliced = _slices(rows, by, order).withColumn(_GROUP, _group_key(by))
+    sliced = _slices(rows, by, order)
     group = Window.partitionBy(_GROUP)
     run = Window.partitionBy(_GROUP, _SLICE)
     up_to_row = run.orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -85,7 +77,7 @@ def with_previous(rows: DataFrame, value: str, *, by: Sequence[str], order: Orde
     If every row has a value this is `lag`. Over a union of versions, which have a value, and
     events, which have none, it is an as-of join.
     """
-    sliced = _slices(rows, by, order).withColumn(_GROUP, _group_key(by))
+    sliced = _slices(rows, by, order)
 
     # A slice opens with the one group that may need a value from before, and closes with the one
     # value that later slices may need.
@@ -128,12 +120,28 @@ def top_rows(rows: DataFrame, count: int, *, by: Sequence[str], order: Order) ->
 
 
 def _slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    # Range borders come from a sample, so the layout is checkpointed before it is read twice.
     ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    layout = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    layout = {
+        # As a join key, a struct matches nulls inside it.
+        _GROUP: F.struct(*by) if by else F.lit(0),
+        _SLICE: F.spark_partition_id(),
+        _POSITION: F.monotonically_increasing_id(),
+    }
+    # Range borders come from a sample, so the layout is checkpointed before it is read twice.
     return freeze(ordered.withColumns(layout))
 
 
-def _group_key(by: Sequence[str]) -> Column:
-    """One join key for the group, under which nulls are equal."""
-    return F.struct(*by) if by else F.lit(0)
+def _run_offsets(rows: DataFrame, by: str, run: str, position: str) -> DataFrame:
+    """For each run, what turns its positions into ranks, and the size of its group."""
+    runs = rows.groupBy(by, run).agg(F.count("*").alias("run_rows"), F.max(position).alias("end"))
+    group = Window.partitionBy(by)
+    return runs.select(
+        by,
+        run,
+        (F.sum("run_rows").over(group.orderBy(run)) - F.col("end")).alias("_offset"),
+        F.sum("run_rows").over(group).alias("group_rows"),
+    )
+
+
+def _rank_columns(position: str) -> list[Column]:
+    return [(F.col(position) + F.col("_offset")).alias("rank"), F.col("group_rows")]

@@ -15,11 +15,12 @@ from thinfile.functions.numbers import finite, read_number, whole
 from thinfile.functions.validation import is_valid
 from thinfile.schema import HEADER_TEXT, INPUTS, OCCUPATION, RECORD_COLUMNS, RECORD_TYPES, ddl
 
-# Any JSON value can be read as text. Only for the free-text occupation does it matter whether the
-# text was a JSON string, so that field keeps its JSON type.
-_PAYLOAD_FIELDS = {**dict.fromkeys(INPUTS, "string"), OCCUPATION: "variant", "seal": "string"}
+_PAYLOAD_FIELDS = dict.fromkeys((*INPUTS, "seal"), "string")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# How JSON values other than strings begin when they are read as text.
+_NON_STRING_LOOK = r'\A(?:[-0-9\[{"]|true\z|false\z)'
+
 
 def with_cells(lines: DataFrame) -> DataFrame:
     """Add `cells`, the split `csv_line`, which is null if the line's quoting is broken."""
@@ -74,14 +75,21 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
     texts = {name: F.col(f"body.{name}") for name in INPUTS}
-    is_string = F.schema_of_variant(texts[OCCUPATION]) == "STRING"
-    texts[OCCUPATION] = F.when(is_string, texts[OCCUPATION].cast("string"))
+    # Of the inputs, only free text would pass as valid if it came from another kind of JSON value.
+    texts[OCCUPATION] = _if_json_string(OCCUPATION, texts[OCCUPATION])
     typed = _with_typed_columns(opened, texts).withColumns(
         {"is_readable": F.col("body").isNotNull(), "is_valid": is_valid()}
     )
     return typed.drop("payload", "items", "body")
 
 
+def _if_json_string(name: str, text: Column) -> Column:
+    """A payload field's text if it was a JSON string. Only doubtful texts are parsed again."""
+    typed = F.from_json("payload", f"{name} variant", _STRICT_JSON)[name]
+    is_string = (F.schema_of_variant(typed) == "STRING") & (typed.cast("string") == text)
+    return F.when(~text.rlike(_NON_STRING_LOOK), text).when(is_string, text)
+
+
 def _with_typed_columns(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
     narrowing = {"int": whole, "double": finite}
     numeric = [name for name in texts if RECORD_TYPES[name] in narrowing]

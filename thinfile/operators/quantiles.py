@@ -28,6 +28,9 @@ SKETCH_ACCURACY = 1000
 _BINS_PER_DOUBLING = 64
 _FINE_BINS_PER_SCAN = 2**17
 
+# Every double other than zero is above two to this power.
+_SMALLEST_EXPONENT = -1075
+
 
 class _Bin(NamedTuple):
     low: float
@@ -44,9 +47,7 @@ class OrderStatistics:
     def __init__(self, rows: DataFrame, series: Mapping[Hashable, Column]) -> None:
         self._rows = rows
         self._series = dict(series)
-        magnitude = F.floor(F.log2(F.abs(F.col("value").cast("double"))) * _BINS_PER_DOUBLING)
-        histograms = self._count(list(series.values()), [F.col("value") > 0, magnitude])
-        self._bins = dict(zip(series, histograms))
+        self._bins = self._count(list(series), _magnitude_bin(F.col("value")))
 
     @property
     def counts(self) -> dict[Hashable, int]:
@@ -57,47 +58,54 @@ class OrderStatistics:
         """Each series' values at the given positions, counted from 1 in ascending order."""
         while True:
             found = {name: self._bins_at(name, wanted) for name, wanted in positions.items()}
-            unsettled = [
-                (name, part)
+            wide = {
+                name: sorted({part for part in bins if part.low < part.high})
                 for name, bins in found.items()
-                for part in sorted(set(bins))
-                if part.low < part.high
-            ]
-            if not unsettled:
+            }
+            if not any(wide.values()):
                 return {name: [part.low for part in bins] for name, bins in found.items()}
-            self._subdivide(unsettled)
+            self._subdivide({name: bins for name, bins in wide.items() if bins})
 
     def _bins_at(self, name: Hashable, positions: Sequence[int]) -> list[_Bin]:
         bins = self._bins[name]
         ends = list(accumulate(part.rows for part in bins))
         return [bins[bisect_left(ends, position)] for position in positions]
 
-    def _subdivide(self, targets: Sequence[tuple[Hashable, _Bin]]) -> None:
-        inside = [
-            F.when(self._series[name].between(part.low, part.high), self._series[name])
-            for name, part in targets
-        ]
-        low = F.lit([part.low for _, part in targets])[F.col("series")]
-        width = F.lit([part.high - part.low for _, part in targets])[F.col("series")]
-        steps = max(2, _FINE_BINS_PER_SCAN // len(targets))
-        histograms = self._count(inside, [F.floor((F.col("value") - low) / width * steps)])
-        for (name, part), finer in zip(targets, histograms):
-            index = self._bins[name].index(part)
-            self._bins[name][index : index + 1] = finer
-
-    def _count(self, values: Sequence[Column], bin_key: Sequence[Column]) -> list[list[_Bin]]:
-        """One ascending histogram per expression; `bin_key` must group adjacent values."""
+    def _subdivide(self, targets: Mapping[Hashable, Sequence[_Bin]]) -> None:
+        most = max(map(len, targets.values()))
+        steps = max(2, _FINE_BINS_PER_SCAN // sum(map(len, targets.values())))
+        lows = F.lit([[part.low for part in bins] for bins in targets.values()])[F.col("series")]
+        highs = F.lit([[part.high for part in bins] for bins in targets.values()])[F.col("series")]
+
+        def finer_bin(index: int) -> Column:
+            value, low, high = F.col("value"), F.get(lows, index), F.get(highs, index)
+            step = F.floor((value - low) / (high - low) * steps)
+            return F.when(value.between(low, high), step * most + index)
+
+        histograms = self._count(list(targets), F.coalesce(*map(finer_bin, range(most))))
+        for name, finer in histograms.items():
+            self._bins[name] = sorted([*set(self._bins[name]) - set(targets[name]), *finer])
+
+    def _count(self, names: Sequence[Hashable], bin_key: Column) -> dict[Hashable, list[_Bin]]:
+        """Ascending histograms by `bin_key`, which groups adjacent values; null skips a value."""
+        values = F.array(*(self._series[name] for name in names))
         counted = (
-            self._rows.select(F.posexplode(F.array(*values)).alias("series", "value"))
+            self._rows.select(F.posexplode(values).alias("series", "value"))
             .where(F.col("value").isNotNull())
-            .groupBy("series", *bin_key)
-            .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n"))
-            .select("series", "low", "high", "n")
+            .groupBy("series", bin_key.alias("bin"))
+            .agg(F.min("value"), F.max("value"), F.count("*"))
         )
-        histograms: list[list[_Bin]] = [[] for _ in values]
-        for series, *part in sorted(counted.collect()):
-            histograms[series].append(_Bin(*part))
-        return histograms
+        histograms: dict[Hashable, list[_Bin]] = {name: [] for name in names}
+        for series, key, *part in counted.collect():
+            if key is not None:
+                histograms[names[series]].append(_Bin(*part))
+        return {name: sorted(bins) for name, bins in histograms.items()}
+
+
+def _magnitude_bin(value: Column) -> Column:
+    """Bins about one percent wide on either side of zero, which is a bin of its own."""
+    doublings = F.log2(F.abs(value.cast("double"))) - _SMALLEST_EXPONENT
+    return F.coalesce(F.floor(F.signum(value) * doublings * _BINS_PER_DOUBLING), F.lit(0))
 
 
 def exact_quantiles(

@@ -82,7 +82,7 @@ def draw_holdout(
 
 
 def apportion(seats: int, sizes: Mapping[Hashable, int]) -> dict[Hashable, int]:
-    """Share out seats in proportion to sizes by largest remainder, earlier entries first on ties."""
+    """Share out seats in proportion to sizes by largest remainder, the earlier first on ties."""
     total = sum(sizes.values()) or 1
     quotas = {name: seats * size // total for name, size in sizes.items()}
     by_remainder = sorted(sizes, key=lambda name: -(seats * sizes[name] % total))

@@ -41,7 +41,8 @@ def bootstrap_metrics(
         bounds = []
         for cells in counts.to_numpy():
             size = cells.sum()
-            tp, fp, fn, tn = np.random.default_rng(seed).multinomial(size, cells / size, resamples).T
+            draw = np.random.default_rng(seed)
+            tp, fp, fn, tn = draw.multinomial(size, cells / size, resamples).T
             metrics = (tp + tn) / size, 2 * tp / np.maximum(2 * tp + fp + fn, 1)
             bounds.append([np.quantile(values, tails) for values in metrics])
         return pd.DataFrame(bounds, columns=["accuracy", "f1"])

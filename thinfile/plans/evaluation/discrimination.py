@@ -18,7 +18,8 @@ def measure_ranking(loans: DataFrame) -> DataFrame:
 
     Pairs of a repaid and a defaulted loan are counted from running totals, never formed.
     """
-    counts = outcomes_by_probability(loans).withColumn("defaulted", F.col("loans") - F.col("repaid"))
+    defaulted = F.col("loans") - F.col("repaid")
+    counts = outcomes_by_probability(loans).withColumn("defaulted", defaulted)
     running = with_running_totals(
         counts, ["repaid", "defaulted"], by=["model_version"], order=["probability"]
     )

@@ -120,7 +120,8 @@ def _with_donors(rows: DataFrame, size: int, repeats: int, seed: int) -> DataFra
     following = [F.lead("own", step).over(circle) for step in steps]
     first_seats = [F.nth_value("own", step).over(whole_circle) for step in steps]
     donors = F.slice(F.array_compact(F.array(*following, *first_seats)), 1, len(steps))
-    return seated.withColumn("donors", donors).select(*rows.columns, F.explode("donors").alias("donor"))
+    paired = seated.withColumn("donors", donors)
+    return paired.select(*rows.columns, F.explode("donors").alias("donor"))
 
 
 def saved_model_report(spark: SparkSession, data_dir: str) -> DataFrame:

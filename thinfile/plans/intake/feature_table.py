@@ -75,12 +75,10 @@ def audit_imputation(applicants: DataFrame) -> DataFrame:
 
 def preview_features(applicants: DataFrame, rows: int = 10) -> DataFrame:
     """A few cleaned columns of the applicants with the lowest ids, and the size of the table."""
-    medians = exact_medians(applicants, (UPI, AMOUNT, INCOME))
-    first = fill_gaps(applicants.orderBy("applicant_id").limit(rows), medians)
+    features = clean_applicants(applicants, (UPI, AMOUNT, INCOME)).withColumns(derived_features())
     total_rows = applicants.agg(F.count("*")).scalar().alias("total_rows")
-    return first.withColumns(derived_features()).select(
-        "applicant_id", UPI, INCOME, "digital_activity_score", "is_underbanked", total_rows
-    )
+    shown = "applicant_id", UPI, INCOME, "digital_activity_score", "is_underbanked", total_rows
+    return features.select(*shown).orderBy("applicant_id").limit(rows)
 
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ PERCENT_POINTS = (5, 25, 50, 75, 95)
 
 
 def report_by_day(history: DataFrame) -> DataFrame:
-    """Each UTC day's predictions, distinct applicants, risk mix, and daily and weekly mean score."""
+    """Each UTC day's predictions, distinct applicants, risk mix and 1- and 7-day mean score."""
     score = F.col("score")
     days = (
         history.withColumn("score", risk_score(F.col("logged_probability")))
@@ -78,9 +78,8 @@ def sketch_probabilities(
         )
     )
     by_point = F.map_from_arrays(F.lit(list(percent_points)), "quantiles")
-    return sketches.select("*", F.explode(by_point).alias("percent_point", "quantile_value")).select(
-        "log_month", LOCATION, "percent_point", "predictions", "quantile_value"
-    )
+    points = sketches.select("*", F.explode(by_point).alias("percent_point", "quantile_value"))
+    return points.select("log_month", LOCATION, "percent_point", "predictions", "quantile_value")
 
 
 def daily_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def find_frequent_requesters(requests: DataFrame, share: float = 0.002) -> DataF
         F.expr(f"approx_top_k(applicant_id, {candidates}, {tracked})").alias("top"),
         F.count("*").alias("total_rows"),
     )
-    estimates = summary.select(F.inline("top").alias("applicant_id", "estimated_rows"), "total_rows")
+    top = F.inline("top").alias("applicant_id", "estimated_rows")
+    estimates = summary.select(top, "total_rows")
     return estimates.where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
 
 

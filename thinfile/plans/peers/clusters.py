@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from thinfile.functions.draws import DEFAULT_SEED
 from thinfile.functions.numbers import add_up
 from thinfile.functions.validation import is_valid
-from thinfile.models.classifiers import lay_out_for_fitting
+from thinfile.models.classifiers import store_for_fitting
 from thinfile.models.preprocessing import Scaling
 from thinfile.schema import NUMERIC_INPUTS
 from thinfile.sources.tables import read_table
-from thinfile.workspace import freeze
 
 _AXES = range(len(NUMERIC_INPUTS))
 
@@ -26,20 +25,32 @@ def cluster_applicants(
     Returns each one's `cluster_no`, from 0, and the `distance` to that cluster's mean.
     """
     valid = applicants.where(is_valid()).select("applicant_id", *NUMERIC_INPUTS)
-    rows = valid.count()
+    sizes = valid.agg(F.count("*"), F.approx_count_distinct(F.hash(*NUMERIC_INPUTS)))
+    rows, distinct = sizes.first()
     scaled = Scaling.fit(valid, NUMERIC_INPUTS).scaled()
     point = F.array(*(F.coalesce(value, F.lit(0.0)) for value in scaled.values())).alias("point")
-    points = freeze(lay_out_for_fitting(valid, "applicant_id", rows).select("applicant_id", point))
-    if rows:
-        k_means = KMeans(featuresCol="point", predictionCol="cluster_no", k=clusters, seed=seed)
-        # Centres that move by less than a hundredth of a standard deviation have settled.
-        assigned = k_means.setMaxIter(100).setTol(0.01).fit(points).transform(points)
-        assigned = _use_every_cluster(assigned, clusters)
-    else:
-        assigned = points.withColumn("cluster_no", F.lit(0))
+    points = store_for_fitting(valid.select("applicant_id", point), "applicant_id", rows)
+    assigned = _use_every_cluster(_k_means(points, min(clusters, distinct), seed), clusters)
     return _with_distance(assigned).select("applicant_id", "cluster_no", "distance")
 
 
+def _k_means(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    if clusters < 2:
+        return points.withColumn("cluster_no", F.lit(0))
+    k_means = KMeans(
+        featuresCol="point",
+        predictionCol="cluster_no",
+        k=clusters,
+        # MLlib fails if seeding finds fewer than k centres, and one step may find only one.
+        initSteps=clusters - 1,
+        # Centres that move by less than a hundredth of a standard deviation have settled.
+        tol=0.01,
+        maxIter=100,
+        seed=seed,
+    )
+    return k_means.fit(points).transform(points)
+
+
 def _use_every_cluster(assigned: DataFrame, clusters: int) -> DataFrame:
     """Give each empty cluster the worst-placed point of a cluster that has different points.
 
@@ -47,7 +58,8 @@ def _use_every_cluster(assigned: DataFrame, clusters: int) -> DataFrame:
     """
     used = {number for (number,) in assigned.select("cluster_no").distinct().collect()}
     for number in sorted(set(range(clusters)) - used):
-        mixed = assigned.groupBy("cluster_no").agg((F.min("point") != F.max("point")).alias("mixed"))
+        is_mixed = (F.min("point") != F.max("point")).alias("mixed")
+        mixed = assigned.groupBy("cluster_no").agg(is_mixed)
         movable = _with_distance(assigned).join(F.broadcast(mixed), "cluster_no").where("mixed")
         worst = movable.orderBy(F.desc("distance"), "applicant_id").first()
         if worst is None:
@@ -61,8 +73,8 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
     mean = F.array(*(F.avg(F.col("point")[axis]) for axis in _AXES))
     one_per_cluster = assigned.groupBy("cluster_no").agg(mean.alias("mean"))
     gaps = [F.col("point")[axis] - F.col("mean")[axis] for axis in _AXES]
-    distance = F.sqrt(add_up(gap * gap for gap in gaps))
-    return assigned.join(F.broadcast(one_per_cluster), "cluster_no").withColumn("distance", distance)
+    placed = assigned.join(F.broadcast(one_per_cluster), "cluster_no")
+    return placed.withColumn("distance", F.sqrt(add_up(gap * gap for gap in gaps)))
 
 
 def applicant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def _write_outputs(lines: DataFrame, folder: str) -> dict[str, Any]:
         compared.write.parquet(outputs["enriched_customers"], mode="overwrite")
         raw_rows = records.count()
 
-    enriched = lines.sparkSession.read.schema(compared.schema).parquet(outputs["enriched_customers"])
+    enriched = lines.sparkSession.read.parquet(outputs["enriched_customers"])
     reports = {
         "top_segments": location_leaders(enriched).orderBy(LOCATION, "segment_rank"),
         "location_summary": summarize_locations(benchmarks.by_location.table).orderBy(LOCATION),

@@ -66,7 +66,8 @@ def find_income_outliers(applicants: DataFrame, fence: float = OUTLIER_FENCE) ->
         .agg(quartile(1).alias("q1"), quartile(3).alias("q3"), F.sum("count").alias("peers"))
     )
     reach = fence * (F.col("q3") - F.col("q1"))
-    direction = F.when(income < F.col("q1") - reach, "low").when(income > F.col("q3") + reach, "high")
+    is_low, is_high = income < F.col("q1") - reach, income > F.col("q3") + reach
+    direction = F.when(is_low, "low").when(is_high, "high")
     judged = Lookup(quartiles, PEER_GROUP).join(earners, "inner").withColumn("direction", direction)
     return judged.where(F.col("direction").isNotNull())
 

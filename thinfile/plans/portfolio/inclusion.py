@@ -37,7 +37,8 @@ def count_underbanked(applicants: DataFrame) -> DataFrame:
         .agg(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
     )
     levels = finest.cube(LOCATION, OCCUPATION).agg(
-        F.grouping_id().cast("int").alias("level"), *(F.sum(name).alias(name) for name in conditions)
+        F.grouping_id().cast("int").alias("level"),
+        *(F.sum(name).alias(name) for name in conditions),
     )
     return levels.fillna("all", [LOCATION, OCCUPATION]).select(
         F.lit(_LEVELS)[F.col("level")].alias("grouped_by"),

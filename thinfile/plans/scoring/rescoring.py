@@ -33,7 +33,7 @@ class ScoreTable:
             self._table.upsert(self._score(as_first_versions(applicants.where(is_valid()))))
 
     def apply(self, updates: DataFrame) -> DataFrame:
-        """Rescore the updated applicants; returns their old and new score and the kind of change."""
+        """Rescore the updated applicants, and return how each one's score has changed."""
         latest = self._score(latest_updates(updates))
         compared = freeze(self._table.compare(latest, UPDATE_ORDER))
         self._table.upsert(compared.where("is_newer").select(*_STORED_COLUMNS))
@@ -47,7 +47,10 @@ class ScoreTable:
             .otherwise("changed")
         )
         return compared.select(
-            "applicant_id", old.alias("old_score"), new.alias("new_score"), kind.alias("change_kind")
+            "applicant_id",
+            old.alias("old_score"),
+            new.alias("new_score"),
+            kind.alias("change_kind"),
         )
 
     def current(self) -> DataFrame:

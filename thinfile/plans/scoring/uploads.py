@@ -41,7 +41,13 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     return typed.withColumn("verdict", F.when(is_data, verdict.otherwise("malformed")))
 
 
-def score_uploads(lines: DataFrame, model: Model, folder: str, log: PredictionLog) -> DataFrame:
+def score_uploads(
+    lines: DataFrame,
+    model: Model,
+    folder: str,
+    log: PredictionLog,
+    part_lines: int = EXPORT_PART_LINES,
+) -> DataFrame:
     """Score the accepted lines of the uploads, export them to `folder`, log them and return them.
 
     A bad line is skipped and never stops its upload. Columns other than the inputs are kept, as
@@ -54,14 +60,12 @@ def score_uploads(lines: DataFrame, model: Model, folder: str, log: PredictionLo
     scored = with_results(accepted.withColumn("extra_cells", extra_cells), model)
     scored = freeze(scored.select(*results, "csv_line"))
 
-    export_uploads(scored, lines, folder)
+    export_uploads(scored, lines, folder, part_lines)
     log.add_uploads(scored)
     return scored.select(*results)
 
 
-def export_uploads(
-    scored: DataFrame, lines: DataFrame, folder: str, part_lines: int = EXPORT_PART_LINES
-) -> None:
+def export_uploads(scored: DataFrame, lines: DataFrame, folder: str, part_lines: int) -> None:
     """Write each upload's scored lines as they came in, followed by the three results.
 
     The CSV goes to `scored_uploads/upload_id=.../part=...`, in line order and with a header in

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.draws import DEFAULT_SEED
 from thinfile.functions.validation import is_labelled
-from thinfile.models.classifiers import TrainingSet
+from thinfile.models.classifiers import Experiment
 from thinfile.models.preprocessing import SLOT_COLUMNS, Preprocessor, balanced_weight, count_labels
 from thinfile.operators.cleaning import exact_medians
 from thinfile.operators.sampling import by_label, draw_holdout
@@ -36,23 +34,12 @@ def split_labelled(applicants: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     )
 
 
-@dataclass(frozen=True)
-class Experiment:
-    """One split of the labelled applicants, with its training part ready for fitting."""
-
-    labelled: DataFrame
-    training: TrainingSet
+def prepare_experiment(applicants: DataFrame, seed: int = DEFAULT_SEED) -> Experiment:
+    """Split and vectorize the labelled applicants.
 
-    @classmethod
-    def prepare(cls, applicants: DataFrame, seed: int = DEFAULT_SEED) -> Experiment:
-        """Gaps are filled with the medians of all applicants, which say nothing about labels."""
-        labelled = split_labelled(applicants, seed)
-        training_rows = labelled.where(~F.col("in_holdout"))
-        return cls(labelled, TrainingSet.prepare(training_rows, exact_medians(applicants)))
-
-    def holdout_vectors(self) -> DataFrame:
-        """The holdout rows with their `features`."""
-        return self.training.preprocessor.vectorize(self.labelled.where("in_holdout"))
+    Gaps are filled with the medians of all applicants, which say nothing about holdout labels.
+    """
+    return Experiment.prepare(split_labelled(applicants, seed), exact_medians(applicants))
 
 
 def build_design_matrix(applicants: DataFrame, folder: str) -> DataFrame:

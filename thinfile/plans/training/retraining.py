@@ -1,28 +1,16 @@
-"""Bringing the linear model up to date: with today's book, with outcomes, and with rejects."""
+"""Bringing the linear model up to date, with today's book or with reported outcomes."""
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thinfile.functions.features import is_underbanked
-from thinfile.functions.validation import is_labelled, is_valid, known_label
-from thinfile.models.classifiers import (
-    DEFAULT_SETTINGS,
-    LOGISTIC_REGRESSION,
-    Classifier,
-    TrainedModel,
-    TrainingSet,
-    apply_classifier,
-    as_examples,
-    lay_out_for_fitting,
-    logistic_regression,
-)
-from thinfile.models.preprocessing import FEATURES, Preprocessor, balanced_weight, count_labels
+from thinfile.functions.validation import is_labelled, is_valid
+from thinfile.models.classifiers import LOGISTIC_REGRESSION, Experiment
+from thinfile.models.preprocessing import Preprocessor, count_labels
 from thinfile.models.terms import INTERCEPT
-from thinfile.operators.cleaning import exact_medians
 from thinfile.plans.evaluation.loans import final_outcomes
 from thinfile.schema import INPUTS, LABEL
 from thinfile.sources.tables import read_table, small_frame, table_location
@@ -30,9 +18,6 @@ from thinfile.workspace import freeze, new_run_folder
 
 RETRAINING_CUTOFF = datetime(2025, 10, 1, tzinfo=timezone.utc)
 
-# In reject inference, one borrower stands in for at most twenty applicants.
-_LOWEST_LOAN_CHANCE = 0.05
-
 
 def refit_scorecard(applicants: DataFrame, folder: str) -> DataFrame:
     """Fit a class-balanced scorecard on the valid, labelled applicants and return its terms.
@@ -43,7 +28,7 @@ def refit_scorecard(applicants: DataFrame, folder: str) -> DataFrame:
     spark = applicants.sparkSession
     rows = applicants.where(is_valid() & is_labelled())
     if all(count_labels(rows).values()):
-        model = TrainingSet.prepare(rows, medians={}).fit(LOGISTIC_REGRESSION)
+        model = Experiment.without_holdout(rows, medians={}).fit(LOGISTIC_REGRESSION)
         preprocessor, intercept = model.preprocessor, model.classifier.intercept
         coefficients = model.classifier.coefficients.toArray().tolist()
     else:
@@ -79,75 +64,17 @@ def retrain_on_outcomes(
         "prediction_id", *INPUTS, (~is_early).alias("in_holdout")
     )
     known_then = final_outcomes(reports.where(F.col("reported_at") < F.lit(cutoff)))
-    training_rows = freeze(valid.where(~F.col("in_holdout")).join(known_then, "prediction_id"))
+    training_rows = valid.where(~F.col("in_holdout")).join(known_then, "prediction_id")
     holdout_rows = valid.where("in_holdout").join(final_outcomes(reports), "prediction_id")
+    rows = freeze(training_rows.unionByName(holdout_rows))
 
-    training = TrainingSet.prepare(training_rows, medians={}, key="prediction_id")
-    model = training.fit(LOGISTIC_REGRESSION)
+    experiment = Experiment.prepare(rows, medians={}, key="prediction_id")
+    model = experiment.fit(LOGISTIC_REGRESSION)
     model.save(history.sparkSession, folder)
-    scored = model.with_probability(training_rows.unionByName(holdout_rows))
+    scored = experiment.predict(probability=model)
     return scored.select("prediction_id", "in_holdout", LABEL, "probability")
 
 
-def infer_rejects(applicants: DataFrame, folder: str) -> DataFrame:
-    """Retrain on all applicants, including those who never got a loan, and save it in `folder`.
-
-    Borrowers are not a fair sample: the underbanked are rarer among them than among applicants.
-
-    1. A first model estimates each applicant's `loan_chance`, the chance of having had a loan.
-    2. Borrowers, weighted by its inverse to look like all applicants, give a calibrated estimate
-       of repayment. That is the `inferred_repaid` of an applicant without a loan.
-    3. The final model learns from everyone. An applicant without a loan counts as partly repaid
-       and partly defaulted, in those proportions.
-
-    Returns each applicant's `probability` next to the `borrowers_only_probability`.
-    """
-    medians = exact_medians(applicants)
-    preprocessor = Preprocessor.fit(applicants, medians)
-    laid_out = lay_out_for_fitting(applicants, "applicant_id", applicants.count())
-    rows = freeze(
-        preprocessor.vectorize(laid_out).select(
-            "applicant_id", is_underbanked().alias("underbanked"), known_label().alias(LABEL), FEATURES
-        )
-    )
-    one, borrowed = F.lit(1.0), F.col(LABEL).isNotNull()
-
-    acceptance = _fit_logistic(rows.withColumn(LABEL, borrowed.cast("int")), one, balanced=False)
-    rows = apply_classifier(acceptance, rows, "loan_chance")
-    stands_for = 1 / F.greatest("loan_chance", F.lit(_LOWEST_LOAN_CHANCE))
-    reweighted = _fit_logistic(rows.where(borrowed), stands_for, balanced=False)
-    rows = apply_classifier(reweighted, rows, "estimate")
-
-    repaid_share = F.coalesce(LABEL, "estimate")
-    both_ways = rows.select(
-        FEATURES, F.posexplode(F.array(1 - repaid_share, repaid_share)).alias(LABEL, "share")
-    )
-    final = _fit_logistic(both_ways.where(F.col("share") > 0), F.col("share"), balanced=True)
-    TrainedModel(LOGISTIC_REGRESSION, preprocessor, final).save(applicants.sparkSession, folder)
-
-    baseline = _fit_logistic(rows.where(borrowed), one, balanced=True)
-    rows = apply_classifier(baseline, rows, "borrowers_only_probability")
-    return apply_classifier(final, rows, "probability").select(
-        "applicant_id",
-        "underbanked",
-        LABEL,
-        "loan_chance",
-        F.when(~borrowed, F.col("estimate")).alias("inferred_repaid"),
-        "borrowers_only_probability",
-        "probability",
-    )
-
-
-def _fit_logistic(vectors: DataFrame, weight: Column, *, balanced: bool) -> Classifier:
-    label_weights = dict(vectors.groupBy(LABEL).agg(F.sum(weight)).collect())
-    if not label_weights:
-        raise ValueError("There are no labelled rows to learn from")
-    if balanced:
-        weight = weight * balanced_weight(label_weights)
-    estimator = logistic_regression(DEFAULT_SETTINGS, sum(label_weights.values()))
-    return estimator.fit(as_examples(vectors.withColumn("weight", weight)))
-
-
 def scorecard_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the linear model on the applicants on file and publish its terms."""
     applicants = read_table(spark, data_dir, "applicants")
@@ -161,8 +88,3 @@ def retrain_from_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "loan_outcomes"),
         new_run_folder(spark, "model"),
     )
-
-
-def reject_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain with inferred labels for the applicants who never got a loan."""
-    return infer_rejects(read_table(spark, data_dir, "applicants"), new_run_folder(spark, "model"))

@@ -15,7 +15,6 @@ from thinfile.models.classifiers import (
     MODEL_NAMES,
     TrainedModel,
     TrainingSettings,
-    apply_classifier,
     fit_side_by_side,
     mark_unsaved,
     saved_model_name,
@@ -27,11 +26,13 @@ from thinfile.plans.intake.feature_table import (
     build_feature_table,
     read_feature_table,
 )
-from thinfile.plans.training.preparation import Experiment, split_labelled
+from thinfile.plans.training.preparation import prepare_experiment, split_labelled
 from thinfile.schema import LABEL
 from thinfile.sources.tables import read_table
 from thinfile.workspace import new_run_folder
 
+BEST_MODEL = "best_model"
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -55,10 +56,9 @@ def fit_and_predict(
     applicants: DataFrame, name: str, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Fit one classifier on the training rows and predict repayment for all labelled rows."""
-    experiment = Experiment.prepare(applicants, settings.seed)
-    scored = experiment.training.fit(name, settings).with_probability(experiment.labelled)
-    predicted = predicted_label(F.col("probability")).alias("predicted")
-    return scored.select("applicant_id", LABEL, "in_holdout", "probability", predicted)
+    experiment = prepare_experiment(applicants, settings.seed)
+    scored = experiment.predict(probability=experiment.fit(name, settings))
+    return scored.withColumn("predicted", predicted_label(F.col("probability")))
 
 
 def select_model(
@@ -66,24 +66,22 @@ def select_model(
 ) -> Selection:
     """Fit all three classifiers, and save the one with the best holdout F1 without refitting it.
 
-    `folder` gets the `classifier`, its `preprocessing`, which can also be loaded on its own, and
-    `metrics.json` with the results of all three. An earlier model there stays usable until the
-    fits have succeeded.
+    `folder` gets the winner with its preprocessing in `best_model`, the fitted `preprocessing` on
+    its own, and `metrics.json` with the results of all three. An earlier model there stays usable
+    until the fits have succeeded.
     """
     spark = applicants.sparkSession
-    experiment = Experiment.prepare(applicants, settings.seed)
-    models = fit_side_by_side(
-        spark, lambda name: experiment.training.fit(name, settings), MODEL_NAMES
-    )
-    holdout = experiment.holdout_vectors()
-    for model in models:
-        holdout = apply_classifier(model.classifier, holdout, model.name)
-    report = ModelReport.measure(holdout, MODEL_NAMES)
+    experiment = prepare_experiment(applicants, settings.seed)
+    fitted = fit_side_by_side(spark, lambda name: experiment.fit(name, settings), MODEL_NAMES)
+    models = dict(zip(MODEL_NAMES, fitted))
+    report = ModelReport.measure(experiment.predict(**models).where("in_holdout"), MODEL_NAMES)
 
-    mark_unsaved(spark, folder)
+    # The winner is marked complete last, so a complete model always comes with its own report.
+    mark_unsaved(spark, f"{folder}/{BEST_MODEL}")
     report.save(spark, folder)
-    models[MODEL_NAMES.index(report.best_model)].save(spark, folder)
-    return Selection(report, experiment.training.rows)
+    experiment.preprocessor.save(f"{folder}/preprocessing")
+    models[report.best_model].save(spark, f"{folder}/{BEST_MODEL}")
+    return Selection(report, experiment.train_rows)
 
 
 def train_from_raw(
@@ -91,17 +89,17 @@ def train_from_raw(
 ) -> DataFrame:
     """Go from raw lines to a saved model, and prove it by scoring with the reloaded model.
 
-    `folder` gets the feature table in `processed` and `warehouse`, and the winner in `model`. A
-    failing stage stops the run. If a complete model is there already, nothing is built again.
-    Returns the labelled records with `in_holdout`, `model_name` and `probability`.
+    `folder` gets the feature table in `processed` and `warehouse`, and what `select_model` writes
+    in `model`. A failing stage stops the run. If a complete model is there already, nothing is
+    built again. Returns the labelled records with `in_holdout`, `model_name` and `probability`.
     """
     spark = lines.sparkSession
     processed, model_folder = f"{folder}/processed", f"{folder}/model"
-    if saved_model_name(spark, model_folder) is None:
+    if saved_model_name(spark, f"{model_folder}/{BEST_MODEL}") is None:
         table = build_feature_table(lines, processed, f"{folder}/warehouse")
         select_model(read_feature_table(spark, table.location), model_folder, settings)
 
-    model = TrainedModel.load(spark, model_folder)
+    model = TrainedModel.load(spark, f"{model_folder}/{BEST_MODEL}")
     features = read_feature_table(spark, f"{processed}/{FEATURE_TABLE_NAME}")
     return model.with_probability(split_labelled(features, settings.seed)).select(
         "applicant_id", LABEL, "in_holdout", F.lit(model.name).alias("model_name"), "probability"

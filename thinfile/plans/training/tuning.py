@@ -13,17 +13,15 @@ from thinfile.functions.validation import is_labelled
 from thinfile.models.classifiers import (
     DEFAULT_SETTINGS,
     LOGISTIC_REGRESSION,
-    TrainingSet,
+    Experiment,
     TrainingSettings,
-    apply_classifier,
-    as_examples,
     fit_side_by_side,
 )
 from thinfile.models.ensembles import BOOSTED_TREES
 from thinfile.models.report import ModelReport
 from thinfile.operators.cleaning import exact_medians
 from thinfile.operators.sampling import Lottery, by_label
-from thinfile.plans.training.preparation import Experiment
+from thinfile.plans.training.preparation import prepare_experiment
 from thinfile.schema import LABEL
 from thinfile.sources.tables import read_table, small_frame
 from thinfile.workspace import freeze
@@ -49,12 +47,14 @@ def cross_validate_penalty(
     candidates = {f"fit_{n}": float(p) for n, p in enumerate(sorted(penalties, reverse=True))}
 
     def predict_fold(fold: int) -> DataFrame:
-        training = TrainingSet.prepare(dealt.where(F.col("fold") != fold), medians)
-        scored = training.preprocessor.vectorize(dealt.where(F.col("fold") == fold))
-        for name, penalty in candidates.items():
-            model = training.fit(LOGISTIC_REGRESSION, replace(settings, penalty=penalty))
-            scored = apply_classifier(model.classifier, scored, name)
-        return freeze(scored.select("applicant_id", LABEL, "fold", *candidates))
+        held_out = F.col("fold") == fold
+        experiment = Experiment.prepare(dealt.withColumn("in_holdout", held_out), medians)
+        models = {
+            name: experiment.fit(LOGISTIC_REGRESSION, replace(settings, penalty=penalty))
+            for name, penalty in candidates.items()
+        }
+        scored = experiment.predict(**models).where("in_holdout")
+        return freeze(scored.withColumn("fold", F.lit(fold)))
 
     by_fold = fit_side_by_side(applicants.sparkSession, predict_fold, range(1, folds + 1))
     pooled = reduce(DataFrame.unionByName, by_fold)
@@ -76,16 +76,16 @@ def trace_boosting(
 
     `is_best` marks the earliest round with the lowest holdout loss.
     """
-    experiment = Experiment.prepare(applicants, settings.seed)
-    booster = experiment.training.fit(BOOSTED_TREES, settings).classifier
-    holdout = as_examples(experiment.holdout_vectors().withColumn("weight", F.lit(1.0)))
-    sizes = experiment.training.rows, holdout.count()
+    experiment = prepare_experiment(applicants, settings.seed)
+    booster = experiment.fit(BOOSTED_TREES, settings).classifier
+    holdout = experiment.examples(holdout=True)
+    sizes = experiment.train_rows, holdout.count()
 
     def losses(examples: DataFrame) -> list[float]:
         # MLlib reports the deviance, which is twice the log loss.
         return [deviance / 2 for deviance in booster.evaluateEachIteration(examples)]
 
-    train_losses, holdout_losses = losses(experiment.training.vectors), losses(holdout)
+    train_losses, holdout_losses = losses(experiment.examples()), losses(holdout)
     best = holdout_losses.index(min(holdout_losses))
     return small_frame(
         applicants.sparkSession,

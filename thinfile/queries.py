@@ -66,11 +66,8 @@ from thinfile.plans.scoring.rescoring import incremental_rescore
 from thinfile.plans.scoring.uploads import upload_batch_scoring, upload_summary
 from thinfile.plans.training.income import income_imputation_model
 from thinfile.plans.training.preparation import design_matrix, stratified_split
-from thinfile.plans.training.retraining import (
-    reject_inference,
-    retrain_from_outcomes,
-    scorecard_refit,
-)
+from thinfile.plans.training.rejects import reject_inference
+from thinfile.plans.training.retraining import retrain_from_outcomes, scorecard_refit
 from thinfile.plans.training.screening import feature_correlations, feature_information_value
 from thinfile.plans.training.selection import (
     raw_to_model_run,

@@ -89,7 +89,7 @@ def _read_file_lines(spark: SparkSession, location: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("csv_line"),
     )
-    numbered = number_runs(freeze(text), by=["file_name"], run="split", position="read_order")
+    numbered = number_runs(freeze(text), by="file_name", run="split", position="read_order")
     lines = numbered.select(
         file_id(F.col("file_name")).alias("file_id"),
         "file_name",

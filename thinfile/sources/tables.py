@@ -56,8 +56,8 @@ def read_parquet(
 ) -> DataFrame:
     """Read the Parquet data at `location` with the declared schema of the named table.
 
-    Pass `spread` ahead of costly per-row work. A file too small to give every core a split is then
-    dealt out over the cores; a larger table is left as it is.
+    Pass `spread` ahead of costly per-row work. A file so small that most cores would get no split
+    is then dealt out over them; a larger table is left as it is.
     """
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
     return _spread_if_small(rows, location) if spread else rows
@@ -103,5 +103,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 def _spread_if_small(rows: DataFrame, location: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = files.file_size(rows.sparkSession, location)
-    is_small = size is not None and size < cores * _SMALLEST_SPLIT_BYTES
+    is_small = size is not None and size < cores / 2 * _SMALLEST_SPLIT_BYTES
     return rows.repartition(cores) if is_small else rows

@@ -6,6 +6,9 @@ small summary before any shuffle, so no task and no state entry ever holds one a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +21,7 @@ from thinfile.operators.parsing import parse_requests
 from thinfile.sources.tables import stream_table
 from thinfile.streaming.requests import event_time, first_deliveries
 from thinfile.streaming.runner import UpsertingJob
-from thinfile.workspace import cached, new_run_folder
+from thinfile.workspace import freeze, new_run_folder
 
 SESSION_GAP_MINUTES = 30
 
@@ -45,8 +48,9 @@ class LatestScores(UpsertingJob):
         )
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch.select("applicant_id", "newest", F.lit(1).alias("requests"))) as rows:
-                self.table.merge(_newest_two(rows), _newest_two, batch_id)
+            # The batch is read twice, and the stateful step that produces it must run only once.
+            rows = freeze(batch.select("applicant_id", "newest", F.lit(1).alias("requests")))
+            self.table.merge(_newest_two(rows), _newest_two, batch_id)
 
         return self._run(first_deliveries(scored, horizon), store)
 
@@ -83,7 +87,7 @@ class RequestSessions(UpsertingJob):
     sessions are runs of slots, and an applicant has 48 slots a day at most, however busy.
     """
 
-    key = ("applicant_id", "slot_start")
+    key = ("applicant_id", "slot")
 
     def start(
         self, requests: DataFrame, scorecard: Scorecard, horizon: str | None = None
@@ -93,43 +97,57 @@ class RequestSessions(UpsertingJob):
         tries = parse_requests(requests.dropna(subset=["applicant_id", "sent_at"])).select(
             "request_id", "received_at", "applicant_id", "sent_at", "is_valid", score
         )
-        slot_start = F.window("sent_at", f"{SESSION_GAP_MINUTES} minutes")["start"]
+        slot = F.floor(F.unix_seconds("sent_at") / (60 * SESSION_GAP_MINUTES))
         valid_try = F.when(F.col("is_valid"), F.struct("sent_at", "request_id", "score"))
-        slots = (
-            first_deliveries(tries, horizon)
-            .groupBy("applicant_id", slot_start.alias("slot_start"))
-            .agg(
-                F.min("sent_at").alias("first_sent"),
-                F.max("sent_at").alias("last_sent"),
-                F.count("*").alias("requests"),
-                F.count_if("is_valid").alias("valid_requests"),
-                F.min(valid_try).alias("first_valid"),
-                F.max("score").alias("best_score"),
-            )
+        single_tries = first_deliveries(tries, horizon).select(
+            "applicant_id",
+            slot.alias("slot"),
+            F.col("sent_at").alias("session_start"),
+            F.col("sent_at").alias("session_end"),
+            F.lit(1).alias("requests"),
+            F.col("is_valid").cast("int").alias("valid_requests"),
+            valid_try.alias("first_valid"),
+            F.col("score").alias("best_score"),
         )
-        return self._run(slots, self.table.upsert)
+        by_slot = partial(_combine_tries, by=self.key)
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self.table.merge(by_slot(batch), by_slot, batch_id)
+
+        return self._run(single_tries, store)
 
     def read(self) -> DataFrame:
         """One row per session of two or more requests, including those still going on."""
-        timeline = Window.partitionBy("applicant_id").orderBy("slot_start")
-        pause = micros_between(F.lag("last_sent").over(timeline), "first_sent")
-        starts_session = pause > SESSION_GAP_MINUTES * MICROS_PER_MINUTE
-        return (
+        timeline = Window.partitionBy("applicant_id").orderBy("slot")
+        pause = micros_between(F.lag("session_end").over(timeline), "session_start")
+        numbered = (
             self.table.read()
-            .withColumn("starts_session", starts_session)
+            .withColumn("starts_session", pause > SESSION_GAP_MINUTES * MICROS_PER_MINUTE)
             .withColumn("session_no", F.count_if("starts_session").over(timeline))
-            .groupBy("applicant_id", "session_no")
-            .agg(
-                F.min("first_sent").alias("session_start"),
-                F.max("last_sent").alias("session_end"),
-                F.sum("requests").alias("requests"),
-                F.sum("valid_requests").alias("valid_requests"),
-                F.min("first_valid")["score"].alias("first_score"),
-                F.max("best_score").alias("best_score"),
-            )
-            .where(F.col("requests") > 1)
-            .drop("session_no")
         )
+        sessions = _combine_tries(numbered, by=["applicant_id", "session_no"])
+        return sessions.where(F.col("requests") > 1).select(
+            "applicant_id",
+            "session_start",
+            "session_end",
+            "requests",
+            "valid_requests",
+            F.col("first_valid.score").alias("first_score"),
+            "best_score",
+        )
+
+
+def _combine_tries(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Combine summaries of tries that belong to the same session."""
+    rules = {
+        "session_start": F.min,
+        "session_end": F.max,
+        "requests": F.sum,
+        "valid_requests": F.sum,
+        "first_valid": F.min,
+        "best_score": F.max,
+    }
+    return summaries.groupBy(*by).agg(*(rule(name).alias(name) for name, rule in rules.items()))
 
 
 def stream_latest_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ from thinfile.workspace import cached, new_run_folder
 class PeerComparison(StreamingJob):
     """Each valid request next to its peers on file and the applicant's own recorded income."""
 
+    columns = ("request_id", "relative_income", "relative_savings", "on_file", "recorded_income")
+
     def start(self, requests: DataFrame, applicants: DataFrame) -> StreamingQuery:
         """Follow a stream of requests; the benchmarks are computed once, now."""
         benchmarks = PeerBenchmarks(clean_applicants(applicants, SIGNAL_INPUTS))
@@ -34,14 +36,13 @@ class PeerComparison(StreamingJob):
             F.lit(True).alias("on_file"),
             finite(F.col(INCOME)).alias("recorded_income"),
         )
+        key = ["applicant_id"]
 
         def store(batch: DataFrame, _: int) -> None:
             with cached(self._comparisons.unseen(batch.distinct())) as new:
-                own_records = Lookup(rows_matching(records, new, ["applicant_id"]), ["applicant_id"])
-                compared = own_records.join(benchmarks.compare(new)).select(
-                    "request_id", "relative_income", "relative_savings", "on_file", "recorded_income"
-                )
-                self._comparisons.append(compared.fillna({"on_file": False}))
+                own_records = Lookup(rows_matching(records, new, key), key)
+                compared = own_records.join(benchmarks.compare(new)).fillna({"on_file": False})
+                self._comparisons.append(compared.select(*self.columns))
 
         valid = parse_requests(requests).where("is_valid")
         needed = valid.select("request_id", "applicant_id", LOCATION, OCCUPATION, INCOME, SAVINGS)
@@ -141,7 +142,7 @@ class DailyLeaders(UpsertingJob):
 
     def read(self) -> DataFrame:
         """One row per day, location and `segment_rank`."""
-        places = self.table.read().select(*self.key, F.posexplode("leaders").alias("place", "entry"))
+        places = self.table.read().select("*", F.posexplode("leaders").alias("place", "entry"))
         return places.select(
             *self.key,
             (F.col("place") + 1).alias("segment_rank"),
@@ -154,7 +155,8 @@ class DailyLeaders(UpsertingJob):
         entries = boards.select(*self.key, F.explode("leaders").alias("entry"))
         best = entries.groupBy(*self.key, "entry.applicant_id").agg(F.min("entry").alias("entry"))
         leaders = top_rows(best, LEADERS_PER_LOCATION, by=self.key, order=["entry"])
-        return leaders.groupBy(*self.key).agg(F.sort_array(F.collect_list("entry")).alias("leaders"))
+        board = F.sort_array(F.collect_list("entry"))
+        return leaders.groupBy(*self.key).agg(board.alias("leaders"))
 
 
 def stream_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

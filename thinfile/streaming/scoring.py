@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thinfile.functions.risk import RESULT_COLUMNS
 from thinfile.functions.validation import is_labelled
-from thinfile.models.classifiers import LOGISTIC_REGRESSION, TrainingSet
+from thinfile.models.classifiers import LOGISTIC_REGRESSION, Experiment
 from thinfile.models.serving import Model, load_model, with_results
 from thinfile.operators.cleaning import exact_medians
 from thinfile.operators.parsing import parse_requests
@@ -31,12 +31,14 @@ class RequestScoring(StreamingJob):
         """Follow a stream of requests."""
 
         def store(batch: DataFrame, _: int) -> None:
-            with cached(parse_requests(batch)) as parsed:
-                log.add_requests(parsed, model)
-                rejected = with_violations(parsed.where(~F.col("is_valid"))).select(
-                    "request_id", "applicant_id", "channel", "received_at", "violations"
-                )
-                self._rejected.append_unseen(rejected.distinct())
+            parsed = parse_requests(batch.withColumn("as_sent", F.col("payload")))
+            # Only a rejected request is worth keeping as it was sent.
+            payload = F.when(~F.col("is_valid"), F.col("as_sent"))
+            with cached(parsed.withColumn("payload", payload).drop("as_sent")) as checked:
+                log.add_requests(checked, model)
+                invalid = with_violations(checked.where(~F.col("is_valid")))
+                rejected = invalid.select(*batch.columns, "violations").distinct()
+                self._rejected.append_unseen(rejected)
 
         return self._run(requests, store)
 
@@ -88,8 +90,9 @@ def reloaded_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model on all labelled applicants, then score the stream from its files."""
     folder = new_run_folder(spark, "shadow-scoring")
     applicants = read_table(spark, data_dir, "applicants")
-    training = TrainingSet.prepare(applicants.where(is_labelled()), exact_medians(applicants))
-    training.fit(LOGISTIC_REGRESSION).save(spark, f"{folder}/model")
+    labelled = applicants.where(is_labelled())
+    experiment = Experiment.without_holdout(labelled, exact_medians(applicants))
+    experiment.fit(LOGISTIC_REGRESSION).save(spark, f"{folder}/model")
 
     job = ShadowScoring(spark, folder)
     requests = stream_table(spark, data_dir, "score_requests", spread=True)
