@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import settings
+from tests.building import applicant, csv_line, settings
 from tests.comparing import assert_same_rows
 from thinfile import schema
 from thinfile.functions.validation import is_valid
+from thinfile.operators.parsing import applicant_records
 from thinfile.sources import files, synthetic
 from thinfile.sources.append_table import AppendTable
 from thinfile.sources.csv_files import read_applicant_lines, read_csv, write_csv
@@ -30,7 +31,7 @@ def test_file_lines_are_numbered_across_splits_and_keep_their_ids(spark, tmp_pat
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         in_splits = read_applicant_lines(spark, str(tmp_path))
-    assert sorted(map(tuple, in_splits.drop("line_id").collect())) == [
+    assert sorted(map(tuple, in_splits.select("file_name", "line_no", "csv_line").collect())) == [
         (name, number, line)
         for name, lines in contents.items()
         for number, line in enumerate(lines, start=1)
@@ -40,6 +41,24 @@ def test_file_lines_are_numbered_across_splits_and_keep_their_ids(spark, tmp_pat
     assert_same_rows(alone, in_splits.where("file_name = 'short.csv'"))
 
 
+def test_a_drop_is_read_by_its_own_header(spark, tmp_path):
+    record = applicant(0, occupation='a, "b"', note="n")
+    headers = {
+        "declared.csv": schema.RECORD_COLUMNS,
+        "reordered.csv": ["note", *reversed(schema.RECORD_COLUMNS)],
+        "unlabelled.csv": schema.INPUTS,
+    }
+    for name, header in headers.items():
+        cells = [record[column] for column in header]
+        (tmp_path / name).write_text("\n".join(map(csv_line, [header, cells, header, cells[1:]])))
+
+    rows = applicant_records(read_applicant_lines(spark, str(tmp_path)))
+    assert [row.asDict() for row in rows.select(*schema.INPUTS).collect()] == [
+        {name: record[name] for name in schema.INPUTS}
+    ] * 3
+    assert rows.where("loan_repaid = 1").count() == 2
+
+
 def test_files_whose_line_ids_would_meet_are_refused(spark, tmp_path, monkeypatch):
     for name in ("a.csv", "bb.csv"):
         (tmp_path / name).write_text("one\ntwo\n")

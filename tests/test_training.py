@@ -1,4 +1,4 @@
-"""Trained models, judged by holdout accuracy, exact round trips and an independent solver."""
+"""Trained models, checked by holdout accuracy, exact round trips and an independent solver."""
 
 import json
 import math

@@ -65,7 +65,10 @@ def generate(
 
 
 def ingest(spark: SparkSession, *, source: str, output: str) -> DataFrame:
-    """Load the raw CSV lines that have not been loaded yet, and quarantine the broken ones."""
+    """Load the raw CSV lines that have not been loaded yet, and quarantine the broken ones.
+
+    A file is known by its name below the source, so pass the same source folder every time.
+    """
     return ingest_lines(read_applicant_lines(spark, source), output).groupBy("status").count()
 
 
@@ -95,6 +98,16 @@ def raw_to_model(spark: SparkSession, *, source: str, output: str) -> DataFrame:
     return train_from_raw(read_applicant_lines(spark, source), output)
 
 
+def demo(
+    spark: SparkSession, *, output: str, rows: int = 5000, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Generate applicants, build their feature table, and train and save the best model."""
+    raw = generate(spark, output=output, rows=rows, seed=seed)
+    folders = {"output": f"{output}/processed", "warehouse": f"{output}/warehouse"}
+    table = features(spark, source=raw["location"], **folders)
+    return train(spark, source=table["location"], output=f"{output}/model")
+
+
 def refit(spark: SparkSession, *, source: str, output: str) -> DataFrame:
     """Fit a scorecard on applicants, given as for `train`, and save it as `model_terms.parquet`."""
     return refit_scorecard(_read_applicants(spark, source), output)
@@ -215,6 +228,7 @@ COMMANDS = (
     segments,
     train,
     raw_to_model,
+    demo,
     refit,
     score,
     score_uploads,

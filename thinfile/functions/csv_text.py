@@ -7,6 +7,8 @@ here instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def split_cells(line: Column) -> Column:
     )
 
 
+def column_positions(header: Column, names: Iterable[str]) -> Column:
+    """Where each name first stands among a header's cells, from 0; -1 for one that is absent."""
+    return F.array(*(F.array_position(header, name).cast("int") - 1 for name in names))
+
+
 def _unquote(cell: Column) -> Column:
     inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), inside).otherwise(cell)

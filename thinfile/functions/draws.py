@@ -6,7 +6,8 @@
 from __future__ import annotations
 
 import math
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,22 +22,29 @@ def ticket(key: Column | str, seed: int, purpose: str) -> Column:
 
     Draws made for different purposes are independent of each other.
     """
-    return F.xxhash64(F.lit(f"{seed}:{purpose}"), key)
+    return F.xxhash64(F.xxhash64(F.lit(f"{seed}:{purpose}")), key)
 
 
 def uniform(key: Column | str, seed: int, purpose: str) -> Column:
     """A uniform draw strictly between 0 and 1."""
-    return (F.shiftrightunsigned(ticket(key, seed, purpose), 12) + 0.5) / 2.0**52
+    return (F.shiftrightunsigned(ticket(key, seed, purpose), 12) + 0.5) * 2.0**-52
 
 
-def standard_normal(key: Column | str, seed: int, purpose: str) -> Column:
-    """A normal draw with mean 0 and deviation 1, by the Box-Muller transform."""
-    radius = F.sqrt(-2.0 * F.log(uniform(key, seed, f"{purpose} radius")))
-    return radius * F.cos(math.tau * uniform(key, seed, f"{purpose} angle"))
+def choice(key: Column | str, seed: int, purpose: str, options: Sequence) -> Column:
+    """One of the options, all equally likely."""
+    return F.get(F.lit(list(options)), F.pmod(F.hash(ticket(key, seed, purpose)), len(options)))
+
+
+def standard_normals(key: Column | str, seed: int, purpose: str) -> Iterator[Column]:
+    """Any number of independent draws with mean 0 and deviation 1, by the Box-Muller transform."""
+    for pair in count():
+        radius = F.sqrt(-2.0 * F.log(uniform(key, seed, f"{purpose} radius {pair}")))
+        angle = math.tau * uniform(key, seed, f"{purpose} angle {pair}")
+        yield from (radius * F.cos(angle), radius * F.sin(angle))
 
 
 def poisson_quantile(share: Column, mean: float) -> Column:
     """The Poisson count at cumulative probability `share`; a uniform share gives a Poisson draw."""
-    counts = range(int(mean + 10 * math.sqrt(mean)) + 10)
-    masses = (math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in counts)
+    likely = range(int(mean + 10 * math.sqrt(mean)) + 10)
+    masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in likely)
     return edges_below(share, list(accumulate(masses)))

@@ -49,5 +49,5 @@ def add_up(terms: Iterable[Column]) -> Column:
 
 def edges_below(number: Column, edges: Sequence[float]) -> Column:
     """How many of the `edges` lie strictly below the number; null for null."""
-    in_order = F.sort_array(F.array(*map(F.lit, edges), number))
+    in_order = F.sort_array(F.concat(F.lit(list(edges)), F.array(number)))
     return F.array_position(in_order, number).cast("int") - 1

@@ -6,11 +6,12 @@ import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import classification
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,11 @@ LOGISTIC_REGRESSION = "logistic_regression"
 # In order of preference: when two models score the same, the earlier is served.
 MODEL_NAMES = (LOGISTIC_REGRESSION, RANDOM_FOREST, BOOSTED_TREES)
 
-Classifier = classification.ProbabilisticClassificationModel
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
-_SAVED_AS = {
-    LOGISTIC_REGRESSION: classification.LogisticRegressionModel,
-    RANDOM_FOREST: classification.RandomForestClassificationModel,
-    BOOSTED_TREES: classification.GBTClassificationModel,
-}
+# Classifiers compute their probabilities and nothing else.
+_OUTPUT = {"probabilityCol": "_chances", "rawPredictionCol": "", "predictionCol": ""}
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 2_500, 500_000
 
@@ -54,6 +51,9 @@ class TrainingSettings:
     boosting_depth: int = 5
     boosting_rate: float = 0.06
     boosting_sample: float = 0.9
+    # A tree's leaf holds at least this many training rows, and at least this share of them.
+    smallest_leaf_rows: int = 5
+    smallest_leaf_share: float = 2**-12
 
 
 DEFAULT_SETTINGS = TrainingSettings()
@@ -65,7 +65,7 @@ class TrainedModel:
 
     name: str
     preprocessor: Preprocessor
-    classifier: Classifier
+    classifier: PipelineModel
 
     def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Fill gaps as in training, and add the probability of repayment as the column `name`."""
@@ -86,7 +86,7 @@ class TrainedModel:
         if name is None:
             raise FileNotFoundError(f"There is no completely saved model in {folder}")
         preprocessor = Preprocessor.load(spark, f"{folder}/preprocessing")
-        return cls(name, preprocessor, _SAVED_AS[name].load(f"{folder}/classifier"))
+        return cls(name, preprocessor, PipelineModel.load(f"{folder}/classifier"))
 
 
 @dataclass(frozen=True)
@@ -129,13 +129,12 @@ class Experiment:
 
     def fit(self, name: str, settings: TrainingSettings = DEFAULT_SETTINGS) -> TrainedModel:
         """Fit one of `MODEL_NAMES`."""
-        estimators = {
-            LOGISTIC_REGRESSION: partial(logistic_regression, total_weight=self.train_rows),
-            RANDOM_FOREST: random_forest,
-            BOOSTED_TREES: boosted_trees,
-        }
-        classifier = estimators[name](settings).fit(self.examples())
-        return TrainedModel(name, self.preprocessor, classifier)
+        if name == LOGISTIC_REGRESSION:
+            estimator = logistic_regression(settings, self.train_rows)
+        else:
+            learners = {RANDOM_FOREST: _random_forest, BOOSTED_TREES: _boosted_trees}
+            estimator = self._on_usable_features(learners[name](settings), settings)
+        return TrainedModel(name, self.preprocessor, estimator.fit(self.examples()))
 
     def predict(self, **models: TrainedModel) -> DataFrame:
         """All rows with a column of probabilities per model, named by its keyword."""
@@ -144,27 +143,43 @@ class Experiment:
             scored = apply_classifier(model.classifier, scored, name)
         return scored.drop(FEATURES)
 
+    def _on_usable_features(
+        self, trees: RandomForestClassifier | GBTClassifier, settings: TrainingSettings
+    ) -> Pipeline:
+        """Show the trees only the features on which a split is possible.
 
-def logistic_regression(
-    settings: TrainingSettings, total_weight: float
-) -> classification.LogisticRegression:
+        Tree learners store every feature of every row. An indicator that is rarer than the smallest
+        leaf can never be split on, and only a bounded number can be more common than that, however
+        many occupations there are.
+        """
+        by_share = math.ceil(self.train_rows * settings.smallest_leaf_share)
+        leaf_rows = max(settings.smallest_leaf_rows, by_share)
+        slots = self.preprocessor.common_slots(leaf_rows)
+        usable = VectorSlicer(inputCol=FEATURES, outputCol="_usable", indices=slots)
+        trees.setFeaturesCol("_usable").setMinInstancesPerNode(leaf_rows)
+        return Pipeline(stages=[usable, trees])
+
+
+def logistic_regression(settings: TrainingSettings, total_weight: float) -> Pipeline:
     """Minimizes the weighted sum of log losses plus `penalty` times half the squared coefficients.
 
     MLlib minimizes the weighted mean, so the penalty is divided by the total weight.
     """
-    return classification.LogisticRegression(
+    regression = LogisticRegression(
         family="binomial",
         weightCol="weight",
         regParam=settings.penalty / total_weight,
         standardization=False,
         maxIter=settings.logistic_iterations,
         tol=1e-4,
+        **_OUTPUT,
     )
+    return Pipeline(stages=[regression])
 
 
-def random_forest(settings: TrainingSettings) -> classification.RandomForestClassifier:
+def _random_forest(settings: TrainingSettings) -> RandomForestClassifier:
     """A class-balanced forest that tries the square root of the features at each split."""
-    return classification.RandomForestClassifier(
+    return RandomForestClassifier(
         weightCol="weight",
         numTrees=settings.forest_trees,
         maxDepth=settings.forest_depth,
@@ -173,21 +188,24 @@ def random_forest(settings: TrainingSettings) -> classification.RandomForestClas
         # Remember each row's node and split many nodes per pass, instead of walking from the root.
         cacheNodeIds=True,
         maxMemoryInMB=512,
+        **_OUTPUT,
     )
 
 
-def boosted_trees(settings: TrainingSettings) -> classification.GBTClassifier:
+def _boosted_trees(settings: TrainingSettings) -> GBTClassifier:
     """Unweighted gradient boosting on log loss."""
-    return classification.GBTClassifier(
+    booster = GBTClassifier(
         maxIter=settings.boosting_rounds,
         maxDepth=settings.boosting_depth,
         stepSize=settings.boosting_rate,
         subsamplingRate=settings.boosting_sample,
         featureSubsetStrategy=str(float(settings.boosting_sample)),
-        # MLlib does not shrink leaf values, so tiny leaves would memorize single rows.
-        minInstancesPerNode=5,
         seed=settings.seed,
     )
+    # Its constructor does not take the output columns.
+    for parameter, column in _OUTPUT.items():
+        booster.set(booster.getParam(parameter), column)
+    return booster
 
 
 def as_examples(vectors: DataFrame, weight: Column) -> DataFrame:
@@ -196,11 +214,11 @@ def as_examples(vectors: DataFrame, weight: Column) -> DataFrame:
     return vectors.select(FEATURES, label, weight.alias("weight"))
 
 
-def apply_classifier(classifier: Classifier, vectors: DataFrame, name: str) -> DataFrame:
+def apply_classifier(classifier: PipelineModel, vectors: DataFrame, name: str) -> DataFrame:
     """Add the probability of label 1 as the column `name` to rows that have `features`."""
-    classifier.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_chances")
-    probability = vector_to_array(F.col("_chances"))[1]
-    return classifier.transform(vectors).withColumn(name, probability).drop("_chances")
+    probability = vector_to_array(F.col(_OUTPUT["probabilityCol"]))[1]
+    kept = [column for column in vectors.columns if column != name]
+    return classifier.transform(vectors).select(*kept, probability.alias(name))
 
 
 def store_for_fitting(rows: DataFrame, key: str, count: int) -> DataFrame:

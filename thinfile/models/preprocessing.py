@@ -21,8 +21,11 @@ from thinfile.sources import files
 FEATURES = "features"
 SLOT_COLUMNS = {LOCATION: "location_slot", OCCUPATION: "occupation_slot"}
 
+# MLlib holds a model's coefficients in one place and sends them to every task.
+MAX_VECTOR_WIDTH = 2**20
+
 _CATEGORY_KEY = ("input_name", "category")
-_CATEGORY_SCHEMA = "input_name string, category string, slot int"
+_CATEGORY_SCHEMA = "input_name string, category string, slot int, seen_rows bigint"
 
 
 @dataclass(frozen=True)
@@ -76,10 +79,11 @@ class Preprocessor:
     ) -> Preprocessor:
         """Learn from `rows`, whose gaps are filled with `medians` now and when applied."""
         prepared = _prepare(rows, medians)
-        seen = prepared.unpivot([], list(TEXT_INPUTS), *_CATEGORY_KEY).distinct()
+        texts = prepared.unpivot([], list(TEXT_INPUTS), *_CATEGORY_KEY)
+        seen = texts.groupBy(*_CATEGORY_KEY).agg(F.count("*").alias("seen_rows"))
+        numbered = number_rows(seen, by=[], order=_CATEGORY_KEY)
         slot = (F.col("rank") + len(numeric) - 1).cast("int").alias("slot")
-        numbered = number_rows(seen, by=[], order=_CATEGORY_KEY).select(*_CATEGORY_KEY, slot)
-        categories = Lookup(numbered, _CATEGORY_KEY)
+        categories = Lookup(numbered.select(*_CATEGORY_KEY, slot, "seen_rows"), _CATEGORY_KEY)
         counts = dict.fromkeys(TEXT_INPUTS, 0)
         counts.update(categories.table.groupBy("input_name").count().collect())
         return cls(dict(medians), Scaling.fit(prepared, numeric), counts, categories)
@@ -89,17 +93,24 @@ class Preprocessor:
         """The length of a feature vector."""
         return len(self.scaling.centers) + sum(self.category_counts.values())
 
+    def common_slots(self, rows: int) -> list[int]:
+        """The numeric slots, and the indicators that at least `rows` training rows have set."""
+        common = self.categories.table.where(F.col("seen_rows") >= rows).select("slot")
+        return [*range(len(self.scaling.centers)), *sorted(slot for (slot,) in common.collect())]
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Fill gaps, and add the array `scaled`, `location_slot` and `occupation_slot`."""
         encoded = _prepare(rows, self.medians)
         for name, slot in SLOT_COLUMNS.items():
             keyed = encoded.withColumns({"input_name": F.lit(name), "category": F.col(name)})
-            encoded = self.categories.join(keyed).withColumnRenamed("slot", slot)
+            encoded = self.categories.join(keyed).withColumnRenamed("slot", slot).drop("seen_rows")
         scaled = F.array(*self.scaling.scaled().values()).alias("scaled")
         return encoded.select(*rows.columns, scaled, *SLOT_COLUMNS.values())
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Fill gaps and add the MLlib vector `features`, in which undefined entries are 0."""
+        if self.width > MAX_VECTOR_WIDTH:
+            raise ValueError(f"Too many different texts for one model: {self.category_counts}")
         first_slot = len(self.scaling.centers)
         numbers = array_to_vector(F.transform("scaled", lambda x: F.coalesce(x, F.lit(0.0))))
         parts = [numbers.alias("_numbers", metadata=_plain_vector(first_slot))]

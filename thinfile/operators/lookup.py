@@ -31,13 +31,16 @@ class Lookup:
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_small = _table_bytes(self.table) <= int(limit)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "left", *, unique: bool = False) -> DataFrame:
         """Join `rows` to the table: `left`, `inner`, `left_semi` or `left_anti`.
 
-        The columns of `rows` keep their order, and the table's follow.
+        The columns of `rows` keep their order, and the table's follow. Pass `unique` if no key
+        repeats in `rows` either, which spares the search for hot ones.
         """
         if self.is_small:
             joined = rows.join(F.broadcast(self.table), self.key, how)
+        elif unique:
+            joined = rows.join(self.table, self.key, how)
         else:
             joined = self._join_salted(rows, how)
         own = rows.columns
@@ -57,12 +60,14 @@ class Lookup:
         return scattered.join(replicated, [*self.key, _SALT], how).drop(_SALT)
 
 
-def rows_matching(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in `wanted`.
+def rows_matching(
+    table: DataFrame, wanted: DataFrame, key: Sequence[str], *, unique: bool = True
+) -> DataFrame:
+    """The rows of a large table whose key occurs in `wanted`; `unique` is as in `Lookup.join`.
 
     If few keys are wanted, as in a micro-batch, the table is scanned but not shuffled.
     """
-    return Lookup(wanted.select(*key).distinct(), key).join(table, "left_semi")
+    return Lookup(wanted.select(*key).distinct(), key).join(table, "left_semi", unique=unique)
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact quantiles of whole columns without sorting them.
 
-The first scan counts each column's values in narrow bins. Each further scan subdivides only the
-bins that hold a wanted position, until those hold a single value. Two or three scans settle a table
-of any size, nothing but bin counts is shuffled, and the answer does not depend on file layout.
+The first scan counts each column's values in narrow bins. Each further scan cuts the bins that hold
+a wanted position thousands of times finer, until those hold a single value. A handful of scans
+settles any table, only bin counts are shuffled, and the answer does not depend on file layout.
 """
 
 from __future__ import annotations
@@ -21,9 +21,6 @@ from thinfile.functions.numbers import finite
 
 DECILES = tuple(Fraction(step, 10) for step in range(1, 10))
 
-# Where an estimate will do: `percentile_approx` is then off by a thousandth of the rows at most.
-SKETCH_ACCURACY = 1000
-
 # These two bound the number of bin counts that a scan returns, whatever the number of rows.
 _BINS_PER_DOUBLING = 64
 _FINE_BINS_PER_SCAN = 2**17

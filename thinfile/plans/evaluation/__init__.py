@@ -1 +1 @@
-"""Judging models against known repayments."""
+"""Checking models against known repayments."""

@@ -9,7 +9,7 @@ from thinfile.functions.validation import is_valid_input, violations
 from thinfile.operators.cleaning import present_value
 from thinfile.operators.lookup import Lookup
 from thinfile.operators.parsing import parse_requests
-from thinfile.operators.quantiles import SKETCH_ACCURACY
+from thinfile.operators.sketches import QUANTILE_ACCURACY, sketch_table
 from thinfile.schema import INPUTS, LABEL, NUMERIC_INPUTS
 from thinfile.sources.tables import read_table, small_frame
 
@@ -58,10 +58,10 @@ def sketch_medians(applicants: DataFrame) -> DataFrame:
             F.lit(name).alias("input_name"),
             F.count(value).alias("finite_values"),
             F.count_if(value.isNull()).alias("missing_values"),
-            F.percentile_approx(value, 0.5, SKETCH_ACCURACY).alias("median_value"),
+            F.percentile_approx(value, 0.5, QUANTILE_ACCURACY).alias("median_value"),
         )
 
-    summaries = applicants.agg(F.array(*map(summary, NUMERIC_INPUTS)).alias("inputs"))
+    summaries = sketch_table(applicants, F.array(*map(summary, NUMERIC_INPUTS)).alias("inputs"))
     return summaries.select(F.inline("inputs"))
 
 

@@ -11,7 +11,7 @@ from thinfile.functions.metrics import share_within
 from thinfile.functions.risk import band_counts, risk_category, risk_score
 from thinfile.functions.times import MICROS_PER_DAY, last_days, micros_between, utc_day, utc_month
 from thinfile.operators.ordering import with_previous
-from thinfile.operators.quantiles import SKETCH_ACCURACY
+from thinfile.operators.sketches import QUANTILE_ACCURACY
 from thinfile.schema import LOCATION
 from thinfile.sources.tables import read_table
 
@@ -74,7 +74,7 @@ def sketch_probabilities(
         .groupBy(utc_month("created_at").alias("log_month"), LOCATION)
         .agg(
             F.count("*").alias("predictions"),
-            F.percentile_approx("logged_probability", shares, SKETCH_ACCURACY).alias("quantiles"),
+            F.percentile_approx("logged_probability", shares, QUANTILE_ACCURACY).alias("quantiles"),
         )
     )
     by_point = F.map_from_arrays(F.lit(list(percent_points)), "quantiles")

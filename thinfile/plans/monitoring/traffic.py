@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.times import last_days, utc_day
+from thinfile.operators.sketches import DISTINCT_LOG_REGISTERS, sketch_table
 from thinfile.sources.tables import read_table
 
-# 2 ** 14 registers give a distinct count a standard error below 1%.
-_SKETCH_LOG_REGISTERS = 14
-
 
 def estimate_reach(history: DataFrame, requests: DataFrame) -> DataFrame:
     """Each UTC day's calls, and the distinct applicants of that day, its last 30 days and so far.
@@ -25,7 +23,7 @@ def estimate_reach(history: DataFrame, requests: DataFrame) -> DataFrame:
     calls = logged.union(deliveries.distinct().drop("request_id"))
     days = calls.groupBy("call_day").agg(
         F.count("*").alias("calls"),
-        F.hll_sketch_agg("applicant_id", _SKETCH_LOG_REGISTERS).alias("sketch"),
+        F.hll_sketch_agg("applicant_id", DISTINCT_LOG_REGISTERS).alias("sketch"),
     )
 
     def applicants_over(period: int | None) -> Column:
@@ -47,7 +45,8 @@ def find_frequent_requesters(requests: DataFrame, share: float = 0.002) -> DataF
     rows. It is sized so that this is well within the margin on either side of the threshold.
     """
     candidates, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    summary = requests.where(F.col("applicant_id").isNotNull()).agg(
+    summary = sketch_table(
+        requests.where(F.col("applicant_id").isNotNull()),
         F.expr(f"approx_top_k(applicant_id, {candidates}, {tracked})").alias("top"),
         F.count("*").alias("total_rows"),
     )

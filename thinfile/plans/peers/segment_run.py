@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,10 @@ def run_peer_segments(spark: SparkSession, source: str, folder: str) -> dict[str
     - `run_report.json`: status `running`, then `completed` with row counts and output locations,
       or `failed` with the error, which is also raised.
     """
+    run = {"source": source, "application": spark.sparkContext.applicationId, "started_at": _now()}
 
     def report(status: str, **details: Any) -> dict[str, Any]:
-        document = {"status": status, "source": source, **details}
+        document = {"status": status, **run, **details}
         files.write_json(spark, f"{folder}/{RUN_REPORT_NAME}", document)
         return document
 
@@ -40,9 +42,13 @@ def run_peer_segments(spark: SparkSession, source: str, folder: str) -> dict[str
     try:
         outcome = _write_outputs(read_applicant_lines(spark, source), folder)
     except Exception as error:
-        report("failed", error=str(error))
+        report("failed", finished_at=_now(), error=str(error))
         raise
-    return report("completed", **outcome)
+    return report("completed", finished_at=_now(), **outcome)
+
+
+def _now() -> str:
+    return datetime.now(timezone.utc).isoformat(timespec="seconds")
 
 
 def _write_outputs(lines: DataFrame, folder: str) -> dict[str, Any]:

@@ -68,8 +68,8 @@ def find_income_outliers(applicants: DataFrame, fence: float = OUTLIER_FENCE) ->
     reach = fence * (F.col("q3") - F.col("q1"))
     is_low, is_high = income < F.col("q1") - reach, income > F.col("q3") + reach
     direction = F.when(is_low, "low").when(is_high, "high")
-    judged = Lookup(quartiles, PEER_GROUP).join(earners, "inner").withColumn("direction", direction)
-    return judged.where(F.col("direction").isNotNull())
+    marked = Lookup(quartiles, PEER_GROUP).join(earners, "inner").withColumn("direction", direction)
+    return marked.where(F.col("direction").isNotNull())
 
 
 def _cumulative_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:

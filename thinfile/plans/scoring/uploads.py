@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thinfile.functions.csv_text import column_positions
 from thinfile.functions.risk import RESULT_COLUMNS
 from thinfile.functions.validation import is_valid, names_where
 from thinfile.models.scorecard import saved_scorecard
@@ -27,10 +28,9 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     the typed inputs, and a `verdict`: `accepted`, `invalid` or `malformed`, and null for first
     lines and empty ones.
     """
-    # An input that is named twice is read from its first column; one that is not named is at -1.
-    positions = (F.array_position("cells", name).cast("int") - 1 for name in INPUTS)
+    positions = column_positions(F.col("cells"), INPUTS)
     headers = with_cells(lines.where(F.col("line_no") == 1).distinct()).select(
-        "upload_id", F.col("cells").alias("header"), F.array(*positions).alias("positions")
+        "upload_id", F.col("cells").alias("header"), positions.alias("positions")
     )
     split = with_cells(Lookup(headers, ["upload_id"]).join(lines.distinct()))
     typed = with_typed_cells(split, {name: F.col("positions")[n] for n, name in enumerate(INPUTS)})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,6 @@ from thinfile.functions.validation import known_label
 from thinfile.models.classifiers import (
     DEFAULT_SETTINGS,
     LOGISTIC_REGRESSION,
-    Classifier,
     TrainedModel,
     apply_classifier,
     as_examples,
@@ -73,7 +73,7 @@ def infer_rejects(applicants: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _fit_logistic(vectors: DataFrame, weight: Column, *, balanced: bool) -> Classifier:
+def _fit_logistic(vectors: DataFrame, weight: Column, *, balanced: bool) -> PipelineModel:
     label_weights = dict(vectors.groupBy(LABEL).agg(F.sum(weight)).collect())
     if not label_weights:
         raise ValueError("There are no labelled rows to learn from")

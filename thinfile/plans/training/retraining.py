@@ -29,8 +29,9 @@ def refit_scorecard(applicants: DataFrame, folder: str) -> DataFrame:
     rows = applicants.where(is_valid() & is_labelled())
     if all(count_labels(rows).values()):
         model = Experiment.without_holdout(rows, medians={}).fit(LOGISTIC_REGRESSION)
-        preprocessor, intercept = model.preprocessor, model.classifier.intercept
-        coefficients = model.classifier.coefficients.toArray().tolist()
+        (regression,) = model.classifier.stages
+        preprocessor, intercept = model.preprocessor, regression.intercept
+        coefficients = regression.coefficients.toArray().tolist()
     else:
         preprocessor, intercept = Preprocessor.fit(rows, medians={}), None
         coefficients = [None] * preprocessor.width

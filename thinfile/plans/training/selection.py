@@ -29,7 +29,7 @@ from thinfile.plans.intake.feature_table import (
 from thinfile.plans.training.preparation import prepare_experiment, split_labelled
 from thinfile.schema import LABEL
 from thinfile.sources.tables import read_table
-from thinfile.workspace import new_run_folder
+from thinfile.workspace import cached, new_run_folder
 
 BEST_MODEL = "best_model"
 
@@ -97,7 +97,8 @@ def train_from_raw(
     processed, model_folder = f"{folder}/processed", f"{folder}/model"
     if saved_model_name(spark, f"{model_folder}/{BEST_MODEL}") is None:
         table = build_feature_table(lines, processed, f"{folder}/warehouse")
-        select_model(read_feature_table(spark, table.location), model_folder, settings)
+        with cached(read_feature_table(spark, table.location)) as features:
+            select_model(features, model_folder, settings)
 
     model = TrainedModel.load(spark, f"{model_folder}/{BEST_MODEL}")
     features = read_feature_table(spark, f"{processed}/{FEATURE_TABLE_NAME}")

@@ -46,6 +46,8 @@ class AppendTable:
         low, high = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
         stored = self.read(rows.select(*self.key).schema)
         nearby = stored.where(F.col(self.key[0]).between(low, high))
+        if nearby.isEmpty():
+            return rows
         return rows.join(nearby, list(self.key), "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> None:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thinfile.functions.csv_text import column_positions, split_cells
+from thinfile.operators.lookup import Lookup
 from thinfile.operators.ordering import number_runs, with_previous
+from thinfile.schema import HEADER_TEXT, INPUTS, RECORD_COLUMNS
 from thinfile.sources import files
 from thinfile.sources.tables import read_parquet
 from thinfile.workspace import freeze
@@ -53,12 +56,15 @@ def read_applicant_lines(spark: SparkSession, location: str) -> DataFrame:
 
     The location is a CSV file, a folder tree of them, or a `.parquet` table of such lines. A file
     line's id follows from its relative file name and line number, so it is the same in every run.
+    If a file's header names all inputs but differs from the declared one, as with reordered or
+    extra columns, its lines carry a `layout`: that `header` and the declared columns' `positions`.
     """
     if _is_parquet(location):
         return read_parquet(spark, location, "applicant_lines", spread=True)
-    return _read_file_lines(spark, location).select(
-        (F.col("file_id") + F.col("line_no")).alias("line_id"), "file_name", "line_no", "csv_line"
-    )
+    lines = _read_file_lines(spark, location)
+    line_id = (F.col("file_id") + F.col("line_no")).alias("line_id")
+    laid_out = Lookup(_own_layouts(lines), ["file_name"]).join(lines)
+    return laid_out.select(line_id, "file_name", "line_no", "csv_line", "layout")
 
 
 def read_upload_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -101,6 +107,15 @@ def _read_file_lines(spark: SparkSession, location: str) -> DataFrame:
     return lines
 
 
+def _own_layouts(lines: DataFrame) -> DataFrame:
+    first_lines = lines.where((F.col("line_no") == 1) & (F.col("csv_line") != HEADER_TEXT))
+    headers = first_lines.select("file_name", split_cells(F.col("csv_line")).alias("header"))
+    names_all_inputs = F.size(F.array_except(F.lit(list(INPUTS)), "header")) == 0
+    positions = column_positions(F.col("header"), RECORD_COLUMNS).alias("positions")
+    layout = F.struct("header", positions).alias("layout")
+    return headers.where(names_all_inputs).select("file_name", layout)
+
+
 def _relative_name(spark: SparkSession, location: str) -> Column:
     root = files.absolute_path(spark, location)
     if files.file_size(spark, location) is not None:

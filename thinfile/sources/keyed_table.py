@@ -104,8 +104,8 @@ class KeyedTable:
         self.upsert(rows, batch_id)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = Lookup(changes.select(*self.key), self.key).join(rows, "left_anti")
-        return unchanged.unionByName(changes)
+        changed_keys = Lookup(changes.select(*self.key), self.key)
+        return changed_keys.join(rows, "left_anti", unique=True).unionByName(changes)
 
     def _current(self) -> dict[str, Any]:
         current = files.read_json(self.spark, f"{self.location}/_current.json")

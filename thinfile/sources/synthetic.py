@@ -7,15 +7,16 @@ cluster and under any partitioning.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile import schema
-from thinfile.functions.draws import DEFAULT_SEED, poisson_quantile, standard_normal, uniform
+from thinfile.functions import draws
+from thinfile.functions.draws import DEFAULT_SEED
 from thinfile.functions.features import EVEN_ODDS_SIGNAL, repayment_signal
 from thinfile.functions.numbers import round_half_even
 from thinfile.functions.risk import sigmoid
@@ -35,7 +36,16 @@ class ByLocation(NamedTuple):
 
 # The population before location has any effect.
 URBAN_SHARE = 0.55
-OCCUPATIONS = "farmer driver small_business teacher nurse gig_worker artisan student".split()
+OCCUPATIONS = (
+    "farmer",
+    "driver",
+    "small_business",
+    "teacher",
+    "nurse",
+    "gig_worker",
+    "artisan",
+    "student",
+)
 UNIFORM_RANGES = {schema.RECHARGE: (1, 15), schema.AGE: (18, 60)}
 NORMAL_MEANS_AND_DEVIATIONS = {
     schema.AMOUNT: (850, 500),
@@ -103,20 +113,20 @@ def synthesize(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def draw_inputs(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw the eleven inputs independently of each other."""
-    share = _shares(seed)
+    share = partial(draws.uniform, "applicant_id", seed)
+    one_of = partial(draws.choice, "applicant_id", seed)
+    normals = draws.standard_normals("applicant_id", seed, "inputs")
     heavy_use = F.when(share("heavy user") < HEAVY_USER_SHARE, HEAVY_USER_EXTRA).otherwise(0)
-    occupation = F.floor(share(schema.OCCUPATION) * len(OCCUPATIONS)).cast("int")
     values = {
-        schema.UPI: poisson_quantile(F.col("upi_share"), UPI_MEAN) + heavy_use,
+        schema.UPI: draws.poisson_quantile(share(schema.UPI), UPI_MEAN) + heavy_use,
         schema.LOCATION: F.when(share(schema.LOCATION) < URBAN_SHARE, "urban").otherwise("rural"),
-        schema.OCCUPATION: F.lit(OCCUPATIONS)[occupation],
+        schema.OCCUPATION: one_of(schema.OCCUPATION, OCCUPATIONS),
     }
     for name, (low, high) in UNIFORM_RANGES.items():
-        values[name] = F.floor(share(name) * (high - low + 1)).cast("int") + low
+        values[name] = one_of(name, range(low, high + 1))
     for name, (mean, deviation) in NORMAL_MEANS_AND_DEVIATIONS.items():
-        values[name] = _clip(name, standard_normal("applicant_id", seed, name) * deviation + mean)
-    drawn = ids.select("applicant_id", share(schema.UPI).alias("upi_share")).withColumns(values)
-    return drawn.select("applicant_id", *schema.INPUTS)
+        values[name] = _clip(name, next(normals) * deviation + mean)
+    return ids.withColumns(values).select("applicant_id", *schema.INPUTS)
 
 
 def shift_by_location(applicants: DataFrame) -> DataFrame:
@@ -136,7 +146,7 @@ def repayment_chance() -> Column:
 
 def draw_labels(applicants: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw `loan_repaid` by each applicant's chance of repayment."""
-    repaid = _shares(seed)(schema.LABEL) < repayment_chance()
+    repaid = draws.uniform("applicant_id", seed, schema.LABEL) < repayment_chance()
     return applicants.withColumn(schema.LABEL, repaid.cast("int"))
 
 
@@ -148,10 +158,6 @@ def blank_incomes(applicants: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return applicants.withColumn(schema.INCOME, F.when(~blank, F.col(schema.INCOME)))
 
 
-def _shares(seed: int) -> Callable[[str], Column]:
-    return lambda purpose: uniform("applicant_id", seed, purpose)
-
-
 def _clip(name: str, value: Column) -> Column:
     low, high = LIMITS[name]
     return F.least(F.greatest(value, F.lit(low)), F.lit(high)).cast(schema.INPUT_TYPES[name])

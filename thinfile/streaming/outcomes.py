@@ -51,18 +51,19 @@ class OutcomeFeed(StreamingJob):
             due = batch.where(is_report).select(*_REPORT_COLUMNS)
             if waiting.exists():
                 earlier = waiting.read(due.schema)
-                due = due.union(rows_matching(earlier, new_predictions, _PREDICTION_KEY))
+                answered = rows_matching(earlier, new_predictions, _PREDICTION_KEY, unique=False)
+                due = due.union(answered)
             due = freeze(due.distinct())
 
         known = Lookup(rows_matching(predictions.read(), due, _PREDICTION_KEY), _PREDICTION_KEY)
         waiting.append_unseen(known.join(due, "left_anti"))
-        self._table("matches", "outcome_id").append_unseen(_judge(known.join(due, "inner")))
+        self._table("matches", "outcome_id").append_unseen(_verdicts(known.join(due, "inner")))
 
     def _table(self, name: str, key: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", [key])
 
 
-def _judge(pairs: DataFrame) -> DataFrame:
+def _verdicts(pairs: DataFrame) -> DataFrame:
     elapsed = micros_between("created_at", "reported_at")
     predicted = predicted_label(F.col("logged_probability"))
     return pairs.where(elapsed.between(0, REPORTING_DAYS * MICROS_PER_DAY)).select(
