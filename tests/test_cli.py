@@ -4,9 +4,11 @@ import json
 
 import pytest
 
+from tests.building import VALID_INPUTS, csv_line
 from tests.comparing import assert_same_rows, expected_table
 from thinfile import queries
 from thinfile.cli import main
+from thinfile.functions.risk import RESULT_COLUMNS
 from thinfile.sources.tables import table_location
 
 
@@ -38,6 +40,18 @@ def test_from_generated_files_to_scores(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "log")).count() == 297
 
 
+def test_a_file_uploaded_again_is_a_new_upload(spark, run, awkward_data, tmp_path):
+    upload, model = tmp_path / "branch.csv", table_location(awkward_data, "model_terms")
+    for age in (30, 40):
+        cells = {**VALID_INPUTS, "age": age}
+        upload.write_text(f"{csv_line(cells)}\n{csv_line(cells.values())}\n")
+        run("score-uploads", source=upload, model=model, output=tmp_path, log=tmp_path / "log")
+
+    log, names = (spark.read.parquet(str(tmp_path / name)) for name in ("log", "upload_files"))
+    logged = log.join(names, log.source_id == names.upload_id).select("file_name", "age")
+    assert sorted(map(tuple, logged.collect())) == [("branch.csv", 30), ("branch.csv", 40)]
+
+
 def test_jobs_on_a_data_folder(spark, run, awkward_data, tmp_path):
     model, log = table_location(awkward_data, "model_terms"), tmp_path / "log"
     common = {"data": awkward_data, "model": model}
@@ -57,6 +71,13 @@ def test_jobs_on_a_data_folder(spark, run, awkward_data, tmp_path):
     assert "downgraded" in run("follow", table="latest-scores", data=awkward_data, output=tmp_path)
 
 
+def test_a_single_payload_is_scored_or_refused(run, awkward_data):
+    model = table_location(awkward_data, "model_terms")
+    assert tuple(run("predict", payload=json.dumps(VALID_INPUTS), model=model)) == RESULT_COLUMNS
+    minor = json.dumps({**VALID_INPUTS, "age": 17})
+    assert run("predict", payload=minor, model=model) == {"violations": ["age"]}
+
+
 def test_queries_can_be_listed_and_written(spark, run, awkward_data, tmp_path):
     purposes = run("list-queries")
     assert list(purposes) == queries.__all__ and all(purposes.values())

@@ -14,11 +14,17 @@ from thinfile.operators.parsing import applicant_records
 from thinfile.sources import files, synthetic
 from thinfile.sources.append_table import AppendTable
 from thinfile.sources.csv_files import read_applicant_lines, read_csv, write_csv
+from thinfile.sources.journal import Journal
 from thinfile.sources.keyed_table import KeyedTable
 from thinfile.sources.tables import small_frame
 from thinfile.workspace import new_run_folder, shared_folder
 
 
+def visible_names(folder):
+    """The entries of a folder, apart from Hadoop's checksum files."""
+    return [path.name for path in folder.iterdir() if path.suffix != ".crc"]
+
+
 def pairs(spark, **values):
     return small_frame(spark, values.items(), "key string, value bigint")
 
@@ -78,7 +84,7 @@ def test_csv_round_trip_is_exact_and_a_rerun_replaces_it(spark, tmp_path, single
     assert sorted(read_csv(spark, location, layout).collect()) == rows.collect()
     assert read_csv(spark, location).dtypes == [("id", "int"), *rows.dtypes[1:]]
     assert (tmp_path / "table").is_file() == single_file
-    assert [path.name for path in tmp_path.iterdir() if path.suffix != ".crc"] == ["table"]
+    assert visible_names(tmp_path) == ["table"]
 
 
 def test_json_documents_are_replaced_whole(spark, tmp_path):
@@ -87,7 +93,17 @@ def test_json_documents_are_replaced_whole(spark, tmp_path):
     for document in ({"text": "a much longer first edition"}, {"text": "é"}):
         files.write_json(spark, location, document)
         assert files.read_json(spark, location) == document
-    assert files.list_names(spark, f"{tmp_path}/new") == ["report.json"]
+    assert visible_names(tmp_path / "new") == ["report.json"]
+
+
+def test_a_journal_refuses_a_writer_that_missed_an_edition(spark, tmp_path):
+    journal = Journal(spark, f"{tmp_path}/journal", {"total": 0})
+    for _ in range(11):
+        state = journal.latest()
+        journal.advance(state, total=state["total"] + 2)
+    with pytest.raises(Exception, match="already exists"):
+        journal.advance(state, total=-1)
+    assert journal.latest() == {"total": 22, "edition": 11}
 
 
 def test_an_append_table_takes_each_key_once(spark, tmp_path):
@@ -112,7 +128,7 @@ def test_a_keyed_table_follows_upserts_through_compaction(spark, tmp_path):
         stored.upsert(pairs(spark, replayed=0), batch_id)
         expected.update(changes)
         assert sorted(map(tuple, stored.read().collect())) == sorted(expected.items())
-    assert len(files.read_json(spark, f"{tmp_path}/_current.json")["folders"]) == 2
+    assert len(Journal(spark, f"{tmp_path}/_journal", {}).latest()["folders"]) == 2
 
 
 def test_a_failed_upsert_changes_nothing(spark, tmp_path):

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thinfile import queries
 from thinfile.functions.draws import DEFAULT_SEED
+from thinfile.functions.risk import RESULT_COLUMNS
 from thinfile.models.scorecard import saved_scorecard
-from thinfile.models.serving import load_model
+from thinfile.models.serving import load_model, with_results
+from thinfile.operators.parsing import parse_requests
 from thinfile.plans.intake import feature_table, updates
 from thinfile.plans.intake.ingest import ingest_lines
+from thinfile.plans.intake.quality import with_violations
 from thinfile.plans.peers.segment_run import run_peer_segments
 from thinfile.plans.portfolio.dashboard import refresh_dashboard
 from thinfile.plans.scoring import prediction_log, uploads
@@ -24,9 +27,17 @@ from thinfile.plans.scoring.backfill import Backfill
 from thinfile.plans.scoring.rescoring import rescore_updates
 from thinfile.plans.training.retraining import refit_scorecard
 from thinfile.plans.training.selection import select_model, train_from_raw
+from thinfile.sources.append_table import AppendTable
 from thinfile.sources.csv_files import read_applicant_lines, read_upload_lines, write_csv
 from thinfile.sources.synthetic import generate_applicants
-from thinfile.sources.tables import read_parquet, read_table, stream_parquet, stream_table
+from thinfile.sources.tables import (
+    is_parquet,
+    read_parquet,
+    read_table,
+    small_frame,
+    stream_parquet,
+    stream_table,
+)
 from thinfile.streaming.applicants import LatestScores, RequestSessions
 from thinfile.streaming.monitors import HourlyRiskMix, RejectionMonitor
 from thinfile.streaming.outcomes import OutcomeFeed
@@ -35,6 +46,8 @@ from thinfile.streaming.scoring import RequestScoring, ShadowScoring
 
 Report = dict[str, Any]
 
+_MOST_ROWS_IN_ONE_FILE = 1_000_000
+
 # Each live table's job, and the tables that its `start` takes: streamed ones first, then static.
 _LIVE_TABLES = {
     "hourly-risk-mix": (HourlyRiskMix, ["score_requests"], ["model_terms"]),
@@ -102,7 +115,9 @@ def demo(
     spark: SparkSession, *, output: str, rows: int = 5000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Generate applicants, build their feature table, and train and save the best model."""
-    raw = generate(spark, output=output, rows=rows, seed=seed)
+    # Applicant ids follow from file names, so a named file makes the whole run repeatable.
+    file_name = "raw_applicants.csv" if rows <= _MOST_ROWS_IN_ONE_FILE else None
+    raw = generate(spark, output=output, rows=rows, seed=seed, file_name=file_name)
     folders = {"output": f"{output}/processed", "warehouse": f"{output}/warehouse"}
     table = features(spark, source=raw["location"], **folders)
     return train(spark, source=table["location"], output=f"{output}/model")
@@ -119,11 +134,25 @@ def score(spark: SparkSession, *, source: str, model: str, output: str) -> Repor
     return _publish(scores, output, "scores")
 
 
+def predict(spark: SparkSession, *, payload: str, model: str) -> Report:
+    """Try out one JSON payload without logging it: its results, or the inputs that fail."""
+    request = with_violations(parse_requests(small_frame(spark, [(payload,)], "payload string")))
+    if failed := request.first().violations:
+        return {"violations": failed}
+    return with_results(request, load_model(spark, model)).select(*RESULT_COLUMNS).first().asDict()
+
+
 def score_uploads(
     spark: SparkSession, *, source: str, model: str, output: str, log: str
 ) -> DataFrame:
-    """Score uploaded CSV files, export the results and add them to the prediction log."""
+    """Score uploaded CSV files, export the results and add them to the prediction log.
+
+    The table `upload_files` in the output folder tells which file has which upload id.
+    """
     lines, entries = read_upload_lines(spark, source), prediction_log.PredictionLog(spark, log)
+    if not is_parquet(source):
+        names = lines.where("line_no = 1").select("upload_id", "file_name")
+        AppendTable(spark, f"{output}/upload_files", ["upload_id"]).append_unseen(names)
     return uploads.score_uploads(lines, load_model(spark, model), output, entries)
 
 
@@ -211,7 +240,7 @@ def list_queries(spark: SparkSession) -> Report:
 
 
 def _read_applicants(spark: SparkSession, location: str) -> DataFrame:
-    if location.rstrip("/").endswith(".parquet"):
+    if is_parquet(location):
         return read_parquet(spark, location, "applicants")
     return feature_table.read_feature_table(spark, location)
 
@@ -231,6 +260,7 @@ COMMANDS = (
     demo,
     refit,
     score,
+    predict,
     score_uploads,
     score_requests,
     shadow,

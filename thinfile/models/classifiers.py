@@ -249,4 +249,5 @@ def saved_model_name(spark: SparkSession, folder: str) -> str | None:
 
 def mark_unsaved(spark: SparkSession, folder: str) -> None:
     """Keep the model in `folder` from being loaded while its files are being replaced."""
-    files.write_json(spark, f"{folder}/model.json", {"complete": False})
+    if saved_model_name(spark, folder):
+        files.write_json(spark, f"{folder}/model.json", {"complete": False})

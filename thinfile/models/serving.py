@@ -22,7 +22,7 @@ class Model(Protocol):
 
 def load_model(spark: SparkSession, location: str) -> Model:
     """Load a model folder written by a training job, or a Parquet table of scorecard terms."""
-    if files.exists(spark, f"{location}/model.json"):
+    if files.exists(spark, f"{location}/preprocessing"):
         return TrainedModel.load(spark, location)
     return Scorecard.from_table(spark.read.parquet(location))
 

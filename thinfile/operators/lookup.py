@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from thinfile.functions.numbers import add_up
-from thinfile.workspace import freeze
+from thinfile.workspace import freeze, shuffle_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.thinfile.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -75,9 +75,8 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     By that definition there are fewer of them than shuffle partitions.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    share = counts.agg(F.ceil(F.sum("_rows") / tasks)).scalar()
+    share = counts.agg(F.ceil(F.sum("_rows") / shuffle_tasks(rows.sparkSession))).scalar()
     salts = F.ceil(F.col("_rows") / share).cast("int")
     needs = counts.select(F.struct(*key).alias("_hot_key"), salts.alias(_SALTS))
     return freeze(needs.where(F.col(_SALTS) > 1))

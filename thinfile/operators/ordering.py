@@ -27,8 +27,11 @@ def number_rows(rows: DataFrame, *, by: Sequence[str], order: Order) -> DataFram
     """Add `rank`, from 1 within each group, and `group_rows`, the size of the group."""
     sliced = _slices(rows, by, order)
     offsets, key = _run_offsets(sliced, _GROUP, _SLICE, _POSITION), [_GROUP, _SLICE]
-    # Without groups there is just one offset per slice, so there is no size to check.
-    placed = Lookup(offsets, key).join(sliced) if by else sliced.join(F.broadcast(offsets), key)
+    if by:
+        placed = Lookup(offsets, key).join(sliced)
+    else:
+        # There is just one offset per slice, so there is no size to check.
+        placed = sliced.join(F.broadcast(freeze(offsets)), key)
     return placed.select(*rows.columns, *_rank_columns(_POSITION))
 
 

@@ -40,15 +40,15 @@ def split_applicant_lines(lines: DataFrame) -> DataFrame:
     """Drop empty and header lines and add `cells`, which is null unless the line is a record.
 
     A record is a well-formed line of exactly the twelve declared columns. A line that comes with a
-    `layout` must fit that instead, and its cells are put in the declared order.
+    `header` must fit that instead, and its cells at `positions` become the declared columns.
     """
     split = with_cells(lines.where(~F.col("csv_line").isin("", HEADER_TEXT)))
     record = F.when(F.size("cells") == len(RECORD_COLUMNS), F.col("cells"))
-    if "layout" in lines.columns:
-        is_declared, header = F.col("layout").isNull(), F.col("layout.header")
-        split = split.where(is_declared | ~F.col("cells").eqNullSafe(header))
-        picked = F.transform("layout.positions", lambda n: F.coalesce(F.get("cells", n), F.lit("")))
-        record = F.when(is_declared, record).when(F.size("cells") == F.size(header), picked)
+    if "header" in lines.columns:
+        is_declared = F.col("header").isNull()
+        split = split.where(is_declared | ~F.equal_null("cells", "header"))
+        picked = F.transform("positions", lambda n: F.coalesce(F.get("cells", n), F.lit("")))
+        record = F.when(is_declared, record).when(F.size("cells") == F.size("header"), picked)
     return split.withColumn("cells", record)
 
 

@@ -14,7 +14,7 @@ from thinfile.functions.times import utc_month
 from thinfile.functions.validation import is_valid
 from thinfile.models.scorecard import saved_scorecard
 from thinfile.models.serving import Model, with_results
-from thinfile.sources import files
+from thinfile.sources.journal import Journal
 from thinfile.sources.tables import read_table
 from thinfile.workspace import new_run_folder
 
@@ -41,7 +41,7 @@ class Backfill:
         self._history = history
         self._model = model
         self._location = f"{folder}/rescored_history"
-        self._progress_location = f"{self._location}/_progress.json"
+        self._progress = Journal(self._spark, f"{self._location}/_progress", {"finished": []})
 
     def run(self, months_per_pass: int = 12) -> list[date]:
         """Write the months that are not finished yet, oldest first, and return them.
@@ -50,6 +50,7 @@ class Backfill:
         """
         months = self._history.select(utc_month("created_at")).distinct().collect()
         pending = sorted({month for (month,) in months} - self.finished_months())
+        # This creates the table, so that it can be read even if the log is empty.
         self._record(self.finished_months())
         for start in range(0, len(pending), months_per_pass):
             batch = pending[start : start + months_per_pass]
@@ -73,12 +74,11 @@ class Backfill:
 
     def finished_months(self) -> set[date]:
         """The first days of the months that a resumed run will skip."""
-        progress = files.read_json(self._spark, self._progress_location) or {"finished": []}
-        return set(map(date.fromisoformat, progress["finished"]))
+        return set(map(date.fromisoformat, self._progress.latest()["finished"]))
 
     def _record(self, finished: set[date]) -> None:
-        progress = {"finished": sorted(month.isoformat() for month in finished)}
-        files.write_json(self._spark, self._progress_location, progress)
+        months = sorted(month.isoformat() for month in finished)
+        self._progress.advance(self._progress.latest(), finished=months)
 
     def _rescore(self, months: Sequence[date]) -> DataFrame:
         # The range is implied by the list, but only the range lets the scan skip other months.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from thinfile.models.serving import Model, with_results
 from thinfile.operators.ordering import number_rows
 from thinfile.operators.parsing import parse_requests
 from thinfile.schema import INPUTS
-from thinfile.sources import files
 from thinfile.sources.append_table import AppendTable
+from thinfile.sources.journal import Journal
 from thinfile.sources.tables import read_table
 from thinfile.workspace import new_run_folder
 
@@ -30,7 +28,7 @@ class PredictionLog:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._entries = AppendTable(spark, location, ["source_id", "source_line", "origin"])
-        self._ids_location = f"{location}/_ids.json"
+        self._ids = Journal(spark, f"{location}/_ids", {"last_id": 0, "has_history": False})
 
     def read(self) -> DataFrame:
         """All entries."""
@@ -38,7 +36,7 @@ class PredictionLog:
 
     def start_from(self, history: DataFrame) -> None:
         """Take over the log of an earlier service with its ids, unless that has been done."""
-        ids = self._ids()
+        ids = self._ids.latest()
         if ids["has_history"]:
             return
         if ids["last_id"]:
@@ -47,7 +45,7 @@ class PredictionLog:
         columns = _entry_columns("history", F.col("prediction_id"), F.lit(0), F.col("created_at"))
         self._entries.append_unseen(scored.select("prediction_id", *columns))
         last_id = history.agg(F.max("prediction_id")).first()[0] or 0
-        files.write_json(self._spark, self._ids_location, {"last_id": last_id, "has_history": True})
+        self._ids.advance(ids, last_id=last_id, has_history=True)
 
     def add_requests(self, parsed_requests: DataFrame, model: Model) -> None:
         """Score and log the valid ones among parsed requests, dated when they were received."""
@@ -64,17 +62,12 @@ class PredictionLog:
     def _append(self, entries: DataFrame) -> None:
         new = number_rows(self._entries.unseen(entries), by=[], order=["source_id", "source_line"])
         size = new.select("group_rows").first()
-        ids = self._ids()
+        ids = self._ids.latest()
         # Ids are reserved before they are used, so an interrupted append leaves a gap, not a clash.
-        reserved = {**ids, "last_id": ids["last_id"] + (size.group_rows if size else 0)}
-        files.write_json(self._spark, self._ids_location, reserved)
+        self._ids.advance(ids, last_id=ids["last_id"] + (size.group_rows if size else 0))
         prediction_id = (F.col("rank") + ids["last_id"]).alias("prediction_id")
         self._entries.append(new.select(prediction_id, *entries.columns))
 
-    def _ids(self) -> dict[str, Any]:
-        ids = files.read_json(self._spark, self._ids_location)
-        return ids or {"last_id": 0, "has_history": False}
-
 
 def _entry_columns(
     origin: str, source_id: Column, source_line: Column, created_at: Column

@@ -15,7 +15,7 @@ from thinfile.operators.parsing import with_cells, with_typed_cells
 from thinfile.plans.scoring.prediction_log import PredictionLog
 from thinfile.schema import INPUTS
 from thinfile.sources.tables import read_table
-from thinfile.workspace import freeze, new_run_folder
+from thinfile.workspace import freeze, new_run_folder, shuffle_tasks
 
 # A longer upload is exported in several parts, so that no task has to write all of it.
 EXPORT_PART_LINES = 1_000_000
@@ -80,9 +80,10 @@ def export_uploads(scored: DataFrame, lines: DataFrame, folder: str, part_lines:
     header_text = F.concat_ws(",", "csv_line", *map(F.lit, RESULT_COLUMNS)).alias("text")
     parts = body.select("upload_id", "part").distinct()
     headers = parts.join(first_lines.select("upload_id", "line_no", header_text), "upload_id")
+    # The cost lies in the number of files, so Spark is kept from merging tasks that have few bytes.
     (
         body.unionByName(headers)
-        .repartition("upload_id", "part")
+        .repartition(shuffle_tasks(lines.sparkSession), "upload_id", "part")
         .sortWithinPartitions("upload_id", "part", "line_no")
         .drop("line_no")
         .write.partitionBy("upload_id", "part")

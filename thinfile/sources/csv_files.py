@@ -10,7 +10,7 @@ from thinfile.operators.lookup import Lookup
 from thinfile.operators.ordering import number_runs, with_previous
 from thinfile.schema import HEADER_TEXT, INPUTS, RECORD_COLUMNS
 from thinfile.sources import files
-from thinfile.sources.tables import read_parquet
+from thinfile.sources.tables import is_parquet, read_parquet
 from thinfile.workspace import freeze
 
 # Doubled quotes instead of backslash escapes, and blanks kept, so that text reads back unchanged.
@@ -46,8 +46,7 @@ def write_csv(rows: DataFrame, folder: str, name: str, *, single_file: bool = Fa
     spark = rows.sparkSession
     with files.staging_folder(spark, folder) as staging:
         rows.coalesce(1).write.options(**_DIALECT).csv(staging, mode="append")
-        (part,) = (entry for entry in files.list_names(spark, staging) if entry.startswith("part-"))
-        files.publish_file(spark, f"{staging}/{part}", location)
+        files.publish_file(spark, files.last_match(spark, f"{staging}/part-*"), location)
     return location
 
 
@@ -57,48 +56,48 @@ def read_applicant_lines(spark: SparkSession, location: str) -> DataFrame:
     The location is a CSV file, a folder tree of them, or a `.parquet` table of such lines. A file
     line's id follows from its relative file name and line number, so it is the same in every run.
     If a file's header names all inputs but differs from the declared one, as with reordered or
-    extra columns, its lines carry a `layout`: that `header` and the declared columns' `positions`.
+    extra columns, its lines carry that `header` and the `positions` of the declared columns in it.
     """
-    if _is_parquet(location):
+    if is_parquet(location):
         return read_parquet(spark, location, "applicant_lines", spread=True)
     lines = _read_file_lines(spark, location)
     line_id = (F.col("file_id") + F.col("line_no")).alias("line_id")
-    laid_out = Lookup(_own_layouts(lines), ["file_name"]).join(lines)
-    return laid_out.select(line_id, "file_name", "line_no", "csv_line", "layout")
+    headed = Lookup(_own_headers(lines), ["file_name"]).join(lines)
+    return headed.select(line_id, "file_name", "line_no", "csv_line", "header", "positions")
 
 
 def read_upload_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read uploads as `upload_id`, `line_no` and `csv_line`; each CSV file is one upload.
 
-    The location is as in `read_applicant_lines`.
+    The location is as in `read_applicant_lines`. Lines of files also have their `file_name`, and a
+    file that is uploaded again under the same name counts as a new upload.
     """
-    if _is_parquet(location):
+    if is_parquet(location):
         return read_parquet(spark, location, "upload_lines")
     lines = _read_file_lines(spark, location)
-    return lines.select(F.col("file_id").alias("upload_id"), "line_no", "csv_line")
+    upload_id = file_id("file_name", "modified_at").alias("upload_id")
+    return lines.select(upload_id, "line_no", "csv_line", "file_name")
 
 
-def file_id(file_name: Column) -> Column:
-    """The id of a dropped or uploaded file: a 62-bit hash of its relative name."""
-    return F.shiftrightunsigned(F.xxhash64(file_name), 2)
-
-
-def _is_parquet(location: str) -> bool:
-    return location.rstrip("/").endswith(".parquet")
+def file_id(*identity: str) -> Column:
+    """The id of a dropped or uploaded file: a 62-bit hash of the columns that identify it."""
+    return F.shiftrightunsigned(F.xxhash64(*identity), 2)
 
 
 def _read_file_lines(spark: SparkSession, location: str) -> DataFrame:
     """Number the lines of every file without a shuffle; large files are read in splits."""
     text = spark.read.text(location, recursiveFileLookup=True).select(
         _relative_name(spark, location).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("csv_line"),
     )
     numbered = number_runs(freeze(text), by="file_name", run="split", position="read_order")
     lines = numbered.select(
-        file_id(F.col("file_name")).alias("file_id"),
+        file_id("file_name").alias("file_id"),
         "file_name",
+        "modified_at",
         F.col("rank").cast("int").alias("line_no"),
         F.col("group_rows").alias("file_lines"),
         "csv_line",
@@ -107,13 +106,12 @@ def _read_file_lines(spark: SparkSession, location: str) -> DataFrame:
     return lines
 
 
-def _own_layouts(lines: DataFrame) -> DataFrame:
+def _own_headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.where((F.col("line_no") == 1) & (F.col("csv_line") != HEADER_TEXT))
     headers = first_lines.select("file_name", split_cells(F.col("csv_line")).alias("header"))
     names_all_inputs = F.size(F.array_except(F.lit(list(INPUTS)), "header")) == 0
     positions = column_positions(F.col("header"), RECORD_COLUMNS).alias("positions")
-    layout = F.struct("header", positions).alias("layout")
-    return headers.where(names_all_inputs).select("file_name", layout)
+    return headers.where(names_all_inputs).select("file_name", "header", positions)
 
 
 def _relative_name(spark: SparkSession, location: str) -> Column:

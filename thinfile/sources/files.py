@@ -41,8 +41,10 @@ def read_json(spark: SparkSession, location: str) -> dict[str, Any] | None:
         stream.close()
 
 
-def write_json(spark: SparkSession, location: str, document: dict[str, Any]) -> None:
-    """Write a JSON document so that readers see the old or the new one, never half of it."""
+def write_json(
+    spark: SparkSession, location: str, document: dict[str, Any], *, replace: bool = True
+) -> None:
+    """Write a JSON document so that no reader ever sees half of it."""
     folder, separator, name = location.rpartition("/")
     draft = f"{folder}{separator}.{name}.{uuid4().hex}"
     file_system, path = _resolve(spark, draft)
@@ -51,23 +53,28 @@ def write_json(spark: SparkSession, location: str, document: dict[str, Any]) ->
         stream.write((json.dumps(document, indent=2) + "\n").encode())
     finally:
         stream.close()
-    publish_file(spark, draft, location)
+    publish_file(spark, draft, location, replace=replace)
 
 
-def publish_file(spark: SparkSession, draft: str, location: str) -> None:
-    """Give a finished file its final name in one step, superseding an earlier edition."""
+def publish_file(spark: SparkSession, draft: str, location: str, *, replace: bool = True) -> None:
+    """Give a finished file its final name. Without `replace`, that name must still be free."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, target = _resolve(spark, location)
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(hadoop.Path(draft), target, options)
+    is_taken = file_system.exists(target)
+    if is_taken and replace:
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(hadoop.Path(draft), target, overwrite)
+    elif is_taken or not file_system.rename(hadoop.Path(draft), target):
+        raise FileExistsError(f"{location} already exists or cannot be created")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries of a folder that is known to hold few."""
-    file_system, path = _resolve(spark, folder)
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """Of the locations that match a glob pattern, the last by name."""
+    file_system, path = _resolve(spark, pattern)
+    matches = file_system.globStatus(path)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
 @contextmanager
@@ -84,4 +91,4 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from thinfile.operators.latest import latest_per_key
 from thinfile.operators.lookup import Lookup, rows_matching
-from thinfile.sources import files
+from thinfile.sources.journal import Journal
 from thinfile.workspace import freeze
 
 _VERSION = "_version"
@@ -22,11 +21,10 @@ _VERSION = "_version"
 class KeyedTable:
     """A table at `location` with one row per value of the non-null columns of `key`.
 
-    An upsert writes only its own rows, to a new folder, and takes effect when `_current.json` is
-    switched to include that folder, so an interrupted one changes nothing. After `max_changes`
-    upserts the next one writes a whole snapshot, which keeps reads cheap. Folders that
-    `_current.json` no longer names are left for the storage's retention policy to expire.
-    The table expects one writer at a time.
+    An upsert writes only its own rows, to a new folder, and takes effect when that folder is
+    entered in `_journal`, so an interrupted one changes nothing. After `max_changes` upserts the
+    next one writes a whole snapshot, which keeps reads cheap. Folders that the journal no longer
+    names are never read again. The table expects one writer at a time.
     """
 
     spark: SparkSession
@@ -36,15 +34,11 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any upsert has taken effect."""
-        return bool(self._current()["folders"])
-
-    def has_batch(self, batch_id: int | None) -> bool:
-        """Whether this micro-batch of the stream that feeds the table has taken effect."""
-        return batch_id is not None and batch_id <= self._current()["batch_id"]
+        return bool(self._journal.latest()["folders"])
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folders = [f"{self.location}/{name}" for name in self._current()["folders"]]
+        folders = [f"{self.location}/{name}" for name in self._journal.latest()["folders"]]
         if not folders:
             raise FileNotFoundError(f"No table has been written to {self.location}")
         rows = self.spark.read.parquet(folders[0])
@@ -71,21 +65,18 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace the given rows, one per key. A replayed micro-batch is ignored."""
-        if self.has_batch(batch_id):
+        state = self._journal.latest()
+        if batch_id is not None and batch_id <= state["batch_id"]:
             # A stateful stream saves its state only when the whole batch has been consumed.
             rows.write.format("noop").mode("append").save()
             return
-        current = self._current()
-        if len(current["folders"]) > self.max_changes:
-            rows, current["folders"] = self._overlay(self.read(), freeze(rows)), []
-        current["version"] += 1
-        folder = f"{current['version']:08d}-{uuid4().hex}"
-        versioned = rows.withColumn(_VERSION, F.lit(current["version"]))
-        versioned.write.parquet(f"{self.location}/{folder}")
-        current["folders"].append(folder)
-        if batch_id is not None:
-            current["batch_id"] = batch_id
-        files.write_json(self.spark, f"{self.location}/_current.json", current)
+        kept, version = state["folders"], state["edition"] + 1
+        if len(kept) > self.max_changes:
+            rows, kept = self._overlay(self.read(), freeze(rows)), []
+        folder = f"{version:08d}-{uuid4().hex}"
+        rows.withColumn(_VERSION, F.lit(version)).write.parquet(f"{self.location}/{folder}")
+        last_batch = state["batch_id"] if batch_id is None else batch_id
+        self._journal.advance(state, folders=[*kept, folder], batch_id=last_batch)
 
     def merge(
         self,
@@ -107,6 +98,6 @@ class KeyedTable:
         changed_keys = Lookup(changes.select(*self.key), self.key)
         return changed_keys.join(rows, "left_anti", unique=True).unionByName(changes)
 
-    def _current(self) -> dict[str, Any]:
-        current = files.read_json(self.spark, f"{self.location}/_current.json")
-        return current or {"version": 0, "batch_id": -1, "folders": []}
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.location}/_journal", {"folders": [], "batch_id": -1})

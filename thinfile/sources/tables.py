@@ -51,6 +51,11 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def is_parquet(location: str) -> bool:
+    """Whether a location names a Parquet table, where it could also name CSV files."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_parquet(
     spark: SparkSession, location: str, name: str, *, spread: bool = False
 ) -> DataFrame:

@@ -33,6 +33,11 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/thinfile/{job}-{uuid4().hex}"
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks into which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute the rows now and checkpoint them in the shared folder.
 
