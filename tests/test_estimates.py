@@ -3,13 +3,16 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import applicant, table
 from tests.comparing import assert_same_rows, expected_table
 from thinfile import queries, schema
+from thinfile.functions.validation import is_valid
 from thinfile.plans.monitoring.traffic import find_frequent_requesters
 from thinfile.plans.peers.clusters import cluster_applicants
-from thinfile.sources.tables import table_location
+from thinfile.plans.scoring.explanations import HABIT_STEPS
+from thinfile.sources.tables import read_table, table_location
 
 NUMERIC = list(schema.NUMERIC_INPUTS)
 
@@ -141,6 +144,19 @@ def test_labelled_peers_are_the_truly_nearest(spark, data):
     assert checked == len(found) > 0
 
 
+def test_an_approval_path_is_the_first_step_that_gets_approval(spark, awkward_data, scorecard):
+    valid = read_table(spark, awkward_data, "applicants").where(is_valid())
+    steps = F.explode(F.sequence(F.lit(1), F.lit(150))).alias("steps")
+    trials = valid.where(scorecard.score() < 40).select("*", steps)
+    found = queries.approval_paths(spark, awkward_data).where("current_value < 150")
+    for habit, step in HABIT_STEPS.items():
+        moved = trials.withColumn(habit, F.round(F.col(habit) + F.col("steps") * step, 9))
+        approved = moved.where(is_valid() & (scorecard.score() >= 40))
+        first = approved.groupBy("applicant_id").agg(F.min_by(habit, "steps").alias("target_value"))
+        assert not first.isEmpty()
+        assert_same_rows(found.where(F.col("input_name") == habit).select(*first.columns), first)
+
+
 def test_recalibration_keeps_the_order_and_the_repayment_rate(spark, data):
     loans = expected_table("loans", data).to_pandas().groupby("model_version")
     fitted = queries.isotonic_recalibration(spark, data).orderBy("logged_probability").toPandas()
@@ -179,6 +195,7 @@ def test_every_cluster_is_used_although_nearly_all_rows_are_copies(spark, distin
     "name, rows",
     {
         "applicant_clusters": 0,
+        "approval_paths": 0,
         "column_medians_approx": 9,
         "distinct_applicants_approx": 0,
         "frequent_requesters_approx": 0,

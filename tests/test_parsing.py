@@ -12,7 +12,7 @@ from thinfile import schema
 from thinfile.functions.csv_text import split_cells
 from thinfile.functions.numbers import finite, read_number, whole
 from thinfile.operators.parsing import parse_requests
-from thinfile.plans.intake.quality import validate_requests
+from thinfile.plans.intake.requests import validate_requests
 from thinfile.sources.tables import small_frame
 
 GOOD = json.dumps(VALID_INPUTS)

@@ -19,6 +19,7 @@ def plan_of(spark, small_data, capsys):
 @pytest.mark.parametrize(
     "query",
     [
+        queries.approval_paths,
         queries.exact_imputation_audit,
         queries.income_vs_risk,
         queries.score_applicants,

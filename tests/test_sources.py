@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.building import applicant, csv_line, settings
 from tests.comparing import assert_same_rows
-from thinfile import schema
+from thinfile import queries, schema
 from thinfile.functions.validation import is_valid
 from thinfile.operators.parsing import applicant_records
 from thinfile.sources import files, synthetic
@@ -176,3 +176,12 @@ def test_generated_applicants_depend_on_the_seed_alone(spark):
     shuffled_ids = spark.range(50, 0, -1).toDF("applicant_id").repartition(3)
     assert_same_rows(synthetic.synthesize(shuffled_ids), generated)
     assert synthetic.generate_applicants(spark, 50, seed=1).intersect(generated).isEmpty()
+
+
+def test_a_stand_in_keeps_ids_and_peer_groups_but_no_behaviour(spark, awkward_data):
+    stand_in = queries.synthetic_applicants(spark, awkward_data)
+    real = queries.exact_imputation_audit(spark, awkward_data)
+    outline = "applicant_id", *schema.TEXT_INPUTS
+    assert_same_rows(stand_in.select(*outline), real.select(*outline))
+    assert stand_in.join(real, ["applicant_id", schema.AMOUNT]).isEmpty()
+    assert stand_in.count() - stand_in.dropna().count() == 3

@@ -18,7 +18,7 @@ from thinfile.models.serving import load_model, with_results
 from thinfile.operators.parsing import parse_requests
 from thinfile.plans.intake import feature_table, updates
 from thinfile.plans.intake.ingest import ingest_lines
-from thinfile.plans.intake.quality import with_violations
+from thinfile.plans.intake.requests import with_violations
 from thinfile.plans.peers.segment_run import run_peer_segments
 from thinfile.plans.portfolio.dashboard import refresh_dashboard
 from thinfile.plans.scoring import prediction_log, uploads

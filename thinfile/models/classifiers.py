@@ -35,7 +35,9 @@ _Result = TypeVar("_Result")
 # Classifiers compute their probabilities and nothing else.
 _OUTPUT = {"probabilityCol": "_chances", "rawPredictionCol": "", "predictionCol": ""}
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 2_500, 500_000
+
+# A small training set is dealt out to a few tasks, and a large one to as many as it takes.
+_FEW_TASKS, _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 8, 2_500, 250_000
 
 
 @dataclass(frozen=True)
@@ -224,11 +226,11 @@ def apply_classifier(classifier: PipelineModel, vectors: DataFrame, name: str) -
 def store_for_fitting(rows: DataFrame, key: str, count: int) -> DataFrame:
     """Checkpoint about `count` rows, in key order, in partitions sized for many short passes.
 
-    MLlib seeds its sampling by partition and position, so a fixed layout makes fits repeatable.
+    MLlib seeds its sampling by partition and position. The layout therefore depends on the rows
+    alone, not on their files or on the size of the cluster.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(count / _FEWEST_TASK_ROWS))
-    tasks = max(2, busy_cores, math.ceil(count / _MOST_TASK_ROWS))
+    few = min(_FEW_TASKS, math.ceil(count / _FEWEST_TASK_ROWS))
+    tasks = max(2, few, math.ceil(count / _MOST_TASK_ROWS))
     return freeze(rows.repartition(tasks, key).sortWithinPartitions(key))
 
 

@@ -49,8 +49,8 @@ class Scorecard:
         values = term_values(term.name for term in self.terms)
         return {term.name: term.contribution(values[term.name]) for term in self.terms}
 
-    def probability(self) -> Column:
-        """The unrounded probability of repayment.
+    def log_odds(self) -> Column:
+        """The log odds of repayment.
 
         At most one indicator of an input is 1, so each text input costs a single map lookup.
         """
@@ -64,7 +64,11 @@ class Scorecard:
         for name, by_text in effects.items():
             effect = F.map_from_arrays(F.lit(list(by_text)), F.lit(list(by_text.values())))
             summands.append(F.coalesce(F.try_element_at(effect, F.col(name)), F.lit(0.0)))
-        return sigmoid(add_up(summands))
+        return add_up(summands)
+
+    def probability(self) -> Column:
+        """The unrounded probability of repayment."""
+        return sigmoid(self.log_odds())
 
     def score(self) -> Column:
         """The rounded score from 0 to 100."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql import types as T
 
 from thinfile.functions.numbers import add_up
 from thinfile.workspace import freeze, shuffle_tasks
@@ -14,6 +14,7 @@ from thinfile.workspace import freeze, shuffle_tasks
 BROADCAST_LIMIT_SETTING = "spark.thinfile.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+_RANGED_TYPES = (T.IntegralType, T.DateType)
 _WORD_BYTES = 8
 _SALT, _SALTS = "_salt", "_salts"
 
@@ -29,7 +30,12 @@ class Lookup:
         self.table = freeze(table)
         self.key = list(key)
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.is_small = _table_bytes(self.table) <= int(limit)
+        fields = self.table.schema
+        ranged = [name for name in key if isinstance(fields[name].dataType, _RANGED_TYPES)]
+        ranges = (F.array(F.min(name), F.max(name)) for name in ranged)
+        size, *bounds = self.table.agg(_total_bytes(fields), *ranges).first()
+        self.is_small = (size or 0) <= int(limit)
+        self._key_ranges = dict(zip(ranged, bounds))
 
     def join(self, rows: DataFrame, how: str = "left", *, unique: bool = False) -> DataFrame:
         """Join `rows` to the table: `left`, `inner`, `left_semi` or `left_anti`.
@@ -37,6 +43,10 @@ class Lookup:
         The columns of `rows` keep their order, and the table's follow. Pass `unique` if no key
         repeats in `rows` either, which spares the search for hot ones.
         """
+        if how in ("inner", "left_semi"):
+            # Rows outside the table's key ranges cannot match, and a Parquet scan can skip them.
+            for name, (low, high) in self._key_ranges.items():
+                rows = rows.where(F.col(name).between(low, high))
         if self.is_small:
             joined = rows.join(F.broadcast(self.table), self.key, how)
         elif unique:
@@ -65,7 +75,8 @@ def rows_matching(
 ) -> DataFrame:
     """The rows of a large table whose key occurs in `wanted`; `unique` is as in `Lookup.join`.
 
-    If few keys are wanted, as in a micro-batch, the table is scanned but not shuffled.
+    If few keys are wanted, as in a micro-batch, their range of the table is scanned and nothing
+    of it is shuffled.
     """
     return Lookup(wanted.select(*key).distinct(), key).join(table, "left_semi", unique=unique)
 
@@ -82,18 +93,18 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return freeze(needs.where(F.col(_SALTS) > 1))
 
 
-def _table_bytes(table: DataFrame) -> int:
-    row_bytes = add_up(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    return table.agg(F.sum(row_bytes + 2 * _WORD_BYTES)).first()[0] or 0
+def _total_bytes(fields: T.StructType) -> Column:
+    row_bytes = add_up(_value_bytes(F.col(field.name), field.dataType) for field in fields)
+    return F.sum(row_bytes + 2 * _WORD_BYTES)
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
     """The approximate room that a value takes in memory."""
-    if isinstance(kind, (StringType, BinaryType)):
+    if isinstance(kind, (T.StringType, T.BinaryType)):
         content = F.octet_length(value)
-    elif isinstance(kind, StructType):
+    elif isinstance(kind, T.StructType):
         content = add_up(_value_bytes(value[field.name], field.dataType) for field in kind)
-    elif isinstance(kind, ArrayType):
+    elif isinstance(kind, T.ArrayType):
         content = F.aggregate(
             value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType)
         )

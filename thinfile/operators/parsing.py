@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from thinfile.functions.csv_text import split_cells
 from thinfile.functions.numbers import finite, read_number, whole
 from thinfile.functions.validation import is_valid
+from thinfile.operators.pinning import pin
 from thinfile.schema import HEADER_TEXT, INPUTS, OCCUPATION, RECORD_COLUMNS, RECORD_TYPES, ddl
 
 _PAYLOAD_FIELDS = dict.fromkeys((*INPUTS, "seal"), "string")
@@ -24,7 +25,7 @@ _NON_STRING_LOOK = r'\A(?:[-0-9\[{"]|true\z|false\z)'
 
 def with_cells(lines: DataFrame) -> DataFrame:
     """Add `cells`, the split `csv_line`, which is null if the line's quoting is broken."""
-    return _pin(lines.withColumn("cells", split_cells(F.col("csv_line"))), "cells")
+    return pin(lines.withColumn("cells", split_cells(F.col("csv_line"))), "cells")
 
 
 def with_typed_cells(lines: DataFrame, positions: Mapping[str, Column | int]) -> DataFrame:
@@ -102,14 +103,4 @@ def _with_typed_columns(rows: DataFrame, texts: Mapping[str, Column]) -> DataFra
     numeric = [name for name in texts if RECORD_TYPES[name] in narrowing]
     read = rows.withColumns({**texts, **{name: read_number(texts[name]) for name in numeric}})
     typed = read.withColumns({name: narrowing[RECORD_TYPES[name]](F.col(name)) for name in numeric})
-    return _pin(typed, *texts)
-
-
-def _pin(rows: DataFrame, *names: str) -> DataFrame:
-    """Have the named columns computed once per row.
-
-    Catalyst pushes a filter below a projection by copying the column's expression into it, which
-    would parse a line again for every rule that is checked. Filters do not pass a generator.
-    """
-    others = [name for name in rows.columns if name not in names]
-    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+    return pin(typed, *texts)

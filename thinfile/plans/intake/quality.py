@@ -1,14 +1,13 @@
-"""How complete and plausible applicant rows and scoring requests are."""
+"""How complete and plausible applicant rows are."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thinfile.functions.validation import is_valid_input, violations
+from thinfile.functions.validation import is_valid_input
 from thinfile.operators.cleaning import present_value
 from thinfile.operators.lookup import Lookup
-from thinfile.operators.parsing import parse_requests
 from thinfile.operators.sketches import QUANTILE_ACCURACY, sketch_table
 from thinfile.schema import INPUTS, LABEL, NUMERIC_INPUTS
 from thinfile.sources.tables import read_table, small_frame
@@ -84,20 +83,6 @@ def find_duplicates(applicants: DataFrame) -> DataFrame:
     )
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """One row per request: whether it is accepted, and the inputs that are not valid."""
-    verdicts = with_violations(parse_requests(requests)).select(
-        "request_id", F.col("is_valid").alias("accepted"), "violations"
-    )
-    return verdicts.distinct()
-
-
-def with_violations(parsed_requests: DataFrame) -> DataFrame:
-    """Add `violations`: the inputs that failed, or just `payload` if that could not be read."""
-    failed = F.when(F.col("is_readable"), violations()).otherwise(F.lit(["payload"]))
-    return parsed_requests.withColumn("violations", failed)
-
-
 def applicant_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each input of the applicants on file."""
     return profile_inputs(read_table(spark, data_dir, "applicants"))
@@ -111,8 +96,3 @@ def column_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find people who are on file under more than one id."""
     return find_duplicates(read_table(spark, data_dir, "applicants"))
-
-
-def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every scoring request and name the inputs that fail."""
-    return validate_requests(read_table(spark, data_dir, "score_requests", spread=True))

@@ -11,7 +11,7 @@ from thinfile.functions.metrics import share_within
 from thinfile.functions.validation import is_valid
 from thinfile.models.scorecard import saved_scorecard
 from thinfile.models.serving import Model, with_results
-from thinfile.schema import INCOME, LOCATION
+from thinfile.schema import INCOME, LOCATION, TEXT_DEFAULTS, TEXT_INPUTS
 from thinfile.sources.synthetic import INCOME_FACTOR, LOCATION_OFFSETS, synthesize
 from thinfile.sources.tables import read_table
 
@@ -54,5 +54,6 @@ def stress_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthetic_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make an artificial stand-in for the applicants on file that keeps only their ids."""
-    return synthesize(read_table(spark, data_dir, "applicants").select("applicant_id"))
+    """Make a stand-in for the book: the same people and peer groups, with artificial behaviour."""
+    applicants = read_table(spark, data_dir, "applicants")
+    return synthesize(applicants.select("applicant_id", *TEXT_INPUTS).fillna(TEXT_DEFAULTS))

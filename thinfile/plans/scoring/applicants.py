@@ -1,4 +1,4 @@
-"""Scoring the applicants on file, and explaining the scores."""
+"""Scoring the applicants on file."""
 
 from __future__ import annotations
 
@@ -7,12 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thinfile.functions.risk import LOW_RISK_FROM, risk_category, risk_score, scoring_results
+from thinfile.functions.risk import risk_category, risk_score, scoring_results
 from thinfile.functions.validation import is_valid, violations
 from thinfile.models.ensembles import saved_ensembles
-from thinfile.models.scorecard import Scorecard, saved_scorecard
-from thinfile.models.serving import Model, with_results
-from thinfile.models.terms import INTERCEPT
+from thinfile.models.scorecard import saved_scorecard
+from thinfile.models.serving import Model
 from thinfile.sources.tables import read_table
 
 
@@ -35,29 +34,6 @@ def score_with_each(applicants: DataFrame, models: Mapping[str, Model]) -> DataF
     return by_model.withColumn("risk_category", risk_category(risk_score(F.col("probability"))))
 
 
-def explain_scores(applicants: DataFrame, scorecard: Scorecard, reasons: int = 3) -> DataFrame:
-    """For each valid applicant who is not low risk, the terms that lowered the score most."""
-    scored = with_results(applicants.where(is_valid()), scorecard)
-    contributions = (
-        F.struct(contribution.alias("contribution"), F.lit(term).alias("term"))
-        for term, contribution in scorecard.contributions().items()
-        if term != INTERCEPT
-    )
-    lowest = F.slice(F.sort_array(F.array(*contributions)), 1, reasons)
-    return (
-        scored.where(F.col("risk_score") < LOW_RISK_FROM)
-        .select("applicant_id", "risk_score", F.posexplode(lowest).alias("position", "reason"))
-        .where(F.col("reason.contribution") < 0)
-        .select(
-            "applicant_id",
-            (F.col("position") + 1).alias("reason_rank"),
-            "reason.term",
-            "reason.contribution",
-            "risk_score",
-        )
-    )
-
-
 def score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every applicant on file a probability, score and band, or the reasons why not."""
     applicants = read_table(spark, data_dir, "applicants")
@@ -68,9 +44,3 @@ def score_with_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all valid applicants with each saved tree model."""
     applicants = read_table(spark, data_dir, "applicants", spread=True)
     return score_with_each(applicants, saved_ensembles(spark, data_dir))
-
-
-def score_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each high or medium risk rating by its three most harmful terms."""
-    applicants = read_table(spark, data_dir, "applicants")
-    return explain_scores(applicants, saved_scorecard(spark, data_dir))

@@ -23,8 +23,8 @@ from thinfile.plans.intake.quality import (
     applicant_quality_profile,
     column_medians_approx,
     duplicate_applicants,
-    request_validation,
 )
+from thinfile.plans.intake.requests import rejection_causes, request_validation
 from thinfile.plans.intake.updates import applicant_upsert
 from thinfile.plans.monitoring.drift import declared_vs_recorded_income, input_drift
 from thinfile.plans.monitoring.log_reports import (
@@ -55,12 +55,9 @@ from thinfile.plans.portfolio.inclusion import (
     underbanked_by_segment,
 )
 from thinfile.plans.portfolio.scenarios import stress_band_migration, synthetic_applicants
-from thinfile.plans.scoring.applicants import (
-    score_applicants,
-    score_reason_codes,
-    score_with_tree_models,
-)
+from thinfile.plans.scoring.applicants import score_applicants, score_with_tree_models
 from thinfile.plans.scoring.backfill import history_rescore_backfill
+from thinfile.plans.scoring.explanations import approval_paths, score_reason_codes
 from thinfile.plans.scoring.prediction_log import prediction_log_append
 from thinfile.plans.scoring.rescoring import incremental_rescore
 from thinfile.plans.scoring.uploads import upload_batch_scoring, upload_summary
@@ -88,6 +85,7 @@ __all__ = [
     "applicant_quality_profile",
     "applicant_upsert",
     "approval_parity",
+    "approval_paths",
     "band_transitions",
     "boosting_round_selection",
     "calibration_table",
@@ -133,6 +131,7 @@ __all__ = [
     "raw_file_ingest",
     "raw_to_model_run",
     "reject_inference",
+    "rejection_causes",
     "reloaded_model_scoring",
     "request_stream_scoring",
     "request_validation",

@@ -72,7 +72,8 @@ class KeyedTable:
             return
         kept, version = state["folders"], state["edition"] + 1
         if len(kept) > self.max_changes:
-            rows, kept = self._overlay(self.read(), freeze(rows)), []
+            # In key order, later lookups of recent keys can skip most of the snapshot.
+            rows, kept = self._overlay(self.read(), freeze(rows)).orderBy(*self.key), []
         folder = f"{version:08d}-{uuid4().hex}"
         rows.withColumn(_VERSION, F.lit(version)).write.parquet(f"{self.location}/{folder}")
         last_batch = state["batch_id"] if batch_id is None else batch_id

@@ -1,4 +1,4 @@
-"""Artificial applicants in any number, for demos, load tests and sharing data without people in it.
+"""Artificial applicants in any number, for demos and load tests.
 
 Every value is a function of the seed and the applicant's id, so the rows are the same on any
 cluster and under any partitioning.
@@ -102,17 +102,17 @@ def generate_applicants(spark: SparkSession, rows: int, seed: int = DEFAULT_SEED
     return synthesize(spark.range(1, rows + 1).toDF("applicant_id"), seed)
 
 
-def synthesize(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One artificial labelled applicant for each `applicant_id` of `ids`."""
-    labelled = draw_labels(shift_by_location(draw_inputs(ids, seed)), seed)
+def synthesize(outline: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One labelled applicant per `applicant_id`, keeping location and occupation if given."""
+    labelled = draw_labels(shift_by_location(draw_inputs(outline, seed)), seed)
     rounded = labelled.withColumns(
         {name: round_half_even(F.col(name), decimals) for name, decimals in DECIMALS.items()}
     )
     return blank_incomes(rounded, seed).select("applicant_id", *schema.RECORD_COLUMNS)
 
 
-def draw_inputs(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw the eleven inputs independently of each other."""
+def draw_inputs(outline: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw the inputs that the outline lacks, independently of each other."""
     share = partial(draws.uniform, "applicant_id", seed)
     one_of = partial(draws.choice, "applicant_id", seed)
     normals = draws.standard_normals("applicant_id", seed, "inputs")
@@ -126,7 +126,8 @@ def draw_inputs(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         values[name] = one_of(name, range(low, high + 1))
     for name, (mean, deviation) in NORMAL_MEANS_AND_DEVIATIONS.items():
         values[name] = _clip(name, next(normals) * deviation + mean)
-    return ids.withColumns(values).select("applicant_id", *schema.INPUTS)
+    lacking = {name: value for name, value in values.items() if name not in outline.columns}
+    return outline.withColumns(lacking).select("applicant_id", *schema.INPUTS)
 
 
 def shift_by_location(applicants: DataFrame) -> DataFrame:

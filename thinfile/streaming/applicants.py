@@ -87,7 +87,7 @@ class RequestSessions(UpsertingJob):
     sessions are runs of slots, and an applicant has 48 slots a day at most, however busy.
     """
 
-    key = ("applicant_id", "slot")
+    key = ("slot", "applicant_id")
 
     def start(
         self, requests: DataFrame, scorecard: Scorecard, horizon: str | None = None

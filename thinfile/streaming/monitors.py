@@ -10,6 +10,7 @@ from thinfile.functions.risk import band_counts
 from thinfile.functions.times import MICROS_PER_HOUR, micros_between
 from thinfile.models.scorecard import Scorecard, saved_scorecard
 from thinfile.operators.parsing import parse_requests
+from thinfile.plans.intake.requests import tidy_channel
 from thinfile.schema import LOCATION
 from thinfile.sources.tables import stream_table
 from thinfile.streaming.requests import event_time, first_deliveries
@@ -59,9 +60,8 @@ class RejectionMonitor(UpsertingJob):
 
     def start(self, requests: DataFrame, horizon: str | None = None) -> StreamingQuery:
         """Follow a stream of requests; `horizon` is as in `first_deliveries`."""
-        channel = F.coalesce(F.nullif(F.lower(F.trim("channel")), F.lit("")), F.lit("unknown"))
         verdicts = parse_requests(requests).select(
-            "request_id", "received_at", channel.alias("channel"), "is_valid", "is_readable"
+            "request_id", "received_at", tidy_channel(), "is_valid", "is_readable"
         )
         rejected = F.count_if(~F.col("is_valid"))
         windows = (

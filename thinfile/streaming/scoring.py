@@ -12,7 +12,7 @@ from thinfile.models.classifiers import LOGISTIC_REGRESSION, Experiment
 from thinfile.models.serving import Model, load_model, with_results
 from thinfile.operators.cleaning import exact_medians
 from thinfile.operators.parsing import parse_requests
-from thinfile.plans.intake.quality import with_violations
+from thinfile.plans.intake.requests import with_violations
 from thinfile.plans.scoring.prediction_log import PredictionLog
 from thinfile.schema import INPUTS
 from thinfile.sources.append_table import AppendTable
