@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,13 @@ from tests.comparing import assert_same_rows
 from thinfile.operators.isotonic import with_isotonic_rate
 from thinfile.operators.lookup import Lookup
 from thinfile.operators.neighbours import nearest_neighbours
-from thinfile.operators.ordering import number_rows, top_rows, with_previous, with_running_totals
+from thinfile.operators.ordering import (
+    contenders,
+    number_rows,
+    top_rows,
+    with_previous,
+    with_running_totals,
+)
 from thinfile.operators.quantiles import DECILES, OrderStatistics, exact_quantiles
 from thinfile.operators.sampling import Lottery, apportion, by_label
 from thinfile.plans.training.preparation import split_labelled
@@ -64,8 +71,16 @@ def test_top_rows_for_small_and_large_counts(skewed, count):
     assert_same_rows(top_rows(skewed, count, by=["key"], order=["id"]), expected)
 
 
+@pytest.mark.parametrize("value", ["id", "size", "mark"])
+def test_contenders_include_the_highest_rows_and_few_others(skewed, value):
+    few = contenders(skewed, 3, by=["key"], value=value, key="id")
+    highest = partial(top_rows, count=3, by=["key"], order=[F.desc(value), "id"])
+    assert_same_rows(highest(few), highest(skewed))
+    assert few.where("key = 'hot'").count() < 30
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(skewed, how):
+def test_a_split_lookup_equals_a_plain_join(skewed, how):
     sizes = skewed.where(~F.col("key").like("z%1") | F.col("key").isNull()).groupBy("key").count()
     lookup = Lookup(sizes, ["key"])
     joined = lookup.join(skewed, how)
@@ -73,10 +88,11 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, how):
     assert_same_rows(joined, skewed.join(sizes, "key", how).select(*joined.columns))
 
 
-def test_a_salted_lookup_spreads_a_hot_key_over_tasks(skewed):
-    joined = Lookup(skewed.groupBy("key").count(), ["key"]).join(skewed)
+def test_a_split_lookup_leaves_hot_and_null_keys_spread_over_tasks(skewed):
+    joined = Lookup(skewed.groupBy("key").count(), ["key"]).join(skewed.repartition(4, "id"))
     placed = joined.select("key", "count", F.spark_partition_id().alias("task")).collect()
-    assert len({row.task for row in placed if row.key == "hot"}) > 1
+    for key, tasks in {"hot": 4, None: 4, "a1": 1}.items():
+        assert len({row.task for row in placed if row.key == key}) == tasks
 
 
 def test_exact_quantiles_equal_sorting(spark):

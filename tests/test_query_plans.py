@@ -5,6 +5,8 @@ import re
 import pytest
 
 from thinfile import queries
+from thinfile.operators.ordering import top_rows
+from thinfile.sources.tables import read_table
 
 
 @pytest.fixture
@@ -32,15 +34,23 @@ def test_row_by_row_queries_need_no_shuffle_and_no_python(plan_of, query):
     assert not re.search("Exchange|Python|Arrow", plan_of(query))
 
 
-def test_leaders_are_cut_before_the_shuffle_and_small_benchmarks_are_broadcast(plan_of):
+def test_top_rows_are_cut_before_the_shuffle(plan_of):
+    def oldest(spark, data_dir):
+        applicants = read_table(spark, data_dir, "applicants")
+        return top_rows(applicants, 5, by=["location_type"], order=["applicant_id"])
+
+    assert "row_number(), 5, Partial" in plan_of(oldest)
+
+
+def test_small_benchmarks_are_broadcast(plan_of):
     plan = plan_of(queries.top_segments)
-    assert "row_number(), 5, Partial" in plan
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 @pytest.mark.usefixtures("rough_cluster")
-def test_large_benchmarks_are_joined_on_salted_keys(plan_of):
-    assert re.search(r"hashpartitioning\(occupation#\d+, _salt", plan_of(queries.top_segments))
+def test_large_benchmarks_are_joined_through_a_shuffle_without_hot_keys(plan_of):
+    plan = plan_of(queries.top_segments)
+    assert "hashpartitioning(occupation" in plan and "_hot_key" in plan and "LeftAnti" in plan
 
 
 @pytest.mark.parametrize("query", [queries.band_transitions, queries.declared_vs_recorded_income])

@@ -32,7 +32,8 @@ def is_valid() -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    names = (F.when(holds, name).otherwise("") for name, holds in conditions.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def violations() -> Column:

@@ -103,7 +103,8 @@ class Preprocessor:
         encoded = _prepare(rows, self.medians)
         for name, slot in SLOT_COLUMNS.items():
             keyed = encoded.withColumns({"input_name": F.lit(name), "category": F.col(name)})
-            encoded = self.categories.join(keyed).withColumnRenamed("slot", slot).drop("seen_rows")
+            encoded = self._slots_of(name).join(keyed).withColumnRenamed("slot", slot)
+            encoded = encoded.drop("seen_rows")
         scaled = F.array(*self.scaling.scaled().values()).alias("scaled")
         return encoded.select(*rows.columns, scaled, *SLOT_COLUMNS.values())
 
@@ -154,6 +155,12 @@ class Preprocessor:
         categories = Lookup(table, _CATEGORY_KEY)
         return cls(saved["medians"], scaling, saved["category_counts"], categories)
 
+    def _slots_of(self, name: str) -> Lookup:
+        """A long tail of occupations should not keep the few locations from being broadcast."""
+        if self.categories.is_small:
+            return self.categories
+        return Lookup(self.categories.table.where(F.col("input_name") == name), _CATEGORY_KEY)
+
 
 def count_labels(rows: DataFrame) -> dict[int, int]:
     """The number of rows labelled 0 and labelled 1."""

@@ -16,14 +16,17 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _RANGED_TYPES = (T.IntegralType, T.DateType)
 _WORD_BYTES = 8
-_SALT, _SALTS = "_salt", "_salts"
+
+# A key is hot if its rows would make up more than this part of one shuffle task's.
+_HOT_TASK_SHARE = 0.25
 
 
 class Lookup:
     """A table with one row per `key`, computed and measured once, then joined any number of times.
 
     It is broadcast if its measured size is within `spark.thinfile.broadcastLimitBytes`. Beyond
-    that it is joined through a shuffle in which every hot key is salted over several tasks.
+    that the join is split: rows with a hot key stay where they are and get just those few entries
+    by broadcast, and only the remaining rows, which have no skew, are shuffled.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]) -> None:
@@ -52,22 +55,25 @@ class Lookup:
         elif unique:
             joined = rows.join(self.table, self.key, how)
         else:
-            joined = self._join_salted(rows, how)
+            joined = self._join_split(rows, how)
         own = rows.columns
         return joined.select(*own, *(name for name in joined.columns if name not in own))
 
-    def _join_salted(self, rows: DataFrame, how: str) -> DataFrame:
-        hot_keys = F.broadcast(_hot_keys(rows, self.key))
-        salts = F.coalesce(F.col(_SALTS), F.lit(1))
+    def join_chained(self, rows: DataFrame) -> DataFrame:
+        """A left `join` of rows that come out of other lookups.
 
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            # Structs compare nulls as equal, so a flood of null keys is spread out too.
-            marked = side.join(hot_keys, F.struct(*self.key) == F.col("_hot_key"), "left")
-            return marked.select(*side.columns, salt.alias(_SALT))
+        A split join reads its input three times, so in a chain that input is checkpointed first.
+        """
+        return self.join(rows if self.is_small else freeze(rows))
 
-        scattered = salted(rows, F.pmod(F.hash(*rows.columns), salts))
-        replicated = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return scattered.join(replicated, [*self.key, _SALT], how).drop(_SALT)
+    def _join_split(self, rows: DataFrame, how: str) -> DataFrame:
+        hot_keys = F.broadcast(_hot_keys(rows, self.key))
+        # Structs compare nulls as equal, so a flood of null keys is kept out of the shuffle too.
+        is_hot = F.struct(*self.key) == F.col("_hot_key")
+        hot_entries = F.broadcast(self.table.join(hot_keys, is_hot, "left_semi"))
+        hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, self.key, how)
+        rest = rows.join(hot_keys, is_hot, "left_anti").join(self.table, self.key, how)
+        return hot.unionByName(rest)
 
 
 def rows_matching(
@@ -82,15 +88,11 @@ def rows_matching(
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one shuffle task's share, and how many tasks each needs.
-
-    By that definition there are fewer of them than shuffle partitions.
-    """
+    """The hot keys, of which by definition there are at most four per shuffle task."""
     counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    share = counts.agg(F.ceil(F.sum("_rows") / shuffle_tasks(rows.sparkSession))).scalar()
-    salts = F.ceil(F.col("_rows") / share).cast("int")
-    needs = counts.select(F.struct(*key).alias("_hot_key"), salts.alias(_SALTS))
-    return freeze(needs.where(F.col(_SALTS) > 1))
+    share = _HOT_TASK_SHARE / shuffle_tasks(rows.sparkSession)
+    hot = counts.where(F.col("_rows") > counts.agg(F.sum("_rows") * share).scalar())
+    return freeze(hot.select(F.struct(*key).alias("_hot_key")))
 
 
 def _total_bytes(fields: T.StructType) -> Column:

@@ -90,7 +90,7 @@ class _Cells:
             full = F.filter("parts", lambda part: part["rows"] >= self.count)
             gaps = F.transform(full, lambda part: F.struct(self._gap(part), part["cell"]))
             nearest = F.array_min(gaps.cast("array<struct<gap double, cell string>>"))["cell"]
-            moved = _with_parts(seekers, level).withColumn("cell", F.coalesce(nearest, "cell"))
+            moved = level.join_chained(seekers).withColumn("cell", F.coalesce(nearest, "cell"))
             seekers = moved.drop("parts")
         return seekers
 
@@ -99,7 +99,7 @@ class _Cells:
         for level in self.levels:
             part = F.col("part")
             seekers = (
-                _with_parts(seekers, level)
+                level.join_chained(seekers)
                 .withColumn("part", F.explode_outer("parts"))
                 .where(part.isNull() | (self._gap(part) < F.col("bound")))
                 .withColumn("cell", F.coalesce(part["cell"], "cell"))
@@ -147,11 +147,6 @@ def _as_points(rows: DataFrame, by: Sequence[str], axes: Sequence[str], *kept: s
     return rows.select(root.alias("cell"), *columns)
 
 
-def _with_parts(seekers: DataFrame, level: Lookup) -> DataFrame:
-    # A large lookup reads its input twice, which would repeat the whole descent so far.
-    return level.join(seekers if level.is_small else freeze(seekers))
-
-
 def _cut_points(points: DataFrame, axis: str, cell_rows: int) -> DataFrame:
     """For each cell that is too large, the values of `axis` that cut it in 2, 4 or 8 parts."""
     octiles = [step / _MAX_FAN_OUT for step in range(1, _MAX_FAN_OUT)]

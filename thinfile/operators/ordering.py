@@ -21,6 +21,7 @@ from thinfile.workspace import freeze
 Order = Sequence[Column | str]
 
 _GROUP, _SLICE, _POSITION = "_group", "_slice", "_position"
+_HEATS_PER_PLACE = 8
 
 
 def number_rows(rows: DataFrame, *, by: Sequence[str], order: Order) -> DataFrame:
@@ -122,6 +123,22 @@ def top_rows(rows: DataFrame, count: int, *, by: Sequence[str], order: Order) ->
     return ranked.where(F.col("rank") <= count).withColumn("rank", F.col("rank").cast("int"))
 
 
+def contenders(
+    rows: DataFrame, count: int, *, by: Sequence[str], value: str, key: str
+) -> DataFrame:
+    """Few rows that still include each group's `count` highest by `value`, with all their ties.
+
+    The rows are dealt into heats by `key`. No row below the `count`-th best heat winner can be
+    among the highest. Finding that bar takes an aggregation, far cheaper than sorting every row.
+    """
+    heat = F.pmod(F.hash(key), _HEATS_PER_PLACE * count)
+    winners = rows.groupBy(*by, heat).agg(F.max(value).alias("_bar"))
+    placed = top_rows(winners, count, by=by, order=[F.desc("_bar")])
+    bars = Lookup(placed.where(F.col("rank") == count).select(*by, "_bar"), by)
+    clears_bar = F.col("_bar").isNull() | (F.col(value) >= F.col("_bar"))
+    return bars.join(rows).where(clears_bar).drop("_bar")
+
+
 def _slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     layout = {

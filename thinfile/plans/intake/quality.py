@@ -20,32 +20,36 @@ def profile_inputs(applicants: DataFrame) -> DataFrame:
         value, blank = present_value(name), F.lit(None)
         number, text = (value, blank) if name in NUMERIC_INPUTS else (blank, value)
         return F.struct(
-            F.lit(name).alias("input_name"),
             number.cast("double").alias("number"),
             text.cast("string").alias("text"),
             is_valid_input(name).alias("is_valid"),
         )
 
-    # One row per input that no statistic counts, so that an empty table has a profile too.
-    placeholders = small_frame(applicants.sparkSession, zip(INPUTS), "input_name string")
-    cells = applicants.select(F.inline(F.array(*map(cell, INPUTS))))
+    stacked = applicants.select(F.posexplode(F.array(*map(cell, INPUTS))).alias("position", "cell"))
+    cells = stacked.select("position", "cell.*")
     is_present = F.col("number").isNotNull() | F.col("text").isNotNull()
-    return (
-        cells.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("input_name")
-        .agg(
-            F.count_if(~is_present & ~F.col("is_valid")).alias("missing_rows"),
-            F.count_if(is_present & ~F.col("is_valid")).alias("invalid_rows"),
-            F.count_if("is_valid").alias("valid_rows"),
-            F.count_distinct(F.when(is_present, F.struct("number", "text"))).alias(
-                "distinct_values"
-            ),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
-            F.avg("number").alias("mean_value"),
-            F.stddev_pop("number").alias("stddev_value"),
-        )
-    )
+    counts = {
+        "missing_rows": F.count_if(~is_present),
+        "invalid_rows": F.count_if(is_present & ~F.col("is_valid")),
+        "valid_rows": F.count_if("is_valid"),
+    }
+    ranges = {
+        "min_value": F.min("number"),
+        "max_value": F.max("number"),
+        "mean_value": F.avg("number"),
+        "stddev_value": F.stddev_pop("number"),
+    }
+    statistics = (value.alias(name) for name, value in {**counts, **ranges}.items())
+    summary = cells.groupBy("position").agg(*statistics)
+    # Counted apart, since every distinct value would otherwise carry all the statistics with it.
+    values = cells.where(is_present).drop("is_valid").distinct()
+    distinct = values.groupBy("position").agg(F.count("*").alias("distinct_values"))
+
+    spark = applicants.sparkSession
+    names = small_frame(spark, enumerate(INPUTS), "position int, input_name string")
+    profile = names.join(summary, "position", "left").join(distinct, "position", "left")
+    counted = [*counts, "distinct_values"]
+    return profile.fillna(0, counted).select("input_name", *counted, *ranges)
 
 
 def sketch_medians(applicants: DataFrame) -> DataFrame:

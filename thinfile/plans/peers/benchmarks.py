@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from thinfile.functions.features import SIGNAL_INPUTS, analysis_features, repayment_signal
 from thinfile.operators.cleaning import clean_applicants
 from thinfile.operators.lookup import Lookup
-from thinfile.operators.ordering import Order, number_rows, top_rows
+from thinfile.operators.ordering import Order, contenders, number_rows, top_rows
 from thinfile.schema import DELAY, INCOME, LOCATION, OCCUPATION, SAVINGS
 from thinfile.sources.tables import read_table
+from thinfile.workspace import freeze
 
 LEADERS_PER_LOCATION = 5
 
@@ -68,8 +69,9 @@ def summarize_locations(benchmarks: DataFrame) -> DataFrame:
 
 def location_leaders(rows: DataFrame, count: int = LEADERS_PER_LOCATION) -> DataFrame:
     """The rows with the highest `repayment_signal` of each location, with their `segment_rank`."""
-    leaders = top_rows(rows, count, by=[LOCATION], order=_strongest_first())
-    return leaders.withColumnRenamed("rank", "segment_rank")
+    strong = contenders(rows, count, by=[LOCATION], value="repayment_signal", key="applicant_id")
+    leaders = top_rows(strong, count, by=[LOCATION], order=_strongest_first())
+    return freeze(leaders.withColumnRenamed("rank", "segment_rank"))
 
 
 def compare_leaders(applicants: DataFrame, count: int = LEADERS_PER_LOCATION) -> DataFrame:

@@ -44,7 +44,7 @@ def place_among_peers(applicants: DataFrame) -> DataFrame:
             F.col("count_total").alias("peers"),
             (F.col("count_so_far") / F.col("count_total")).alias(percentile),
         )
-        placed = Lookup(shares, [*PEER_GROUP, measure]).join(placed.drop("peers"))
+        placed = Lookup(shares, [*PEER_GROUP, measure]).join_chained(placed.drop("peers"))
     return placed.select("applicant_id", "peers", *PERCENTILE_COLUMNS.values())
 
 
@@ -57,13 +57,19 @@ def find_income_outliers(applicants: DataFrame, fence: float = OUTLIER_FENCE) ->
         .fillna(TEXT_DEFAULTS)
     )
 
-    def quartile(number: int) -> Column:
-        return F.min(F.when(4 * F.col("count_so_far") >= number * F.col("count_total"), income))
+    def holds_quartile(number: int) -> Column:
+        position = F.ceil(number * F.col("count_total") / 4)
+        return position.between(F.col("count_so_far") - F.col("count") + 1, F.col("count_so_far"))
 
+    q1, q3 = (F.max(F.when(holds_quartile(number), income)) for number in (1, 3))
+    # Two rows a group are left to aggregate. Moving them on first keeps a hash table of all groups
+    # from competing for memory with the windows that produce them.
     quartiles = (
         _cumulative_counts(earners, PEER_GROUP, INCOME)
+        .where(holds_quartile(1) | holds_quartile(3))
+        .repartition(*PEER_GROUP)
         .groupBy(*PEER_GROUP)
-        .agg(quartile(1).alias("q1"), quartile(3).alias("q3"), F.sum("count").alias("peers"))
+        .agg(q1.alias("q1"), q3.alias("q3"), F.max("count_total").alias("peers"))
     )
     reach = fence * (F.col("q3") - F.col("q1"))
     is_low, is_high = income < F.col("q1") - reach, income > F.col("q3") + reach
