@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import VALID_INPUTS, csv_line, request, table
 from tests.comparing import assert_same_rows, expected_table
-from thinfile import schema
+from thinfile import queries, schema
 from thinfile.functions.risk import RESULT_COLUMNS
 from thinfile.operators.parsing import parse_requests
 from thinfile.plans.evaluation.saved_models import evaluate_models
@@ -37,7 +37,7 @@ def crash(*_):
 
 
 def parquet_files(folder):
-    return {path for path in folder.rglob("*.parquet")}
+    return set(folder.rglob("*.parquet"))
 
 
 def json_lines(folder):
@@ -122,7 +122,9 @@ def test_the_log_only_grows_and_survives_an_interruption(awkward, scorecard, tmp
         patch.setattr(AppendTable, "append", crash)
         extend_log(history, requests, scorecard, str(tmp_path))
     extend_log(history, requests, scorecard, str(tmp_path))
+    files_when_complete = parquet_files(tmp_path)
     rows = extend_log(history, requests, scorecard, str(tmp_path)).collect()
+    assert parquet_files(tmp_path) == files_when_complete
 
     ids = {(row.origin, row.source_id): row.prediction_id for row in rows}
     valid = parse_requests(requests).where("is_valid").select("request_id").distinct()
@@ -138,6 +140,27 @@ def test_history_cannot_be_added_under_ids_already_given_out(spark, awkward, sco
         log.start_from(awkward("prediction_history"))
 
 
+def test_an_interrupted_takeover_keeps_its_ids(spark, awkward, scorecard, tmp_path, monkeypatch):
+    log, history = PredictionLog(spark, str(tmp_path)), awkward("prediction_history")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(AppendTable, "append", crash)
+        log.start_from(history)
+    log.add_requests(parse_requests(table(spark, "score_requests", [request(1)])), scorecard)
+    log.start_from(history)
+    assert log.read().select("prediction_id").distinct().count() == history.count() + 1
+
+
+@pytest.mark.parametrize(
+    "name", ["band_transitions", "incremental_rescore", "segment_rank_all", "upload_batch_scoring"]
+)
+def test_a_result_outlives_the_loss_of_all_cached_blocks(spark, awkward_data, name):
+    result = getattr(queries, name)(spark, awkward_data)
+    spark.catalog.clearCache()
+    for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)
+    assert_same_rows(result, expected_table(name, awkward_data))
+
+
 def test_updates_can_be_applied_in_any_order(spark, awkward, awkward_data, scorecard, tmp_path):
     applicants, updates = awkward("applicants"), awkward("applicant_updates")
     is_recent = F.month("updated_at") > 6

@@ -80,8 +80,9 @@ def test_constant_missing_and_unseen_values_give_zeros(spark):
     assert vectors[2][:12] == pytest.approx(np.eye(12)[4] * 1.5 / math.sqrt(1.25))
 
 
-def test_selection_saves_the_model_that_it_reports_as_best(spark, awkward_data, tmp_path):
+def test_selection_replaces_an_earlier_model_by_its_best(spark, awkward_data, tmp_path):
     applicants = read_table(spark, awkward_data, "applicants")
+    select_model(applicants.where("applicant_id < 50"), str(tmp_path), FEW_TREES)
     results = select_model(applicants, str(tmp_path), FEW_TREES).to_frame(spark).toPandas()
     labelled = applicants.where("loan_repaid IN (0, 1)").count()
     assert (results.test_rows == math.ceil(labelled / 5)).all()

@@ -26,9 +26,8 @@ class PredictionLog:
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
         self._entries = AppendTable(spark, location, ["source_id", "source_line", "origin"])
-        self._ids = Journal(spark, f"{location}/_ids", {"last_id": 0, "has_history": False})
+        self._ids = Journal(spark, f"{location}/_ids", {"last_id": 0, "history": "absent"})
 
     def read(self) -> DataFrame:
         """All entries."""
@@ -37,15 +36,17 @@ class PredictionLog:
     def start_from(self, history: DataFrame) -> None:
         """Take over the log of an earlier service with its ids, unless that has been done."""
         ids = self._ids.latest()
-        if ids["has_history"]:
+        if ids["history"] == "complete":
             return
-        if ids["last_id"]:
-            raise ValueError("The log has given out ids already; the history's could repeat them")
+        if ids["history"] == "absent":
+            if ids["last_id"]:
+                raise ValueError("The log has given out ids that the history's could repeat")
+            last_id = history.agg(F.max("prediction_id")).first()[0] or 0
+            self._ids.advance(ids, last_id=last_id, history="reserved")
         scored = history.withColumns(scoring_results(F.col("logged_probability")))
         columns = _entry_columns("history", F.col("prediction_id"), F.lit(0), F.col("created_at"))
         self._entries.append_unseen(scored.select("prediction_id", *columns))
-        last_id = history.agg(F.max("prediction_id")).first()[0] or 0
-        self._ids.advance(ids, last_id=last_id, has_history=True)
+        self._ids.advance(self._ids.latest(), history="complete")
 
     def add_requests(self, parsed_requests: DataFrame, model: Model) -> None:
         """Score and log the valid ones among parsed requests, dated when they were received."""
@@ -62,6 +63,8 @@ class PredictionLog:
     def _append(self, entries: DataFrame) -> None:
         new = number_rows(self._entries.unseen(entries), by=[], order=["source_id", "source_line"])
         size = new.select("group_rows").first()
+        if not size and self._entries.exists():
+            return
         ids = self._ids.latest()
         # Ids are reserved before they are used, so an interrupted append leaves a gap, not a clash.
         self._ids.advance(ids, last_id=ids["last_id"] + (size.group_rows if size else 0))

@@ -22,7 +22,7 @@ _STATE_DEFAULTS = {
 class StreamingJob:
     """A job that keeps its tables and its checkpoint together in `folder`.
 
-    With `every`, an interval such as `30 seconds`, the job keeps running. Without it, the job works
+    With `every`, an interval such as `5 minutes`, the job keeps running. Without it, the job works
     off what has arrived and stops, which suits a scheduler.
     """
 
