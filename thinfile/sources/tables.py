@@ -65,7 +65,7 @@ def read_parquet(
     is then dealt out over them; a larger table is left as it is.
     """
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
-    return _spread_if_small(rows, location) if spread else rows
+    return spread_if_small(rows, location) if spread else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
@@ -88,7 +88,7 @@ def stream_parquet(
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # By default the source ignores a file that is dated a week before the newest one it has seen.
     rows = reader.option("maxFileAge", "36500d").parquet(pattern)
-    return _spread_if_small(rows, location) if spread else rows
+    return spread_if_small(rows, location) if spread else rows
 
 
 def stream_table(
@@ -105,7 +105,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _spread_if_small(rows: DataFrame, location: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, location: str) -> DataFrame:
+    """Deal the rows out over all cores if they come from one file too small to be split."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = files.file_size(rows.sparkSession, location)
     is_small = size is not None and size < cores / 2 * _SMALLEST_SPLIT_BYTES
