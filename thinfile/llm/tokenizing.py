@@ -93,9 +93,10 @@ class Encoder:
 
     def _cuts(self, content: np.ndarray, borders: np.ndarray) -> np.ndarray:
         blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
-        blanks = blanks[self._starts_word[content[blanks + 1]]]
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[borders] = is_cut[blanks] = True
+        is_cut[borders] = True
+        blanks = blanks[self._starts_word[content[blanks + 1]] & ~is_cut[blanks + 1]]
+        is_cut[blanks] = True
         # A space belongs to the word that follows it, but a line break is a token of its own.
         is_cut[blanks[content[blanks] == ord("\n")] + 1] = True
         return np.flatnonzero(is_cut)
