@@ -63,9 +63,13 @@ RULES = (
 
 
 def with_text_signals(docs: DataFrame) -> DataFrame:
-    """Add the `SIGNALS` of each whole text as columns."""
-    measured = docs.select(F.struct("*").alias("row"), text_signals(F.col("text")).alias("signals"))
-    return unpack(measured.select("row", "signals.*"), *SIGNALS)
+    """Add the `SIGNALS` of each whole text as columns, and a `text_hash` that copies share."""
+    measured = docs.select(
+        F.struct("*").alias("row"),
+        F.xxhash64("text").alias("text_hash"),
+        text_signals(F.col("text")).alias("signals"),
+    )
+    return unpack(measured.select("row", "text_hash", "signals.*"), "text_hash", *SIGNALS)
 
 
 def calibrate(
@@ -81,32 +85,33 @@ def calibrate(
     With the given confidence, in all strata at once, the rules together reject at most
     `max_false_rejection` of the good documents that pass the base checks. Strata with too few
     labels to prove that even without an error are `pooled`, and the guarantee is then the pool's.
-    Null is a stratum like any other. Copies are not independent evidence, so documents that agree
-    in all signals count once.
+    Null is a stratum like any other. Copies are not independent evidence, and so count once.
 
     Returns `stratum`, `pooled`, `level`, the map `cutoffs`, and the evidence for that level:
     `good_documents`, `false_rejections` and `p_value`.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("max_false_rejection and confidence must lie between 0 and 1")
-    holdout = good.where(~_base_failed()).select(F.col(stratum).alias("stratum"), *SIGNALS)
-    passed = F.array_min(F.array(*(rule.levels_passed() for rule in rules))).alias("passed")
+    passed = F.array_min(F.array(*(rule.levels_passed() for rule in rules)))
+    bins = F.collect_list(F.struct("passed", "count"))
     histograms = freeze(
-        holdout.distinct()
-        .groupBy("stratum", passed)
+        good.where(~_base_failed())
+        .select(F.col(stratum).alias("stratum"), "text_hash", passed.alias("passed"))
+        .distinct()
+        .groupBy("stratum", "passed")
         .count()
         .groupBy("stratum")
-        .agg(F.collect_list(F.struct("passed", "count")).alias("bins"), F.sum("count").alias("rows"))
+        .agg(bins.alias("bins"), F.sum("count").alias("rows"))
     )
     significance = (1 - confidence) / max(histograms.count(), 1)
     pooled = F.col("rows") < math.log(significance) / math.log1p(-max_false_rejection)
     test = F.struct(pooled.alias("pooled"), F.when(~pooled, F.col("stratum")).alias("name"))
     strata = histograms.withColumn("test", test)
 
-    def certify(bins: pd.DataFrame) -> pd.DataFrame:
-        counts = np.bincount(bins["passed"], bins["count"], LEVELS + 1).astype(np.int64)
+    def certify(histogram: pd.DataFrame) -> pd.DataFrame:
+        counts = np.bincount(histogram["passed"], histogram["count"], LEVELS + 1).astype(np.int64)
         found = strictest_safe_level(counts, max_false_rejection, significance)
-        return pd.DataFrame([(bins["test"].iloc[0], counts.sum(), *found)])
+        return pd.DataFrame([(histogram["test"].iloc[0], counts.sum(), *found)])
 
     evidence = "good_documents bigint, level int, false_rejections bigint, p_value double"
     results = (
@@ -195,7 +200,7 @@ def binomial_tail(errors: int, trials: int, rate: float) -> float:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by rules calibrated, per language, on all documents labelled good."""
     docs = with_text_signals(read_corpus(spark, data_dir))
-    measured = freeze(docs.select("doc_id", "lang", *SIGNALS))
+    measured = freeze(docs.select("doc_id", "lang", "text_hash", *SIGNALS))
     labels = read_corpus(spark, data_dir, "labels")
     good_ids = labels.groupBy("doc_id").agg(F.min("quality").alias("worst")).where("worst = 1")
     good = Lookup(good_ids.select("doc_id"), ["doc_id"]).join(measured, "left_semi")
