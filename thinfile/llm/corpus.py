@@ -30,6 +30,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spread_if_small(spark.read.parquet(location), location)
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it has dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def whole_text() -> Column:
     """The column `text`, empty where it is null."""
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
@@ -54,10 +59,10 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), whole_text())
 
 
-def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+def attach(docs: DataFrame, facts: Lookup, how: str = "left") -> DataFrame:
     """Pair each row of `docs`, packed into the struct `row`, with the facts that have its `KEY`."""
     packed = docs.select(*document_key(), F.struct("*").alias("row"))
-    return Lookup(facts, KEY).join(packed)
+    return facts.join(packed, how)
 
 
 def unpack(rows: DataFrame, *added: str) -> DataFrame:

@@ -60,7 +60,7 @@ def drop_near_duplicates(
     """Keep exactly one whole row, that of the smallest id, of each of `near_duplicate_groups`."""
     documents = _members(docs, shingle_words, max_distance).groupBy("root", *KEY).count()
     firsts = documents.groupBy("root").agg(F.min(F.struct(*KEY, "count")).alias("first"))
-    kept = attach(docs, firsts.select("first.*"), "inner")
+    kept = attach(docs, Lookup(firsts.select("first.*"), KEY), "inner")
     # Only rows that are repeated under one id have to meet for one of them to be picked.
     picked = kept.where(F.col("count") > 1).groupBy(*KEY)
     once = picked.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
