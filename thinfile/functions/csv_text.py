@@ -29,11 +29,21 @@ def split_cells(line: Column) -> Column:
     )
 
 
+def join_cells(cells: Column) -> Column:
+    """The well-formed line that splits into these cells; a null one is empty."""
+    return F.array_join(F.transform(cells, _quote_if_needed), ",", "")
+
+
 def column_positions(header: Column, names: Iterable[str]) -> Column:
     """Where each name first stands among a header's cells, from 0; -1 for one that is absent."""
     return F.array(*(F.array_position(header, name).cast("int") - 1 for name in names))
 
 
+def _quote_if_needed(cell: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(cell.rlike(r'[",\r\n\uFEFF]'), quoted).otherwise(cell)
+
+
 def _unquote(cell: Column) -> Column:
     inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), inside).otherwise(cell)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thinfile.functions.numbers import finite
-from thinfile.operators.quantiles import exact_quantiles
+from thinfile.operators.quantiles import exact_quantiles, near_quantiles
 from thinfile.schema import INPUT_TYPES, NUMERIC_INPUTS, TEXT_DEFAULTS
 
 Medians = Mapping[str, float | None]
@@ -26,6 +26,12 @@ def exact_medians(rows: DataFrame, inputs: Sequence[str] = NUMERIC_INPUTS) -> Me
     return {name: values[0] if values else None for name, values in quantiles.items()}
 
 
+def near_medians(rows: DataFrame) -> Medians:
+    """As `exact_medians` to within 1% of the ranks, for which one scan is nearly always enough."""
+    quantiles = near_quantiles(rows, NUMERIC_INPUTS, [Fraction(1, 2)], Fraction(1, 100))
+    return {name: values[0] if values else None for name, values in quantiles.items()}
+
+
 def fill_gaps(rows: DataFrame, medians: Medians) -> DataFrame:
     """Put the given medians in place of missing numbers, and the defaults in place of null text."""
     return rows.withColumns(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +41,23 @@ class Lookup:
         self.is_small = (size or 0) <= int(limit)
         self._key_ranges = dict(zip(ranged, bounds))
 
+    def part(self, where: Column, key: Sequence[str] = (), values: Sequence[str] = ()) -> Lookup:
+        """A lookup of some entries; given a `key`, of only those columns and `values`.
+
+        Part of a small table is small, so only part of a large one is measured again.
+        """
+        entries = self.table.where(where).select(*([*key, *values] or self.table.columns))
+        if not self.is_small:
+            return Lookup(entries, key or self.key)
+        narrowed = copy(self)
+        narrowed.table, narrowed.key, narrowed._key_ranges = entries, list(key or self.key), {}
+        return narrowed
+
     def join(self, rows: DataFrame, how: str = "left", *, unique: bool = False) -> DataFrame:
         """Join `rows` to the table: `left`, `inner`, `left_semi` or `left_anti`.
 
         The columns of `rows` keep their order, and the table's follow. Pass `unique` if no key
-        repeats in `rows` either, which spares the search for hot ones.
+        repeats in `rows` either, which spares the search for hot ones. A stream is never searched.
         """
         if how in ("inner", "left_semi"):
             # Rows outside the table's key ranges cannot match, and a Parquet scan can skip them.
@@ -52,7 +65,7 @@ class Lookup:
                 rows = rows.where(F.col(name).between(low, high))
         if self.is_small:
             joined = rows.join(F.broadcast(self.table), self.key, how)
-        elif unique:
+        elif unique or rows.isStreaming:
             joined = rows.join(self.table, self.key, how)
         else:
             joined = self._join_split(rows, how)
@@ -67,7 +80,7 @@ class Lookup:
         return self.join(rows if self.is_small else freeze(rows))
 
     def _join_split(self, rows: DataFrame, how: str) -> DataFrame:
-        hot_keys = F.broadcast(_hot_keys(rows, self.key))
+        hot_keys = F.broadcast(find_hot_keys(rows, self.key))
         # Structs compare nulls as equal, so a flood of null keys is kept out of the shuffle too.
         is_hot = F.struct(*self.key) == F.col("_hot_key")
         hot_entries = F.broadcast(self.table.join(hot_keys, is_hot, "left_semi"))
@@ -87,8 +100,8 @@ def rows_matching(
     return Lookup(wanted.select(*key).distinct(), key).join(table, "left_semi", unique=unique)
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The hot keys, of which by definition there are at most four per shuffle task."""
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each hot key as the struct `_hot_key`. By definition there are at most four per task."""
     counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
     share = _HOT_TASK_SHARE / shuffle_tasks(rows.sparkSession)
     hot = counts.where(F.col("_rows") > counts.agg(F.sum("_rows") * share).scalar())

@@ -11,10 +11,12 @@ In all of them `order` must leave no ties within a group, and an empty `by` mean
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thinfile.functions.search import constant_array
 from thinfile.operators.lookup import Lookup
 from thinfile.workspace import freeze
 
@@ -22,6 +24,7 @@ Order = Sequence[Column | str]
 
 _GROUP, _SLICE, _POSITION = "_group", "_slice", "_position"
 _HEATS_PER_PLACE = 8
+_IDS_PER_PARTITION = 2**33
 
 
 def number_rows(rows: DataFrame, *, by: Sequence[str], order: Order) -> DataFrame:
@@ -46,6 +49,14 @@ def number_runs(rows: DataFrame, *, by: str, run: str, position: str) -> DataFra
     return placed.select(*rows.columns, *_rank_columns(position))
 
 
+def number_in_place(frozen: DataFrame) -> tuple[Column, int]:
+    """A column that numbers checkpointed rows from 1 without moving them, and their count."""
+    sizes = dict(frozen.groupBy(F.spark_partition_id()).count().collect())
+    offsets = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]
+    within_partition = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
+    return constant_array(offsets, "bigint")[F.spark_partition_id()] + within_partition, offsets[-1]
+
+
 def with_running_totals(
     rows: DataFrame, amounts: Sequence[str], *, by: Sequence[str], order: Order
 ) -> DataFrame:

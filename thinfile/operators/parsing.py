@@ -5,14 +5,15 @@ Bad input never fails a job: what cannot be read becomes null, and a flag says w
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thinfile.functions.csv_text import split_cells
+from thinfile.functions.csv_text import column_positions, split_cells
 from thinfile.functions.numbers import finite, read_number, whole
 from thinfile.functions.validation import is_valid
+from thinfile.operators.lookup import Lookup
 from thinfile.operators.pinning import pin
 from thinfile.schema import HEADER_TEXT, INPUTS, OCCUPATION, RECORD_COLUMNS, RECORD_TYPES, ddl
 
@@ -66,6 +67,30 @@ def applicant_records(lines: DataFrame) -> DataFrame:
     return records.select("applicant_id", *RECORD_COLUMNS)
 
 
+def parse_headed_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Read every distinct line of uploads by its upload's first line, the `header_line`.
+
+    Adds the line's `cells`, the `header` names and whether the line `fits_header`. Each of `names`
+    becomes a typed column, from the first of the header's columns so named, as listed in
+    `positions`. All other cells are kept as `name=cell` in `extra_cells`.
+    """
+    headers = with_cells(lines.where(F.col("line_no") == 1).distinct()).select(
+        "upload_id",
+        F.col("csv_line").alias("header_line"),
+        F.col("cells").alias("header"),
+        column_positions(F.col("cells"), names).alias("positions"),
+    )
+    split = with_cells(Lookup(headers, ["upload_id"]).join(lines.distinct()))
+    typed = with_typed_cells(split, {name: F.col("positions")[n] for n, name in enumerate(names)})
+    pairs = F.zip_with("header", "cells", lambda name, cell: F.concat(name, F.lit("="), cell))
+    return typed.withColumns(
+        {
+            "fits_header": F.array_size("cells") == F.array_size("header"),
+            "extra_cells": F.filter(pairs, lambda _, place: ~F.array_contains("positions", place)),
+        }
+    )
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace the `payload` of batch or streaming requests by the eleven typed inputs.
 

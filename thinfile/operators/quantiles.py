@@ -22,7 +22,7 @@ from thinfile.functions.numbers import finite
 DECILES = tuple(Fraction(step, 10) for step in range(1, 10))
 
 # These two bound the number of bin counts that a scan returns, whatever the number of rows.
-_BINS_PER_DOUBLING = 64
+_BINS_PER_DOUBLING = 128
 _FINE_BINS_PER_SCAN = 2**17
 
 # Every double other than zero is above two to this power.
@@ -63,10 +63,23 @@ class OrderStatistics:
                 return {name: [part.low for part in bins] for name, bins in found.items()}
             self._subdivide({name: bins for name, bins in wide.items() if bins})
 
+    def known_position(self, name: Hashable, position: int, slack: int) -> int:
+        """A position within `slack` whose value is known without a further scan, else the given."""
+        ends = [0, *accumulate(part.rows for part in self._bins[name])]
+        after = bisect_left(ends, position)
+        known = (end for end in (ends[after - 1] + 1, ends[after]) if abs(end - position) <= slack)
+        return next(known, position)
+
     def _bins_at(self, name: Hashable, positions: Sequence[int]) -> list[_Bin]:
-        bins = self._bins[name]
+        """The bin of each position; for the first or last of a bin, just its one value."""
+        bins, found = self._bins[name], []
         ends = list(accumulate(part.rows for part in bins))
-        return [bins[bisect_left(ends, position)] for position in positions]
+        for position in positions:
+            number = bisect_left(ends, position)
+            part = bins[number]
+            value = {ends[number] - part.rows + 1: part.low, ends[number]: part.high}.get(position)
+            found.append(part if value is None else _Bin(value, value, 1))
+        return found
 
     def _subdivide(self, targets: Mapping[Hashable, Sequence[_Bin]]) -> None:
         most = max(map(len, targets.values()))
@@ -100,7 +113,7 @@ class OrderStatistics:
 
 
 def _magnitude_bin(value: Column) -> Column:
-    """Bins about one percent wide on either side of zero, which is a bin of its own."""
+    """Bins about half a percent wide on either side of zero, which is a bin of its own."""
     doublings = F.log2(F.abs(value.cast("double"))) - _SMALLEST_EXPONENT
     return F.coalesce(F.floor(F.signum(value) * doublings * _BINS_PER_DOUBLING), F.lit(0))
 
@@ -112,10 +125,24 @@ def exact_quantiles(
 
     A quantile is always a value that occurs. A column without finite values gets an empty list.
     """
+    return near_quantiles(rows, columns, shares, rank_error=Fraction(0))
+
+
+def near_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction], rank_error: Fraction
+) -> dict[str, list[float]]:
+    """As `exact_quantiles`, but off by up to `rank_error * n` positions where that spares scans.
+
+    Unlike a sketch, this gives the same values however the rows are laid out.
+    """
     order = OrderStatistics(rows, {name: finite(F.col(name).cast("double")) for name in columns})
     return order.values_at(
         {
-            name: [math.ceil(share * count) for share in shares] if count else []
+            name: [
+                order.known_position(name, math.ceil(share * count), int(rank_error * count))
+                for share in shares
+                if count
+            ]
             for name, count in order.counts.items()
         }
     )

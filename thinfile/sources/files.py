@@ -10,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
@@ -29,6 +31,12 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and host, as every machine understands it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def read_json(spark: SparkSession, location: str) -> dict[str, Any] | None:
     """The JSON document at the location, or None if there is none."""
     file_system, path = _resolve(spark, location)
@@ -77,16 +85,31 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def new_folder(parent: str, prefix: str) -> str:
+    """Name a folder under `parent` that cannot exist yet, and that this run may discard again."""
+    folder = f"{parent}/{prefix}-{uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder if it came from `new_folder` in this run. Any other is left alone."""
+    if folder in _own_folders:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+        _own_folders.remove(folder)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new hidden folder under `parent`, and remove that folder afterwards."""
-    folder = f"{parent}/_staging-{uuid4().hex}"
+    folder = new_folder(parent, "_staging")
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     try:
         yield folder
     finally:
-        file_system.delete(path, True)
+        discard(spark, folder)
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:

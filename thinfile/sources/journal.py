@@ -26,12 +26,20 @@ class Journal:
     initial: State
 
     def latest(self) -> State:
-        """The newest edition, or the initial state as edition 0."""
-        newest = files.last_match(self.spark, f"{self.folder}/*.json")
-        return files.read_json(self.spark, newest) if newest else {**self.initial, "edition": 0}
+        """The newest edition, or the initial state as edition 0. The folder is never listed."""
+        edition, step = 0, 1
+        while files.exists(self.spark, self._location(edition + step)):
+            edition, step = edition + step, 2 * step
+        while step := step // 2:
+            edition += step * files.exists(self.spark, self._location(edition + step))
+        newest = files.read_json(self.spark, self._location(edition))
+        return newest or {**self.initial, "edition": 0}
 
     def advance(self, state: State, **changes: Any) -> None:
         """Add the edition that follows `state`."""
         edition = state["edition"] + 1
         document = {**state, **changes, "edition": edition}
-        files.write_json(self.spark, f"{self.folder}/{edition:012d}.json", document, replace=False)
+        files.write_json(self.spark, self._location(edition), document, replace=False)
+
+    def _location(self, edition: int) -> str:
+        return f"{self.folder}/{edition:012d}.json"

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,10 +49,29 @@ def freeze(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, *, enabled: bool = True) -> Iterator[DataFrame]:
     """Cache rows that several actions in the block read, and release them afterwards."""
+    if not enabled:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+class RowCount:
+    """Counts rows as they pass on their way to a write, which spares a scan."""
+
+    def __init__(self) -> None:
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be counted by the first action on them."""
+        return rows.observe(self._observation, F.count("*").alias("rows"))
+
+    @property
+    def value(self) -> int:
+        """The count, once that action is over."""
+        return self._observation.get.get("rows", 0)
