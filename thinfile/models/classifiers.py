@@ -11,7 +11,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +52,7 @@ class TrainingSettings:
     boosting_depth: int = 5
     boosting_rate: float = 0.06
     boosting_sample: float = 0.9
-    # A tree's leaf holds at least this many training rows, and at least this share of them.
     smallest_leaf_rows: int = 5
-    smallest_leaf_share: float = 2**-12
 
 
 DEFAULT_SETTINGS = TrainingSettings()
@@ -135,7 +132,7 @@ class Experiment:
             estimator = logistic_regression(settings, self.train_rows)
         else:
             learners = {RANDOM_FOREST: _random_forest, BOOSTED_TREES: _boosted_trees}
-            estimator = self._on_usable_features(learners[name](settings), settings)
+            estimator = Pipeline(stages=[learners[name](settings)])
         return TrainedModel(name, self.preprocessor, estimator.fit(self.examples()))
 
     def predict(self, **models: TrainedModel) -> DataFrame:
@@ -145,22 +142,6 @@ class Experiment:
             scored = apply_classifier(model.classifier, scored, name)
         return scored.drop(FEATURES)
 
-    def _on_usable_features(
-        self, trees: RandomForestClassifier | GBTClassifier, settings: TrainingSettings
-    ) -> Pipeline:
-        """Show the trees only the features on which a split is possible.
-
-        Tree learners store every feature of every row. An indicator that is rarer than the smallest
-        leaf can never be split on, and only a bounded number can be more common than that, however
-        many occupations there are.
-        """
-        by_share = math.ceil(self.train_rows * settings.smallest_leaf_share)
-        leaf_rows = max(settings.smallest_leaf_rows, by_share)
-        slots = self.preprocessor.common_slots(leaf_rows)
-        usable = VectorSlicer(inputCol=FEATURES, outputCol="_usable", indices=slots)
-        trees.setFeaturesCol("_usable").setMinInstancesPerNode(leaf_rows)
-        return Pipeline(stages=[usable, trees])
-
 
 def logistic_regression(settings: TrainingSettings, total_weight: float) -> Pipeline:
     """Minimizes the weighted sum of log losses plus `penalty` times half the squared coefficients.
@@ -185,6 +166,7 @@ def _random_forest(settings: TrainingSettings) -> RandomForestClassifier:
         weightCol="weight",
         numTrees=settings.forest_trees,
         maxDepth=settings.forest_depth,
+        minInstancesPerNode=settings.smallest_leaf_rows,
         featureSubsetStrategy="sqrt",
         seed=settings.seed,
         # Remember each row's node and split many nodes per pass, instead of walking from the root.
@@ -199,6 +181,7 @@ def _boosted_trees(settings: TrainingSettings) -> GBTClassifier:
     booster = GBTClassifier(
         maxIter=settings.boosting_rounds,
         maxDepth=settings.boosting_depth,
+        minInstancesPerNode=settings.smallest_leaf_rows,
         stepSize=settings.boosting_rate,
         subsamplingRate=settings.boosting_sample,
         featureSubsetStrategy=str(float(settings.boosting_sample)),

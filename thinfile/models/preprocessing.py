@@ -25,7 +25,7 @@ SLOT_COLUMNS = {LOCATION: "location_slot", OCCUPATION: "occupation_slot"}
 MAX_VECTOR_WIDTH = 2**20
 
 _CATEGORY_KEY = ("input_name", "category")
-_CATEGORY_SCHEMA = "input_name string, category string, slot int, seen_rows bigint"
+_CATEGORY_SCHEMA = "input_name string, category string, slot int"
 
 
 @dataclass(frozen=True)
@@ -80,10 +80,9 @@ class Preprocessor:
         """Learn from `rows`, whose gaps are filled with `medians` now and when applied."""
         prepared = _prepare(rows, medians)
         texts = prepared.unpivot([], list(TEXT_INPUTS), *_CATEGORY_KEY)
-        seen = texts.groupBy(*_CATEGORY_KEY).agg(F.count("*").alias("seen_rows"))
-        numbered = number_rows(seen, by=[], order=_CATEGORY_KEY)
+        numbered = number_rows(texts.distinct(), by=[], order=_CATEGORY_KEY)
         slot = (F.col("rank") + len(numeric) - 1).cast("int").alias("slot")
-        categories = Lookup(numbered.select(*_CATEGORY_KEY, slot, "seen_rows"), _CATEGORY_KEY)
+        categories = Lookup(numbered.select(*_CATEGORY_KEY, slot), _CATEGORY_KEY)
         counts = dict.fromkeys(TEXT_INPUTS, 0)
         counts.update(categories.table.groupBy("input_name").count().collect())
         return cls(dict(medians), Scaling.fit(prepared, numeric), counts, categories)
@@ -93,18 +92,13 @@ class Preprocessor:
         """The length of a feature vector."""
         return len(self.scaling.centers) + sum(self.category_counts.values())
 
-    def common_slots(self, rows: int) -> list[int]:
-        """The numeric slots, and the indicators that at least `rows` training rows have set."""
-        common = self.categories.table.where(F.col("seen_rows") >= rows).select("slot")
-        return [*range(len(self.scaling.centers)), *sorted(slot for (slot,) in common.collect())]
-
     def encode(self, rows: DataFrame) -> DataFrame:
         """Fill gaps, and add the array `scaled`, `location_slot` and `occupation_slot`."""
         encoded = _prepare(rows, self.medians)
         for name, slot in SLOT_COLUMNS.items():
             keyed = encoded.withColumns({"input_name": F.lit(name), "category": F.col(name)})
-            encoded = self._slots_of(name).join(keyed).withColumnRenamed("slot", slot)
-            encoded = encoded.drop("seen_rows")
+            slots = self.categories.part(F.col("input_name") == name)
+            encoded = slots.join(keyed).withColumnRenamed("slot", slot)
         scaled = F.array(*self.scaling.scaled().values()).alias("scaled")
         return encoded.select(*rows.columns, scaled, *SLOT_COLUMNS.values())
 
@@ -155,12 +149,6 @@ class Preprocessor:
         categories = Lookup(table, _CATEGORY_KEY)
         return cls(saved["medians"], scaling, saved["category_counts"], categories)
 
-    def _slots_of(self, name: str) -> Lookup:
-        """A long tail of occupations should not keep the few locations from being broadcast."""
-        if self.categories.is_small:
-            return self.categories
-        return Lookup(self.categories.table.where(F.col("input_name") == name), _CATEGORY_KEY)
-
 
 def count_labels(rows: DataFrame) -> dict[int, int]:
     """The number of rows labelled 0 and labelled 1."""

@@ -9,7 +9,7 @@ from thinfile.functions.draws import DEFAULT_SEED
 from thinfile.functions.validation import is_labelled
 from thinfile.models.classifiers import Experiment
 from thinfile.models.preprocessing import SLOT_COLUMNS, Preprocessor, balanced_weight, count_labels
-from thinfile.operators.cleaning import exact_medians
+from thinfile.operators.cleaning import exact_medians, near_medians
 from thinfile.operators.sampling import by_label, draw_holdout
 from thinfile.schema import LABEL, RECORD_COLUMNS
 from thinfile.sources.tables import read_table
@@ -39,7 +39,7 @@ def prepare_experiment(applicants: DataFrame, seed: int = DEFAULT_SEED) -> Exper
 
     Gaps are filled with the medians of all applicants, which say nothing about holdout labels.
     """
-    return Experiment.prepare(split_labelled(applicants, seed), exact_medians(applicants))
+    return Experiment.prepare(split_labelled(applicants, seed), near_medians(applicants))
 
 
 def build_design_matrix(applicants: DataFrame, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from thinfile.models.classifiers import (
     store_for_fitting,
 )
 from thinfile.models.preprocessing import FEATURES, Preprocessor, balanced_weight
-from thinfile.operators.cleaning import exact_medians
+from thinfile.operators.cleaning import near_medians
 from thinfile.schema import LABEL
 from thinfile.sources.tables import read_table
 from thinfile.workspace import freeze, new_run_folder
@@ -40,7 +40,7 @@ def infer_rejects(applicants: DataFrame, folder: str) -> DataFrame:
 
     Returns each applicant's `probability` next to the `borrowers_only_probability`.
     """
-    medians = exact_medians(applicants)
+    medians = near_medians(applicants)
     preprocessor = Preprocessor.fit(applicants, medians)
     kept = "applicant_id", is_underbanked().alias("underbanked"), known_label().alias(LABEL)
     vectors = preprocessor.vectorize(applicants).select(*kept, FEATURES)

@@ -19,7 +19,7 @@ from thinfile.models.classifiers import (
 )
 from thinfile.models.ensembles import BOOSTED_TREES
 from thinfile.models.report import ModelReport
-from thinfile.operators.cleaning import exact_medians
+from thinfile.operators.cleaning import near_medians
 from thinfile.operators.sampling import Lottery, by_label
 from thinfile.plans.training.preparation import prepare_experiment
 from thinfile.schema import LABEL
@@ -40,7 +40,7 @@ def cross_validate_penalty(
     Every fold gets preprocessing fitted on the other folds alone. `is_best` marks the penalty with
     the highest F1 over all folds, the larger one on ties.
     """
-    medians = exact_medians(applicants)
+    medians = near_medians(applicants)
     labelled = applicants.where(is_labelled())
     lottery = Lottery(labelled, by_label(), "applicant_id", settings.seed, "folds")
     dealt = labelled.withColumn("fold", lottery.folds(folds))
