@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,17 @@ MAX_NODES = 2_000_000
 
 _LEAF = "leaf"
 
-# A branch is (term number, threshold, left, right); a leaf is its index in the tree's outputs.
-_Node = tuple | np.integer
-_Tree = tuple[_Node, np.ndarray]
+# Testing a branch for all rows at once is this much cheaper than moving each row one level down.
+_BRANCHES_PER_STEP = 24
+
+
+class _Tree(NamedTuple):
+    """Flat arrays over a tree's nodes, the root first. A leaf's children are the leaf itself."""
+
+    terms: np.ndarray
+    values: np.ndarray
+    children: np.ndarray
+    depth: int
 
 
 @dataclass(frozen=True)
@@ -46,8 +55,9 @@ class TreeEnsemble:
         def summed_output(values: pa.Array) -> pa.Array:
             by_term = values.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).T.copy()
             total = np.zeros(len(values))
-            for root, outputs in trees:
-                total += outputs.take(_leaves_reached(root, by_term))
+            for tree in trees:
+                is_bushy = len(tree.values) // 2 > _BRANCHES_PER_STEP * tree.depth
+                total += tree.values.take((_walk if is_bushy else _sweep)(tree, by_term))
             return pa.array(total)
 
         total = summed_output(F.array(*term_values(self.terms).values()))
@@ -85,24 +95,36 @@ def saved_ensembles(spark: SparkSession, data_dir: str) -> dict[str, TreeEnsembl
 
 
 def _link(nodes: Mapping[int, tuple[str, float]], term_numbers: Mapping[str, int]) -> _Tree:
-    # The narrowest index type lets the processor route the most rows per instruction.
-    index_type = np.min_scalar_type(-(len(nodes) // 2 + 1)).type
-    outputs: list[float] = []
-
-    def link(number: int) -> _Node:
-        term, value = nodes[number]
-        if term != _LEAF:
-            return term_numbers[term], value, link(2 * number), link(2 * number + 1)
-        outputs.append(value)
-        return index_type(len(outputs) - 1)
-
-    return link(1), np.array(outputs)
-
-
-def _leaves_reached(node: _Node, by_term: np.ndarray) -> np.ndarray | np.integer:
-    """Route all rows at once. Arithmetic on whole columns is far cheaper than a branch per row."""
-    if not isinstance(node, tuple):
-        return node
-    term, threshold, left_node, right_node = node
-    left, right = _leaves_reached(left_node, by_term), _leaves_reached(right_node, by_term)
-    return right + (by_term[term] <= threshold).view(np.int8) * (left - right)
+    places = {number: place for place, number in enumerate(sorted(nodes))}
+    terms, values = zip(*map(nodes.get, places))
+    children = [
+        [places[number if term == _LEAF else 2 * number + side] for side in (0, 1)]
+        for number, term in zip(places, terms)
+    ]
+    return _Tree(
+        np.array([term_numbers.get(term, 0) for term in terms]),
+        np.array(values),
+        # The narrowest type lets the processor route the most rows per instruction.
+        np.array(children, np.min_scalar_type(-len(nodes))),
+        depth=max(nodes).bit_length() - 1,
+    )
+
+
+def _walk(tree: _Tree, by_term: np.ndarray) -> np.ndarray:
+    """Each row's leaf, found level by level at a cost that depends on the depth alone."""
+    rows = np.arange(by_term.shape[1])
+    at = np.zeros(len(rows), int)
+    for _ in range(tree.depth):
+        goes_left = by_term.take(tree.terms.take(at) * len(rows) + rows) <= tree.values.take(at)
+        at = tree.children.take(2 * at + ~goes_left).astype(int)
+    return at
+
+
+def _sweep(tree: _Tree, by_term: np.ndarray, node: int = 0) -> np.ndarray | np.integer:
+    """Each row's leaf, from testing every branch on whole columns, which suits a sparse tree."""
+    left, right = tree.children[node]
+    if left == right:
+        return left
+    goes_left = by_term[tree.terms[node]] <= tree.values[node]
+    left, right = _sweep(tree, by_term, left), _sweep(tree, by_term, right)
+    return right + goes_left.view(np.int8) * (left - right)
