@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.building import applicant, table
 from tests.comparing import assert_same_rows, expected_table
-from thinfile import queries, schema
+from thinfile import schema
 from thinfile.functions.validation import is_valid
+from thinfile.models.serving import with_results
 from thinfile.plans.monitoring.traffic import find_frequent_requesters
 from thinfile.plans.peers.clusters import cluster_applicants
 from thinfile.plans.scoring.explanations import HABIT_STEPS
+from thinfile.queries import QUERIES
 from thinfile.sources.tables import read_table, table_location
 
 NUMERIC = list(schema.NUMERIC_INPUTS)
@@ -39,7 +41,7 @@ def assert_near_rank(values, value, share):
 
 def test_sketched_medians(spark, data):
     applicants = frame(data, "applicants")
-    rows = queries.column_medians_approx(spark, data).collect()
+    rows = QUERIES["column_medians_approx"](spark, data).collect()
     assert [row.input_name for row in rows] == NUMERIC
     for row in rows:
         values = applicants[row.input_name][np.isfinite]
@@ -51,7 +53,7 @@ def test_sketched_probability_percentiles(spark, data):
     history = frame(data, "prediction_history").fillna({schema.LOCATION: "unknown"})
     history = history[history.logged_probability.between(0, 1)]
     groups = history.groupby([history.created_at.dt.strftime("%Y-%m-01"), schema.LOCATION])
-    rows = queries.score_quantiles_approx(spark, data).collect()
+    rows = QUERIES["score_quantiles_approx"](spark, data).collect()
     assert len(rows) == 5 * len(groups)
     for row in rows:
         values = groups.get_group((str(row.log_month), row.location_type)).logged_probability
@@ -63,7 +65,7 @@ def test_sketched_reach(spark, data):
     requests = frame(data, "score_requests").drop_duplicates("request_id")
     calls = pd.concat([frame(data, "prediction_history"), requests], ignore_index=True)
     day = calls.created_at.fillna(calls.received_at).dt.floor("D")
-    rows = queries.distinct_applicants_approx(spark, data).collect()
+    rows = QUERIES["distinct_applicants_approx"](spark, data).collect()
     assert len(rows) == day.nunique()
     for call_day, count, *estimates in rows:
         age = (pd.Timestamp(call_day, tz="UTC") - day).dt.days
@@ -84,8 +86,8 @@ def test_frequent_requesters_stand_out_among_more_ids_than_the_sketch_holds(spar
 
 def test_bootstrap_intervals_match_resampling_the_loans(spark, data):
     loans, draw = expected_table("loans", data).to_pandas(), np.random.default_rng(1)
-    intervals = queries.metric_confidence_intervals(spark, data)
-    assert_same_rows(intervals, queries.metric_confidence_intervals(spark, data))
+    intervals = QUERIES["metric_confidence_intervals"](spark, data)
+    assert_same_rows(intervals, QUERIES["metric_confidence_intervals"](spark, data))
     for row in intervals.collect():
         own = loans[loans.model_version == row.model_version]
         picks = np.vstack([np.arange(len(own)), draw.integers(len(own), size=(3000, len(own)))])
@@ -117,7 +119,7 @@ def test_importance_matches_trying_every_donor(spark, awkward_data):
         return ((probability - x.loan_repaid) ** 2).mean()
 
     everyone_repeated = rows.loc[rows.index.repeat(len(rows))]
-    found = queries.permutation_importance(spark, awkward_data).collect()
+    found = QUERIES["permutation_importance"](spark, awkward_data).collect()
     assert tuple(row.input_name for row in found) == schema.INPUTS
     for name, applicants, base_error, importance in found:
         scrambled = everyone_repeated.assign(**{name: np.tile(rows[name], len(rows))})
@@ -129,7 +131,7 @@ def test_importance_matches_trying_every_donor(spark, awkward_data):
 def test_labelled_peers_are_the_truly_nearest(spark, data):
     rows = valid_applicants(data)
     points = rows[NUMERIC] / frame(data, "model_terms").set_index("term").spread[NUMERIC]
-    found = queries.nearest_labelled_peers(spark, data).toPandas().sort_values("peer_rank")
+    found = QUERIES["nearest_labelled_peers"](spark, data).toPandas().sort_values("peer_rank")
     checked = 0
     for _, group in rows.groupby(list(schema.TEXT_INPUTS)):
         is_labelled = group.loan_repaid.isin([0, 1])
@@ -147,11 +149,11 @@ def test_labelled_peers_are_the_truly_nearest(spark, data):
 def test_an_approval_path_is_the_first_step_that_gets_approval(spark, awkward_data, scorecard):
     valid = read_table(spark, awkward_data, "applicants").where(is_valid())
     steps = F.explode(F.sequence(F.lit(1), F.lit(150))).alias("steps")
-    trials = valid.where(scorecard.score() < 40).select("*", steps)
-    found = queries.approval_paths(spark, awkward_data).where("current_value < 150")
+    trials = with_results(valid, scorecard).where("risk_score < 40").select("*", steps)
+    found = QUERIES["approval_paths"](spark, awkward_data).where("current_value < 150")
     for habit, step in HABIT_STEPS.items():
         moved = trials.withColumn(habit, F.round(F.col(habit) + F.col("steps") * step, 9))
-        approved = moved.where(is_valid() & (scorecard.score() >= 40))
+        approved = with_results(moved.where(is_valid()), scorecard).where("risk_score >= 40")
         first = approved.groupBy("applicant_id").agg(F.min_by(habit, "steps").alias("target_value"))
         assert not first.isEmpty()
         assert_same_rows(found.where(F.col("input_name") == habit).select(*first.columns), first)
@@ -159,7 +161,7 @@ def test_an_approval_path_is_the_first_step_that_gets_approval(spark, awkward_da
 
 def test_recalibration_keeps_the_order_and_the_repayment_rate(spark, data):
     loans = expected_table("loans", data).to_pandas().groupby("model_version")
-    fitted = queries.isotonic_recalibration(spark, data).orderBy("logged_probability").toPandas()
+    fitted = QUERIES["isotonic_recalibration"](spark, data).orderBy("logged_probability").toPandas()
     assert set(fitted.model_version) == set(loans.groups)
     for version, rows in fitted.groupby("model_version"):
         own = loans.get_group(version)
@@ -169,7 +171,7 @@ def test_recalibration_keeps_the_order_and_the_repayment_rate(spark, data):
 
 
 def test_clusters_are_compact_and_independent_of_row_order(spark, data):
-    found = queries.applicant_clusters(spark, data)
+    found = QUERIES["applicant_clusters"](spark, data)
     rows = found.toPandas().set_index("applicant_id")
     inputs = valid_applicants(data)[NUMERIC]
     points = ((inputs - inputs.mean()) / inputs.std(ddof=0)).loc[rows.index]
@@ -210,4 +212,4 @@ def test_every_cluster_is_used_although_nearly_all_rows_are_copies(spark, distin
     }.items(),
 )
 def test_empty_tables(spark, empty_data, name, rows):
-    assert len(getattr(queries, name)(spark, empty_data).collect()) == rows
+    assert len(QUERIES[name](spark, empty_data).collect()) == rows

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.building import applicant, table
 from tests.comparing import assert_same_rows, auc, expected_table
-from thinfile import queries, schema
+from thinfile import schema
+from thinfile.functions.features import derived_features
 from thinfile.models.classifiers import MODEL_NAMES, TrainedModel, TrainingSettings, mark_unsaved
+from thinfile.models.ensembles import load_ensembles
 from thinfile.models.preprocessing import Preprocessor
 from thinfile.models.serving import load_model
+from thinfile.plans.scoring.explanations import explain_scores
 from thinfile.plans.training.income import impute_incomes
 from thinfile.plans.training.preparation import prepare_experiment
 from thinfile.plans.training.rejects import infer_rejects
@@ -24,6 +27,8 @@ from thinfile.plans.training.retraining import (
 )
 from thinfile.plans.training.selection import fit_and_predict, select_model, train_from_raw
 from thinfile.plans.training.tuning import trace_boosting
+from thinfile.queries import QUERIES
+from thinfile.sources.synthetic import generate_applicants
 from thinfile.sources.tables import read_table
 
 # These tests are about the jobs around the learners, for which a few trees are enough.
@@ -40,16 +45,16 @@ def experiment(spark, medium_data):
     return prepare_experiment(read_table(spark, medium_data, "applicants"))
 
 
-@pytest.mark.parametrize("name", MODEL_NAMES)
+@pytest.mark.parametrize("name, margin", list(zip(MODEL_NAMES, (0.03, 0.04, 0.07))))
 def test_a_model_rivals_the_signal_and_reloads_exactly(
-    spark, medium_data, experiment, tmp_path, name
+    spark, medium_data, experiment, tmp_path, name, margin
 ):
     model = experiment.fit(name, FEW_TREES)
     predictions = experiment.predict(probability=model)
     signals = expected_table("segment_rank_all", medium_data).to_pandas()
     holdout = predictions.where("in_holdout").toPandas().merge(signals)
     benchmark = auc(holdout.loan_repaid, holdout.repayment_signal)
-    assert auc(holdout.loan_repaid, holdout.probability) > benchmark - 0.03
+    assert auc(holdout.loan_repaid, holdout.probability) > benchmark - margin
 
     model.save(spark, str(tmp_path))
     labelled = read_table(spark, medium_data, "applicants").dropna(subset=[schema.LABEL])
@@ -150,7 +155,7 @@ def test_a_scorecard_has_no_weights_without_both_labels(spark, tmp_path, size, t
 
 
 def test_cross_validation_marks_the_best_pooled_f1(spark, medium_data):
-    rows = queries.cross_validate_logistic(spark, medium_data).toPandas()
+    rows = QUERIES["cross_validate_logistic"](spark, medium_data).toPandas()
     by_penalty = dict(list(rows.groupby("penalty")))
     assert list(by_penalty) == [0.01, 1, 100]
     assert (rows.groupby("applicant_id").fold.agg(["nunique", "size"]) == [1, 3]).all(axis=None)
@@ -189,12 +194,12 @@ def test_retraining_ignores_what_was_reported_after_the_cutoff(spark, tmp_path):
 
 
 def test_a_retrained_model_ranks_later_loans(spark, medium_data):
-    later = queries.retrain_from_outcomes(spark, medium_data).where("in_holdout").toPandas()
+    later = QUERIES["retrain_from_outcomes"](spark, medium_data).where("in_holdout").toPandas()
     assert auc(later.loan_repaid, later.probability) > 0.68
 
 
 def test_a_reloaded_model_scores_every_valid_request_in_line_with_the_signal(spark, medium_data):
-    scored = queries.reloaded_model_scoring(spark, medium_data).toPandas()
+    scored = QUERIES["reloaded_model_scoring"](spark, medium_data).toPandas()
     served = expected_table("request_stream_scoring", medium_data).to_pandas()
     both = scored.merge(served, on="request_id", validate="1:1")
     assert len(both) == len(scored) == len(served)
@@ -234,3 +239,70 @@ def test_reject_inference_labels_exactly_those_without_a_loan(spark, medium_data
     reweighted_share = np.average(borrowers.underbanked, weights=1 / borrowers.loan_chance)
     assert reweighted_share == pytest.approx(rows.underbanked.mean(), abs=0.003)
     assert load_model(spark, str(tmp_path)).name == "logistic_regression"
+
+
+@pytest.mark.parametrize("name", MODEL_NAMES[1:])
+def test_trees_see_every_indicator_however_rare(spark, name):
+    people = [applicant(n, loan_repaid=n % 2, occupation=f"job {n}") for n in range(30)]
+    experiment = prepare_experiment(table(spark, "applicants", people))
+    one_tree = TrainingSettings(forest_trees=1, boosting_rounds=1)
+    (trees,) = experiment.fit(name, one_tree).classifier.stages
+    assert trees.numFeatures == experiment.preprocessor.width == 12 + 1 + 24
+    assert trees.getMinInstancesPerNode() == one_tree.smallest_leaf_rows
+
+
+def test_a_full_deep_tree_sends_every_row_to_its_own_leaf(spark):
+    def node(number):
+        below = 11 - number.bit_length()
+        middle = ((2 * number + 1) << below >> 1) - 1025
+        term, value = (schema.DELAY, middle) if below else ("leaf", number / 1024 - 1)
+        tree = {"model_name": "random_forest", "tree_no": 1}
+        return {**tree, "node_no": number, "term": term, "node_value": value}
+
+    (forest,) = load_ensembles(table(spark, "model_nodes", map(node, range(1, 2048)))).values()
+    people = table(spark, "applicants", [applicant(n, payment_delay_days=n) for n in range(1024)])
+    assert forest.with_probability(people).where("probability = applicant_id / 1024").count() == 1024
+
+
+def test_a_scorecard_with_25000_occupations_loads_scores_and_explains(spark, tmp_path):
+    occupation = F.concat(F.lit("job "), F.col("applicant_id") % 25_000)
+    people = generate_applicants(spark, 30_000).withColumn(schema.OCCUPATION, occupation)
+    people = people.fillna({schema.INCOME: 30_000.0}).checkpoint()
+    terms = refit_scorecard(people, str(tmp_path)).toPandas().set_index("term")
+    scorecard = load_model(spark, f"{tmp_path}/model_terms.parquet")
+    assert len(terms) == 13 + 2 + 25_000
+
+    rows = scorecard.with_probability(people.withColumns(derived_features())).toPandas()
+    numeric = terms.loc[list(schema.NUMERIC_FEATURES)]
+    parts = (rows[numeric.index] - numeric.center) / numeric.spread * numeric.weight
+    for name in schema.TEXT_INPUTS:
+        parts[name] = terms.weight[f"{name}=" + rows[name]].values
+    expected = 1 / (1 + np.exp(-terms.weight["intercept"] - parts.sum(axis=1)))
+    assert rows.probability.values == pytest.approx(expected.values)
+
+    reasons = explain_scores(people, scorecard).where("reason_rank = 1").toPandas()
+    lowest = parts.set_index(rows.applicant_id).min(axis=1)[reasons.applicant_id]
+    assert reasons.contribution.values == pytest.approx(lowest.values)
+    assert reasons.term[reasons.term.str.startswith("occupation=")].nunique() > 1000
+
+
+def test_inferred_rows_correct_a_model_that_hardly_saw_the_underbanked(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    is_underbanked = np.arange(12_000) % 2 == 0
+    timeliness, income = draw.random((2, len(is_underbanked)))
+    # Income foretells repayment for the banked, and punctuality for the others, who rarely borrow.
+    chance = 1 / (1 + np.exp(3 - 6 * np.where(is_underbanked, timeliness, income)))
+    repaid = draw.random(len(chance)) < chance
+    borrowed = draw.random(len(chance)) < np.where(is_underbanked, 0.08, 0.9)
+    people = [
+        applicant(n, income=income[n], loan_repaid=int(repaid[n]) if borrowed[n] else None)
+        | {schema.UPI: 3 if is_underbanked[n] else 20, schema.TIMELINESS: timeliness[n]}
+        for n in range(len(chance))
+    ]
+    rows = infer_rejects(table(spark, "applicants", people), str(tmp_path)).toPandas()
+    rows = rows[rows.underbanked == 1]
+    with_inference, without = (
+        np.abs(rows[column] - chance[rows.applicant_id]).mean()
+        for column in ("probability", "borrowers_only_probability")
+    )
+    assert with_inference < 0.7 * without

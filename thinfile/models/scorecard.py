@@ -1,4 +1,4 @@
-"""The linear repayment model, kept as a table of terms and applied as a plain expression."""
+"""The linear repayment model, kept as a table of any number of terms."""
 
 from __future__ import annotations
 
@@ -9,11 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.numbers import add_up
-from thinfile.functions.risk import risk_score, sigmoid
-from thinfile.models.terms import indicator_parts, model_rows, term_values
+from thinfile.functions.risk import sigmoid
+from thinfile.models.terms import INTERCEPT, indicator_parts, term_values
+from thinfile.operators.lookup import Lookup
+from thinfile.schema import NUMERIC_FEATURES, TEXT_INPUTS
 from thinfile.sources.tables import read_table
 
-MAX_TERMS = 20_000
+MAX_REASONS = 16
+
+_LITERAL_TERMS = 1 + len(NUMERIC_FEATURES) + len(TEXT_INPUTS) + MAX_REASONS
+_INCOMPLETE = "The scorecard has terms without a center, spread or weight"
 
 
 class Term(NamedTuple):
@@ -31,54 +36,99 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A logistic model whose log odds are the sum of its terms' contributions."""
+    """A logistic model whose log odds are the sum of its terms' contributions.
+
+    `terms` are part of the plan: all numeric ones, and the few indicators that harm most where they
+    are 0. Any `further` indicators stay a table, and each row is joined to its own two at most.
+    `further_baseline` is what all of those add where they are 0.
+    """
 
     terms: tuple[Term, ...]
+    further: Lookup | None = None
+    further_baseline: float = 0.0
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Scorecard:
         """Load from a table of `term`, `center`, `spread` and `weight`."""
-        rows = model_rows(table.select("term", "center", "spread", "weight"), MAX_TERMS)
-        terms = [Term(*row) for row in rows]
-        if any(None in term for term in terms):
-            raise ValueError("The scorecard has terms without a center, spread or weight")
-        return cls(tuple(sorted(terms)))
-
-    def contributions(self) -> dict[str, Column]:
-        """Each term's contribution to the row's log odds."""
-        values = term_values(term.name for term in self.terms)
-        return {term.name: term.contribution(values[term.name]) for term in self.terms}
-
-    def log_odds(self) -> Column:
-        """The log odds of repayment.
-
-        At most one indicator of an input is 1, so each text input costs a single map lookup.
-        """
+        row = Term(*map(F.col, ("term", "center", "spread", "weight")))
+        is_indicator = row.name.rlike(f"^({'|'.join(TEXT_INPUTS)})=")
+        ranked = table.select(*row).orderBy(is_indicator, row.contribution(0.0), row.name)
+        first = [Term(*values) for values in ranked.take(_LITERAL_TERMS + 1)]
+        if any(None in term for term in first):
+            raise ValueError(_INCOMPLETE)
+        terms = tuple(sorted(first[:_LITERAL_TERMS]))
+        if len(first) == len(terms):
+            return cls(terms)
+
+        effects = F.struct(row.contribution(1.0).alias("set"), row.contribution(0.0).alias("unset"))
+        rest = table.where(~row.name.isin([term.name for term in terms]))
+        further = Lookup(rest.select(row.name.alias("_term"), effects.alias("_effect")), ["_term"])
+        totals = F.sum("_effect.unset"), F.count_if(F.col("_effect.unset").isNull())
+        baseline, incomplete = further.table.agg(*totals).first()
+        if incomplete:
+            raise ValueError(_INCOMPLETE)
+        return cls(terms, further, baseline)
+
+    def numeric_log_odds(self) -> Column:
+        """What the intercept and the numeric features add to the log odds."""
         plain = [term for term in self.terms if not indicator_parts(term.name)]
-        baseline, effects = 0.0, {}
+        values = term_values(term.name for term in plain)
+        return add_up([F.lit(0.0), *(term.contribution(values[term.name]) for term in plain)])
+
+    def with_log_odds(self, rows: DataFrame, name: str = "log_odds") -> DataFrame:
+        """Add the log odds of repayment as the column `name`."""
+        baseline, effects = self.further_baseline, {}
         for term in self.terms:
             if parts := indicator_parts(term.name):
                 baseline += term.contribution(0.0)
                 effects.setdefault(parts[0], {})[parts[1]] = term.weight / term.spread
-        summands = [F.lit(baseline), *Scorecard(tuple(plain)).contributions().values()]
-        for name, by_text in effects.items():
+        joined, own_terms = self._with_own_terms(rows)
+        gains = [F.col(own)["set"] - F.col(own)["unset"] for own in own_terms.values()]
+        for text_input, by_text in effects.items():
             effect = F.map_from_arrays(F.lit(list(by_text)), F.lit(list(by_text.values())))
-            summands.append(F.coalesce(F.try_element_at(effect, F.col(name)), F.lit(0.0)))
-        return add_up(summands)
-
-    def probability(self) -> Column:
-        """The unrounded probability of repayment."""
-        return sigmoid(self.log_odds())
-
-    def score(self) -> Column:
-        """The rounded score from 0 to 100."""
-        return risk_score(self.probability())
+            gains.append(F.try_element_at(effect, F.col(text_input)))
+        indicators = (F.coalesce(gain, F.lit(0.0)) for gain in gains)
+        log_odds = add_up([baseline + self.numeric_log_odds(), *indicators])
+        return joined.withColumn(name, log_odds).drop(*own_terms.values())
 
     def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
-        """Add the probability of repayment as the column `name`."""
-        return rows.withColumn(name, self.probability())
+        """Add the unrounded probability of repayment as the column `name`."""
+        return self.with_log_odds(rows, name).withColumn(name, sigmoid(F.col(name)))
+
+    def with_lowest_terms(self, rows: DataFrame, count: int) -> DataFrame:
+        """Add `lowest`: each `contribution` and `term` of the row's lowest, intercept aside."""
+        if count > MAX_REASONS:
+            raise ValueError(f"At most {MAX_REASONS} terms can be listed")
+        values = term_values(term.name for term in self.terms)
+        candidates = [
+            _named(term.contribution(values[term.name]), F.lit(term.name))
+            for term in self.terms
+            if term.name != INTERCEPT
+        ]
+        joined, own_terms = self._with_own_terms(rows)
+        for text_input, own in own_terms.items():
+            entry = _named(F.col(own)["set"], _own_term(text_input))
+            candidates.append(F.when(F.col(own).isNotNull(), entry))
+        lowest = F.slice(F.sort_array(F.array_compact(F.array(*candidates))), 1, count)
+        return joined.withColumn("lowest", lowest).drop(*own_terms.values())
+
+    def _with_own_terms(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """Join each text input to its indicator among the further ones, and name those columns."""
+        names = {name: f"_{name}_effect" for name in TEXT_INPUTS if self.further}
+        for text_input, name in names.items():
+            joined = self.further.join(rows.withColumn("_term", _own_term(text_input)))
+            rows = joined.drop("_term").withColumnRenamed("_effect", name)
+        return rows, names
 
 
 def saved_scorecard(spark: SparkSession, data_dir: str) -> Scorecard:
     """The served model of a data folder, from its `model_terms` table."""
     return Scorecard.from_table(read_table(spark, data_dir, "model_terms"))
+
+
+def _own_term(text_input: str) -> Column:
+    return F.concat(F.lit(f"{text_input}="), text_input)
+
+
+def _named(contribution: Column, term: Column) -> Column:
+    return F.struct(contribution.alias("contribution"), term.alias("term"))

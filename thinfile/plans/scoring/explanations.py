@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.numbers import round_half_even
-from thinfile.functions.risk import LOW_RISK_FROM, MEDIUM_RISK_FROM, is_approved
+from thinfile.functions.risk import (
+    LOW_RISK_FROM,
+    MEDIUM_RISK_FROM,
+    is_approved,
+    risk_score,
+    sigmoid,
+)
 from thinfile.functions.validation import is_valid
 from thinfile.models.scorecard import Scorecard, saved_scorecard
 from thinfile.models.serving import with_results
-from thinfile.models.terms import INTERCEPT
 from thinfile.operators.pinning import pin
 from thinfile.schema import DELAY, SAVINGS, SPENDING, TIMELINESS
 from thinfile.sources.tables import read_table
@@ -27,15 +32,9 @@ _APPROVAL_LOG_ODDS = -math.log(100 / (MEDIUM_RISK_FROM - 0.005) - 1)
 def explain_scores(applicants: DataFrame, scorecard: Scorecard, reasons: int = 3) -> DataFrame:
     """For each valid applicant who is not low risk, the terms that lowered the score most."""
     scored = with_results(applicants.where(is_valid()), scorecard)
-    contributions = (
-        F.struct(contribution.alias("contribution"), F.lit(term).alias("term"))
-        for term, contribution in scorecard.contributions().items()
-        if term != INTERCEPT
-    )
-    lowest = F.slice(F.sort_array(F.array(*contributions)), 1, reasons)
     return (
-        scored.where(F.col("risk_score") < LOW_RISK_FROM)
-        .select("applicant_id", "risk_score", F.posexplode(lowest).alias("position", "reason"))
+        scorecard.with_lowest_terms(scored.where(F.col("risk_score") < LOW_RISK_FROM), reasons)
+        .select("applicant_id", "risk_score", F.posexplode("lowest").alias("position", "reason"))
         .where(F.col("reason.contribution") < 0)
         .select(
             "applicant_id",
@@ -53,13 +52,16 @@ def find_approval_paths(applicants: DataFrame, scorecard: Scorecard) -> DataFram
     There is a row for every habit that is enough on its own while it stays valid. The log odds are
     linear in each of these habits, so one trial step tells how many steps it takes.
     """
-    rating = {"risk_score": scorecard.score(), "log_odds": scorecard.log_odds()}
-    rated = pin(applicants.where(is_valid()).withColumns(rating), *rating)
+    rating = {
+        "risk_score": risk_score(sigmoid(F.col("log_odds"))),
+        "from_numbers": scorecard.numeric_log_odds(),
+    }
+    rated = pin(scorecard.with_log_odds(applicants.where(is_valid())).withColumns(rating), *rating)
     declined = rated.where(~is_approved(F.col("risk_score")))
 
     kept = [name for name in declined.columns if name not in HABIT_STEPS]
     trials = declined.select(*kept, F.inline(F.array(*map(_one_step, HABIT_STEPS))))
-    gains = trials.withColumn("gain", scorecard.log_odds() - F.col("log_odds"))
+    gains = trials.withColumn("gain", scorecard.numeric_log_odds() - F.col("from_numbers"))
     steps = F.ceil(F.try_divide(_APPROVAL_LOG_ODDS - F.col("log_odds"), "gain"))
     target = round_half_even(F.col("current_value") + steps * F.col("step"), 9)
     paths = pin(gains, "gain").where(F.col("gain") > 0).withColumn("target_value", target)

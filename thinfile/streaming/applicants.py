@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thinfile.functions.risk import risk_category, risk_level
 from thinfile.functions.times import MICROS_PER_MINUTE, micros_between
-from thinfile.models.scorecard import Scorecard, saved_scorecard
+from thinfile.models.scorecard import saved_scorecard
+from thinfile.models.serving import Model, with_results
 from thinfile.operators.ordering import top_rows
 from thinfile.operators.parsing import parse_requests
 from thinfile.sources.tables import stream_table
@@ -35,16 +36,13 @@ class LatestScores(UpsertingJob):
     key = ("applicant_id",)
 
     def start(
-        self, requests: DataFrame, scorecard: Scorecard, horizon: str | None = None
+        self, requests: DataFrame, model: Model, horizon: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of requests; `horizon` is as in `first_deliveries`."""
-        request = F.struct(
-            event_time().alias("event_time"), "request_id", scorecard.score().alias("risk_score")
-        )
-        scored = (
-            parse_requests(requests.dropna(subset=["applicant_id"]))
-            .where("is_valid")
-            .select("request_id", "received_at", "applicant_id", F.array(request).alias("newest"))
+        request = F.struct(event_time().alias("event_time"), "request_id", "risk_score")
+        valid = parse_requests(requests.dropna(subset=["applicant_id"])).where("is_valid")
+        scored = with_results(valid, model).select(
+            "request_id", "received_at", "applicant_id", F.array(request).alias("newest")
         )
 
         def store(batch: DataFrame, batch_id: int) -> None:
@@ -90,11 +88,12 @@ class RequestSessions(UpsertingJob):
     key = ("slot", "applicant_id")
 
     def start(
-        self, requests: DataFrame, scorecard: Scorecard, horizon: str | None = None
+        self, requests: DataFrame, model: Model, horizon: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of requests; `horizon` is as in `first_deliveries`."""
-        score = F.when(F.col("is_valid"), scorecard.score()).alias("score")
-        tries = parse_requests(requests.dropna(subset=["applicant_id", "sent_at"])).select(
+        score = F.when(F.col("is_valid"), F.col("risk_score")).alias("score")
+        parsed = parse_requests(requests.dropna(subset=["applicant_id", "sent_at"]))
+        tries = with_results(parsed, model).select(
             "request_id", "received_at", "applicant_id", "sent_at", "is_valid", score
         )
         slot = F.floor(F.unix_seconds("sent_at") / (60 * SESSION_GAP_MINUTES))

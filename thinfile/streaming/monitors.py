@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thinfile.functions.risk import band_counts
 from thinfile.functions.times import MICROS_PER_HOUR, micros_between
-from thinfile.models.scorecard import Scorecard, saved_scorecard
+from thinfile.models.scorecard import saved_scorecard
+from thinfile.models.serving import Model, with_results
 from thinfile.operators.parsing import parse_requests
 from thinfile.plans.intake.requests import tidy_channel
 from thinfile.schema import LOCATION
@@ -24,19 +25,15 @@ class HourlyRiskMix(UpsertingJob):
     key = ("hour_start", LOCATION)
 
     def start(
-        self, requests: DataFrame, scorecard: Scorecard, horizon: str | None = None
+        self, requests: DataFrame, model: Model, horizon: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of requests; `horizon` is as in `first_deliveries`."""
-        scored = (
-            parse_requests(requests)
-            .where("is_valid")
-            .select(
-                "request_id",
-                "received_at",
-                event_time().alias("event_time"),
-                LOCATION,
-                scorecard.score().alias("score"),
-            )
+        scored = with_results(parse_requests(requests).where("is_valid"), model).select(
+            "request_id",
+            "received_at",
+            event_time().alias("event_time"),
+            LOCATION,
+            F.col("risk_score").alias("score"),
         )
         # Whole hundredths add up exactly, in whatever order they arrive.
         hundredths = F.sum(F.rint(F.col("score") * 100).cast("bigint"))
