@@ -146,3 +146,16 @@ def test_a_corrected_absurd_income_leaves_no_trace_in_the_benchmarks(spark, tmp_
     job = LiveBenchmarks(spark, f"{tmp_path}/job")
     job.start(inbox.stream, applicants).awaitTermination()
     assert [row.avg_income for row in job.read().collect()] == pytest.approx([0.2, 0.2])
+
+
+def test_reports_stop_waiting_once_their_prediction_has_come(spark, tmp_path):
+    predictions, reports = (Inbox(spark, tmp_path, name) for name in JOBS["stream_outcome_join"][1])
+    job = OutcomeFeed(spark, f"{tmp_path}/job")
+    for number in range(5):
+        early = {"outcome_id": number, "prediction_id": number + 1, "reported_at": NEW_YEAR}
+        reports.deliver([{**early, "loan_repaid": 1}])
+        predictions.deliver([{"prediction_id": number, "created_at": NEW_YEAR}])
+        job.start(predictions.stream, reports.stream).awaitTermination()
+    assert sorted(row.outcome_id for row in job.read().collect()) == [0, 1, 2, 3]
+    waiting = AppendTable(spark, f"{tmp_path}/job/waiting_reports", ["prediction_id"]).read()
+    assert sorted(row.outcome_id for row in waiting.collect()) == [3, 4]

@@ -2,36 +2,47 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.risk import RESULT_COLUMNS, scoring_results
 from thinfile.models.scorecard import saved_scorecard
 from thinfile.models.serving import Model, with_results
-from thinfile.operators.ordering import number_rows
+from thinfile.operators.ordering import number_in_place
 from thinfile.operators.parsing import parse_requests
 from thinfile.schema import INPUTS
 from thinfile.sources.append_table import AppendTable
 from thinfile.sources.journal import Journal
 from thinfile.sources.tables import read_table
-from thinfile.workspace import new_run_folder
+from thinfile.workspace import freeze, new_run_folder
+
+ORIGINS = ("history", "request", "upload", "single")
 
 
 class PredictionLog:
     """An append-only table at `location`, created when it is first written to.
 
-    `origin` says where an entry came from (`history`, `request` or `upload`), and `source_id` and
-    `source_line` say from which prediction, request or uploaded line. Each is logged once, however
-    often a job is repeated. Every entry has a unique `prediction_id`, above all earlier ones.
+    `origin` says which of `ORIGINS` an entry came from, and `source_id` and `source_line` say from
+    which prediction, request or uploaded line. Each is logged once, however often a job is
+    repeated. Every entry has a unique `prediction_id`, above all earlier ones. The origins are
+    stored apart, so that adding to one never reads another.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._entries = AppendTable(spark, location, ["source_id", "source_line", "origin"])
+        self._entries = {
+            origin: AppendTable(spark, f"{location}/{origin}", ["source_id", "source_line"])
+            for origin in ORIGINS
+        }
         self._ids = Journal(spark, f"{location}/_ids", {"last_id": 0, "history": "absent"})
 
     def read(self) -> DataFrame:
         """All entries."""
-        return self._entries.read()
+        parts = [entries.read() for entries in self._entries.values() if entries.exists()]
+        if not parts:
+            raise FileNotFoundError("Nothing has been written to the prediction log")
+        return reduce(DataFrame.unionByName, parts)
 
     def start_from(self, history: DataFrame) -> None:
         """Take over the log of an earlier service with its ids, unless that has been done."""
@@ -45,31 +56,43 @@ class PredictionLog:
             self._ids.advance(ids, last_id=last_id, history="reserved")
         scored = history.withColumns(scoring_results(F.col("logged_probability")))
         columns = _entry_columns("history", F.col("prediction_id"), F.lit(0), F.col("created_at"))
-        self._entries.append_unseen(scored.select("prediction_id", *columns))
+        self._entries["history"].append_unseen(scored.select("prediction_id", *columns))
         self._ids.advance(self._ids.latest(), history="complete")
 
     def add_requests(self, parsed_requests: DataFrame, model: Model) -> None:
         """Score and log the valid ones among parsed requests, dated when they were received."""
         valid = parsed_requests.where("is_valid").select("request_id", "received_at", *INPUTS)
         columns = _entry_columns("request", F.col("request_id"), F.lit(0), F.col("received_at"))
-        self._append(with_results(valid.distinct(), model).select(*columns))
+        self._append("request", freeze(with_results(valid.distinct(), model).select(*columns)))
 
     def add_uploads(self, scored_lines: DataFrame) -> None:
-        """Log scored lines of uploads, dated now."""
+        """Log scored and checkpointed lines of uploads, dated now."""
         now = F.current_timestamp()
         columns = _entry_columns("upload", F.col("upload_id"), F.col("line_no"), now)
-        self._append(scored_lines.select(*columns))
-
-    def _append(self, entries: DataFrame) -> None:
-        new = number_rows(self._entries.unseen(entries), by=[], order=["source_id", "source_line"])
-        size = new.select("group_rows").first()
-        if not size and self._entries.exists():
-            return
+        self._append("upload", scored_lines.select(*columns))
+
+    def add_single(self, scored: DataFrame) -> int:
+        """Log one scored applicant as a new prediction, dated now, and return its id."""
+        prediction_id = self._reserve_ids(1) + 1
+        own_id = F.lit(prediction_id).cast("bigint").alias("prediction_id")
+        columns = _entry_columns("single", own_id, F.lit(0), F.current_timestamp())
+        self._entries["single"].append(scored.select(own_id, *columns))
+        return prediction_id
+
+    def _append(self, origin: str, frozen: DataFrame) -> None:
+        entries = self._entries[origin]
+        unseen = entries.unseen(frozen)
+        new = frozen if unseen is frozen else freeze(unseen)
+        number, count = number_in_place(new)
+        if count or not entries.exists():
+            prediction_id = (number + self._reserve_ids(count)).alias("prediction_id")
+            entries.append(new.select(prediction_id, "*"))
+
+    def _reserve_ids(self, count: int) -> int:
+        """The id after which `count` more are now taken. A failed append leaves a gap, no clash."""
         ids = self._ids.latest()
-        # Ids are reserved before they are used, so an interrupted append leaves a gap, not a clash.
-        self._ids.advance(ids, last_id=ids["last_id"] + (size.group_rows if size else 0))
-        prediction_id = (F.col("rank") + ids["last_id"]).alias("prediction_id")
-        self._entries.append(new.select(prediction_id, *entries.columns))
+        self._ids.advance(ids, last_id=ids["last_id"] + count)
+        return ids["last_id"]
 
 
 def _entry_columns(

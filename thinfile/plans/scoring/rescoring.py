@@ -25,6 +25,7 @@ class ScoreTable:
 
     def __init__(self, spark: SparkSession, location: str, model: Model) -> None:
         self._table = KeyedTable(spark, location, ["applicant_id"])
+        self._location = location
         self._model = model
 
     def start(self, applicants: DataFrame) -> None:
@@ -33,10 +34,13 @@ class ScoreTable:
             self._table.upsert(self._score(as_first_versions(applicants.where(is_valid()))))
 
     def apply(self, updates: DataFrame) -> DataFrame:
-        """Rescore the updated applicants, and return how each one's score has changed."""
+        """Rescore the updated applicants, and return how each one's score has changed.
+
+        That list is stored as `changes/version=...` before the scores take effect, so no crash can
+        lose it, and no later run replaces it.
+        """
         latest = self._score(latest_updates(updates))
         compared = freeze(self._table.compare(latest, UPDATE_ORDER))
-        self._table.upsert(compared.where("is_newer").select(*_STORED_COLUMNS))
 
         old = F.col("stored.risk_score")
         new = F.when(F.col("is_newer"), F.col("risk_score")).otherwise(old)
@@ -46,12 +50,24 @@ class ScoreTable:
             .when(new.isNull(), "removed")
             .otherwise("changed")
         )
-        return compared.select(
+        changes = compared.select(
             "applicant_id",
             old.alias("old_score"),
             new.alias("new_score"),
             kind.alias("change_kind"),
         )
+        changes.write.parquet(self.changes_location(self.version + 1), mode="overwrite")
+        self._table.upsert(compared.where("is_newer").select(*_STORED_COLUMNS))
+        return changes
+
+    @property
+    def version(self) -> int:
+        """The number of the scores now in effect: 1 at the start, and one more for each `apply`."""
+        return self._table.version
+
+    def changes_location(self, version: int) -> str:
+        """Where the changes that led to a version are listed."""
+        return f"{self._location}/changes/version={version}"
 
     def current(self) -> DataFrame:
         """`applicant_id` and `risk_score` of everyone who has a score."""

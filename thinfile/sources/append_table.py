@@ -2,59 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime, timezone
-from uuid import uuid4
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from thinfile.sources import files
+from thinfile.operators.lookup import rows_matching
+from thinfile.sources.loads import Loads
 from thinfile.workspace import freeze
 
 
-@dataclass(frozen=True)
 class AppendTable:
     """A table at `location` whose rows are identified by the non-null columns of `key`.
 
-    Every append writes a new `load=...` partition. Unfinished output of a killed job therefore
-    stays invisible for good, where the next append to the same folder would have committed it.
-    The table expects one writer at a time.
+    Searching it reads only the files that may hold a wanted value of the first key column, as
+    `Loads` describes. `retain` may drop rows that are no longer needed whenever files are merged.
     """
 
-    spark: SparkSession
-    location: str
-    key: Sequence[str]
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str],
+        retain: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        self.key = list(key)
+        self._loads = Loads(spark, location, key, retain)
 
     def exists(self) -> bool:
-        """Whether an append has been started."""
-        return files.exists(self.spark, self.location)
+        """Whether an append has finished."""
+        return bool(self._loads.state()["loads"])
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """All rows appended so far. With a schema, this works before any append has finished."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.location).drop("load")
+    def read(self) -> DataFrame:
+        """All rows appended so far."""
+        return self._loads.read(self._loads.state())
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose first key column has a value that occurs in `wanted`."""
+        nearby = self._loads.near(wanted)
+        if nearby is None:
+            return self.read().limit(0)
+        return rows_matching(nearby, wanted, self.key[:1], unique=len(self.key) == 1)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table does not hold yet."""
-        if not self.exists():
-            return rows
-        rows = freeze(rows)
-        # Parquet statistics skip everything stored outside the range of the leading key column.
-        low, high = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
-        stored = self.read(rows.select(*self.key).schema)
-        nearby = stored.where(F.col(self.key[0]).between(low, high))
-        if nearby.isEmpty():
+        """The rows whose key the table does not hold yet. They are read twice if it exists."""
+        nearby = self._loads.near(rows)
+        if nearby is None:
             return rows
-        return rows.join(nearby, list(self.key), "left_anti").select(*rows.columns)
+        return rows.join(nearby, self.key, "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be unseen, creating the table if it is absent."""
-        load = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex}"
-        rows.write.parquet(f"{self.location}/load={load}")
+        self._loads.add(rows)
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add those of the rows, one per key, that the table does not hold yet."""
-        self.append(self.unseen(rows))
+        self.append(self.unseen(freeze(rows)) if self.exists() else rows)

@@ -3,53 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.operators.latest import latest_per_key
 from thinfile.operators.lookup import Lookup, rows_matching
-from thinfile.sources.journal import Journal
+from thinfile.sources.loads import Loads
 from thinfile.workspace import freeze
 
 _VERSION = "_version"
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table at `location` with one row per value of the non-null columns of `key`.
 
-    An upsert writes only its own rows, to a new folder, and takes effect when that folder is
-    entered in `_journal`, so an interrupted one changes nothing. After `max_changes` upserts the
-    next one writes a whole snapshot, which keeps reads cheap. Folders that the journal no longer
-    names are never read again. The table expects one writer at a time.
+    An upsert writes only its own rows, and a lookup reads only the files that may hold a wanted
+    value of the first key column, as `Loads` describes. Replaced rows go when files are merged.
     """
 
-    spark: SparkSession
-    location: str
-    key: Sequence[str]
-    max_changes: int = 16
+    def __init__(self, spark: SparkSession, location: str, key: Sequence[str]) -> None:
+        self.key = list(key)
+        self._loads = Loads(spark, location, key, self._newest)
+
+    @property
+    def version(self) -> int:
+        """The number of upserts that have taken effect."""
+        return self._loads.state()["writes"]
 
     def exists(self) -> bool:
         """Whether any upsert has taken effect."""
-        return bool(self._journal.latest()["folders"])
+        return self.version > 0
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        folders = [f"{self.location}/{name}" for name in self._journal.latest()["folders"]]
-        if not folders:
-            raise FileNotFoundError(f"No table has been written to {self.location}")
-        rows = self.spark.read.parquet(folders[0])
-        if folders[1:]:
-            changes = self.spark.read.schema(rows.schema).parquet(*folders[1:])
-            rows = self._overlay(rows, latest_per_key(changes, self.key, [_VERSION]))
+        """The current row of every key. The oldest load, which is most of them, is not shuffled."""
+        state = self._loads.state()
+        rows = self._loads.read(state, slice(1))
+        if state["loads"][1:]:
+            changes = self._newest(self._loads.read(state, slice(1, None)))
+            changed_keys = Lookup(changes.select(*self.key), self.key)
+            rows = changed_keys.join(rows, "left_anti", unique=True).unionByName(changes)
         return rows.drop(_VERSION)
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`."""
-        return rows_matching(self.read(), wanted, self.key)
+    def rows_for(self, wanted: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that match one of `wanted` in the key, or in its first columns `by`."""
+        nearby = self._loads.near(wanted)
+        state = self._loads.state()
+        if nearby is None:
+            return self._loads.read(state, slice(-1, None)).drop(_VERSION).limit(0)
+        versions = rows_matching(nearby, wanted, by or self.key, unique=by is None)
+        return (self._newest(versions) if state["loads"][1:] else versions).drop(_VERSION)
 
     def compare(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Set rows, one per key, against the table.
@@ -60,24 +63,18 @@ class KeyedTable:
         rows = freeze(rows)
         stored = self.rows_for(rows).select(*self.key, F.struct("*").alias("stored"))
         stored_version = F.struct(*(F.col("stored")[name].alias(name) for name in version))
-        joined = rows.join(stored, list(self.key), "left")
+        joined = rows.join(stored, self.key, "left")
         return joined.withColumn("is_newer", F.struct(*version) > stored_version)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace the given rows, one per key. A replayed micro-batch is ignored."""
-        state = self._journal.latest()
+        state = self._loads.state()
         if batch_id is not None and batch_id <= state["batch_id"]:
             # A stateful stream saves its state only when the whole batch has been consumed.
             rows.write.format("noop").mode("append").save()
             return
-        kept, version = state["folders"], state["edition"] + 1
-        if len(kept) > self.max_changes:
-            # In key order, later lookups of recent keys can skip most of the snapshot.
-            rows, kept = self._overlay(self.read(), freeze(rows)).orderBy(*self.key), []
-        folder = f"{version:08d}-{uuid4().hex}"
-        rows.withColumn(_VERSION, F.lit(version)).write.parquet(f"{self.location}/{folder}")
         last_batch = state["batch_id"] if batch_id is None else batch_id
-        self._journal.advance(state, folders=[*kept, folder], batch_id=last_batch)
+        self._loads.add(rows.withColumn(_VERSION, F.lit(state["writes"] + 1)), batch_id=last_batch)
 
     def merge(
         self,
@@ -95,10 +92,5 @@ class KeyedTable:
             rows = combine(self.rows_for(rows).unionByName(rows))
         self.upsert(rows, batch_id)
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        changed_keys = Lookup(changes.select(*self.key), self.key)
-        return changed_keys.join(rows, "left_anti", unique=True).unionByName(changes)
-
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.spark, f"{self.location}/_journal", {"folders": [], "batch_id": -1})
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.key, [_VERSION])

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thinfile.functions.metrics import predicted_label
 from thinfile.functions.times import MICROS_PER_DAY, micros_between
 from thinfile.functions.validation import is_labelled
-from thinfile.operators.lookup import Lookup, rows_matching
+from thinfile.operators.lookup import Lookup
 from thinfile.schema import LABEL
 from thinfile.sources.append_table import AppendTable
 from thinfile.sources.tables import stream_table
@@ -19,6 +19,7 @@ from thinfile.workspace import cached, freeze, new_run_folder
 REPORTING_DAYS = 180
 
 _PREDICTION_KEY = ("prediction_id",)
+_REPORT_KEY = ("prediction_id", "outcome_id")
 _PREDICTION_COLUMNS = ("prediction_id", "created_at", "model_version", "logged_probability")
 _REPORT_COLUMNS = ("outcome_id", "prediction_id", "reported_at", LABEL)
 
@@ -29,6 +30,7 @@ class OutcomeFeed(StreamingJob):
     Either side may arrive first, and arbitrarily late. A stream-stream join would have to keep
     both streams in state for good, and would send all reports on one prediction to one task. Here
     the predictions, and the reports that still wait for theirs, are Parquet tables instead.
+    Reports stop waiting when that table's files are next merged.
     """
 
     def start(self, predictions: DataFrame, reports: DataFrame) -> StreamingQuery:
@@ -39,28 +41,33 @@ class OutcomeFeed(StreamingJob):
 
     def read(self) -> DataFrame:
         """One row per matched report."""
-        return self._table("matches", "outcome_id").read()
+        return self._matches.read()
 
-    def _match(self, batch: DataFrame, _: int) -> None:
-        predictions = self._table("predictions", "prediction_id")
-        waiting = self._table("waiting_reports", "outcome_id")
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        predictions = AppendTable(self.spark, f"{self.folder}/predictions", _PREDICTION_KEY)
+
+        def unanswered(reports: DataFrame) -> DataFrame:
+            # A report whose prediction came in this batch stays, in case the batch is repeated.
+            earlier = predictions.rows_for(reports).where(F.col("batch_id") < batch_id)
+            return Lookup(earlier, _PREDICTION_KEY).join(reports, "left_anti")
+
+        waiting = AppendTable(self.spark, f"{self.folder}/waiting_reports", _REPORT_KEY, unanswered)
         with cached(batch):
             is_report = F.col("outcome_id").isNotNull()
             new_predictions = batch.where(~is_report).select(*_PREDICTION_COLUMNS)
-            predictions.append_unseen(new_predictions)
+            predictions.append_unseen(new_predictions.withColumn("batch_id", F.lit(batch_id)))
             due = batch.where(is_report).select(*_REPORT_COLUMNS)
             if waiting.exists():
-                earlier = waiting.read(due.schema)
-                answered = rows_matching(earlier, new_predictions, _PREDICTION_KEY, unique=False)
-                due = due.union(answered)
+                due = due.union(waiting.rows_for(new_predictions))
             due = freeze(due.distinct())
 
-        known = Lookup(rows_matching(predictions.read(), due, _PREDICTION_KEY), _PREDICTION_KEY)
+        known = Lookup(predictions.rows_for(due), _PREDICTION_KEY)
         waiting.append_unseen(known.join(due, "left_anti"))
-        self._table("matches", "outcome_id").append_unseen(_verdicts(known.join(due, "inner")))
+        self._matches.append_unseen(_verdicts(known.join(due, "inner")))
 
-    def _table(self, name: str, key: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{name}", [key])
+    @property
+    def _matches(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/matches", ["outcome_id"])
 
 
 def _verdicts(pairs: DataFrame) -> DataFrame:

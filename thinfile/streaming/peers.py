@@ -11,7 +11,7 @@ from thinfile.functions.numbers import finite
 from thinfile.functions.times import utc_day
 from thinfile.functions.validation import is_valid
 from thinfile.operators.cleaning import clean_applicants
-from thinfile.operators.lookup import Lookup, rows_matching
+from thinfile.operators.lookup import Lookup
 from thinfile.operators.ordering import top_rows
 from thinfile.operators.parsing import parse_requests
 from thinfile.plans.intake.updates import ApplicantTable, as_first_versions
@@ -29,18 +29,17 @@ class PeerComparison(StreamingJob):
     columns = ("request_id", "relative_income", "relative_savings", "on_file", "recorded_income")
 
     def start(self, requests: DataFrame, applicants: DataFrame) -> StreamingQuery:
-        """Follow a stream of requests; the benchmarks are computed once, now."""
+        """Follow a stream of requests; the benchmarks and records are taken once, now."""
         benchmarks = PeerBenchmarks(clean_applicants(applicants, SIGNAL_INPUTS))
-        records = applicants.select(
-            "applicant_id",
-            F.lit(True).alias("on_file"),
-            finite(F.col(INCOME)).alias("recorded_income"),
-        )
         key = ["applicant_id"]
+        records = AppendTable(self.spark, new_run_folder(self.spark, "recorded-incomes"), key)
+        income = finite(F.col(INCOME)).alias("recorded_income")
+        records.append(applicants.select(*key, F.lit(True).alias("on_file"), income))
 
         def store(batch: DataFrame, _: int) -> None:
-            with cached(self._comparisons.unseen(batch.distinct())) as new:
-                own_records = Lookup(rows_matching(records, new, key), key)
+            with cached(batch.distinct()) as arrived:
+                new = self._comparisons.unseen(arrived)
+                own_records = Lookup(records.rows_for(arrived), key)
                 compared = own_records.join(benchmarks.compare(new)).fillna({"on_file": False})
                 self._comparisons.append(compared.select(*self.columns))
 

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +18,7 @@ def first_deliveries(requests: DataFrame, horizon: str | None = None) -> DataFra
     If the source delivers everything within a `horizon` of its `received_at`, such as `14 days`,
     passing that bounds the state; whatever comes later still is then ignored.
     """
-    # Streaming deduplication has no map-side step, and all copies of a request would be shuffled
-    # to one task. Thinning them out first makes a retry storm cost one row per Arrow batch.
-    thinned = requests.mapInArrow(_without_copies, requests.schema)
     if horizon is None:
-        return thinned.dropDuplicates(["request_id"])
-    watermarked = thinned.withWatermark("received_at", horizon)
+        return requests.dropDuplicates(["request_id"])
+    watermarked = requests.withWatermark("received_at", horizon)
     return watermarked.dropDuplicatesWithinWatermark(["request_id"])
-
-
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
-        yield batch.take(firsts)

@@ -10,7 +10,7 @@ from thinfile.functions.risk import RESULT_COLUMNS
 from thinfile.functions.validation import is_labelled
 from thinfile.models.classifiers import LOGISTIC_REGRESSION, Experiment
 from thinfile.models.serving import Model, load_model, with_results
-from thinfile.operators.cleaning import exact_medians
+from thinfile.operators.cleaning import near_medians
 from thinfile.operators.parsing import parse_requests
 from thinfile.plans.intake.requests import with_violations
 from thinfile.plans.scoring.prediction_log import PredictionLog
@@ -58,8 +58,8 @@ class ShadowScoring(StreamingJob):
         """Follow a stream of requests."""
 
         def store(batch: DataFrame, _: int) -> None:
-            scored = with_results(self._scores.unseen(batch.distinct()), model)
-            self._scores.append(
+            scored = with_results(batch.distinct(), model)
+            self._scores.append_unseen(
                 scored.select("request_id", "probability", "risk_score", "risk_category")
             )
 
@@ -91,7 +91,7 @@ def reloaded_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "shadow-scoring")
     applicants = read_table(spark, data_dir, "applicants")
     labelled = applicants.where(is_labelled())
-    experiment = Experiment.without_holdout(labelled, exact_medians(applicants))
+    experiment = Experiment.without_holdout(labelled, near_medians(applicants))
     experiment.fit(LOGISTIC_REGRESSION).save(spark, f"{folder}/model")
 
     job = ShadowScoring(spark, folder)
