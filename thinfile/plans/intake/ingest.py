@@ -12,16 +12,22 @@ from thinfile.sources.append_table import AppendTable
 from thinfile.sources.tables import read_table
 from thinfile.workspace import cached, new_run_folder
 
-LINE_KEY = ("applicant_id", "file_name", "line_no")
+LINE_KEY = ("file_name", "line_no", "line_digest")
+
+_SHOWN = ("applicant_id", "file_name", "line_no")
 
 
 def ingest_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Append records to `folder/applicants` and broken lines, with their text, to `quarantine`.
 
     Lines that either table already holds are skipped, so the job can be rerun after a failure or
-    when more files have been dropped. A cell that holds no number of its column's type is loaded
-    as null and counted in `bad_cells`. Returns every line taken in so far, with its `status`.
+    when more files have been dropped. A line is known by its file name, number and digest, so what
+    has changed in a file that is dropped again is loaded as new. A cell that holds no number of its
+    column's type is loaded as null and counted in `bad_cells`. Returns every line taken in so far,
+    with its `status`.
     """
+    if "line_digest" not in lines.columns:
+        lines = lines.withColumn("line_digest", F.xxhash64("line_id", "csv_line"))
     loaded = AppendTable(lines.sparkSession, f"{folder}/applicants", LINE_KEY)
     quarantine = AppendTable(lines.sparkSession, f"{folder}/quarantine", LINE_KEY)
 
@@ -31,17 +37,21 @@ def ingest_lines(lines: DataFrame, folder: str) -> DataFrame:
     )
     broken_text = F.when(F.col("cells").isNull(), F.col("csv_line"))
     parsed = parse_applicant_lines(lines).select(
-        *LINE_KEY, bad_cells.alias("bad_cells"), *RECORD_COLUMNS, broken_text.alias("csv_line")
+        "applicant_id",
+        *LINE_KEY,
+        bad_cells.alias("bad_cells"),
+        *RECORD_COLUMNS,
+        broken_text.alias("csv_line"),
     )
     with cached(parsed):
         is_broken = F.col("csv_line").isNotNull()
         loaded.append_unseen(parsed.where(~is_broken).drop("csv_line"))
-        quarantine.append_unseen(parsed.where(is_broken).select(*LINE_KEY, "csv_line"))
+        quarantine.append_unseen(parsed.where(is_broken).drop("bad_cells", *RECORD_COLUMNS))
 
     good = loaded.read().withColumn("status", F.lit("loaded"))
     broken = quarantine.read().withColumn("status", F.lit("malformed"))
     taken_in = good.unionByName(broken, allowMissingColumns=True)
-    return taken_in.select(*LINE_KEY, "status", "bad_cells", *RECORD_COLUMNS)
+    return taken_in.select(*_SHOWN, "status", "bad_cells", *RECORD_COLUMNS)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

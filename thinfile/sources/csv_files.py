@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thinfile.functions.csv_text import column_positions, split_cells
@@ -21,6 +21,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The random part that Spark puts into the names of the files that it writes.
+_JOB_ID = r"(?<=part-\d{5,9})-\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"
+
 
 def read_csv(
     spark: SparkSession, location: str, schema: str | None = None, **options: str | bool
@@ -54,7 +57,9 @@ def read_applicant_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read applicant drops as `line_id`, `file_name`, `line_no` and `csv_line`.
 
     The location is a CSV file, a folder tree of them, or a `.parquet` table of such lines. A file
-    line's id follows from its relative file name and line number, so it is the same in every run.
+    line's id follows from its number and the file's relative name and content, so it is the same in
+    every run, and a new file under an old name gets new ids. Such lines also have a `line_digest`.
+
     If a file's header names all inputs but differs from the declared one, as with reordered or
     extra columns, its lines carry that `header` and the `positions` of the declared columns in it.
     """
@@ -63,7 +68,8 @@ def read_applicant_lines(spark: SparkSession, location: str) -> DataFrame:
     lines = _read_file_lines(spark, location)
     line_id = (F.col("file_id") + F.col("line_no")).alias("line_id")
     headed = Lookup(_own_headers(lines), ["file_name"]).join(lines)
-    return headed.select(line_id, "file_name", "line_no", "csv_line", "header", "positions")
+    digest = F.xxhash64("csv_line").alias("line_digest")
+    return headed.select(line_id, "file_name", "line_no", "csv_line", digest, "header", "positions")
 
 
 def read_upload_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -84,9 +90,12 @@ def file_id(*identity: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*identity), 2)
 
 
-def _read_file_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Number the lines of every file without a shuffle; large files are read in splits."""
-    text = spark.read.text(location, recursiveFileLookup=True).select(
+def read_numbered_lines(spark: SparkSession, location: str, **options: str) -> DataFrame:
+    """Each file's lines as `file_name`, `modified_at`, `line_no` and `csv_line`.
+
+    The lines are numbered without a shuffle, and large files are read in splits.
+    """
+    text = spark.read.text(location, recursiveFileLookup=True, **options).select(
         _relative_name(spark, location).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -94,16 +103,25 @@ def _read_file_lines(spark: SparkSession, location: str) -> DataFrame:
         F.col("value").alias("csv_line"),
     )
     numbered = number_runs(freeze(text), by="file_name", run="split", position="read_order")
-    lines = numbered.select(
-        file_id("file_name").alias("file_id"),
-        "file_name",
-        "modified_at",
-        F.col("rank").cast("int").alias("line_no"),
-        F.col("group_rows").alias("file_lines"),
-        "csv_line",
+    line_no = F.col("rank").cast("int").alias("line_no")
+    return numbered.select("file_name", "modified_at", line_no, "csv_line")
+
+
+def _read_file_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Numbered lines with the `file_id` of their file."""
+    lines = read_numbered_lines(spark, location)
+    content = F.bit_xor(F.xxhash64("line_no", "csv_line")).alias("content")
+    twins = Window.partitionBy("plain_name", "content").orderBy("file_name")
+    identified = (
+        lines.groupBy("file_name")
+        .agg(content, F.count("*").alias("file_lines"))
+        .withColumn("plain_name", F.regexp_replace("file_name", _JOB_ID, ""))
+        .withColumn("twin", F.row_number().over(twins))
+        .withColumn("file_id", file_id("plain_name", "content", "twin"))
     )
-    _require_separate_id_ranges(lines.where(F.col("line_no") == 1).drop("csv_line"))
-    return lines
+    by_name = Lookup(identified.select("file_name", "file_id", "file_lines"), ["file_name"])
+    _require_separate_id_ranges(by_name.table)
+    return by_name.join(lines)
 
 
 def _own_headers(lines: DataFrame) -> DataFrame:

@@ -95,11 +95,15 @@ STEADY_OCCUPATIONS, STEADY_LOG_ODDS = ("teacher", "nurse", "small_business"), 0.
 AMOUNT_LOG_ODDS = -0.00009
 
 MISSING_INCOME_SHARE = Fraction(1, 100)
+PART_ROWS = 250_000
 
 
-def generate_applicants(spark: SparkSession, rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A labelled applicants table with ids from 1 to `rows`."""
-    return synthesize(spark.range(1, rows + 1).toDF("applicant_id"), seed)
+def generate_applicants(
+    spark: SparkSession, rows: int, seed: int = DEFAULT_SEED, part_rows: int = PART_ROWS
+) -> DataFrame:
+    """A labelled applicants table with ids from 1 to `rows`, in the same parts on any cluster."""
+    ids = spark.range(1, rows + 1, numPartitions=math.ceil(rows / part_rows) or 1)
+    return synthesize(ids.toDF("applicant_id"), seed)
 
 
 def synthesize(outline: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
