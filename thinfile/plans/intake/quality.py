@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thinfile.functions.numbers import add_up
 from thinfile.functions.validation import is_valid_input
 from thinfile.operators.cleaning import present_value
 from thinfile.operators.lookup import Lookup
@@ -68,23 +69,26 @@ def sketch_medians(applicants: DataFrame) -> DataFrame:
     return summaries.select(F.inline("inputs"))
 
 
-def find_duplicates(applicants: DataFrame) -> DataFrame:
-    """The applicants whose eleven inputs, all present, equal those of another applicant.
+def find_duplicates(applicants: DataFrame, min_inputs: int = 8) -> DataFrame:
+    """The applicants whose eleven inputs equal those of another applicant, gaps included.
 
     They count twice in every benchmark and can land on both sides of a holdout. Each points to
-    `first_applicant_id`, the lowest id among the copies.
+    `first_applicant_id`, the lowest id among the copies. A row with fewer than `min_inputs` present
+    is too empty to identify anyone.
     """
-    complete = applicants.dropna(subset=list(INPUTS))
+    values = {name: present_value(name) for name in INPUTS}
+    present = add_up(value.isNotNull().cast("int") for value in values.values())
+    # As a join key, a struct matches nulls inside it.
+    profile = F.struct(*(value.alias(name) for name, value in values.items())).alias("profile")
+    people = applicants.where(present >= min_inputs).select("applicant_id", LABEL, profile)
     repaid, defaulted = (F.count_if(F.col(LABEL) == label) > 0 for label in (1, 0))
-    copies = complete.groupBy(*INPUTS).agg(
+    copies = people.groupBy("profile").agg(
         F.min("applicant_id").alias("first_applicant_id"),
         F.count("*").alias("entries"),
         (repaid & defaulted).alias("labels_conflict"),
     )
-    repeated = Lookup(copies.where(F.col("entries") > 1), INPUTS)
-    return repeated.join(complete, "inner").select(
-        "applicant_id", "first_applicant_id", "entries", "labels_conflict"
-    )
+    repeated = Lookup(copies.where(F.col("entries") > 1), ["profile"])
+    return repeated.join(people, "inner").drop(LABEL, "profile")
 
 
 def applicant_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
