@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +23,7 @@ def rescore_history(history: DataFrame, model: Model) -> DataFrame:
     old_score = risk_score(F.col("logged_probability"))
     rescored = with_results(history.where(is_valid()), model).select(
         "prediction_id",
+        "created_at",
         utc_month("created_at").alias("log_month"),
         old_score.alias("old_score"),
         F.col("risk_score").alias("new_score"),
@@ -39,37 +39,32 @@ class Backfill:
     def __init__(self, history: DataFrame, model: Model, folder: str) -> None:
         self._spark = history.sparkSession
         self._history = history
-        self._model = model
+        self._rescored = rescore_history(history, model)
         self._location = f"{folder}/rescored_history"
         self._progress = Journal(self._spark, f"{self._location}/_progress", {"finished": []})
 
-    def run(self, months_per_pass: int = 12) -> list[date]:
+    def run(self) -> list[date]:
         """Write the months that are not finished yet, oldest first, and return them.
 
-        Each pass scans the log once and then records its months as finished.
+        Each month is recorded as soon as it is written, so a stop loses one month of work at most.
         """
         months = self._history.select(utc_month("created_at")).distinct().collect()
         pending = sorted({month for (month,) in months} - self.finished_months())
         # This creates the table, so that it can be read even if the log is empty.
         self._record(self.finished_months())
-        for start in range(0, len(pending), months_per_pass):
-            batch = pending[start : start + months_per_pass]
-            writer = self._rescore(batch).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self._location, mode="overwrite", partitionBy="log_month")
-            self._record(self.finished_months() | set(batch))
+        for month in pending:
+            self._write(month)
         return pending
 
     def redo(self, month: date) -> None:
         """Replace one month, finished or not, and leave the others as they are."""
         month = month.replace(day=1)
         self._record(self.finished_months() - {month})
-        rows = self._rescore([month]).drop("log_month")
-        rows.write.parquet(f"{self._location}/log_month={month}", mode="overwrite")
-        self._record(self.finished_months() | {month})
+        self._write(month)
 
     def read(self) -> DataFrame:
         """The rows written so far."""
-        schema = rescore_history(self._history, self._model).schema
+        schema = self._rescored.drop("created_at").schema
         return self._spark.read.schema(schema).parquet(self._location).select(*schema.names)
 
     def finished_months(self) -> set[date]:
@@ -80,13 +75,13 @@ class Backfill:
         months = sorted(month.isoformat() for month in finished)
         self._progress.advance(self._progress.latest(), finished=months)
 
-    def _rescore(self, months: Sequence[date]) -> DataFrame:
-        # The range is implied by the list, but only the range lets the scan skip other months.
-        end = (max(months) + timedelta(days=31)).replace(day=1)
-        created_at = F.col("created_at")
-        in_range = (created_at >= _midnight(min(months))) & (created_at < _midnight(end))
-        logged = self._history.where(in_range & utc_month(created_at).isin(*months))
-        return rescore_history(logged, self._model)
+    def _write(self, month: date) -> None:
+        # A range of times, unlike a computed month, lets the scan skip the other months' files.
+        created_at, end = F.col("created_at"), (month + timedelta(days=31)).replace(day=1)
+        in_month = (created_at >= _midnight(month)) & (created_at < _midnight(end))
+        writer = self._rescored.where(in_month).drop("created_at", "log_month").write
+        writer.parquet(f"{self._location}/log_month={month}", mode="overwrite")
+        self._record(self.finished_months() | {month})
 
 
 def _midnight(day: date) -> Column:
