@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thinfile.functions.csv_text import column_positions
 from thinfile.functions.risk import RESULT_COLUMNS
 from thinfile.functions.validation import is_valid, names_where
 from thinfile.models.scorecard import saved_scorecard
 from thinfile.models.serving import Model, with_results
-from thinfile.operators.lookup import Lookup
-from thinfile.operators.parsing import with_cells, with_typed_cells
+from thinfile.operators.parsing import parse_headed_lines
 from thinfile.plans.scoring.prediction_log import PredictionLog
 from thinfile.schema import INPUTS
+from thinfile.sources import files
+from thinfile.sources.keyed_table import KeyedTable
 from thinfile.sources.tables import read_table
 from thinfile.workspace import freeze, new_run_folder, shuffle_tasks
 
@@ -22,23 +22,18 @@ EXPORT_PART_LINES = 1_000_000
 
 
 def parse_uploads(lines: DataFrame) -> DataFrame:
-    """Read every distinct line of the uploads by its upload's header.
+    """Read the eleven inputs as `parse_headed_lines` does, and add a `verdict`.
 
-    Adds the line's `cells`, the `header` names, the `positions` of the eleven inputs among them,
-    the typed inputs, and a `verdict`: `accepted`, `invalid` or `malformed`, and null for first
-    lines and empty ones.
+    That is `accepted`, `invalid` or `malformed`, and null for first lines and empty ones.
     """
-    positions = column_positions(F.col("cells"), INPUTS)
-    headers = with_cells(lines.where(F.col("line_no") == 1).distinct()).select(
-        "upload_id", F.col("cells").alias("header"), positions.alias("positions")
-    )
-    split = with_cells(Lookup(headers, ["upload_id"]).join(lines.distinct()))
-    typed = with_typed_cells(split, {name: F.col("positions")[n] for n, name in enumerate(INPUTS)})
+    is_data, fits = (F.col("line_no") > 1) & (F.col("csv_line") != ""), F.col("fits_header")
+    verdict = F.when(fits & is_valid(), "accepted").when(fits, "invalid").otherwise("malformed")
+    return parse_headed_lines(lines, INPUTS).withColumn("verdict", F.when(is_data, verdict))
+
 
-    is_data = (F.col("line_no") > 1) & (F.col("csv_line") != "")
-    fits_header = F.array_size("cells") == F.array_size("header")
-    verdict = F.when(fits_header & is_valid(), "accepted").when(fits_header, "invalid")
-    return typed.withColumn("verdict", F.when(is_data, verdict.otherwise("malformed")))
+def score_lines(lines: DataFrame, model: Model) -> DataFrame:
+    """The accepted lines with their results. A bad line is skipped and never stops its upload."""
+    return with_results(parse_uploads(lines).where(F.col("verdict") == "accepted"), model)
 
 
 def score_uploads(
@@ -50,47 +45,46 @@ def score_uploads(
 ) -> DataFrame:
     """Score the accepted lines of the uploads, export them to `folder`, log them and return them.
 
-    A bad line is skipped and never stops its upload. Columns other than the inputs are kept, as
-    `name=cell` entries of `extra_cells`.
+    Columns other than the inputs are kept, as `name=cell` entries of `extra_cells`.
     """
-    pairs = F.zip_with("header", "cells", lambda name, cell: F.concat(name, F.lit("="), cell))
-    extra_cells = F.filter(pairs, lambda _, position: ~F.array_contains("positions", position))
-    accepted = parse_uploads(lines).where(F.col("verdict") == "accepted")
     results = ["upload_id", "line_no", *INPUTS, "extra_cells", *RESULT_COLUMNS]
-    scored = with_results(accepted.withColumn("extra_cells", extra_cells), model)
-    scored = freeze(scored.select(*results, "csv_line"))
-
-    export_uploads(scored, lines, folder, part_lines)
+    scored = freeze(score_lines(lines, model).select(*results, "csv_line", "header_line"))
+    export_uploads(scored, folder, part_lines)
     log.add_uploads(scored)
     return scored.select(*results)
 
 
-def export_uploads(scored: DataFrame, lines: DataFrame, folder: str, part_lines: int) -> None:
+def export_manifest(spark: SparkSession, folder: str) -> KeyedTable:
+    """For each `upload_id`, the `location` of its latest export and its `scored_lines`."""
+    return KeyedTable(spark, f"{folder}/export_manifest", ["upload_id"])
+
+
+def export_uploads(scored: DataFrame, folder: str, part_lines: int) -> None:
     """Write each upload's scored lines as they came in, followed by the three results.
 
-    The CSV goes to `scored_uploads/upload_id=.../part=...`, in line order and with a header in
-    every part. Uploads differ in their columns, so it is written as text. Exports of other uploads
-    stay as they are.
+    The CSV goes to `upload_id=.../part=...` in a new folder, in line order and with a header in
+    every part. Uploads differ in their columns, so it is written as text. An export counts once the
+    `export_manifest` names it, so each task may move its own files into place as it ends.
     """
-    part = F.floor(F.col("line_no") / part_lines).alias("part")
-    text = F.concat_ws(",", "csv_line", *RESULT_COLUMNS).alias("text")
-    body = scored.select("upload_id", part, "line_no", text)
-
-    first_lines = lines.where(F.col("line_no") == 1).distinct()
-    header_text = F.concat_ws(",", "csv_line", *map(F.lit, RESULT_COLUMNS)).alias("text")
-    parts = body.select("upload_id", "part").distinct()
-    headers = parts.join(first_lines.select("upload_id", "line_no", header_text), "upload_id")
+    spark, export = scored.sparkSession, files.new_folder(f"{folder}/scored_uploads", "run")
+    in_part = Window.partitionBy("upload_id", "part").orderBy("line_no")
+    header = F.concat_ws(",", "header_line", *map(F.lit, RESULT_COLUMNS))
+    line = F.concat_ws(",", "csv_line", *RESULT_COLUMNS)
+    text = F.concat_ws("\n", F.when(F.row_number().over(in_part) == 1, header), line)
     # The cost lies in the number of files, so Spark is kept from merging tasks that have few bytes.
     (
-        body.unionByName(headers)
-        .repartition(shuffle_tasks(lines.sparkSession), "upload_id", "part")
+        scored.withColumn("part", F.floor(F.col("line_no") / part_lines))
+        .repartition(shuffle_tasks(spark), "upload_id", "part")
+        .select("upload_id", "part", "line_no", text)
         .sortWithinPartitions("upload_id", "part", "line_no")
         .drop("line_no")
         .write.partitionBy("upload_id", "part")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .text(f"{folder}/scored_uploads")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        .text(export)
     )
+    sizes = scored.groupBy("upload_id").agg(F.count("*").alias("scored_lines"))
+    location = F.concat(F.lit(f"{export}/upload_id="), "upload_id")
+    export_manifest(spark, folder).upsert(sizes.withColumn("location", location))
 
 
 def summarize_uploads(lines: DataFrame) -> DataFrame:
