@@ -3,10 +3,12 @@
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from thinfile.operators.ordering import (
     with_previous,
     with_running_totals,
 )
-from thinfile.operators.quantiles import DECILES, OrderStatistics, exact_quantiles
+from thinfile.operators.quantiles import DECILES, OrderStatistics, exact_quantiles, near_quantiles
 from thinfile.operators.sampling import Lottery, apportion, by_label
 from thinfile.plans.training.preparation import split_labelled
 from thinfile.sources.tables import small_frame
@@ -191,3 +193,28 @@ def test_isotonic_rates_equal_the_min_max_formula(spark):
             for n in range(60)
         ]
         assert group.isotonic_rate.tolist() == pytest.approx(expected)
+
+
+def test_probing_few_cells_still_finds_nine_in_ten_neighbours(spark):
+    axes = list("abcdefghi")
+    points = pd.DataFrame(np.random.default_rng(3).normal(size=(40_200, 9)), columns=axes)
+    points = points.assign(id=points.index, tag=0, group="one")
+    seekers, candidates = points[:200], points[200:]
+    sides = map(spark.createDataFrame, (pa.table(seekers), pa.table(candidates)))
+    found = nearest_neighbours(*sides, by=["group"], axes=axes, count=5, cell_rows=400).toPandas()
+
+    offered = candidates[axes].values
+    distances = (np.linalg.norm(offered - point, axis=1) for point in seekers[axes].values)
+    fifth_nearest = np.array([np.partition(row, 4)[4] for row in distances])
+    assert len(found) == 1000
+    assert (found.distance <= fifth_nearest[found.id] + 1e-12).mean() >= 0.9
+
+
+def test_near_medians_are_within_their_rank_error_in_any_layout(spark):
+    rows = spark.range(1, 100_001).selectExpr("id / 7 AS wide", "1e9 + id AS narrow")
+    found, again = (
+        near_quantiles(layout, rows.columns, [Fraction(1, 2)], Fraction(1, 100))
+        for layout in (rows, rows.repartition(7))
+    )
+    assert found == again
+    assert 0 < abs(found["wide"][0] * 7 - 50_000) <= 1000 and found["narrow"] == [1e9 + 50_000]

@@ -1,9 +1,9 @@
-"""Exact nearest-neighbour join that never compares all pairs of a group.
+"""A nearest-neighbour join whose work per seeker does not grow with the size of its group.
 
-The candidates of each group are cut into cells of bounded size, one coordinate at a time, at
-quantiles. A seeker first searches the one cell closest to it, which gives an upper bound on the
-distance to its k-th neighbour. It then visits only the other cells whose bounding box is nearer
-than that bound.
+The candidates of each group are cut into cells of bounded size, at the medians of the axes along
+which a cell is widest. A seeker first searches the one cell closest to it, which gives an upper
+bound on the distance to its k-th neighbour. Of the cells whose bounding box is nearer than that
+bound, it then visits a fixed number, nearest first. The result is exact if there are no more.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ from thinfile.operators.lookup import Lookup
 from thinfile.operators.ordering import top_rows
 from thinfile.workspace import freeze
 
-CELL_ROWS = 4096
+CELL_ROWS = 2048
+PROBES = 24
 
-_MAX_FAN_OUT = 8
+_MAX_CUTS = 3
+_MAX_FAN_OUT = 2**_MAX_CUTS
 _SEEKERS_PER_BLOCK = 64
 _NEAREST_FIRST = ("distance", "neighbour_id")
 
@@ -36,12 +38,14 @@ def nearest_neighbours(
     axes: Sequence[str],
     count: int,
     cell_rows: int = CELL_ROWS,
+    probes: int = PROBES,
 ) -> DataFrame:
     """Each seeker's `count` nearest candidates among those with equal non-null `by` columns.
 
     Both sides have a bigint `id` and the double columns `axes`; candidates also have a `tag`
     that is passed through. The result has `id`, `rank`, `neighbour_id`, `tag` and the Euclidean
-    `distance`. Of several candidates tied for the last place, any may be returned.
+    `distance`. Of several candidates tied for the last place, any may be returned. A seeker is
+    compared with about `probes` cells at most, so in a large group it may miss a true neighbour.
     """
     if cell_rows < count * _MAX_FAN_OUT:
         raise ValueError(f"cell_rows must be at least {_MAX_FAN_OUT} times count")
@@ -54,7 +58,7 @@ def nearest_neighbours(
     from_root = at_home.join(bounds, "id").select(
         "id", *axes, "bound", F.col("cell").alias("home"), F.col("root").alias("cell")
     )
-    elsewhere = freeze(cells.within_bound(from_root).where(F.col("cell") != F.col("home")))
+    elsewhere = freeze(cells.within_bound(from_root, probes).where(F.col("cell") != F.col("home")))
     found = first_found.unionByName(cells.search(elsewhere))
     return top_rows(found, count, by=["id"], order=_NEAREST_FIRST)
 
@@ -76,11 +80,10 @@ class _Cells:
         points = freeze(top_rows(points, count, by=["cell", *axes], order=["id"]).drop("rank"))
         levels: list[Lookup] = []
         while True:
-            axis = axes[len(levels) % len(axes)]
-            crowded = Lookup(_cut_points(points, axis, cell_rows), ["cell"])
+            crowded = Lookup(_cut_points(points, axes, cell_rows), ["cell"])
             if crowded.table.isEmpty():
                 return cls(points, levels, axes, count, cell_rows)
-            cut = freeze(_cut(crowded.join(points), axis))
+            cut = freeze(_cut(crowded.join(points), axes))
             levels.append(Lookup(_parts_by_parent(cut, axes), ["cell"]))
             points = cut.drop("parent")
 
@@ -94,17 +97,20 @@ class _Cells:
             seekers = moved.drop("parts")
         return seekers
 
-    def within_bound(self, seekers: DataFrame) -> DataFrame:
-        """One row for each seeker and cell whose box is nearer than the seeker's `bound`."""
-        for level in self.levels:
-            part = F.col("part")
+    def within_bound(self, seekers: DataFrame, probes: int) -> DataFrame:
+        """For each seeker, the nearest `probes` cells whose box is nearer than its `bound`."""
+        part, seekers = F.col("part"), seekers.withColumn("gap", F.lit(0.0))
+        gap = F.when(part.isNull(), F.col("gap")).otherwise(self._gap(part))
+        for depth, level in enumerate(self.levels, start=1):
             seekers = (
                 level.join_chained(seekers)
                 .withColumn("part", F.explode_outer("parts"))
-                .where(part.isNull() | (self._gap(part) < F.col("bound")))
-                .withColumn("cell", F.coalesce(part["cell"], "cell"))
+                .withColumns({"gap": gap, "cell": F.coalesce(part["cell"], "cell")})
+                .where(F.col("gap") < F.col("bound"))
                 .drop("parts", "part")
             )
+            if _MAX_FAN_OUT**depth > probes:
+                seekers = top_rows(seekers, probes, by=["id"], order=["gap", "cell"]).drop("rank")
         return seekers
 
     def search(self, visits: DataFrame) -> DataFrame:
@@ -147,23 +153,33 @@ def _as_points(rows: DataFrame, by: Sequence[str], axes: Sequence[str], *kept: s
     return rows.select(root.alias("cell"), *columns)
 
 
-def _cut_points(points: DataFrame, axis: str, cell_rows: int) -> DataFrame:
-    """For each cell that is too large, the values of `axis` that cut it in 2, 4 or 8 parts."""
-    octiles = [step / _MAX_FAN_OUT for step in range(1, _MAX_FAN_OUT)]
-    sizes = points.groupBy("cell").agg(
-        (F.count("*") / cell_rows).alias("load"),
-        F.max(axis).alias("top"),
-        F.percentile_approx(axis, octiles, 1000).alias("octiles"),
-    )
-    stride = F.when(F.col("load") <= 1.5, 4).when(F.col("load") <= 3, 2).otherwise(1)
-    cuts = F.filter("octiles", lambda _, index: (index + 1) % stride == 0)
-    return sizes.where(F.col("load") > 1).select("cell", "top", cuts.alias("cuts"))
+def _cut_points(points: DataFrame, axes: Sequence[str], cell_rows: int) -> DataFrame:
+    """For each cell that is too large, one to three `cuts` across the axes where it is widest."""
+
+    def cut_across(number: int, axis: str) -> Column:
+        quantiles = F.percentile_approx(axis, [0.1, 0.5, 0.9], 100)
+        return F.struct(
+            (quantiles[2] - quantiles[0]).alias("width"),
+            (F.max(axis) - F.min(axis)).alias("range"),
+            F.lit(number).alias("axis"),
+            quantiles[1].alias("median"),
+            F.max(axis).alias("top"),
+        )
+
+    loads = points.groupBy("cell").agg((F.count("*") / cell_rows).alias("load"))
+    crowded = Lookup(loads.where(F.col("load") > 1), ["cell"]).join(points, "inner")
+    widest_first = F.sort_array(F.array(*map(cut_across, range(len(axes)), axes)), asc=False)
+    needed = F.when(F.col("load") <= 1.5, 1).when(F.col("load") <= 3, 2).otherwise(_MAX_CUTS)
+    return crowded.groupBy("cell", "load").agg(F.slice(widest_first, 1, needed).alias("cuts"))
+
 
+def _cut(points: DataFrame, axes: Sequence[str]) -> DataFrame:
+    def add_side(part: Column, cut: Column) -> Column:
+        # The top value is always on the upper side, so a cell splits even if most of it ties there.
+        value = F.array(*axes)[cut["axis"]]
+        return 2 * part + ((value > cut["median"]) | (value == cut["top"])).cast("int")
 
-def _cut(points: DataFrame, axis: str) -> DataFrame:
-    # The top value always gets the last part, so a cell splits even if most of it is tied there.
-    value = F.col(axis)
-    part = F.size(F.filter("cuts", lambda cut: (cut < value) | (value == F.col("top"))))
+    part = F.aggregate("cuts", F.lit(0), add_side)
     is_cut = F.col("cuts").isNotNull()
     child = F.concat("cell", part.cast("string"))
     return points.withColumns(
@@ -171,7 +187,7 @@ def _cut(points: DataFrame, axis: str) -> DataFrame:
             "parent": F.when(is_cut, F.col("cell")),
             "cell": F.when(is_cut, child).otherwise(F.col("cell")),
         }
-    ).drop("top", "cuts")
+    ).drop("load", "cuts")
 
 
 def _parts_by_parent(points: DataFrame, axes: Sequence[str]) -> DataFrame:
