@@ -1,7 +1,6 @@
 """Where an applicant stands among peers of the same location and occupation.
 
-A few peer groups hold most of the table. Values are therefore counted first, and the running
-totals over those counts are split across tasks, so that no task sorts a whole group.
+A few peer groups hold most of the table, so each is split across tasks by value.
 """
 
 from __future__ import annotations
@@ -15,9 +14,9 @@ from thinfile.functions.numbers import finite
 from thinfile.functions.validation import is_valid
 from thinfile.operators.lookup import Lookup
 from thinfile.operators.ordering import with_running_totals
+from thinfile.operators.percentiles import with_percentiles
 from thinfile.schema import DELAY, INCOME, LOCATION, OCCUPATION, SAVINGS, TEXT_DEFAULTS
 from thinfile.sources.tables import read_table
-from thinfile.workspace import freeze
 
 PEER_GROUP = (LOCATION, OCCUPATION)
 PERCENTILE_COLUMNS = {
@@ -33,19 +32,9 @@ OUTLIER_FENCE = 3
 def place_among_peers(applicants: DataFrame) -> DataFrame:
     """For each valid applicant, the share of peers with at most their income, savings and delay."""
     valid = applicants.where(is_valid()).select("applicant_id", *PEER_GROUP, *PERCENTILE_COLUMNS)
-    values = valid.unpivot(list(PEER_GROUP), list(PERCENTILE_COLUMNS), "measure", "value")
-    counts = freeze(_cumulative_counts(values, [*PEER_GROUP, "measure"], "value"))
-
-    placed = valid
-    for measure, percentile in PERCENTILE_COLUMNS.items():
-        shares = counts.where(F.col("measure") == measure).select(
-            *PEER_GROUP,
-            F.col("value").cast(valid.schema[measure].dataType).alias(measure),
-            F.col("count_total").alias("peers"),
-            (F.col("count_so_far") / F.col("count_total")).alias(percentile),
-        )
-        placed = Lookup(shares, [*PEER_GROUP, measure]).join_chained(placed.drop("peers"))
-    return placed.select("applicant_id", "peers", *PERCENTILE_COLUMNS.values())
+    placed = with_percentiles(valid, PERCENTILE_COLUMNS, by=PEER_GROUP, key="applicant_id")
+    peers = F.col("group_rows").alias("peers")
+    return placed.select("applicant_id", peers, *PERCENTILE_COLUMNS.values())
 
 
 def find_income_outliers(applicants: DataFrame, fence: float = OUTLIER_FENCE) -> DataFrame:
