@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.features import analysis_features, derived_features
 from thinfile.functions.validation import names_where
-from thinfile.operators.cleaning import clean_applicants, exact_medians, fill_gaps, present_value
+from thinfile.operators.cleaning import (
+    clean_applicants,
+    exact_medians,
+    fill_gaps,
+    near_medians,
+    present_value,
+)
 from thinfile.operators.parsing import applicant_records
 from thinfile.schema import (
     AMOUNT,
@@ -24,7 +30,7 @@ from thinfile.schema import (
 )
 from thinfile.sources.csv_files import read_csv, write_csv
 from thinfile.sources.tables import read_table
-from thinfile.workspace import cached, new_run_folder
+from thinfile.workspace import RowCount, cached, new_run_folder
 
 FEATURE_TABLE_NAME = "applicant_features"
 FEATURE_TABLE_SCHEMA = ddl({"applicant_id": "bigint", **RECORD_TYPES, **DERIVED_TYPES})
@@ -47,12 +53,13 @@ def build_feature_table(
     The table is the folder `applicant_features`, or one file called `file_name` if that is given.
     """
     with cached(applicant_records(lines)) as records:
-        features = clean_applicants(records).withColumns(derived_features())
+        features = fill_gaps(records, near_medians(records)).withColumns(derived_features())
         name, single_file = file_name or FEATURE_TABLE_NAME, file_name is not None
+        written = RowCount()
         return FeatureTable(
-            location=write_csv(features, output, name, single_file=single_file),
+            location=write_csv(written.watch(features), output, name, single_file=single_file),
             warehouse_location=write_csv(features, warehouse, name, single_file=single_file),
-            rows=records.count(),
+            rows=written.value,
         )
 
 

@@ -1,3 +1,4 @@
--- uses: dropped_applicants, filled(dropped_applicants), featured(filled_dropped_applicants)
+-- uses: dropped_applicants, nearly_filled(dropped_applicants)
+-- uses: filled(nearly_filled_dropped_applicants), featured(filled_nearly_filled_dropped_applicants)
 SELECT * EXCLUDE (filled_inputs, repayment_signal, heuristic_score)
-FROM featured_filled_dropped_applicants
+FROM featured_filled_nearly_filled_dropped_applicants

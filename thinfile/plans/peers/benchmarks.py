@@ -14,35 +14,42 @@ from thinfile.sources.tables import read_table
 from thinfile.workspace import freeze
 
 LEADERS_PER_LOCATION = 5
+BENCHMARK_COLUMNS = {
+    LOCATION: ("location_population", "location_avg_income", "location_avg_signal"),
+    OCCUPATION: ("occupation_population", "occupation_avg_savings", "occupation_avg_delay"),
+}
 
 
 def location_benchmarks(cleaned: DataFrame) -> DataFrame:
     """The population, mean income and mean repayment signal of each location."""
-    return cleaned.groupBy(LOCATION).agg(
-        F.count("*").alias("location_population"),
-        F.avg(INCOME).alias("location_avg_income"),
-        F.avg(repayment_signal()).alias("location_avg_signal"),
-    )
+    return cleaned.groupBy(LOCATION).agg(*_measures(LOCATION))
 
 
 def occupation_benchmarks(cleaned: DataFrame) -> DataFrame:
     """The population, mean savings ratio and mean payment delay of each occupation."""
-    return cleaned.groupBy(OCCUPATION).agg(
-        F.count("*").alias("occupation_population"),
-        F.avg(SAVINGS).alias("occupation_avg_savings"),
-        F.avg(DELAY).alias("occupation_avg_delay"),
-    )
+    return cleaned.groupBy(OCCUPATION).agg(*_measures(OCCUPATION))
+
+
+def _measures(peers: str) -> list[Column]:
+    averaged = {LOCATION: (INCOME, repayment_signal()), OCCUPATION: (SAVINGS, DELAY)}[peers]
+    aggregates = F.count("*"), *map(F.avg, averaged)
+    return [value.alias(name) for name, value in zip(BENCHMARK_COLUMNS[peers], aggregates)]
 
 
 class PeerBenchmarks:
-    """Both benchmarks of a population, ready to be joined to any rows.
+    """Both benchmarks of a population from one scan, ready to be joined to any rows.
 
     Location and occupation are free text, so neither table is assumed to be small.
     """
 
     def __init__(self, cleaned: DataFrame) -> None:
-        self.by_location = Lookup(location_benchmarks(cleaned), [LOCATION])
-        self.by_occupation = Lookup(occupation_benchmarks(cleaned), [OCCUPATION])
+        groups = cleaned.groupingSets([[LOCATION], [OCCUPATION]], LOCATION, OCCUPATION)
+        both = Lookup(groups.agg(*_measures(LOCATION), *_measures(OCCUPATION)), BENCHMARK_COLUMNS)
+        # Cleaned rows have no null text, so a null marks the rows of the other grouping.
+        self.by_location, self.by_occupation = (
+            both.part(F.col(peers).isNotNull(), [peers], columns)
+            for peers, columns in BENCHMARK_COLUMNS.items()
+        )
 
     def compare(self, rows: DataFrame) -> DataFrame:
         """Add the six benchmark columns, and income and savings relative to the peers' means."""

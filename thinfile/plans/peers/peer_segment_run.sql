@@ -1,2 +1,3 @@
--- uses: dropped_applicants, enriched(dropped_applicants)
-SELECT * FROM enriched_dropped_applicants
+-- uses: dropped_applicants, nearly_filled(dropped_applicants)
+-- uses: enriched(nearly_filled_dropped_applicants)
+SELECT * FROM enriched_nearly_filled_dropped_applicants

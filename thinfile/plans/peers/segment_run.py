@@ -8,19 +8,21 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from thinfile.functions.features import analysis_features
-from thinfile.operators.cleaning import clean_applicants
+from thinfile.operators.cleaning import fill_gaps, near_medians
 from thinfile.operators.parsing import applicant_records
 from thinfile.plans.peers.benchmarks import PeerBenchmarks, location_leaders, summarize_locations
 from thinfile.schema import LOCATION
 from thinfile.sources import files
 from thinfile.sources.csv_files import read_applicant_lines
 from thinfile.sources.tables import table_location
-from thinfile.workspace import cached, new_run_folder
+from thinfile.workspace import RowCount, cached, new_run_folder
 
 RUN_REPORT_NAME = "run_report.json"
 
 
-def run_peer_segments(spark: SparkSession, source: str, folder: str) -> dict[str, Any]:
+def run_peer_segments(
+    spark: SparkSession, source: str, folder: str, *, cache: bool = True
+) -> dict[str, Any]:
     """Compare the applicants dropped at `source` with their peers, and return the run report.
 
     Writes or replaces, in `folder`:
@@ -30,6 +32,8 @@ def run_peer_segments(spark: SparkSession, source: str, folder: str) -> dict[str
     - `location_summary` (JSON Lines): rows, mean signal and mean relative income per location;
     - `run_report.json`: status `running`, then `completed` with row counts and output locations,
       or `failed` with the error, which is also raised.
+
+    Without `cache`, the lines are parsed again for each pass.
     """
     run = {"source": source, "application": spark.sparkContext.applicationId, "started_at": _now()}
 
@@ -40,7 +44,7 @@ def run_peer_segments(spark: SparkSession, source: str, folder: str) -> dict[str
 
     report("running")
     try:
-        outcome = _write_outputs(read_applicant_lines(spark, source), folder)
+        outcome = _write_outputs(read_applicant_lines(spark, source), folder, cache)
     except Exception as error:
         report("failed", finished_at=_now(), error=str(error))
         raise
@@ -51,26 +55,26 @@ def _now() -> str:
     return datetime.now(timezone.utc).isoformat(timespec="seconds")
 
 
-def _write_outputs(lines: DataFrame, folder: str) -> dict[str, Any]:
+def _write_outputs(lines: DataFrame, folder: str, cache: bool) -> dict[str, Any]:
     outputs = {
         name: f"{folder}/{name}"
         for name in ("enriched_customers", "top_segments", "location_summary")
     }
-    with cached(applicant_records(lines)) as records:
-        cleaned = clean_applicants(records)
+    raw, transformed = RowCount(), RowCount()
+    with cached(applicant_records(lines), enabled=cache) as records:
+        cleaned = fill_gaps(records, near_medians(records))
         benchmarks = PeerBenchmarks(cleaned)
-        compared = benchmarks.compare(cleaned.withColumns(analysis_features()))
-        compared.write.parquet(outputs["enriched_customers"], mode="overwrite")
-        raw_rows = records.count()
+        compared = benchmarks.compare(raw.watch(cleaned).withColumns(analysis_features()))
+        transformed.watch(compared).write.parquet(outputs["enriched_customers"], mode="overwrite")
 
-    enriched = lines.sparkSession.read.parquet(outputs["enriched_customers"])
+    enriched = lines.sparkSession.read.schema(compared.schema).parquet(outputs["enriched_customers"])
     reports = {
         "top_segments": location_leaders(enriched).orderBy(LOCATION, "segment_rank"),
         "location_summary": summarize_locations(benchmarks.by_location.table).orderBy(LOCATION),
     }
     for name, rows in reports.items():
         rows.write.json(outputs[name], mode="overwrite", ignoreNullFields=False)
-    return {"raw_rows": raw_rows, "transformed_rows": enriched.count(), "outputs": outputs}
+    return {"raw_rows": raw.value, "transformed_rows": transformed.value, "outputs": outputs}
 
 
 def peer_segment_run(spark: SparkSession, data_dir: str) -> DataFrame:
