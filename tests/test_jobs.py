@@ -3,27 +3,35 @@
 import csv
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import VALID_INPUTS, csv_line, request, table
 from tests.comparing import assert_same_rows, expected_table
-from thinfile import queries, schema
+from thinfile import schema
 from thinfile.functions.risk import RESULT_COLUMNS
 from thinfile.operators.parsing import parse_requests
 from thinfile.plans.evaluation.saved_models import evaluate_models
+from thinfile.plans.intake.erasure import RECEIPT_COLUMNS, erase_deleted
 from thinfile.plans.intake.feature_table import build_feature_table, read_feature_table
-from thinfile.plans.intake.ingest import ingest_lines
+from thinfile.plans.intake.history import extend_history
+from thinfile.plans.intake.ingest import LINE_KEY, ingest_lines
 from thinfile.plans.intake.updates import merge_updates
+from thinfile.plans.peers.extra_columns import enrich_headed_files
 from thinfile.plans.peers.segment_run import run_peer_segments
 from thinfile.plans.portfolio.dashboard import refresh_dashboard
 from thinfile.plans.scoring.applicants import score_or_reject
 from thinfile.plans.scoring.backfill import Backfill
+from thinfile.plans.scoring.downloads import deliver_scored_files
 from thinfile.plans.scoring.prediction_log import PredictionLog, extend_log
 from thinfile.plans.scoring.rescoring import ScoreTable, rescore_updates
-from thinfile.plans.scoring.uploads import score_uploads
+from thinfile.plans.scoring.uploads import export_manifest, score_uploads
+from thinfile.queries import QUERIES
 from thinfile.sources.append_table import AppendTable
+from thinfile.sources.csv_files import read_applicant_lines, read_upload_lines
+from thinfile.sources.journal import Journal
 from thinfile.sources.tables import read_table, table_location
 
 
@@ -51,7 +59,8 @@ def test_ingesting_in_overlapping_runs_loads_every_line_once(awkward, awkward_da
     loaded = ingest_lines(lines, str(tmp_path))
     assert_same_rows(loaded, expected_table("raw_file_ingest", awkward_data))
 
-    quarantine = lines.sparkSession.read.parquet(str(tmp_path / "quarantine")).drop("load")
+    stored = AppendTable(lines.sparkSession, f"{tmp_path}/quarantine", LINE_KEY)
+    quarantine = stored.read().drop("line_digest")
     assert quarantine.count() == loaded.where("status = 'malformed'").count() > 0
     assert quarantine.exceptAll(lines).isEmpty()
 
@@ -103,7 +112,9 @@ def test_uploads_are_exported_in_headed_parts_and_logged_once(spark, scorecard,
     for _ in range(2):
         scored = score_uploads(lines, scorecard, str(tmp_path), log, part_lines=5)
 
-    parts = sorted((tmp_path / "scored_uploads/upload_id=9").glob("part=*/part-*"))
+    (latest,) = export_manifest(spark, str(tmp_path)).read().collect()
+    assert (latest.upload_id, latest.scored_lines) == (9, 5)
+    parts = sorted(Path(latest.location).glob("part=*/part-*"))
     exported = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert len(parts) == 2
     assert all(list(row) == [*header, *RESULT_COLUMNS] for row in exported)
@@ -154,7 +165,7 @@ def test_an_interrupted_takeover_keeps_its_ids(spark, awkward, scorecard, tmp_pa
     "name", ["band_transitions", "incremental_rescore", "segment_rank_all", "upload_batch_scoring"]
 )
 def test_a_result_outlives_the_loss_of_all_cached_blocks(spark, awkward_data, name):
-    result = getattr(queries, name)(spark, awkward_data)
+    result = QUERIES[name](spark, awkward_data)
     spark.catalog.clearCache()
     for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
         blocks.unpersist(True)
@@ -176,14 +187,15 @@ def test_updates_can_be_applied_in_any_order(spark, awkward, awkward_data, score
 
 def test_a_backfill_resumes_and_redoes_single_months(awkward, awkward_data, scorecard, tmp_path):
     history = awkward("prediction_history")
-    is_late = F.col("created_at") > F.lit("2025-06-15").cast("timestamp")
+    is_late = F.col("created_at") > F.lit("2025-12-15").cast("timestamp")
     failing = F.when(is_late, F.raise_error("stopped")).otherwise(F.col("logged_probability"))
     with pytest.raises(Exception, match="stopped"):
-        Backfill(history.withColumn("logged_probability", failing), scorecard, str(tmp_path)).run(5)
+        Backfill(history.withColumn("logged_probability", failing), scorecard, str(tmp_path)).run()
 
     backfill = Backfill(history, scorecard, str(tmp_path))
     finished, files_before = backfill.finished_months(), parquet_files(tmp_path)
-    assert len(finished) == 5 and not finished & set(backfill.run())
+    assert {month.month for month in finished if month.year == 2025} == {1, *range(3, 12)}
+    assert min(backfill.run()) == date(2025, 12, 1)
     assert files_before < parquet_files(tmp_path)
     assert backfill.run() == []
 
@@ -209,3 +221,86 @@ def test_the_dashboard_includes_a_model_report_once_there_is_one(
     assert dashboard["model_report"]["best_model"] == "scorecard"
     means = spark.read.parquet(dashboard["tables"]["location_means"])
     assert_same_rows(means, expected_table("risk_by_location", awkward_data))
+
+
+def test_a_file_dropped_again_adds_what_is_new_in_it(spark, tmp_path):
+    drop = tmp_path / "a.csv"
+    for ages in ([20, 21], [30, 31, 32], [30, 31, 32, 33], [30, 31, 32, 33]):
+        lines = [csv_line([*{**VALID_INPUTS, "age": age}.values(), 1]) for age in ages]
+        drop.write_text("\n".join([schema.HEADER_TEXT, *lines]))
+        loaded = ingest_lines(read_applicant_lines(spark, str(drop)), f"{tmp_path}/out").collect()
+    assert sorted(row.age for row in loaded) == [20, 21, 30, 31, 32, 33]
+    assert len({row.applicant_id for row in loaded}) == 6
+
+
+def test_the_list_of_score_changes_survives_a_crash_and_a_rerun(
+    spark, awkward, awkward_data, scorecard, tmp_path, monkeypatch
+):
+    scores = ScoreTable(spark, str(tmp_path), scorecard)
+    scores.start(awkward("applicants"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Journal, "advance", crash)
+        scores.apply(awkward("applicant_updates"))
+    for _ in range(2):
+        scores.apply(awkward("applicant_updates"))
+    listed = spark.read.parquet(scores.changes_location(2))
+    assert_same_rows(listed, expected_table("incremental_rescore", awkward_data))
+
+
+def test_late_and_interrupted_merges_give_the_same_history(
+    awkward, awkward_data, tmp_path, monkeypatch
+):
+    applicants, updates = awkward("applicants"), awkward("applicant_updates")
+    extend_history(applicants, updates.where("update_id % 2 = 0"), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Journal, "advance", crash)
+        extend_history(applicants, updates, str(tmp_path))
+    overlapping = updates.where("update_id % 2 = 1 OR update_id < 50")
+    history = extend_history(applicants, overlapping, str(tmp_path))
+    assert_same_rows(history, expected_table("applicant_version_history", awkward_data))
+
+
+def test_erasure_removes_just_the_rows_on_the_receipt(spark, awkward, awkward_data, tmp_path):
+    for _ in range(2):
+        receipt = erase_deleted(spark, awkward_data, str(tmp_path)).toPandas()
+    for name, column in RECEIPT_COLUMNS.items():
+        remaining = read_table(spark, str(tmp_path), name)
+        removed = awkward(name).exceptAll(remaining).toPandas()
+        assert len(removed) == receipt[column].sum() == awkward(name).count() - remaining.count() > 0
+        if "applicant_id" in removed:
+            assert removed.applicant_id.isin(receipt.applicant_id).all()
+    with pytest.raises(ValueError, match="folder of their own"):
+        erase_deleted(spark, awkward_data, f"file://{awkward_data}/")
+
+
+@pytest.mark.parametrize("cache", [True, False])
+def test_extra_columns_reach_both_tables(spark, tmp_path, cache):
+    (tmp_path / "drop.csv").write_text('customer no,age,age,"a,b"\n007,30,x,\n008,,y,"1,2"\n')
+    report = enrich_headed_files(spark, f"{tmp_path}/drop.csv", str(tmp_path), cache=cache)
+    assert report["raw_rows"] == report["transformed_rows"] == 2
+
+    expected = [["customer no=007", "age=x", "a,b="], ["customer no=008", "age=y", "a,b=1,2"]]
+    enriched = spark.read.parquet(report["outputs"]["enriched_customers"]).collect()
+    assert sorted(row.extra_cells for row in enriched) == expected
+    assert {(row.age, row.income, row.location_population) for row in enriched} == {(30, None, 2)}
+    parts = (part.read_text().splitlines() for part in tmp_path.glob("applicant_features/part-*"))
+    written = [json.loads(row["extra_cells"]) for part in parts for row in csv.DictReader(part)]
+    assert sorted(written) == expected
+
+
+def test_a_delivered_file_comes_back_unchanged_when_uploaded_again(spark, scorecard, tmp_path):
+    cells = {"risk_score": "stale", 'a "note"': " 007, é ", **VALID_INPUTS}
+    source, log = tmp_path / "upload.csv", PredictionLog(spark, f"{tmp_path}/log")
+    source.write_text("\n".join([csv_line(cells), *[csv_line(cells.values()), "broken"] * 2]))
+    texts = []
+    for folder in (tmp_path / "first one", tmp_path / "second"):
+        for _ in range(2):
+            deliver_scored_files(read_upload_lines(spark, str(source)), scorecard, str(folder), log)
+        (source,) = (path for path in folder.rglob("*") if path.is_file())
+        texts.append(source.read_text())
+
+    assert source.name == "scored_customers.csv" and texts[0] == texts[1]
+    first, second = csv.DictReader(texts[0].splitlines())
+    assert first == second and list(first) == [*cells, "probability_of_repayment", "risk_category"]
+    assert first['a "note"'] == " 007, é "
+    assert [row.risk_score for row in log.read().collect()] == [float(first["risk_score"])] * 4
