@@ -6,9 +6,14 @@ import pytest
 
 from tests.building import VALID_INPUTS, csv_line
 from tests.comparing import assert_same_rows, expected_table
-from thinfile import queries
 from thinfile.cli import main
 from thinfile.functions.risk import RESULT_COLUMNS
+from thinfile.operators.parsing import applicant_records
+from thinfile.plans.scoring.prediction_log import PredictionLog
+from thinfile.plans.training.preparation import split_labelled
+from thinfile.queries import QUERIES
+from thinfile.sources.append_table import AppendTable
+from thinfile.sources.csv_files import read_applicant_lines
 from thinfile.sources.tables import table_location
 
 
@@ -37,7 +42,7 @@ def test_from_generated_files_to_scores(spark, run, tmp_path):
     scores = run("score", source=built["location"], model=model, output=tmp_path)["location"]
     assert spark.read.parquet(scores).dropna().count() == 300
     run("score-uploads", source=raw, model=model, output=tmp_path, log=tmp_path / "log")
-    assert spark.read.parquet(str(tmp_path / "log")).count() == 297
+    assert PredictionLog(spark, f"{tmp_path}/log").read().count() == 297
 
 
 def test_a_file_uploaded_again_is_a_new_upload(spark, run, awkward_data, tmp_path):
@@ -47,7 +52,8 @@ def test_a_file_uploaded_again_is_a_new_upload(spark, run, awkward_data, tmp_pat
         upload.write_text(f"{csv_line(cells)}\n{csv_line(cells.values())}\n")
         run("score-uploads", source=upload, model=model, output=tmp_path, log=tmp_path / "log")
 
-    log, names = (spark.read.parquet(str(tmp_path / name)) for name in ("log", "upload_files"))
+    log = spark.read.parquet(run("export-log", log=tmp_path / "log", output=tmp_path)["location"])
+    names = AppendTable(spark, f"{tmp_path}/upload_files", ["upload_id"]).read()
     logged = log.join(names, log.source_id == names.upload_id).select("file_name", "age")
     assert sorted(map(tuple, logged.collect())) == [("branch.csv", 30), ("branch.csv", 40)]
 
@@ -67,7 +73,7 @@ def test_jobs_on_a_data_folder(spark, run, awkward_data, tmp_path):
     requests = table_location(awkward_data, "score_requests")
     run("score-requests", source=requests, model=model, output=tmp_path / "stream", log=log)
     logged = expected_table("prediction_log_append", awkward_data).num_rows
-    assert spark.read.parquet(str(log)).count() == logged
+    assert PredictionLog(spark, str(log)).read().count() == logged
     assert "downgraded" in run("follow", table="latest-scores", data=awkward_data, output=tmp_path)
 
 
@@ -80,8 +86,35 @@ def test_a_single_payload_is_scored_or_refused(run, awkward_data):
 
 def test_queries_can_be_listed_and_written(spark, run, awkward_data, tmp_path):
     purposes = run("list-queries")
-    assert list(purposes) == queries.__all__ and all(purposes.values())
+    assert list(purposes) == list(QUERIES) and all(purposes.values())
     location = run("query", name="gains_table", data=awkward_data, output=tmp_path)["location"]
     assert_same_rows(spark.read.parquet(location), expected_table("gains_table", awkward_data))
     with pytest.raises(SystemExit):
         run("query", name="no_such_query", data=awkward_data)
+
+
+def test_each_single_prediction_is_logged_on_request(spark, run, awkward_data, tmp_path):
+    options = {"model": table_location(awkward_data, "model_terms"), "log": tmp_path}
+    answers = [run("predict", payload=json.dumps(VALID_INPUTS), **options) for _ in range(2)]
+    run("predict", payload="{}", **options)
+    entries = PredictionLog(spark, str(tmp_path)).read().orderBy("prediction_id")
+    assert [row.asDict() for row in entries.select(*answers[0]).collect()] == answers
+    assert [answer["prediction_id"] for answer in answers] == [1, 2]
+
+
+def test_two_runs_in_several_parts_get_the_same_holdout(spark, run, tmp_path):
+    splits = []
+    for folder in (tmp_path / "first", tmp_path / "second"):
+        raw = run("generate", rows=200, part_rows=70, output=folder)["location"]
+        assert len(list(folder.rglob("part-*"))) == 3
+        splits.append(split_labelled(applicant_records(read_applicant_lines(spark, raw))))
+    assert_same_rows(*splits)
+
+
+def test_caching_can_be_switched_off(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.delattr(type(spark.range(0)), "persist")
+    monkeypatch.delattr("pyspark.sql.DataFrame.persist")
+    source = table_location(awkward_data, "applicant_lines")
+    main(["segments", f"--source={source}", f"--output={tmp_path}", "--no-cache"])
+    enriched = spark.read.parquet(f"{tmp_path}/enriched_customers")
+    assert_same_rows(enriched, expected_table("peer_segment_run", awkward_data))

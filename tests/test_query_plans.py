@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from thinfile import queries
 from thinfile.operators.ordering import top_rows
+from thinfile.queries import QUERIES
 from thinfile.sources.tables import read_table
 
 
@@ -21,13 +21,12 @@ def plan_of(spark, small_data, capsys):
 @pytest.mark.parametrize(
     "query",
     [
-        queries.approval_paths,
-        queries.exact_imputation_audit,
-        queries.income_vs_risk,
-        queries.score_applicants,
-        queries.score_reason_codes,
-        queries.stratified_split,
-        queries.synthetic_applicants,
+        QUERIES["approval_paths"],
+        QUERIES["exact_imputation_audit"],
+        QUERIES["income_vs_risk"],
+        QUERIES["score_applicants"],
+        QUERIES["score_reason_codes"],
+        QUERIES["stratified_split"],
     ],
 )
 def test_row_by_row_queries_need_no_shuffle_and_no_python(plan_of, query):
@@ -43,17 +42,17 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of):
 
 
 def test_small_benchmarks_are_broadcast(plan_of):
-    plan = plan_of(queries.top_segments)
+    plan = plan_of(QUERIES["top_segments"])
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 @pytest.mark.usefixtures("rough_cluster")
 def test_large_benchmarks_are_joined_through_a_shuffle_without_hot_keys(plan_of):
-    plan = plan_of(queries.top_segments)
+    plan = plan_of(QUERIES["top_segments"])
     assert "hashpartitioning(occupation" in plan and "_hot_key" in plan and "LeftAnti" in plan
 
 
-@pytest.mark.parametrize("query", [queries.band_transitions, queries.declared_vs_recorded_income])
+@pytest.mark.parametrize("query", [QUERIES["band_transitions"], QUERIES["declared_vs_recorded_income"]])
 def test_timelines_are_never_partitioned_by_applicant_alone(plan_of, query):
     plan = plan_of(query)
     assert re.search(r"hashpartitioning\(_group#\d+, _slice", plan)
@@ -61,14 +60,19 @@ def test_timelines_are_never_partitioned_by_applicant_alone(plan_of, query):
 
 
 def test_a_payload_is_parsed_once_however_many_rules_are_checked(plan_of):
-    assert plan_of(queries.request_validation).count("from_json(ArrayType") == 1
+    assert plan_of(QUERIES["request_validation"]).count("from_json(ArrayType") == 1
 
 
 def test_scans_read_only_what_is_needed_and_filter_at_the_source(plan_of):
     columns = "occupation:string,savings_ratio:double,payment_delay_days:int"
-    assert f"ReadSchema: struct<{columns}>" in plan_of(queries.occupation_stats)
-    assert "GreaterThanOrEqual(age,18)" in plan_of(queries.approval_parity)
+    assert f"ReadSchema: struct<{columns}>" in plan_of(QUERIES["occupation_stats"])
+    assert "GreaterThanOrEqual(age,18)" in plan_of(QUERIES["approval_parity"])
 
 
 def test_a_preview_does_not_sort_the_table(plan_of):
-    assert "TakeOrderedAndProject" in plan_of(queries.feature_preview)
+    assert "TakeOrderedAndProject" in plan_of(QUERIES["feature_preview"])
+
+
+def test_percentiles_shuffle_the_applicants_once_per_column(plan_of):
+    plan = plan_of(QUERIES["peer_percentiles"])
+    assert plan.count("hashpartitioning(") == 3 and "SortMergeJoin" not in plan

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from tests.building import applicant, csv_line, settings
 from tests.comparing import assert_same_rows
-from thinfile import queries, schema
+from thinfile import schema
 from thinfile.functions.validation import is_valid
 from thinfile.operators.parsing import applicant_records
+from thinfile.plans.portfolio import scenarios
+from thinfile.queries import QUERIES
 from thinfile.sources import files, synthetic
 from thinfile.sources.append_table import AppendTable
 from thinfile.sources.csv_files import read_applicant_lines, read_csv, write_csv
 from thinfile.sources.journal import Journal
 from thinfile.sources.keyed_table import KeyedTable
-from thinfile.sources.tables import small_frame
+from thinfile.sources.loads import FILE_ROWS_SETTING
+from thinfile.sources.tables import read_table, small_frame
 from thinfile.workspace import new_run_folder, shared_folder
 
 
@@ -68,7 +71,7 @@ def test_a_drop_is_read_by_its_own_header(spark, tmp_path):
 def test_files_whose_line_ids_would_meet_are_refused(spark, tmp_path, monkeypatch):
     for name in ("a.csv", "bb.csv"):
         (tmp_path / name).write_text("one\ntwo\n")
-    monkeypatch.setattr("thinfile.sources.csv_files.file_id", F.length)
+    monkeypatch.setattr("thinfile.sources.csv_files.file_id", lambda name, *_: F.length(name))
     with pytest.raises(ValueError, match="bb.csv"):
         read_applicant_lines(spark, str(tmp_path))
 
@@ -115,20 +118,49 @@ def test_an_append_table_takes_each_key_once(spark, tmp_path):
 
 def test_output_of_a_killed_append_never_becomes_visible(spark, tmp_path):
     pairs(spark, a=0).write.parquet(str(tmp_path / "task"))
-    shutil.copytree(tmp_path / "task", tmp_path / "table/load=killed/_temporary/0/task_1")
+    shutil.copytree(tmp_path / "task", tmp_path / "table/added-killed")
     stored = AppendTable(spark, f"{tmp_path}/table", ["key"])
     stored.append_unseen(pairs(spark, a=1))
     assert list(map(tuple, stored.read().collect())) == [("a", 1)]
 
 
 def test_a_keyed_table_follows_upserts_through_compaction(spark, tmp_path):
-    stored, expected = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2), {}
-    for batch_id, changes in enumerate([dict(a=1, b=1), dict(b=2), dict(b=3, c=3), {}, dict(a=5)]):
+    stored, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
+    for batch_id, changes in enumerate([dict(a=1, b=1), dict(b=2), dict(b=3, c=3), {}] * 2):
         stored.upsert(pairs(spark, **changes), batch_id)
         stored.upsert(pairs(spark, replayed=0), batch_id)
         expected.update(changes)
         assert sorted(map(tuple, stored.read().collect())) == sorted(expected.items())
-    assert len(Journal(spark, f"{tmp_path}/_journal", {}).latest()["folders"]) == 2
+    assert len(Journal(spark, f"{tmp_path}/_journal", {}).latest()["loads"]) < 6
+
+
+def test_a_batch_with_a_late_copy_reads_one_file_of_a_long_history(spark, tmp_path):
+    stored = AppendTable(spark, str(tmp_path), ["id"])
+    with settings(spark, {FILE_ROWS_SETTING: "400"}):
+        for batch in range(24):
+            stored.append(spark.range(100 * batch, 100 * batch + 100, numPartitions=2))
+        unseen = stored.unseen(spark.range(2400, 2410).union(spark.range(7, 8)))
+    assert sorted(row.id for row in unseen.collect()) == list(range(2400, 2410))
+    assert len(unseen.inputFiles()) == 1
+    assert stored.read().distinct().count() == stored.read().count() == 2400
+    assert len(stored.read().inputFiles()) <= 12
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 24
+
+
+def test_a_lookup_reads_only_the_files_of_its_keys(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["id"])
+    with settings(spark, {FILE_ROWS_SETTING: "100"}):
+        stored.upsert(spark.range(2000).repartition(4).withColumn("value", F.lit("old")))
+        stored.upsert(spark.range(5, 2000, 990, 1).withColumn("value", F.lit("new")))
+        found = stored.rows_for(spark.range(5, 2000, 1900))
+    assert dict(found.collect()) == {5: "new", 1905: "old"}
+    assert len(found.inputFiles()) == 3 and len(stored.read().inputFiles()) > 20
+
+
+def test_only_folders_made_in_this_run_can_be_discarded(spark, tmp_path):
+    (tmp_path / "earlier").mkdir()
+    files.discard(spark, str(tmp_path / "earlier"))
+    assert (tmp_path / "earlier").exists()
 
 
 def test_a_failed_upsert_changes_nothing(spark, tmp_path):
@@ -179,8 +211,8 @@ def test_generated_applicants_depend_on_the_seed_alone(spark):
 
 
 def test_a_stand_in_keeps_ids_and_peer_groups_but_no_behaviour(spark, awkward_data):
-    stand_in = queries.synthetic_applicants(spark, awkward_data)
-    real = queries.exact_imputation_audit(spark, awkward_data)
+    stand_in = scenarios.stand_in(read_table(spark, awkward_data, "applicants"))
+    real = QUERIES["exact_imputation_audit"](spark, awkward_data)
     outline = "applicant_id", *schema.TEXT_INPUTS
     assert_same_rows(stand_in.select(*outline), real.select(*outline))
     assert stand_in.join(real, ["applicant_id", schema.AMOUNT]).isEmpty()

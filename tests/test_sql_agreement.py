@@ -3,13 +3,14 @@
 import pytest
 
 from tests.comparing import assert_same_rows, expected_table
-from thinfile import queries, sql_specs
+from thinfile import sql_specs
+from thinfile.queries import QUERIES
 
-pytestmark = pytest.mark.parametrize("name", list(filter(sql_specs.exists, queries.__all__)))
+pytestmark = pytest.mark.parametrize("name", list(filter(sql_specs.exists, QUERIES)))
 
 
 def assert_agrees(spark, name, data_dir):
-    assert_same_rows(getattr(queries, name)(spark, data_dir), expected_table(name, data_dir))
+    assert_same_rows(QUERIES[name](spark, data_dir), expected_table(name, data_dir))
 
 
 def test_on_sample_tables(spark, small_data, name):

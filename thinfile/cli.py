@@ -49,7 +49,10 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(parser: argparse.ArgumentParser, command: Callable[..., Any]) -> None:
     hints = get_type_hints(command)
     for name, parameter in inspect.signature(command).parameters.items():
-        if parameter.kind is parameter.KEYWORD_ONLY:
+        if hints[name] is bool:
+            switch = argparse.BooleanOptionalAction
+            parser.add_argument(f"--{_dashed(name)}", action=switch, default=parameter.default)
+        elif parameter.kind is parameter.KEYWORD_ONLY:
             required = parameter.default is parameter.empty
             parser.add_argument(
                 f"--{_dashed(name)}",

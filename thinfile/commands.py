@@ -10,26 +10,30 @@ from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thinfile import queries
 from thinfile.functions.draws import DEFAULT_SEED
 from thinfile.functions.risk import RESULT_COLUMNS
 from thinfile.models.scorecard import saved_scorecard
 from thinfile.models.serving import load_model, with_results
 from thinfile.operators.parsing import parse_requests
 from thinfile.plans.intake import feature_table, updates
+from thinfile.plans.intake.erasure import erase_deleted
+from thinfile.plans.intake.history import extend_history
 from thinfile.plans.intake.ingest import ingest_lines
 from thinfile.plans.intake.requests import with_violations
+from thinfile.plans.peers.extra_columns import enrich_headed_files
 from thinfile.plans.peers.segment_run import run_peer_segments
 from thinfile.plans.portfolio.dashboard import refresh_dashboard
 from thinfile.plans.scoring import prediction_log, uploads
 from thinfile.plans.scoring.applicants import score_or_reject
 from thinfile.plans.scoring.backfill import Backfill
-from thinfile.plans.scoring.rescoring import rescore_updates
+from thinfile.plans.scoring.downloads import deliver_scored_files
+from thinfile.plans.scoring.rescoring import ScoreTable
 from thinfile.plans.training.retraining import refit_scorecard
 from thinfile.plans.training.selection import select_model, train_from_raw
+from thinfile.queries import QUERIES
 from thinfile.sources.append_table import AppendTable
 from thinfile.sources.csv_files import read_applicant_lines, read_upload_lines, write_csv
-from thinfile.sources.synthetic import generate_applicants
+from thinfile.sources.synthetic import PART_ROWS, generate_applicants
 from thinfile.sources.tables import (
     is_parquet,
     read_parquet,
@@ -46,8 +50,6 @@ from thinfile.streaming.scoring import RequestScoring, ShadowScoring
 
 Report = dict[str, Any]
 
-_MOST_ROWS_IN_ONE_FILE = 1_000_000
-
 # Each live table's job, and the tables that its `start` takes: streamed ones first, then static.
 _LIVE_TABLES = {
     "hourly-risk-mix": (HourlyRiskMix, ["score_requests"], ["model_terms"]),
@@ -60,7 +62,7 @@ _LIVE_TABLES = {
     "outcomes": (OutcomeFeed, ["prediction_history", "loan_outcomes"], []),
 }
 LiveTableName = Literal[tuple(_LIVE_TABLES)]
-QueryName = Literal[tuple(queries.__all__)]
+QueryName = Literal[tuple(QUERIES)]
 
 
 def generate(
@@ -69,10 +71,11 @@ def generate(
     output: str,
     rows: int = 5000,
     seed: int = DEFAULT_SEED,
+    part_rows: int = PART_ROWS,
     file_name: str | None = None,
 ) -> Report:
     """Write artificial labelled applicants as a raw CSV drop, in one file if it is named."""
-    applicants = generate_applicants(spark, rows, seed).drop("applicant_id")
+    applicants = generate_applicants(spark, rows, seed, part_rows).drop("applicant_id")
     name, single_file = file_name or "raw_applicants", file_name is not None
     return {"location": write_csv(applicants, output, name, single_file=single_file), "rows": rows}
 
@@ -93,9 +96,14 @@ def features(
     return asdict(feature_table.build_feature_table(lines, output, warehouse, file_name=file_name))
 
 
-def segments(spark: SparkSession, *, source: str, output: str) -> Report:
+def segments(spark: SparkSession, *, source: str, output: str, cache: bool = True) -> Report:
     """Compare the applicants of raw CSV with their peers and find each location's leaders."""
-    return run_peer_segments(spark, source, output)
+    return run_peer_segments(spark, source, output, cache=cache)
+
+
+def enrich(spark: SparkSession, *, source: str, output: str, cache: bool = True) -> Report:
+    """Build the feature and enriched tables from CSV files, keeping their extra columns."""
+    return enrich_headed_files(spark, source, output, cache=cache)
 
 
 def train(spark: SparkSession, *, source: str, output: str) -> DataFrame:
@@ -115,9 +123,7 @@ def demo(
     spark: SparkSession, *, output: str, rows: int = 5000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Generate applicants, build their feature table, and train and save the best model."""
-    # Applicant ids follow from file names, so a named file makes the whole run repeatable.
-    file_name = "raw_applicants.csv" if rows <= _MOST_ROWS_IN_ONE_FILE else None
-    raw = generate(spark, output=output, rows=rows, seed=seed, file_name=file_name)
+    raw = generate(spark, output=output, rows=rows, seed=seed)
     folders = {"output": f"{output}/processed", "warehouse": f"{output}/warehouse"}
     table = features(spark, source=raw["location"], **folders)
     return train(spark, source=table["location"], output=f"{output}/model")
@@ -134,12 +140,16 @@ def score(spark: SparkSession, *, source: str, model: str, output: str) -> Repor
     return _publish(scores, output, "scores")
 
 
-def predict(spark: SparkSession, *, payload: str, model: str) -> Report:
-    """Try out one JSON payload without logging it: its results, or the inputs that fail."""
+def predict(spark: SparkSession, *, payload: str, model: str, log: str | None = None) -> Report:
+    """Score one JSON payload and add it to the log if one is given, or name the failing inputs."""
     request = with_violations(parse_requests(small_frame(spark, [(payload,)], "payload string")))
     if failed := request.first().violations:
         return {"violations": failed}
-    return with_results(request, load_model(spark, model)).select(*RESULT_COLUMNS).first().asDict()
+    scored = with_results(request, load_model(spark, model))
+    results = scored.select(*RESULT_COLUMNS).first().asDict()
+    if log:
+        results["prediction_id"] = prediction_log.PredictionLog(spark, log).add_single(scored)
+    return results
 
 
 def score_uploads(
@@ -149,13 +159,22 @@ def score_uploads(
 
     The table `upload_files` in the output folder tells which file has which upload id.
     """
-    lines, entries = read_upload_lines(spark, source), prediction_log.PredictionLog(spark, log)
-    if not is_parquet(source):
-        names = lines.where("line_no = 1").select("upload_id", "file_name")
-        AppendTable(spark, f"{output}/upload_files", ["upload_id"]).append_unseen(names)
+    lines, entries = _receive(spark, source, output), prediction_log.PredictionLog(spark, log)
     return uploads.score_uploads(lines, load_model(spark, model), output, entries)
 
 
+def download(spark: SparkSession, *, source: str, model: str, output: str, log: str) -> Report:
+    """As `score-uploads`, but deliver each upload as one file, `scored_customers.csv`."""
+    lines, entries = _receive(spark, source, output), prediction_log.PredictionLog(spark, log)
+    deliver_scored_files(lines, load_model(spark, model), f"{output}/downloads", entries)
+    return {"location": f"{output}/downloads"}
+
+
+def export_log(spark: SparkSession, *, log: str, output: str) -> Report:
+    """Copy the prediction log to one plain Parquet table that any tool can read."""
+    return _publish(prediction_log.PredictionLog(spark, log).read(), output, "predictions")
+
+
 def score_requests(
     spark: SparkSession, *, source: str, model: str, output: str, log: str, every: str | None = None
 ) -> None:
@@ -187,12 +206,23 @@ def merge_updates(spark: SparkSession, *, data: str, output: str) -> DataFrame:
     return updates.merge_updates(table("applicants"), table("applicant_updates"), output)
 
 
+def history(spark: SparkSession, *, data: str, output: str) -> DataFrame:
+    """Merge a data folder's applicant updates into the stored history of all versions."""
+    table = partial(read_table, spark, data)
+    return extend_history(table("applicants"), table("applicant_updates"), output)
+
+
+def erase(spark: SparkSession, *, data: str, output: str) -> DataFrame:
+    """Copy a data folder's personal tables without the deleted applicants, with a receipt."""
+    return erase_deleted(spark, data, output)
+
+
 def rescore(spark: SparkSession, *, data: str, model: str, output: str) -> Report:
     """Apply a data folder's updates to the stored score table, and list the changes."""
-    table = partial(read_table, spark, data)
-    sources = table("applicants"), table("applicant_updates")
-    changes = rescore_updates(*sources, load_model(spark, model), f"{output}/scores")
-    return _publish(changes, output, "latest_changes")
+    scores = ScoreTable(spark, f"{output}/scores", load_model(spark, model))
+    scores.start(read_table(spark, data, "applicants"))
+    scores.apply(read_table(spark, data, "applicant_updates"))
+    return {"location": scores.changes_location(scores.version)}
 
 
 def backfill(
@@ -230,13 +260,13 @@ def query(
     spark: SparkSession, *, name: QueryName, data: str, output: str | None = None
 ) -> DataFrame | Report:
     """Run a query on a data folder; show its first rows, or write all of them as Parquet."""
-    result = getattr(queries, name)(spark, data)
+    result = QUERIES[name](spark, data)
     return _publish(result, output, name) if output else result
 
 
 def list_queries(spark: SparkSession) -> Report:
     """Name every query and say what it is for."""
-    return {name: inspect.getdoc(getattr(queries, name)) for name in queries.__all__}
+    return {name: inspect.getdoc(function) for name, function in QUERIES.items()}
 
 
 def _read_applicants(spark: SparkSession, location: str) -> DataFrame:
@@ -245,6 +275,15 @@ def _read_applicants(spark: SparkSession, location: str) -> DataFrame:
     return feature_table.read_feature_table(spark, location)
 
 
+def _receive(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Read uploads, and note in `upload_files` which file got which upload id."""
+    lines = read_upload_lines(spark, source)
+    if not is_parquet(source):
+        names = lines.where("line_no = 1").select("upload_id", "file_name")
+        AppendTable(spark, f"{folder}/upload_files", ["upload_id"]).append_unseen(names)
+    return lines
+
+
 def _publish(rows: DataFrame, folder: str, name: str) -> Report:
     rows.write.parquet(f"{folder}/{name}", mode="overwrite")
     return {"location": f"{folder}/{name}"}
@@ -255,6 +294,7 @@ COMMANDS = (
     ingest,
     features,
     segments,
+    enrich,
     train,
     raw_to_model,
     demo,
@@ -262,10 +302,14 @@ COMMANDS = (
     score,
     predict,
     score_uploads,
+    download,
+    export_log,
     score_requests,
     shadow,
     extend_log,
     merge_updates,
+    history,
+    erase,
     rescore,
     backfill,
     dashboard,

@@ -34,10 +34,10 @@ def match_loans(history: DataFrame, reports: DataFrame) -> DataFrame:
     return predictions.join(final_outcomes(reports), "prediction_id")
 
 
-def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The loans of a data folder."""
-    history = read_table(spark, data_dir, "prediction_history")
-    return match_loans(history, read_table(spark, data_dir, "loan_outcomes"))
+    history = read_table(spark, folder, "prediction_history")
+    return match_loans(history, read_table(spark, folder, "loan_outcomes"))
 
 
 def outcomes_by_probability(loans: DataFrame) -> DataFrame:

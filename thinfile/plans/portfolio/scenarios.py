@@ -53,7 +53,6 @@ def stress_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_migration(applicants, saved_scorecard(spark, data_dir), rural_hardship())
 
 
-def synthetic_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a stand-in for the book: the same people and peer groups, with artificial behaviour."""
-    applicants = read_table(spark, data_dir, "applicants")
+def stand_in(applicants: DataFrame) -> DataFrame:
+    """A stand-in for the book in trials: the same people and peer groups, with made-up behaviour."""
     return synthesize(applicants.select("applicant_id", *TEXT_INPUTS).fillna(TEXT_DEFAULTS))

@@ -1,166 +1,30 @@
-"""Every query in one place. Each takes a session and a data folder and returns a DataFrame."""
+"""All credit-risk queries by name.
 
-from thinfile.plans.evaluation.backtests import (
-    default_vintages,
-    metric_confidence_intervals,
-    monthly_backtest,
-)
-from thinfile.plans.evaluation.calibration import calibration_table, isotonic_recalibration
-from thinfile.plans.evaluation.discrimination import cutoff_sweep, gains_table, ranking_power
-from thinfile.plans.evaluation.saved_models import (
-    challenger_swap_sets,
-    heuristic_vs_model_bands,
-    permutation_importance,
-    saved_model_report,
-)
-from thinfile.plans.intake.feature_table import (
-    exact_imputation_audit,
-    feature_preview,
-    feature_table_build,
-)
-from thinfile.plans.intake.ingest import csv_schema_inference, raw_file_ingest
-from thinfile.plans.intake.quality import (
-    applicant_quality_profile,
-    column_medians_approx,
-    duplicate_applicants,
-)
-from thinfile.plans.intake.requests import rejection_causes, request_validation
-from thinfile.plans.intake.updates import applicant_upsert
-from thinfile.plans.monitoring.drift import declared_vs_recorded_income, input_drift
-from thinfile.plans.monitoring.log_reports import (
-    band_transitions,
-    daily_prediction_report,
-    score_quantiles_approx,
-)
-from thinfile.plans.monitoring.traffic import distinct_applicants_approx, frequent_requesters_approx
-from thinfile.plans.peers.benchmarks import (
-    location_summary,
-    occupation_stats,
-    segment_rank_all,
-    top_segments,
-)
-from thinfile.plans.peers.clusters import applicant_clusters
-from thinfile.plans.peers.segment_run import peer_segment_run
-from thinfile.plans.peers.similarity import nearest_labelled_peers
-from thinfile.plans.peers.standing import peer_income_outliers, peer_percentiles
-from thinfile.plans.portfolio.dashboard import (
-    income_risk_grid,
-    income_vs_risk,
-    portfolio_insights,
-    risk_by_location,
-)
-from thinfile.plans.portfolio.inclusion import (
-    approval_parity,
-    creditworthy_underbanked,
-    underbanked_by_segment,
-)
-from thinfile.plans.portfolio.scenarios import stress_band_migration, synthetic_applicants
-from thinfile.plans.scoring.applicants import score_applicants, score_with_tree_models
-from thinfile.plans.scoring.backfill import history_rescore_backfill
-from thinfile.plans.scoring.explanations import approval_paths, score_reason_codes
-from thinfile.plans.scoring.prediction_log import prediction_log_append
-from thinfile.plans.scoring.rescoring import incremental_rescore
-from thinfile.plans.scoring.uploads import upload_batch_scoring, upload_summary
-from thinfile.plans.training.income import income_imputation_model
-from thinfile.plans.training.preparation import design_matrix, stratified_split
-from thinfile.plans.training.rejects import reject_inference
-from thinfile.plans.training.retraining import retrain_from_outcomes, scorecard_refit
-from thinfile.plans.training.screening import feature_correlations, feature_information_value
-from thinfile.plans.training.selection import (
-    raw_to_model_run,
-    train_and_select_model,
-    train_boosted_trees,
-    train_logistic,
-    train_random_forest,
-)
-from thinfile.plans.training.tuning import boosting_round_selection, cross_validate_logistic
-from thinfile.streaming.applicants import stream_latest_score, stream_request_sessions
-from thinfile.streaming.monitors import stream_hourly_risk_mix, stream_rejection_monitor
-from thinfile.streaming.outcomes import stream_outcome_join
-from thinfile.streaming.peers import stream_peer_comparison, stream_peer_stats, stream_top_segments
-from thinfile.streaming.scoring import reloaded_model_scoring, request_stream_scoring
+A query is a public function of a job module that takes `(spark, data_dir)` and returns a DataFrame.
+"""
 
-__all__ = [
-    "applicant_clusters",
-    "applicant_quality_profile",
-    "applicant_upsert",
-    "approval_parity",
-    "approval_paths",
-    "band_transitions",
-    "boosting_round_selection",
-    "calibration_table",
-    "challenger_swap_sets",
-    "column_medians_approx",
-    "creditworthy_underbanked",
-    "cross_validate_logistic",
-    "csv_schema_inference",
-    "cutoff_sweep",
-    "daily_prediction_report",
-    "declared_vs_recorded_income",
-    "default_vintages",
-    "design_matrix",
-    "distinct_applicants_approx",
-    "duplicate_applicants",
-    "exact_imputation_audit",
-    "feature_correlations",
-    "feature_information_value",
-    "feature_preview",
-    "feature_table_build",
-    "frequent_requesters_approx",
-    "gains_table",
-    "heuristic_vs_model_bands",
-    "history_rescore_backfill",
-    "income_imputation_model",
-    "income_risk_grid",
-    "income_vs_risk",
-    "incremental_rescore",
-    "input_drift",
-    "isotonic_recalibration",
-    "location_summary",
-    "metric_confidence_intervals",
-    "monthly_backtest",
-    "nearest_labelled_peers",
-    "occupation_stats",
-    "peer_income_outliers",
-    "peer_percentiles",
-    "peer_segment_run",
-    "permutation_importance",
-    "portfolio_insights",
-    "prediction_log_append",
-    "ranking_power",
-    "raw_file_ingest",
-    "raw_to_model_run",
-    "reject_inference",
-    "rejection_causes",
-    "reloaded_model_scoring",
-    "request_stream_scoring",
-    "request_validation",
-    "retrain_from_outcomes",
-    "risk_by_location",
-    "saved_model_report",
-    "score_applicants",
-    "score_quantiles_approx",
-    "score_reason_codes",
-    "score_with_tree_models",
-    "scorecard_refit",
-    "segment_rank_all",
-    "stratified_split",
-    "stream_hourly_risk_mix",
-    "stream_latest_score",
-    "stream_outcome_join",
-    "stream_peer_comparison",
-    "stream_peer_stats",
-    "stream_rejection_monitor",
-    "stream_request_sessions",
-    "stream_top_segments",
-    "stress_band_migration",
-    "synthetic_applicants",
-    "top_segments",
-    "train_and_select_model",
-    "train_boosted_trees",
-    "train_logistic",
-    "train_random_forest",
-    "underbanked_by_segment",
-    "upload_batch_scoring",
-    "upload_summary",
-]
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from thinfile import plans, streaming
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_SIGNATURE = {"spark": "SparkSession", "data_dir": "str", "return": "DataFrame"}
+
+
+def _find_queries() -> Iterator[tuple[str, Query]]:
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            for name, member in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                if member.__annotations__ == _SIGNATURE and not name.startswith("_"):
+                    yield name, member
+
+
+QUERIES: dict[str, Query] = dict(sorted(dict(_find_queries()).items()))
