@@ -1,9 +1,10 @@
 """Parquet folders that a small batch can search and extend without reading their history.
 
-Every write is a new folder, a *load*, which counts once the table's journal names it. An interrupted
-write therefore changes nothing. Loads of similar size are merged into one that is sorted by key, so
-their number grows only with the logarithm of the rows, as does the number of times that a row is
-rewritten. A search opens just the files whose range of keys holds one of those wanted.
+Every write is a new folder, a *load*, which counts once the table's journal names it. An
+interrupted write therefore changes nothing. Loads of similar size are merged into one that is
+sorted by key, so their number grows only with the logarithm of the rows, as does the number of
+times that a row is rewritten. A search opens just the files whose range of keys holds one of those
+wanted.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ class Loads:
         if not stored:
             return None
         stretch = borders_passed(F.col("position"), sorted(file.low for file in stored), "bigint")
-        lowest = wanted.select(self._position(wanted)).groupBy(stretch).agg(F.min("position"))
+        lowest = wanted.select(self._position(wanted)).dropna().groupBy(stretch).min("position")
         firsts = [*sorted(position for _, position in lowest.collect()), math.inf]
         touched = [file for file in stored if firsts[bisect_left(firsts, file.low)] <= file.high]
         return self._scan(state, [file.location for file in touched]) if touched else None
