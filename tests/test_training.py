@@ -261,7 +261,8 @@ def test_a_full_deep_tree_sends_every_row_to_its_own_leaf(spark):
 
     (forest,) = load_ensembles(table(spark, "model_nodes", map(node, range(1, 2048)))).values()
     people = table(spark, "applicants", [applicant(n, payment_delay_days=n) for n in range(1024)])
-    assert forest.with_probability(people).where("probability = applicant_id / 1024").count() == 1024
+    scored = forest.with_probability(people)
+    assert scored.where("probability = applicant_id / 1024").count() == 1024
 
 
 def test_a_scorecard_with_25000_occupations_loads_scores_and_explains(spark, tmp_path):

@@ -108,7 +108,7 @@ class Preprocessor:
             raise ValueError(f"Too many different texts for one model: {self.category_counts}")
         first_slot = len(self.scaling.centers)
         numbers = array_to_vector(F.transform("scaled", lambda x: F.coalesce(x, F.lit(0.0))))
-        parts = [numbers.alias("_numbers", metadata=_plain_vector(first_slot))]
+        parts = [numbers.alias("_numbers", metadata=plain_vector(first_slot))]
         for name, slot in SLOT_COLUMNS.items():
             # An unseen value takes the index after the last, which the encoder drops.
             count = self.category_counts[name]
@@ -123,7 +123,7 @@ class Preprocessor:
         encoder = OneHotEncoder(inputCols=slots, outputCols=indicators).fit(indexed)
         assembler = VectorAssembler(inputCols=["_numbers", *indicators], outputCol=FEATURES)
         # Trees test a number much faster than a category, and for 0 or 1 the two are the same.
-        features = F.col(FEATURES).alias(FEATURES, metadata=_plain_vector(self.width))
+        features = F.col(FEATURES).alias(FEATURES, metadata=plain_vector(self.width))
         return assembler.transform(encoder.transform(indexed)).select(*rows.columns, features)
 
     def save(self, folder: str) -> None:
@@ -170,6 +170,6 @@ def _prepare(rows: DataFrame, medians: Medians) -> DataFrame:
     return fill_gaps(rows, medians).withColumns(derived_features())
 
 
-def _plain_vector(size: int) -> dict[str, dict[str, int]]:
+def plain_vector(size: int) -> dict[str, dict[str, int]]:
     """Column metadata that tells MLlib a vector's size and nothing else."""
     return {"ml_attr": {"num_attrs": size}}

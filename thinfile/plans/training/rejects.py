@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from thinfile.models.classifiers import (
     logistic_regression,
     store_for_fitting,
 )
-from thinfile.models.preprocessing import FEATURES, Preprocessor, balanced_weight
+from thinfile.models.preprocessing import FEATURES, Preprocessor, balanced_weight, plain_vector
 from thinfile.operators.cleaning import near_medians
-from thinfile.schema import LABEL
+from thinfile.schema import LABEL, NUMERIC_FEATURES
 from thinfile.sources.tables import read_table
 from thinfile.workspace import freeze, new_run_folder
 
@@ -34,7 +36,8 @@ def infer_rejects(applicants: DataFrame, folder: str) -> DataFrame:
 
     1. A first model estimates each applicant's `loan_chance`, the chance of having had a loan.
     2. Borrowers, weighted by its inverse to look like all applicants, give a calibrated estimate
-       of repayment. That is the `inferred_repaid` of an applicant without a loan.
+       of repayment. That is the `inferred_repaid` of an applicant without a loan. In it the
+       underbanked have slopes of their own, so that the banked borrowers do not speak for them.
     3. The final model learns from everyone. An applicant without a loan counts as partly repaid
        and partly defaulted, in those proportions.
 
@@ -50,8 +53,10 @@ def infer_rejects(applicants: DataFrame, folder: str) -> DataFrame:
     acceptance = _fit_logistic(rows.withColumn(LABEL, borrowed.cast("int")), one, balanced=False)
     rows = apply_classifier(acceptance, rows, "loan_chance")
     stands_for = 1 / F.greatest("loan_chance", F.lit(_LOWEST_LOAN_CHANCE))
-    reweighted = _fit_logistic(rows.where(borrowed), stands_for, balanced=False)
-    rows = freeze(apply_classifier(reweighted, rows, "estimate"))
+    widened = _with_underbanked_slopes(rows.withColumnRenamed(FEATURES, "shared"))
+    reweighted = _fit_logistic(widened.where(borrowed), stands_for, balanced=False)
+    estimated = apply_classifier(reweighted, widened, "estimate")
+    rows = freeze(estimated.drop(FEATURES).withColumnRenamed("shared", FEATURES))
 
     repaid_share = F.coalesce(LABEL, "estimate")
     both_ways = rows.select(
@@ -73,6 +78,16 @@ def infer_rejects(applicants: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _with_underbanked_slopes(rows: DataFrame) -> DataFrame:
+    """Add `features`: the vector `shared`, and its numeric part again for the underbanked only."""
+    count = len(NUMERIC_FEATURES)
+    slicer = VectorSlicer(inputCol="shared", outputCol="own", indices=list(range(count)))
+    own = F.transform(vector_to_array("own"), lambda x: x * F.col("underbanked").cast("int"))
+    both = slicer.transform(rows).withColumn("own", array_to_vector(own))
+    assembler = VectorAssembler(inputCols=["shared", "own"], outputCol=FEATURES)
+    return assembler.transform(both.withMetadata("own", plain_vector(count))).drop("own")
+
+
 def _fit_logistic(vectors: DataFrame, weight: Column, *, balanced: bool) -> PipelineModel:
     label_weights = dict(vectors.groupBy(LABEL).agg(F.sum(weight)).collect())
     if not label_weights:
