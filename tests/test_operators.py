@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.building import applicant, table
 from tests.comparing import assert_same_rows
 from thinfile.operators.isotonic import with_isotonic_rate
-from thinfile.operators.lookup import Lookup
+from thinfile.operators.lookup import Lookup, salted_join
 from thinfile.operators.neighbours import nearest_neighbours
 from thinfile.operators.ordering import (
     contenders,
@@ -218,3 +218,13 @@ def test_near_medians_are_within_their_rank_error_in_any_layout(spark):
     )
     assert found == again
     assert 0 < abs(found["wide"][0] * 7 - 50_000) <= 1000 and found["narrow"] == [1e9 + 50_000]
+
+
+@pytest.mark.usefixtures("rough_cluster")
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
+    rows = spark.range(0, 6000, 1, 5).selectExpr("IF(id % 3 = 0, 7, nullif(id, 1)) AS key", "id")
+    entries = spark.range(3000).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(rows, entries, ["key"], "left")
+    assert_same_rows(joined, rows.join(entries, "key", "left"))
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 7").select("task")
+    assert tasks.distinct().count() > 1

@@ -18,8 +18,12 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _RANGED_TYPES = (T.IntegralType, T.DateType)
 _WORD_BYTES = 8
 
+# What a hash table adds to each entry: a second copy of the key, lengths, links and free slots.
+_ENTRY_BYTES = 96
+
 # A key is hot if its rows would make up more than this part of one shuffle task's.
 _HOT_TASK_SHARE = 0.25
+_SAMPLED_SHARE = 0.01
 
 
 class Lookup:
@@ -89,6 +93,24 @@ class Lookup:
         return hot.unionByName(rest)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join `rows` to a table that grows with them, by the same shuffle at every size.
+
+    The rows of a hot key are spread over many tasks, and the table's entries for it are copied to
+    each. A sample is enough to tell which keys are hot, as that has no bearing on the result.
+    """
+    hot_keys = F.broadcast(find_hot_keys(rows.sample(_SAMPLED_SHARE, seed=0), key))
+    salts = F.when(F.col("_hot_key").isNull(), 1).otherwise(shuffle_tasks(rows.sparkSession))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot_keys, F.struct(*key) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key")
+
+    spread = salted(rows, F.spark_partition_id() % salts)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
 def rows_matching(
     table: DataFrame, wanted: DataFrame, key: Sequence[str], *, unique: bool = True
 ) -> DataFrame:
@@ -110,7 +132,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _total_bytes(fields: T.StructType) -> Column:
     row_bytes = add_up(_value_bytes(F.col(field.name), field.dataType) for field in fields)
-    return F.sum(row_bytes + 2 * _WORD_BYTES)
+    return F.sum(row_bytes + _ENTRY_BYTES)
 
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
