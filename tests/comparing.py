@@ -12,17 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from thinfile import sql_specs
-from thinfile.sources.tables import TABLE_SCHEMAS, table_location
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with the tables of the data folder as views."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(table_location(data_dir, name))
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(pattern)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).create_view(path.stem)
         return pa.table(connection.sql(sql).arrow())
 
 

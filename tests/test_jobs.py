@@ -266,7 +266,8 @@ def test_erasure_removes_just_the_rows_on_the_receipt(spark, awkward, awkward_da
     for name, column in RECEIPT_COLUMNS.items():
         remaining = read_table(spark, str(tmp_path), name)
         removed = awkward(name).exceptAll(remaining).toPandas()
-        assert len(removed) == receipt[column].sum() == awkward(name).count() - remaining.count() > 0
+        assert len(removed) == receipt[column].sum() > 0
+        assert len(removed) + remaining.count() == awkward(name).count()
         if "applicant_id" in removed:
             assert removed.applicant_id.isin(receipt.applicant_id).all()
     with pytest.raises(ValueError, match="folder of their own"):

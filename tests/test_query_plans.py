@@ -52,9 +52,9 @@ def test_large_benchmarks_are_joined_through_a_shuffle_without_hot_keys(plan_of)
     assert "hashpartitioning(occupation" in plan and "_hot_key" in plan and "LeftAnti" in plan
 
 
-@pytest.mark.parametrize("query", [QUERIES["band_transitions"], QUERIES["declared_vs_recorded_income"]])
-def test_timelines_are_never_partitioned_by_applicant_alone(plan_of, query):
-    plan = plan_of(query)
+@pytest.mark.parametrize("name", ["band_transitions", "declared_vs_recorded_income"])
+def test_timelines_are_never_partitioned_by_applicant_alone(plan_of, name):
+    plan = plan_of(QUERIES[name])
     assert re.search(r"hashpartitioning\(_group#\d+, _slice", plan)
     assert "hashpartitioning(applicant_id" not in plan
 

@@ -28,9 +28,9 @@ RECEIPT_COLUMNS = {
 def erase_deleted(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Copy a data folder's personal tables to `folder` without the deleted applicants.
 
-    An applicant is erased if their latest update is a deletion. All rows with their id go, as do the
-    reports on their predictions. Returns the receipt, which is stored beside the tables: for each
-    person, when they were deleted and how many rows each table lost.
+    An applicant is erased if their latest update is a deletion. All rows with their id go, as do
+    the reports on their predictions. Returns the receipt, which is stored beside the tables: for
+    each person, when they were deleted and how many rows each table lost.
 
     Only ids and deletion times of erased rows are ever written, even to checkpoints. The source is
     left as it is, so a repeated or interrupted run ends the same way.

@@ -31,7 +31,8 @@ class VersionHistory:
     def start(self, applicants: DataFrame) -> None:
         """Store the applicants on file as first versions, unless the history exists already."""
         if not self._table.exists():
-            period = {"version_no": F.lit(1).cast("long"), "valid_to": F.lit(None).cast("timestamp")}
+            still_open = F.lit(None).cast("timestamp")
+            period = {"version_no": F.lit(1).cast("long"), "valid_to": still_open}
             self._table.upsert(_as_events(as_first_versions(applicants)).withColumns(period))
 
     def merge(self, updates: DataFrame) -> None:
@@ -45,7 +46,7 @@ class VersionHistory:
         versions = followed.withColumn("versions", (~F.col("is_deleted")).cast("long"))
         counted = with_running_totals(versions, ["versions"], by=_APPLICANT, order=["instant"])
         period = {"version_no": F.col("versions_so_far"), "valid_to": F.col("previous")}
-        is_same = F.equal_null("version_no", "versions_so_far") & F.equal_null("valid_to", "previous")
+        is_same = F.struct(*period) == F.struct(*period.values())
         self._table.upsert(counted.where(~is_same).withColumns(period).select(*known.columns))
 
     def read(self) -> DataFrame:

@@ -33,8 +33,8 @@ def enrich_headed_files(
     """Clean and enrich the files at `source`, each read by its own header, and return a report.
 
     Writes or replaces `applicant_features` (CSV), `enriched_customers` (Parquet) and the report in
-    `folder`. Both tables keep every other cell as `name=cell` in `extra_cells`, which the CSV spells
-    as a JSON array. Without `cache`, the files are parsed again for each pass.
+    `folder`. Both tables keep every other cell as `name=cell` in `extra_cells`, which the CSV
+    spells as a JSON array. Without `cache`, the files are parsed again for each pass.
     """
     raw, transformed = RowCount(), RowCount()
     with cached(headed_records(read_upload_lines(spark, source)), enabled=cache) as records:
@@ -52,7 +52,7 @@ def enrich_headed_files(
 
 
 def extra_columns_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich the uploaded files and keep their extra columns, so that results can be joined back."""
+    """Enrich the uploaded files and keep their extra columns, for joining results back."""
     source = table_location(data_dir, "upload_lines")
     report = enrich_headed_files(spark, source, new_run_folder(spark, "extra-columns"))
     return spark.read.parquet(report["outputs"]["enriched_customers"])

@@ -67,7 +67,8 @@ def _write_outputs(lines: DataFrame, folder: str, cache: bool) -> dict[str, Any]
         compared = benchmarks.compare(raw.watch(cleaned).withColumns(analysis_features()))
         transformed.watch(compared).write.parquet(outputs["enriched_customers"], mode="overwrite")
 
-    enriched = lines.sparkSession.read.schema(compared.schema).parquet(outputs["enriched_customers"])
+    reader = lines.sparkSession.read.schema(compared.schema)
+    enriched = reader.parquet(outputs["enriched_customers"])
     reports = {
         "top_segments": location_leaders(enriched).orderBy(LOCATION, "segment_rank"),
         "location_summary": summarize_locations(benchmarks.by_location.table).orderBy(LOCATION),

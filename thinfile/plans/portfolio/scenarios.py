@@ -54,5 +54,5 @@ def stress_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stand_in(applicants: DataFrame) -> DataFrame:
-    """A stand-in for the book in trials: the same people and peer groups, with made-up behaviour."""
+    """A stand-in for trials: the same people and peer groups, with made-up behaviour."""
     return synthesize(applicants.select("applicant_id", *TEXT_INPUTS).fillna(TEXT_DEFAULTS))
