@@ -89,4 +89,5 @@ def assert_extras_survive(rows: Sequence) -> None:
 
 
 def assert_runs_no_python(rows: DataFrame) -> None:
-    assert not re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString())
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Pandas|Arrow", plan)

@@ -1,11 +1,9 @@
 from collections import Counter, defaultdict
 from hashlib import sha256
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, expected_table
 from tests.llm.corpora import (
     ODD_DOCS,
     Doc,
@@ -16,12 +14,12 @@ from tests.llm.corpora import (
     lower,
     tally,
 )
-from thinfile import sql_specs
 from thinfile.llm.exact_dedup import combine_copies, exact_duplicates, mark_exact_copies
 
 
 def test_groups_match_brute_force_with_a_third_of_the_rows_equal(spark, rough_cluster):
-    docs = [Doc(n, "The SAME text" if n % 3 == 0 else babble(n % 50)) for n in range(300)] + ODD_DOCS
+    docs = [Doc(n, "The SAME text" if n % 3 == 0 else babble(n % 50)) for n in range(300)]
+    docs += ODD_DOCS
     groups = defaultdict(list)
     for doc in docs:
         groups[lower(doc.text)].append(doc.doc_id)
@@ -48,7 +46,5 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_agrees_with_its_sql(spark, small_data):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{small_data}/documents.parquet").create_view("documents")
-        expected = pa.table(connection.sql(sql_specs.statement("exact_duplicates")).arrow())
+    expected = expected_table("exact_duplicates", small_data)
     assert_same_rows(exact_duplicates(spark, small_data), expected)

@@ -15,7 +15,8 @@ from thinfile.llm.lm_scoring import (
 from thinfile.llm.log_bilinear import LogBilinear, Trainer
 from thinfile.llm.vocabulary import BOUNDARY, FIRST_WORD, RARE, token_windows
 
-TRAINING = [Doc(n, prose(n, 200)) for n in range(300)] + [Doc(300, "rare Rare once"), Doc(301, None)]
+TRAINING = [Doc(n, prose(n, 200)) for n in range(300)]
+TRAINING += [Doc(300, "rare Rare once"), Doc(301, None)]
 
 
 def tokens(text: str | None) -> list[str | None]:
@@ -49,7 +50,7 @@ def test_the_network_is_normalised_and_learns_from_both_positions():
 
 def test_scores_match_a_token_by_token_computation(spark, rough_cluster, model):
     counts = Counter(token for doc in TRAINING for token in tokens(doc.text))
-    ids = {word: FIRST_WORD + place for place, word in enumerate(model.frequent.words.tolist()[:36])}
+    ids = {word: n for n, word in enumerate(model.frequent.words.tolist()[:36], FIRST_WORD)}
     ids[None] = BOUNDARY
     rare = {word: count for word, count in counts.items() if word not in ids}
     unseen = 1 + sum(count == 1 for count in rare.values())

@@ -13,8 +13,9 @@ from thinfile.llm.mixing import (
     with_word_counts,
 )
 
+SOURCES = ["web", "Z", "🛵", "ｄ", None]
 DOCS = [
-    *(Doc(n, babble(n, 10 + n % 90), source=["web", "Z", "🛵", "ｄ", None][n % 5]) for n in range(400)),
+    *(Doc(n, babble(n, 10 + n % 90), source=SOURCES[n % 5]) for n in range(400)),
     Doc(400, " \n a  tiny\tsource ", source="a"),
     Doc(401, None, source="wordless"),
     *ODD_DOCS,
@@ -74,7 +75,8 @@ def test_the_mixed_documents_have_exactly_the_taken_words(mix):
     rows = mix.documents().collect()
     for row in rows:
         assert row.size == len(words(row.text)) > 0
-        assert any((doc.text or "").startswith(row.text) for doc in DOCS if doc.doc_id == row.doc_id)
+        originals = (doc.text or "" for doc in DOCS if doc.doc_id == row.doc_id)
+        assert any(text.startswith(row.text) for text in originals)
         taken[row.doc_id] -= row.size
     assert set(taken.values()) == {0}
     assert_extras_survive(rows)

@@ -32,7 +32,8 @@ def plain_pieces(tokenizer: Tokenizer, doc_id, text, limit):
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(name):
-    parts = [*" " * 6, *"\n\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000aZé1.<'日🛵", "'s", "the", "<|endoftext|>"]
+    parts = [*" " * 6, *"\n\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000aZé1.<'日🛵"]
+    parts += ["'s", "the", "<|endoftext|>"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(3000)]
     tokenizer = load(name)
@@ -84,8 +85,8 @@ def test_the_weights_decide_between_bins_with_room():
 
 
 def test_packing_keeps_other_columns_and_null_lengths(spark):
-    docs = frame(spark, [Doc(1, None), *[Doc(2, babble(2, 5))] * 40]).selectExpr("*", "len(text) length")
-    rows = pack_pieces(docs).collect()
+    docs = frame(spark, [Doc(1, None), *[Doc(2, babble(2, 5))] * 40])
+    rows = pack_pieces(docs.selectExpr("*", "len(text) AS length")).collect()
     assert len(rows) == 41
     assert_extras_survive(rows)
 
@@ -97,7 +98,7 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_needs_hardly_more_sequences_than_the_tokens_fill(spark, small_data):
     packed = packed_sequences(spark, small_data).checkpoint()
     tokenizer, docs = load(), spark.read.parquet(f"{small_data}/documents.parquet").collect()
-    pieces = [piece for doc in docs for piece in plain_pieces(tokenizer, doc.doc_id, doc.text, 2048)]
+    pieces = [piece for doc in docs for piece in plain_pieces(tokenizer, *doc[:2], 2048)]
     expected = Counter((*piece[:4], zlib.crc32(piece[4])) for piece in pieces)
     assert tally(packed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     assert len(tally(packed, "sequence_id")) <= sum(piece[3] for piece in pieces) / 2048 + 2

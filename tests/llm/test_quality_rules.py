@@ -104,5 +104,6 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_rejects_junk_that_passes_the_base_checks(spark, medium_data):
     rows = rule_verdicts(spark, medium_data).where("NOT base_failed").toPandas()
-    kept = rows.merge(pd.read_parquet(f"{medium_data}/labels.parquet")).groupby("quality").kept.mean()
+    labelled = rows.merge(pd.read_parquet(f"{medium_data}/labels.parquet"))
+    kept = labelled.groupby("quality").kept.mean()
     assert kept[1] >= 0.98 and kept[0] <= 0.1

@@ -108,7 +108,8 @@ def test_a_dense_family_loses_no_link_in_overfull_buckets(spark, distance, bucke
     values = {signed(centre ^ flipped) for flipped in flips}
     rows = small_frame(spark, zip(values), "fingerprint bigint")
     links = link_fingerprints(rows, distance, bucket_limit=bucket_limit).collect()
-    assert plain_components(values, links) == plain_components(values, close_pairs(values, distance))
+    expected = plain_components(values, close_pairs(values, distance))
+    assert plain_components(values, links) == expected
 
 
 def test_components_span_long_paths_and_hubs_across_tasks(spark):
@@ -116,7 +117,7 @@ def test_components_span_long_paths_and_hubs_across_tasks(spark):
     links = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(4980, 5020)), (7000, 7000)]
     roots = connected_components(small_frame(spark, links, "a bigint, b bigint"), links_per_task=40)
     expected = plain_components({node for link in links for node in link}, links)
-    assert sorted(roots.collect()) == sorted(pair for pair in expected.items() if len(set(pair)) > 1)
+    assert sorted(roots.collect()) == sorted((a, b) for a, b in expected.items() if a != b)
 
 
 def test_an_empty_table_stays_empty(spark):

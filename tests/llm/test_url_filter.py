@@ -54,7 +54,8 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [*labelled_urls(0, 1500), (None, True), ("http://a.com/", None)]
-    return train_url_model(small_frame(spark, rows, "url string, blocked boolean"), Boosting(trees=5))
+    labelled = small_frame(spark, rows, "url string, blocked boolean")
+    return train_url_model(labelled, Boosting(trees=5))
 
 
 def test_the_trees_judge_unseen_urls(spark, model):

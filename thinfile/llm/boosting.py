@@ -42,7 +42,7 @@ class Tree:
     values: dict[int, float] = field(default_factory=dict)
 
     def sql(self, leaves: dict[int, float] | None = None, node: int = 1) -> str:
-        """An expression for the entry in `leaves` of a row's leaf, or else for the leaf's number."""
+        """An expression for a row's leaf: its entry in `leaves`, or else its number."""
         if node not in self.splits:
             return str(node) if leaves is None else f"{leaves[node]!r}D"
         feature, threshold = self.splits[node]
@@ -80,7 +80,8 @@ def fit_trees(
     """
     counts = F.count("*").alias("cell_rows"), F.count_if(label).alias("cell_positives")
     cells = freeze(rows.groupBy(*features).agg(*counts))
-    size, total, positives = cells.agg(F.count("*"), F.sum("cell_rows"), F.sum("cell_positives")).first()
+    totals = F.count("*"), F.sum("cell_rows"), F.sum("cell_positives")
+    size, total, positives = cells.agg(*totals).first()
     if not size:
         return BoostedTrees(0.0, [])
     cells = freeze(cells.coalesce(size // _CELLS_PER_TASK + 1))

@@ -17,7 +17,7 @@ LINK_SCHEMA = "node bigint, root bigint"
 
 
 def connected_components(links: DataFrame, *, links_per_task: int = 2**20) -> DataFrame:
-    """Give each `node` the smallest node that it reaches as its `root`; roots themselves get no row.
+    """Give each `node` the smallest node that it reaches as its `root`; roots get no row.
 
     `links` has two bigint columns without nulls. In each round a task contracts the links of its
     nodes to stars, and then every link jumps on to its root's own root. The rounds are about

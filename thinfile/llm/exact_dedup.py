@@ -16,9 +16,8 @@ def mark_exact_copies(docs: DataFrame, *, salts: int = 256) -> DataFrame:
     texts the largest `doc_id` stays, and a null id only if the group has no other. Repeated rows
     each count in `group_size`, and share their verdict as they share their id.
     """
-    hashed = docs.select(
-        F.struct("*").alias("row"), "doc_id", _sha256(ascii_lower(whole_text())).alias("text_sha256")
-    )
+    text_sha256 = _sha256(ascii_lower(whole_text())).alias("text_sha256")
+    hashed = docs.select(F.struct("*").alias("row"), "doc_id", text_sha256)
     winners = combine_copies(_possible_copies(docs), salts)
     groups = winners.select(_sha256(F.col("content")).alias("text_sha256"), "keep_id", "group_size")
     marked = (

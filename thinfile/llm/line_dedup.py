@@ -33,8 +33,8 @@ _PLACE = f"place struct<{KEY_SCHEMA}, line_no bigint>"
 def remove_repeated_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int = 6) -> DataFrame:
     """Take the repeated lines out of `text`, and list their numbers, from 0, in `removed_lines`.
 
-    Lines end at `\\n` and are compared as sequences of words, with A to Z lower-cased. A line goes if
-    any earlier one, by `doc_id` and then by line, is equal to it or within `max_edits` inserted,
+    Lines end at `\\n` and are compared as sequences of words, with A to Z lower-cased. A line goes
+    if any earlier one, by `doc_id` and then by line, is equal to it or within `max_edits` inserted,
     deleted or replaced words. Lines of fewer than `min_words` words only ever match exactly.
 
     Lines without a word stay, and so does a null text. Null ids come last, and different texts

@@ -42,8 +42,9 @@ class Mix:
     rows are documents of their own, and a seed always gives the same mix. Weights are a setting, so
     more than `MAX_SOURCES` sources are refused.
 
-    `spans` is the mix itself: block `slot` has, from `offset` on, `words` words of document `doc_id`
-    that begin at its word `start`, in its `epoch`. Slots give the order and may skip numbers.
+    `spans` is the mix itself: block `slot` has, from `offset` on, `words` words of document
+    `doc_id` that begin at its word `start`, in its `epoch`. Slots give the order and may skip
+    numbers.
     """
 
     def __init__(

@@ -1,8 +1,8 @@
 """Packing pieces of documents into training sequences by vector best-fit.
 
-A sequence is a bin with three capacities: tokens, documents, and attention cost, which is the sum of
-its pieces' squared lengths. Pieces are dealt evenly into pools. In each pool they are placed longest
-first, in the best of the bins that have room in all three dimensions, or else in a new one.
+A sequence is a bin with three capacities: tokens, documents, and attention cost, which is the sum
+of its pieces' squared lengths. Pieces are dealt evenly into pools. In each pool they are placed
+longest first, in the best of the bins that have room in all three dimensions, or else in a new one.
 """
 
 from __future__ import annotations

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thinfile.functions.search import constant_array
 from thinfile.llm.corpus import read_corpus, unpack
 from thinfile.llm.text_signals import SIGNALS, text_signals
 from thinfile.operators.lookup import Lookup
@@ -42,14 +43,17 @@ class Rule:
         """The cutoff at a level from 1 to `LEVELS`; null at level 0, where the rule is off."""
         return F.get(self._ladder(), level - 1)
 
+    def is_broken(self, cutoff: Column) -> Column:
+        """Whether a row's ratio lies beyond the cutoff; null if either is undefined."""
+        ratio = F.try_divide(self.numerator, self.denominator)
+        return ratio > cutoff if self.strict < self.loose else ratio < cutoff
+
     def levels_passed(self) -> Column:
         """The strictest level at which a row does not break the rule."""
-        ratio = F.try_divide(self.numerator, self.denominator)
-        sign = 1 if self.strict < self.loose else -1
-        return LEVELS - F.size(F.filter(self._ladder(), lambda cutoff: sign * (ratio - cutoff) > 0))
+        return LEVELS - F.size(F.filter(self._ladder(), self.is_broken))
 
     def _ladder(self) -> Column:
-        return F.lit(np.geomspace(self.loose, self.strict, LEVELS))
+        return constant_array(np.geomspace(self.loose, self.strict, LEVELS).tolist(), "double")
 
 
 RULES = (
@@ -143,15 +147,15 @@ def apply_rules(
     """Add `base_failed`, `kept`, `level` and `broken_rules` to rows that have their signals.
 
     The base checks fail a text with under 20 words, so also a null or empty one, or with over 30%
-    of its words in repeated windows. A ratio that equals its cutoff passes. A stratum that `levels`,
-    from `calibrate`, does not name is at level 0, where only the base checks reject. Each row is
-    judged on its own, whatever its id and however often it is repeated.
+    of its words in repeated windows. A ratio that equals its cutoff passes. A stratum that
+    `levels`, from `calibrate`, does not name is at level 0, where only the base checks reject. Each
+    row is judged on its own, whatever its id and however often it is repeated.
     """
     by_stratum = levels.select(F.struct(F.col("stratum").alias("name")).alias("stratum"), "level")
     rows = measured.select(
         F.struct("*").alias("row"), F.struct(F.col(stratum).alias("name")).alias("stratum"), *SIGNALS
     )
-    broken = (F.when(rule.levels_passed() < F.col("level"), rule.name) for rule in rules)
+    broken = (F.when(rule.is_broken(rule.cutoff(F.col("level"))), rule.name) for rule in rules)
     judged = (
         Lookup(by_stratum, ["stratum"])
         .join(rows)

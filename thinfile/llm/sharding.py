@@ -7,7 +7,6 @@ left. Each shard takes a run of consecutive ranges. No task ever sorts more than
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Sequence
 from itertools import count
@@ -16,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from thinfile.functions.search import borders_passed, constant_array
 from thinfile.llm.corpus import LAST_ID, read_corpus, unpack, whole_text
 from thinfile.workspace import freeze, shuffle_tasks
 
@@ -59,7 +59,7 @@ def assign_shards(records: DataFrame, shards: int, *, ranges_per_shard: int = 64
     wanted = max(shards * ranges_per_shard, shuffle_tasks(records.sparkSession))
     boundaries, ranges = _choose_ranges(keyed, wanted)
 
-    place = _constant(_places(ranges, shards))[F.col("range")]
+    place = constant_array(_places(ranges, shards), "array<bigint>")[F.col("range")]
     within_range = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
     placed = keyed.withColumn("range", _range_number(boundaries)).withColumns(
         {"shard": place[0].cast("int"), "slot": place[1] + within_range}
@@ -152,17 +152,4 @@ def _places(ranges: Sequence[_Range], shards: int) -> list[tuple[int, int] | Non
 
 
 def _range_number(boundaries: Sequence[Boundary]) -> Column:
-    """How many of the sorted boundaries are at most the column `key`, by binary search."""
-    table = _constant(boundaries)
-    steps = [2**power for power in range(len(boundaries).bit_length(), -1, -1)]
-
-    def advance(passed: Column, step: Column) -> Column:
-        is_passed = F.get(table, passed + step - 1) <= F.col("key")
-        return F.when(is_passed, passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
-def _constant(rows: Sequence[Sequence[int] | None]) -> Column:
-    """A literal table of numbers, sent as one string rather than value by value."""
-    return F.from_json(F.lit(json.dumps(rows)), "array<array<bigint>>")
+    return borders_passed(F.col("key"), boundaries, "array<bigint>")

@@ -8,6 +8,7 @@ from string import ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def _in_repeated_window(words: Words) -> np.ndarray:
     if len(starts):
         windows = np.empty((len(starts), 1 + REPEAT_WINDOW), np.int32)
         windows[:, 0] = words.owners[starts]
-        windows[:, 1:] = np.lib.stride_tricks.sliding_window_view(words.codes, REPEAT_WINDOW)[starts]
+        windows[:, 1:] = sliding_window_view(words.codes, REPEAT_WINDOW)[starts]
         kind = pa.binary(windows[0].nbytes)
         rows = pa.Array.from_buffers(kind, len(starts), [None, pa.py_buffer(windows)])
         codes = rows.dictionary_encode().indices.to_numpy()

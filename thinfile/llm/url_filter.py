@@ -63,10 +63,11 @@ def judge_urls(
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict` and `block_probability` to rows with a `url`.
 
-    The host runs from the first `://` to `/`, `?` or `#`, with A to Z lower-cased, and the path from
-    there to `?` or `#`. Both are empty if the URL is null or has no `://`. A rule fits its host and
-    all subdomains if the path starts with the rule's, and the longest rule decides. Without one, a
-    URL is blocked if its probability is above `threshold`. Every row is judged on its own.
+    The host runs from the first `://` to `/`, `?` or `#`, with A to Z lower-cased, and the path
+    from there to `?` or `#`. Both are empty if the URL is null or has no `://`. A rule fits its
+    host and all subdomains if the path starts with the rule's, and the longest rule decides.
+    Without one, a URL is blocked if its probability is above `threshold`. Every row is judged on
+    its own.
     """
     urls = _parsed(pages.select(F.struct("*").alias("row"), "url"))
     features = _binned(lexical_features() | _suffix_features(model.block_rate))
