@@ -40,7 +40,7 @@ def awkward(spark, awkward_data):
     return lambda name: read_table(spark, awkward_data, name)
 
 
-def crash(*_):
+def crash(*_, **__):
     raise RuntimeError("stopped")
 
 
