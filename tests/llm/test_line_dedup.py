@@ -85,6 +85,7 @@ def test_odd_rows_and_lines(spark, rough_cluster):
         Doc(3, "first  body"): "",
         Doc(9500, f"own line\n{long_line} extra"): "own line",
         Doc(None, "second body\nlast"): "last",
+        Doc(4, "echo " * 50_000 + "\n" + "echo " * 50_001): "echo " * 50_000,
     }
     docs = [*ODD_DOCS, *changes, *list(changes)[:2]]
     emptied = {3, 9006, 2**63 - 2}

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from thinfile.llm.batches import Batches, as_bytes, ranges, text_chunks
 from thinfile.llm.corpus import KEY, KEY_SCHEMA, WORD, attach, keyed_texts, read_corpus, unpack
 from thinfile.llm.neighbourhoods import HashedLines, within_edits
-from thinfile.operators.lookup import Lookup
+from thinfile.operators.lookup import Lookup, salted_join
 from thinfile.operators.pinning import pin
 from thinfile.workspace import freeze
 
@@ -47,12 +47,9 @@ def remove_repeated_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int
     schema = f"{_PLACE}, digest binary, segments array<bigint>"
     lines = freeze(keyed_texts(docs).mapInArrow(describe, schema))
 
-    by_digest = lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    placed = Lookup(by_digest.where(F.col("n") > 1).drop("n"), ["digest"]).join(lines)
-    is_copy = F.coalesce(F.col("first") < F.col("place"), F.lit(False))
-    repeats = placed.where(is_copy).select("place")
+    repeats = _exact_repeats(lines.select("digest", "place"))
     if max_edits:
-        suspects = _line_texts(docs, _sharing_a_segment(placed.where(~is_copy)))
+        suspects = freeze(_line_texts(docs, _sharing_a_segment(lines)))
         repeats = repeats.union(_near_repeats(suspects, max_edits))
 
     marked = attach(docs, _by_document(repeats)).withColumn("lines", F.split("row.text", "\n"))
@@ -93,12 +90,19 @@ def _describe_lines(batches: Batches, max_edits: int, min_words: int) -> Iterato
         yield pa.record_batch(columns).filter(hashed.lengths > 0)
 
 
+def _exact_repeats(lines: DataFrame) -> DataFrame:
+    groups = lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    copies = salted_join(lines, groups.where(F.col("lines") > 1), ["digest"], "inner")
+    return copies.where(F.col("first") < F.col("place")).select("place")
+
+
 def _sharing_a_segment(lines: DataFrame) -> DataFrame:
-    segments = lines.select("place", F.explode("segments").alias("key"))
-    return _with_shared_key(segments).select("place")
+    """The first `place` of each line that has a segment in common with a different line."""
+    segments = lines.select("digest", "place", F.explode("segments").alias("key"))
+    return _with_shared_key(segments, "digest").groupBy("digest").agg(F.min("place").alias("place"))
 
 
-def _line_texts(docs: DataFrame, places: DataFrame) -> Lookup:
+def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The `text` of the line at each `place`."""
     found = _by_document(places).join(keyed_texts(docs), "inner")
     split = pin(found.select(*KEY, "line_nos", F.split("text", "\n").alias("lines")), "lines")
@@ -107,29 +111,42 @@ def _line_texts(docs: DataFrame, places: DataFrame) -> Lookup:
         place = F.struct(*KEY, number.cast("bigint").alias("line_no"))
         return F.struct(place.alias("place"), F.col("lines")[number].alias("text"))
 
-    return Lookup(split.select(F.inline(F.transform("line_nos", line_at))).distinct(), ["place"])
+    return split.select(F.inline(F.transform("line_nos", line_at))).distinct()
+
+
+def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The places of the lines that have an earlier one within `max_edits`."""
+    emit = partial(_emit_variants, max_edits=max_edits)
+    variants = lines.mapInArrow(emit, f"key bigint, gaps array<bigint>, {_PLACE}")
+    pairs = _join_variants(freeze(_with_shared_key(variants, "place")), max_edits)
+    later = freeze(pairs.join(lines, "place")).toDF("later", "place", "later_text")
+    verify = partial(_verify_pairs, max_edits=max_edits)
+    return salted_join(later, lines, ["place"], "inner").mapInArrow(verify, _PLACE)
 
 
-def _near_repeats(lines: Lookup, max_edits: int) -> DataFrame:
-    """The places of the lines that have an earlier one within `max_edits`.
+def _join_variants(variants: DataFrame, max_edits: int) -> DataFrame:
+    """Pair each line's `place` with a few `other` ones, among them its earliest neighbour's.
 
-    Lines that reach a variant through the same gaps are equally far from any other line that
-    reaches it. The earliest stands for them all, so a crowded variant yields no more pairs for a
-    line than there are ways to place gaps in it.
+    Two lines with one variant are as far apart as their deletions add up to, less one for each gap
+    that they have in common, which is a replacement. Variants therefore meet under each subset of
+    their gaps. There, the earliest line of each number of deletions stands for all such lines, so
+    however crowded a variant is, a row meets no more than `max_edits + 1` others.
     """
-    emit = partial(_emit_variants, max_edits=max_edits)
-    variants = lines.table.mapInArrow(emit, f"key bigint, gaps array<bigint>, {_PLACE}")
-    shared = freeze(_with_shared_key(variants))
-    earliest = shared.groupBy("key", F.col("gaps").alias("other_gaps")).agg(
+    deletions = F.size("gaps")
+    subsets = F.explode(F.sequence(F.lit(0), F.pow(2, deletions).cast("int") - 1))
+    common = F.filter("gaps", lambda _, turn: F.bit_get("subset", turn) == 1)
+    meetings = variants.withColumn("subset", subsets).select(
+        F.xxhash64("key", common).alias("key"),
+        "place",
+        deletions.alias("deletions"),
+        (deletions - F.size(common)).alias("own_edits"),
+    )
+    earliest = meetings.groupBy("key", F.col("deletions").alias("other_edits")).agg(
         F.min("place").alias("other")
     )
-    is_near = F.size(F.array_union("gaps", "other_gaps")) <= max_edits
-    joined = Lookup(earliest, ["key"]).join(shared, "inner")
-    pairs = joined.where((F.col("other") < F.col("place")) & is_near).select("place", "other")
-
-    with_own = lines.join(freeze(pairs.distinct())).toDF("later", "place", "later_text")
-    verify = partial(_verify_pairs, max_edits=max_edits)
-    return lines.join_chained(with_own).mapInArrow(verify, _PLACE)
+    is_near = F.col("own_edits") + F.col("other_edits") <= max_edits
+    joined = salted_join(meetings, earliest, ["key"], "inner").where(is_near)
+    return joined.where(F.col("other") < F.col("place")).select("place", "other").distinct()
 
 
 def _emit_variants(batches: Batches, max_edits: int) -> Iterator[pa.RecordBatch]:
@@ -149,10 +166,11 @@ def _verify_pairs(batches: Batches, max_edits: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"place": chunk["later"].filter(is_near)})
 
 
-def _with_shared_key(rows: DataFrame) -> DataFrame:
-    """The rows whose `key` occurs more than once."""
-    shared = rows.groupBy("key").count().where(F.col("count") > 1).select("key")
-    return Lookup(shared, ["key"]).join(rows, "left_semi")
+def _with_shared_key(rows: DataFrame, owner: str) -> DataFrame:
+    """The rows whose `key` occurs with more than one value of the column `owner`."""
+    is_shared = F.min(F.xxhash64(owner)) < F.max(F.xxhash64(owner))
+    keys = rows.groupBy("key").agg(is_shared.alias("is_shared")).where("is_shared")
+    return Lookup(keys.select("key"), ["key"]).join(rows, "left_semi")
 
 
 def _by_document(places: DataFrame) -> Lookup:
