@@ -19,6 +19,7 @@ from thinfile.llm.corpus import KEY, document_key
 from thinfile.llm.kneser_ney import FALLBACK_DISCOUNTS, perplexities, train_kneser_ney
 from thinfile.llm.quality_classifier import (
     classify_quality,
+    drop_rejected,
     language_cutoffs,
     quality_verdicts,
     trusted_documents,
@@ -65,8 +66,8 @@ class PlainKneserNey:
     def perplexity(self, text):
         grams = Counter(self.grams(text))
         logs = (
-            times * math.log(self.probability(gram) / (self.unlisted if gram[-1] == "<rare>" else 1))
-            for gram, times in grams.items()
+            n * math.log(self.probability(gram) / (self.unlisted if gram[-1] == "<rare>" else 1))
+            for gram, n in grams.items()
         )
         return math.exp(-sum(logs) / grams.total())
 
@@ -93,15 +94,19 @@ def test_junk_goes_and_each_language_keeps_its_prose(spark, rough_cluster):
     junk = [Doc(1000 + n, babble(n, kinds=40)) for n in range(10)]
     docs = easy + hard + junk + ODD_DOCS
     trusted = spark.range(300).where("id % 3 > 0").toDF("doc_id")
-    rows = classify_quality(frame(spark, docs), trusted.union(trusted), training_documents=80).collect()
+    verdicts = classify_quality(frame(spark, docs), trusted.union(trusted), training_documents=80)
+    rows = verdicts.collect()
 
-    assert Counter(row[:4] for row in rows) == Counter(docs)
+    assert Counter(row.doc_id for row in rows) == Counter(doc.doc_id for doc in set(docs))
     kept = {row.doc_id for row in rows if row.kept}
     assert len(kept & set(range(300))) >= 297
     assert not kept & {*range(1000, 1010), 9001, 9002, 9003}
     cutoffs = {row.lang: row.cutoff for row in rows}
     assert cutoffs["en"] < cutoffs[None] and 9007 in kept
-    assert_extras_survive(rows)
+
+    remaining = drop_rejected(frame(spark, docs * 2), verdicts).collect()
+    assert Counter(row.doc_id for row in remaining) == dict.fromkeys(kept, 2)
+    assert_extras_survive(remaining)
 
 
 def test_a_cutoff_is_a_quantile_of_the_references_or_else_of_all(spark):
@@ -118,8 +123,13 @@ def test_conflicting_labels_are_not_trusted(spark):
 
 
 def test_without_trusted_text_all_texts_with_words_stay(spark):
-    rows = classify_quality(frame(spark, ODD_DOCS), frame(spark, [])).collect()
-    assert all(row.kept == bool(words(row.text)) for row in rows)
+    docs = frame(spark, ODD_DOCS)
+    rows = drop_rejected(docs, classify_quality(docs, frame(spark, []))).collect()
+    assert Counter(row[:4] for row in rows) == Counter(doc for doc in ODD_DOCS if words(doc.text))
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert classify_quality(frame(spark, []), spark.range(5).toDF("doc_id")).isEmpty()
 
 
 def test_the_query_separates_the_labelled_documents(spark, medium_data):

@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +42,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _RESIDENT = -1
 _FEWEST_SHARDS = 4
-_BLOCK_SCHEMA = (
-    "shard int, lane int, is_request boolean, grams binary, counts binary, "
-    "documents binary, sums binary"
-)
+_BLOCK_SCHEMA = "shard int, grams binary, counts binary"
 
 
 @dataclass(frozen=True)
@@ -130,34 +128,34 @@ def train_kneser_ney(
 def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
     """The `perplexity` of each distinct document by its `KEY`, over all its words and its end.
 
-    Each shard is copied to as many lanes as it takes to fill the session's shuffle tasks, and the
-    blocks that ask for it are spread over those lanes.
+    Each shard is copied to as many lanes as it takes to fill the session's shuffle tasks. A task is
+    one lane of one shard, and the blocks that ask for a shard take turns among its lanes.
     """
-    lanes = max(shuffle_tasks(docs.sparkSession) // (2 * _shard_count(model)), 1)
+    shards = max(int(model.shard_of_anchor.max()) + 1, 1)
+    lanes = max(shuffle_tasks(docs.sparkSession) // shards, 1)
     smoothing = model.smoothing
 
     def join(batches: Batches) -> Iterator[pa.RecordBatch]:
-        nothing = np.empty(0, np.int64)
-        unseen = Shard(nothing, nothing, smoothing)
-        loaded: dict[int, Shard] = {}
+        stored, shard = [np.empty((2, 0), np.int64)], None
         for block in (row for batch in batches for row in _rows(batch)):
             grams, counts = _inflate(block["grams"]), _inflate(block["counts"])
-            if not block["is_request"]:
-                loaded = {block["shard"]: Shard(grams, counts, smoothing)}
+            if block["documents"] is None:
+                stored.append(np.stack([grams, counts]))
                 continue
-            if block["shard"] == _RESIDENT:
-                sums = np.frombuffer(block["sums"])
+            if len(grams):
+                shard = shard or Shard(*np.hstack(stored), smoothing)
+                sums = np.add.reduceat(shard.log_probabilities(grams), starts_of(counts))
             else:
-                logs = loaded.get(block["shard"], unseen).log_probabilities(grams)
-                sums = np.add.reduceat(logs, starts_of(counts))
+                sums = np.frombuffer(block["sums"])
             documents = _inflate(block["documents"]).reshape(len(KEY), -1)
             yield pa.record_batch([*documents, counts, sums], [*KEY, "tokens", "sum"])
 
     blocks = _count_blocks(model, lanes).unionByName(
         _request_blocks(docs, model, lanes), allowMissingColumns=True
     )
-    met = blocks.repartition("shard", "lane").sortWithinPartitions("shard", "is_request")
-    sums = met.mapInArrow(join, f"{KEY_SCHEMA}, tokens bigint, sum double")
+    met = blocks.repartitionById(shards * lanes, F.col("shard") * lanes + F.col("lane"))
+    counts_first = met.sortWithinPartitions(F.col("documents").isNotNull())
+    sums = counts_first.mapInArrow(join, f"{KEY_SCHEMA}, tokens bigint, sum double")
     return sums.groupBy(*KEY).agg(F.pow(10.0, -F.sum("sum") / F.sum("tokens")).alias("perplexity"))
 
 
@@ -194,7 +192,7 @@ def _estimate_smoothing(counts: DataFrame, order: int, tokens: int, spelling: fl
 
 
 def _assign_shards(counts: DataFrame, tokens: int, capacity: int, hot_share: float) -> np.ndarray:
-    """Each anchor's shard. Going down by frequency, they are resident at first and then dealt out."""
+    """Each anchor's shard. The most frequent are resident, and the others are dealt out."""
     table = counts.groupBy("anchor").agg(F.sum("count"), F.count("*")).toArrow()
     anchors, *measures = (column.to_numpy() for column in table.columns)
     uses, grams = sizes = np.zeros((2, tokens), np.int64)
@@ -208,52 +206,56 @@ def _assign_shards(counts: DataFrame, tokens: int, capacity: int, hot_share: flo
 
 
 def _count_blocks(model: KneserNey, lanes: int) -> DataFrame:
-    """A block for each shard and lane with all of the shard's counts."""
+    """The counts that are not resident, in blocks by shard, once for every lane."""
 
-    def gather(counts: pa.Table) -> pa.Table:
-        counts = counts.sort_by("gram")
-        packed = [[_deflate(counts[name].to_numpy())] for name in ("gram", "count")]
-        return pa.table([counts["shard"][:1], *packed], ["shard", "grams", "counts"])
+    def bundle(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, counts, shards = (column.to_numpy() for column in batch.columns)
+            for shard in pd.unique(shards):
+                is_own = shards == shard
+                yield pa.record_batch(_block(shard, grams[is_own], counts[is_own]))
 
-    shards = model.counts.where(F.col("shard") != _RESIDENT).groupBy("shard")
-    blocks = shards.applyInArrow(gather, "shard int, grams binary, counts binary")
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    return blocks.withColumn("lane", every_lane).withColumn("is_request", F.lit(False))
+    sharded = model.counts.where(F.col("shard") != _RESIDENT).select("gram", "count", "shard")
+    blocks = sharded.sortWithinPartitions("shard", "gram").mapInArrow(bundle, _BLOCK_SCHEMA)
+    return blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
 
 
 def _request_blocks(docs: DataFrame, model: KneserNey, lanes: int) -> DataFrame:
-    """A block for each chunk of texts and shard, with `counts` of its n-grams by document."""
+    """A block for each chunk of texts and shard: its n-grams, and their `counts` by document.
+
+    Resident n-grams are scored on the spot, so their block has `sums` instead.
+    """
     vocabulary, smoothing, shard_of = model.vocabulary, model.smoothing, model.shard_of_anchor
     resident = model.counts.where(F.col("shard") == _RESIDENT).select("gram", "count").toArrow()
     resident_counts = [_deflate(column.to_numpy()) for column in resident.sort_by("gram").columns]
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
         at_hand = None
-        for chunk in text_chunks(batches):
+        for turn, chunk in enumerate(text_chunks(batches), TaskContext.get().partitionId()):
             at_hand = at_hand or Shard(*map(_inflate, resident_counts), smoothing)
             grams, owners = _grams(chunk, vocabulary, max(smoothing.discounts))
             keys = np.stack([chunk[name].to_numpy() for name in KEY])
             shards = shard_of[grams >> ID_BITS & ID_MASK]
             for shard in pd.unique(shards):
-                asked = grams[shards == shard]
-                counts = np.bincount(owners[shards == shard], minlength=len(chunk))
-                documents, counts, sums = keys[:, counts > 0], counts[counts > 0], np.empty(0)
+                asked, sums = grams[shards == shard], np.empty(0)
+                documents, counts = np.unique(owners[shards == shard], return_counts=True)
                 if shard == _RESIDENT:
                     sums = np.add.reduceat(at_hand.log_probabilities(asked), starts_of(counts))
                     asked = asked[:0]
-                yield pa.record_batch(
-                    {
-                        "shard": pa.array([shard], pa.int32()),
-                        "lane": pa.array([np.bitwise_xor.reduce(keys[1]) % lanes], pa.int32()),
-                        "is_request": [True],
-                        "grams": [_deflate(asked)],
-                        "counts": [_deflate(counts)],
-                        "documents": [_deflate(documents.ravel())],
-                        "sums": [sums.tobytes()],
-                    }
-                )
+                request = {
+                    "lane": pa.array([turn % lanes], pa.int32()),
+                    "documents": [_deflate(keys[:, documents])],
+                    "sums": [sums.tobytes()],
+                }
+                yield pa.record_batch(_block(shard, asked, counts) | request)
+
+    schema = f"{_BLOCK_SCHEMA}, lane int, documents binary, sums binary"
+    return keyed_texts(docs).mapInArrow(ask, schema)
+
 
-    return keyed_texts(docs).mapInArrow(ask, _BLOCK_SCHEMA)
+def _block(shard: int, grams: np.ndarray, counts: np.ndarray) -> dict:
+    shards = pa.array([shard], pa.int32())
+    return {"shard": shards, "grams": [_deflate(grams)], "counts": [_deflate(counts)]}
 
 
 def _grams(chunk: pa.RecordBatch, vocabulary: Vocabulary, order: int) -> tuple[np.ndarray, ...]:
@@ -265,10 +267,6 @@ def _grams(chunk: pa.RecordBatch, vocabulary: Vocabulary, order: int) -> tuple[n
     return grams, np.repeat(np.arange(len(chunk)), words.counts + 1)
 
 
-def _shard_count(model: KneserNey) -> int:
-    return max(int(model.shard_of_anchor.max()) + 1, 1)
-
-
 def _suffix_mask(tokens: int) -> int:
     return -1 if tokens * ID_BITS == 64 else 2 ** (tokens * ID_BITS) - 1
 
@@ -278,7 +276,7 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _deflate(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers byte plane by byte plane, which leaves about 11 bits of a token id."""
+    """Compress 64-bit numbers byte plane by byte plane, so that unused bytes cost nothing."""
     planes = np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T
     return zstandard.compress(planes.tobytes(), 1)
 

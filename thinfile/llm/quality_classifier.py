@@ -23,7 +23,7 @@ def classify_quality(
     quantile: float = 0.95,
     margin: float = 2.0,
 ) -> DataFrame:
-    """Add `perplexity`, `cutoff` and `kept` to documents that also have a column `lang`.
+    """One row per document: its `KEY`, `doc_id`, `lang`, `perplexity`, `cutoff` and `kept`.
 
     `trusted` lists the `doc_id` of documents known to be good. Half of them by hash, and at most
     `training_documents`, train a Kneser-Ney model, which then scores every whole text. A language's
@@ -31,9 +31,9 @@ def classify_quality(
     or of all its documents if it has no such ones. Null is a language like any other.
 
     A text is kept if it has a word and does not exceed the cutoff, so ties stay and null or empty
-    texts go. Repeated rows count once and get the same verdict. Without any trusted document all
-    texts with words are kept. Perplexity does not expose a common word said over and over; the
-    quality rules do that.
+    texts go. Rows that agree in id, text and language are one document. Without any trusted
+    document all texts with words are kept. Perplexity does not expose a common word said over and
+    over; the quality rules do that.
     """
     if not 0 < quantile <= 1:
         raise ValueError("quantile must be above 0 and at most 1")
@@ -44,19 +44,24 @@ def classify_quality(
     training_ids = _flagged(sample, "trained")
     texts = training_ids.join(docs.select("doc_id", whole_text()), "left_semi")
     training = freeze(texts.select("text").distinct())
-    scores = Lookup(perplexities(docs, train_kneser_ney(training, order=order)), KEY)
+    scores = perplexities(docs, train_kneser_ney(training, order=order))
 
-    language = F.struct(F.col("lang").alias("lang")).alias("language")
-    scored = scores.join(docs.select("doc_id", language, *document_key()).distinct(), unique=True)
+    # As a join key, a struct matches nulls inside it.
+    language, has_word = F.struct("lang").alias("language"), whole_text().rlike(WORD)
+    documents = docs.select(*document_key(), "doc_id", language, has_word.alias("has_word"))
+    scored = freeze(documents.distinct().join(scores, list(KEY)))
     marked = training_ids.join(trusted_ids.join(scored))
     is_reference = F.col("trusted").isNotNull() & F.col("trained").isNull()
     cutoffs = language_cutoffs(marked.withColumn("is_reference", is_reference), quantile, margin)
+    kept = F.col("has_word") & (F.col("perplexity") <= F.col("cutoff"))
+    judged = Lookup(cutoffs, ["language"]).join(scored).withColumn("kept", kept)
+    return judged.select(*KEY, "doc_id", "language.lang", "perplexity", "cutoff", "kept")
 
-    rows = attach(docs, scores).withColumn("language", F.struct(F.col("row.lang").alias("lang")))
-    has_word = F.coalesce(F.col("row.text").rlike(WORD), F.lit(False))
-    judged = Lookup(cutoffs, ["language"]).join(rows)
-    kept = has_word & (F.col("perplexity") <= F.col("cutoff"))
-    return unpack(judged.withColumn("kept", kept), "perplexity", "cutoff", "kept")
+
+def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The whole rows, repeats included, of the documents that no verdict rejects."""
+    rejected = verdicts.where(~F.col("kept")).select(*KEY).distinct()
+    return unpack(attach(docs, Lookup(rejected, KEY), "left_anti"))
 
 
 def language_cutoffs(scored: DataFrame, quantile: float, margin: float) -> DataFrame:
@@ -90,8 +95,7 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its perplexity, its language's cutoff and the verdict."""
     trusted = trusted_documents(read_corpus(spark, data_dir, "labels"))
-    judged = classify_quality(read_corpus(spark, data_dir), trusted)
-    return judged.select("doc_id", "lang", "perplexity", "cutoff", "kept")
+    return classify_quality(read_corpus(spark, data_dir), trusted).drop(*KEY)
 
 
 def _flagged(ids: DataFrame, flag: str) -> Lookup:
