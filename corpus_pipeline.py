@@ -13,7 +13,7 @@ from thinfile.llm.corpus import quoted, read_corpus
 from thinfile.llm.line_dedup import is_emptied, remove_repeated_lines
 from thinfile.llm.mixing import Mix, tiered_weights, with_word_counts
 from thinfile.llm.packing import packing_manifest
-from thinfile.llm.quality_classifier import classify_quality, trusted_documents
+from thinfile.llm.quality_classifier import classify_quality, drop_rejected, trusted_documents
 from thinfile.llm.simhash import drop_near_duplicates
 from thinfile.workspace import new_run_folder
 
@@ -21,14 +21,13 @@ from thinfile.workspace import new_run_folder
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and empty texts."""
     trusted = trusted_documents(read_corpus(spark, sf_dir, "labels"))
-    judged = classify_quality(_wrapped(docs, "lang"), trusted)
-    return _unwrapped(judged.where("kept"), docs)
+    return drop_rejected(docs, classify_quality(docs, trusted))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that repeat earlier ones, and the documents that lose all their words so."""
     cleaned = remove_repeated_lines(_wrapped(docs))
-    return _unwrapped(cleaned.where(~is_emptied()), docs, recount=True)
+    return _unwrapped(cleaned.where(~is_emptied()), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The last document that a source gives may be cut short, and texts without words give nothing.
     """
     mix = Mix(with_word_counts(_wrapped(docs, "source")), tiered_weights)
-    return _unwrapped(mix.documents(), docs, recount=True)
+    return _unwrapped(mix.documents(), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,14 +69,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
-    """What an operator reads, and the other columns in a struct where no result can replace them."""
+    """What an operator reads, and the other columns in a struct, safe from its results."""
     others = [quoted(name) for name in docs.columns if name != "text"]
     return docs.select("doc_id", "text", *needed, F.struct(*others).alias("others"))
 
 
-def _unwrapped(rows: DataFrame, docs: DataFrame, *, recount: bool = False) -> DataFrame:
-    """The columns of `docs` again; with `recount`, any `n_chars` is that of the new text."""
+def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` again, with the new text and its `n_chars`."""
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
-    if recount and "n_chars" in columns:
+    if "n_chars" in columns:
         columns["n_chars"] = F.length("text").cast("bigint")
     return rows.select(*(column.alias(name) for name, column in columns.items()))
