@@ -63,7 +63,8 @@ class PredictionLog:
         """Score and log the valid ones among parsed requests, dated when they were received."""
         valid = parsed_requests.where("is_valid").select("request_id", "received_at", *INPUTS)
         columns = _entry_columns("request", F.col("request_id"), F.lit(0), F.col("received_at"))
-        self._append("request", freeze(with_results(valid.distinct(), model).select(*columns)))
+        entries = with_results(valid.distinct(), model).select(*columns)
+        self._append("request", freeze(entries.orderBy("source_id")))
 
     def add_uploads(self, scored_lines: DataFrame) -> None:
         """Log scored and checkpointed lines of uploads, dated now."""

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thinfile.operators.lookup import rows_matching
 from thinfile.sources.loads import Loads
 from thinfile.workspace import freeze
 
@@ -38,10 +37,7 @@ class AppendTable:
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The rows whose first key column has a value that occurs in `wanted`."""
-        nearby = self._loads.near(wanted)
-        if nearby is None:
-            return self.read().limit(0)
-        return rows_matching(nearby, wanted, self.key[:1], unique=len(self.key) == 1)
+        return self._loads.matching(wanted, self.key[:1])
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the table does not hold yet. They are read twice if it exists."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.operators.latest import latest_per_key
-from thinfile.operators.lookup import Lookup, rows_matching
+from thinfile.operators.lookup import Lookup
 from thinfile.sources.loads import Loads
 from thinfile.workspace import freeze
 
@@ -47,12 +47,9 @@ class KeyedTable:
 
     def rows_for(self, wanted: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """The current rows that match one of `wanted` in the key, or in its first columns `by`."""
-        nearby = self._loads.near(wanted)
-        state = self._loads.state()
-        if nearby is None:
-            return self._loads.read(state, slice(-1, None)).drop(_VERSION).limit(0)
-        versions = rows_matching(nearby, wanted, by or self.key, unique=by is None)
-        return (self._newest(versions) if state["loads"][1:] else versions).drop(_VERSION)
+        versions = self._loads.matching(wanted, by or self.key)
+        has_changes = len(self._loads.state()["loads"]) > 1
+        return (self._newest(versions) if has_changes else versions).drop(_VERSION)
 
     def compare(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Set rows, one per key, against the table.

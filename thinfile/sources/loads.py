@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thinfile.functions.search import borders_passed
+from thinfile.operators.lookup import rows_matching
 from thinfile.sources import files
 from thinfile.sources.journal import Journal, State
 
@@ -73,6 +74,13 @@ class Loads:
         touched = [file for file in stored if firsts[bisect_left(firsts, file.low)] <= file.high]
         return self._scan(state, [file.location for file in touched]) if touched else None
 
+    def matching(self, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The rows that agree with one of `wanted` in `by`, the first columns of the key."""
+        nearby = self.near(wanted)
+        if nearby is None:
+            return self.read(self.state(), slice(-1, None)).limit(0)
+        return rows_matching(nearby, wanted, by, unique=len(by) == len(self.key))
+
     def add(self, rows: DataFrame, **notes: Any) -> None:
         """Write the rows as a new load, and record it together with the notes."""
         state = self._merge_if_due()

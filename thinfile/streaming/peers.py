@@ -18,6 +18,7 @@ from thinfile.plans.intake.updates import ApplicantTable, as_first_versions
 from thinfile.plans.peers.benchmarks import LEADERS_PER_LOCATION, PeerBenchmarks
 from thinfile.schema import DELAY, INCOME, LOCATION, OCCUPATION, SAVINGS
 from thinfile.sources.append_table import AppendTable
+from thinfile.sources.loads import Loads
 from thinfile.sources.tables import read_table, stream_table
 from thinfile.streaming.runner import StreamingJob, UpsertingJob
 from thinfile.workspace import cached, new_run_folder
@@ -32,14 +33,14 @@ class PeerComparison(StreamingJob):
         """Follow a stream of requests; the benchmarks and records are taken once, now."""
         benchmarks = PeerBenchmarks(clean_applicants(applicants, SIGNAL_INPUTS))
         key = ["applicant_id"]
-        records = AppendTable(self.spark, new_run_folder(self.spark, "recorded-incomes"), key)
+        records = Loads(self.spark, new_run_folder(self.spark, "recorded-incomes"), key)
         income = finite(F.col(INCOME)).alias("recorded_income")
-        records.append(applicants.select(*key, F.lit(True).alias("on_file"), income))
+        records.add(applicants.select(*key, F.lit(True).alias("on_file"), income))
 
         def store(batch: DataFrame, _: int) -> None:
             with cached(batch.distinct()) as arrived:
                 new = self._comparisons.unseen(arrived)
-                own_records = Lookup(records.rows_for(arrived), key)
+                own_records = Lookup(records.matching(arrived, key), key)
                 compared = own_records.join(benchmarks.compare(new)).fillna({"on_file": False})
                 self._comparisons.append(compared.select(*self.columns))
 
