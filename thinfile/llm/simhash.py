@@ -1,8 +1,8 @@
 """Near-duplicate detection by SimHash fingerprints, joined on Golay-code fuzzy keys.
 
-Copies collapse to one fingerprint first. Distinct fingerprints meet in the buckets of `golay`, where
-their distance is verified, and each task passes on only a spanning forest of the links it found.
-No link is lost, and no bucket that is searched holds more than a few thousand fingerprints.
+Copies collapse to one fingerprint first. Distinct fingerprints meet in the buckets of `golay`,
+where their distance is verified, and each task passes on only a spanning forest of the links it
+found. No link is lost, and no bucket that is searched holds more than a few thousand fingerprints.
 """
 
 from __future__ import annotations
@@ -50,21 +50,23 @@ def near_duplicate_groups(
     ones included, have fingerprint zero and are linked like any other.
     """
     members = _members(docs, shingle_words, max_distance)
-    smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return Lookup(smallest, ["root"]).join(members).select("doc_id", "fingerprint", "component_id")
+    component_id = F.coalesce("first", "doc_id").alias("component_id")
+    led = _firsts(members, F.col("doc_id")).join(members)
+    return led.select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = golay.MAX_DISTANCE
 ) -> DataFrame:
     """Keep exactly one whole row, that of the smallest id, of each of `near_duplicate_groups`."""
-    documents = _members(docs, shingle_words, max_distance).groupBy("root", *KEY).count()
-    firsts = documents.groupBy("root").agg(F.min(F.struct(*KEY, "count")).alias("first"))
-    kept = attach(docs, Lookup(firsts.select("first.*"), KEY), "inner")
+    members = _members(docs, shingle_words, max_distance)
+    grouped = _firsts(members, F.struct(*KEY)).join(members, "inner")
+    documents = grouped.groupBy(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays")).count()
+    marked = attach(docs, Lookup(documents.where(~F.col("stays") | (F.col("count") > 1)), KEY))
     # Only rows that are repeated under one id have to meet for one of them to be picked.
-    picked = kept.where(F.col("count") > 1).groupBy(*KEY)
-    once = picked.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-    return unpack(kept.where(F.col("count") == 1).select("row").union(once.select("row")))
+    picked = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    once = marked.where("stays").groupBy(*KEY).agg(picked).select("row")
+    return unpack(marked.where(F.col("stays").isNull()).select("row").union(once))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -130,6 +132,12 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+def _firsts(members: DataFrame, order: Column) -> Lookup:
+    """The `first` value of `order` in each group of several rows."""
+    groups = members.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("rows"))
+    return Lookup(groups.where(F.col("rows") > 1).drop("rows"), ["root"])
+
+
 def _with_fuzzy_keys(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = batch["fingerprint"].to_numpy()
