@@ -107,3 +107,11 @@ def test_the_query_judges_every_page(spark, small_data):
     rows = url_verdicts(spark, small_data).toPandas()
     assert len(rows) == spark.read.parquet(f"{small_data}/pages.parquet").count()
     assert set(rows.verdict) == {"allow", "block"}
+
+
+def test_the_trees_block_unwanted_hosts_that_they_never_saw(spark, medium_data):
+    labelled = label_by_host_words(spark.read.parquet(f"{medium_data}/pages.parquet"))
+    is_held_out = F.col("url").rlike("pills|bets|//ther")
+    fitted = train_url_model(labelled.where(~is_held_out))
+    judged = judge_urls(labelled.where(is_held_out), fitted, rules={})
+    assert set(judged.select("blocked", "verdict").collect()) == {(True, "block"), (False, "allow")}

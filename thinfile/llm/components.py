@@ -21,7 +21,8 @@ def connected_components(links: DataFrame, *, links_per_task: int = 2**20) -> Da
 
     `links` has two bigint columns without nulls. In each round a task contracts the links of its
     nodes to stars, and then every link jumps on to its root's own root. The rounds are about
-    logarithmic in the longest path, and no task gathers the members of a large component.
+    logarithmic in the longest path. A link goes to the task of its larger end, so the members of a
+    large star never meet in one.
     """
 
     def contract(batches: Batches) -> Iterator[pa.RecordBatch]:

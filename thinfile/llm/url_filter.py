@@ -87,7 +87,7 @@ def judge_urls(
 
 
 def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
-    """Weak labels for a crawl that has no reviewed ones: `blocked` if the host has a listed word.
+    """Weak labels for a crawl that has no hand-made ones: `blocked` if the host has a listed word.
 
     The trees never see these words, so they learn what such URLs look like and also catch hosts
     that the list misses. URLs without a host get no label.
