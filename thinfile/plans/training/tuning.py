@@ -77,13 +77,13 @@ def trace_boosting(
     `is_best` marks the earliest round with the lowest holdout loss.
     """
     experiment = prepare_experiment(applicants, settings.seed)
-    slicer, booster = experiment.fit(BOOSTED_TREES, settings).classifier.stages
+    (booster,) = experiment.fit(BOOSTED_TREES, settings).classifier.stages
     holdout = experiment.examples(holdout=True)
     sizes = experiment.train_rows, holdout.count()
 
     def losses(examples: DataFrame) -> list[float]:
         # MLlib reports the deviance, which is twice the log loss.
-        deviances = booster.evaluateEachIteration(slicer.transform(examples))
+        deviances = booster.evaluateEachIteration(examples)
         return [deviance / 2 for deviance in deviances]
 
     train_losses, holdout_losses = losses(experiment.examples()), losses(holdout)
