@@ -51,6 +51,10 @@ class PeerBenchmarks:
             for peers, columns in BENCHMARK_COLUMNS.items()
         )
 
+    def population(self) -> int:
+        """The number of rows behind the benchmarks, without another scan of them."""
+        return self.by_location.table.agg(F.sum("location_population")).first()[0] or 0
+
     def compare(self, rows: DataFrame) -> DataFrame:
         """Add the six benchmark columns, and income and savings relative to the peers' means."""
         return self.by_occupation.join(self.by_location.join(rows)).withColumns(

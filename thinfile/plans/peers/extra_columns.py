@@ -17,7 +17,7 @@ from thinfile.schema import RECORD_COLUMNS
 from thinfile.sources import files
 from thinfile.sources.csv_files import read_upload_lines, write_csv
 from thinfile.sources.tables import table_location
-from thinfile.workspace import RowCount, cached, new_run_folder
+from thinfile.workspace import cached, new_run_folder
 
 
 def headed_records(lines: DataFrame) -> DataFrame:
@@ -36,17 +36,18 @@ def enrich_headed_files(
     `folder`. Both tables keep every other cell as `name=cell` in `extra_cells`, which the CSV
     spells as a JSON array. Without `cache`, the files are parsed again for each pass.
     """
-    raw, transformed = RowCount(), RowCount()
     with cached(headed_records(read_upload_lines(spark, source)), enabled=cache) as records:
         cleaned = fill_gaps(records, near_medians(records))
         flat = cleaned.withColumns({"extra_cells": F.to_json("extra_cells"), **derived_features()})
         outputs = {
-            FEATURE_TABLE_NAME: write_csv(raw.watch(flat), folder, FEATURE_TABLE_NAME),
+            FEATURE_TABLE_NAME: write_csv(flat, folder, FEATURE_TABLE_NAME),
             "enriched_customers": f"{folder}/enriched_customers",
         }
-        enriched = PeerBenchmarks(cleaned).compare(cleaned.withColumns(analysis_features()))
-        transformed.watch(enriched).write.parquet(outputs["enriched_customers"], mode="overwrite")
-    report = {"raw_rows": raw.value, "transformed_rows": transformed.value, "outputs": outputs}
+        benchmarks = PeerBenchmarks(cleaned)
+        enriched = benchmarks.compare(cleaned.withColumns(analysis_features()))
+        enriched.write.parquet(outputs["enriched_customers"], mode="overwrite")
+    written = spark.read.schema(enriched.schema).parquet(outputs["enriched_customers"]).count()
+    report = {"raw_rows": benchmarks.population(), "transformed_rows": written, "outputs": outputs}
     files.write_json(spark, f"{folder}/{RUN_REPORT_NAME}", report)
     return report
 

@@ -15,7 +15,7 @@ from thinfile.schema import LOCATION
 from thinfile.sources import files
 from thinfile.sources.csv_files import read_applicant_lines
 from thinfile.sources.tables import table_location
-from thinfile.workspace import RowCount, cached, new_run_folder
+from thinfile.workspace import cached, new_run_folder
 
 RUN_REPORT_NAME = "run_report.json"
 
@@ -60,12 +60,11 @@ def _write_outputs(lines: DataFrame, folder: str, cache: bool) -> dict[str, Any]
         name: f"{folder}/{name}"
         for name in ("enriched_customers", "top_segments", "location_summary")
     }
-    raw, transformed = RowCount(), RowCount()
     with cached(applicant_records(lines), enabled=cache) as records:
         cleaned = fill_gaps(records, near_medians(records))
         benchmarks = PeerBenchmarks(cleaned)
-        compared = benchmarks.compare(raw.watch(cleaned).withColumns(analysis_features()))
-        transformed.watch(compared).write.parquet(outputs["enriched_customers"], mode="overwrite")
+        compared = benchmarks.compare(cleaned.withColumns(analysis_features()))
+        compared.write.parquet(outputs["enriched_customers"], mode="overwrite")
 
     reader = lines.sparkSession.read.schema(compared.schema)
     enriched = reader.parquet(outputs["enriched_customers"])
@@ -75,7 +74,8 @@ def _write_outputs(lines: DataFrame, folder: str, cache: bool) -> dict[str, Any]
     }
     for name, rows in reports.items():
         rows.write.json(outputs[name], mode="overwrite", ignoreNullFields=False)
-    return {"raw_rows": raw.value, "transformed_rows": transformed.value, "outputs": outputs}
+    counts = {"raw_rows": benchmarks.population(), "transformed_rows": enriched.count()}
+    return {**counts, "outputs": outputs}
 
 
 def peer_segment_run(spark: SparkSession, data_dir: str) -> DataFrame:
