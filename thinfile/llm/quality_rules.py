@@ -152,9 +152,8 @@ def apply_rules(
     row is judged on its own, whatever its id and however often it is repeated.
     """
     by_stratum = levels.select(F.struct(F.col("stratum").alias("name")).alias("stratum"), "level")
-    rows = measured.select(
-        F.struct("*").alias("row"), F.struct(F.col(stratum).alias("name")).alias("stratum"), *SIGNALS
-    )
+    own_stratum = F.struct(F.col(stratum).alias("name")).alias("stratum")
+    rows = measured.select(F.struct("*").alias("row"), own_stratum, *SIGNALS)
     broken = (F.when(rule.is_broken(rule.cutoff(F.col("level"))), rule.name) for rule in rules)
     judged = (
         Lookup(by_stratum, ["stratum"])
@@ -170,7 +169,7 @@ def apply_rules(
 def strictest_safe_level(
     counts: np.ndarray, risk: float, significance: float
 ) -> tuple[int, int, float]:
-    """The last level whose false rejection rate is shown to be below `risk`, its errors and p-value.
+    """The last level shown to reject under `risk` of good documents, its errors and p-value.
 
     `counts[k]` good documents pass exactly k levels. Level 0 rejects nothing and needs no test.
     """
