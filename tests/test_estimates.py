@@ -208,7 +208,6 @@ def test_every_cluster_is_used_although_nearly_all_rows_are_copies(spark, distin
         "permutation_importance": 11,
         "score_quantiles_approx": 0,
         "stratified_split": 0,
-        "synthetic_applicants": 0,
     }.items(),
 )
 def test_empty_tables(spark, empty_data, name, rows):
