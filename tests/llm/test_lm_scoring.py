@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_DOCS, Doc, assert_extras_survive, frame, lower, prose, words
+from tests.llm.corpora import ODD_DOCS, Doc, frame, lower, prose, tally, words
+from thinfile.llm.corpus import KEY, document_key
 from thinfile.llm.lm_scoring import (
     Settings,
     language_model_scores,
@@ -55,9 +56,10 @@ def test_scores_match_a_token_by_token_computation(spark, rough_cluster, model):
     rare = {word: count for word, count in counts.items() if word not in ids}
     unseen = 1 + sum(count == 1 for count in rare.values())
 
-    docs = [*TRAINING[-5:], *ODD_DOCS]
-    rows = score_documents(frame(spark, docs), model).collect()
-    assert Counter(row[:4] for row in rows) == Counter(docs)
+    docs = frame(spark, [*TRAINING[-5:], *ODD_DOCS])
+    texts = docs.select(*document_key(), "text").distinct()
+    rows = score_documents(docs, model).join(texts, list(KEY)).collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == tally(docs, "doc_id", "text")
     assert model.tokens == counts.total()
     for row in rows:
         text = tokens(row.text)
@@ -68,7 +70,6 @@ def test_scores_match_a_token_by_token_computation(spark, rough_cluster, model):
         logs = model.network.log_probabilities(np.array([numbers[2:], numbers[1:-1], numbers[:-2]]))
         shares = [rare.get(t, unseen) / (sum(rare.values()) + unseen) for t in text if t not in ids]
         assert row.score == pytest.approx(logs.sum() / math.log(10) + np.log10(shares).sum(), 1e-5)
-    assert_extras_survive(rows)
 
 
 def test_unseen_prose_beats_the_unigrams_and_its_own_reversal(spark, model):

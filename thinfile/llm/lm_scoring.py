@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.llm.batches import Batches, starts_of, text_chunks
-from thinfile.llm.corpus import KEY, KEY_SCHEMA, attach, keyed_texts, read_corpus, unpack, whole_text
+from thinfile.llm.corpus import KEY, KEY_SCHEMA, document_key, read_corpus, whole_text
 from thinfile.llm.log_bilinear import LogBilinear, Trainer
 from thinfile.llm.vocabulary import (
     FIRST_WORD,
@@ -28,7 +28,7 @@ from thinfile.llm.vocabulary import (
     lower_words,
     token_windows,
 )
-from thinfile.operators.lookup import Lookup
+from thinfile.operators.lookup import salted_join
 from thinfile.workspace import freeze
 
 SCORES = ("n_tokens", "n_known", "base_score", "score")
@@ -59,7 +59,7 @@ class LanguageModel:
     network: LogBilinear
     history: int
     frequent: Vocabulary
-    counts: Lookup
+    counts: DataFrame
     texts: int
     tokens: int
     distinct_tokens: int
@@ -74,10 +74,10 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
     its rows, and the copies are then averaged, each vector by how often a task used it. Without
     rows the network stays untrained.
     """
-    counts = Lookup(count_words(docs), ["word"])
-    frequent = Vocabulary.most_frequent(counts.table, max(settings.resident, settings.shortlist))
+    counts = freeze(count_words(docs))
+    frequent = Vocabulary.most_frequent(counts, max(settings.resident, settings.shortlist))
     totals = F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1)
-    words, distinct_words, seen_once = counts.table.agg(*totals).first()
+    words, distinct_words, seen_once = counts.agg(*totals).first()
     texts = docs.count()
 
     listed = frequent.counts[: settings.shortlist]
@@ -103,7 +103,7 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the `SCORES` of each row's whole text.
+    """One row per row of `docs`: its `KEY`, its `doc_id`, and the `SCORES` of its whole text.
 
     `score` is the model's log10 probability of the text, and `base_score` that of add-one unigrams.
     `n_known` of the `n_tokens` occur in training. A null or empty text is just the end token, and
@@ -112,7 +112,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     parts = freeze(_score_frequent_words(docs, model))
     rare_words = parts.select(*KEY, F.explode("other_words").alias("word"))
     count = F.coalesce("count", F.lit(0))
-    rare_parts = model.counts.join(rare_words).select(
+    rare_parts = salted_join(rare_words, model.counts, ["word"], "left").select(
         *KEY,
         (count > 0).cast("bigint").alias("n_known"),
         F.log10(count + 1).alias("base_score"),
@@ -120,7 +120,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     copies = F.count("n_tokens")
     per_copy = (
-        parts.drop("other_words")
+        parts.select(*KEY, *SCORES)
         .unionByName(rare_parts, allowMissingColumns=True)
         .groupBy(*KEY)
         .agg(*((F.sum(name) / copies).alias(name) for name in SCORES))
@@ -133,17 +133,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "base_score": F.col("base_score") - F.col("n_tokens") * base_total,
         }
     )
-    return unpack(attach(docs, Lookup(scores, KEY)), *SCORES)
+    return salted_join(parts.select(*KEY, "doc_id"), scores, KEY, "inner")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on six sevenths of the documents and score all of them."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
-    docs = read_corpus(spark, data_dir).withColumn("held_out", remainder.eqNullSafe(2))
-    model = train_language_model(docs.where(~F.col("held_out")))
+    docs, held_out = read_corpus(spark, data_dir), remainder.eqNullSafe(2)
+    model = train_language_model(docs.where(~held_out))
     return score_documents(docs, model).select(
         "doc_id",
-        "held_out",
+        held_out.alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"),
@@ -202,7 +202,7 @@ def _score_frequent_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
             others = words.distinct.take(words.codes[ids == RARE])
             yield pa.record_batch(
                 {
-                    **{name: chunk[name] for name in KEY},
+                    **{name: chunk[name] for name in (*KEY, "doc_id")},
                     "n_tokens": words.counts + 1,
                     "n_known": words.counts - np.diff(other_starts) + (texts > 0),
                     "base_score": base + math.log10(texts + 1),
@@ -212,4 +212,5 @@ def _score_frequent_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     sums = "n_tokens bigint, n_known bigint, base_score double, score double"
-    return keyed_texts(docs).mapInArrow(score, f"{KEY_SCHEMA}, {sums}, other_words array<string>")
+    rows = docs.select(*document_key(), F.col("doc_id").cast("bigint"), whole_text())
+    return rows.mapInArrow(score, f"{KEY_SCHEMA}, doc_id bigint, {sums}, other_words array<string>")
