@@ -47,7 +47,7 @@ class Settings:
     shortlist: int = 2**13
     noise: int = 2
     rounds: int = 3
-    learning_rate: float = 0.3
+    learning_rate: float = 0.6
     resident: int = 2**18
     seed: int = 42
 
