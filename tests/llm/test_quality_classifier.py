@@ -109,9 +109,9 @@ def test_junk_goes_and_each_language_keeps_its_prose(spark, rough_cluster):
     assert_extras_survive(remaining)
 
 
-def test_a_cutoff_is_a_quantile_of_the_references_or_else_of_all(spark):
+def test_a_cutoff_is_a_quantile_of_the_held_out_or_else_of_all(spark):
     scored = [("a", float(n), n <= 20) for n in range(1, 101)] + [("b", 7.0, False)] * 3
-    rows = small_frame(spark, scored, "language string, perplexity double, is_reference boolean")
+    rows = small_frame(spark, scored, "language string, perplexity double, is_held_out boolean")
     cutoffs = dict(language_cutoffs(rows, quantile=0.9, margin=2.0).collect())
     assert cutoffs == pytest.approx({"a": 36, "b": 14}, rel=0.003)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.llm.corpus import KEY, WORD, attach, document_key, read_corpus, unpack, whole_text
@@ -51,8 +51,8 @@ def classify_quality(
     documents = docs.select(*document_key(), "doc_id", language, has_word.alias("has_word"))
     scored = freeze(documents.distinct().join(scores, list(KEY)))
     marked = training_ids.join(trusted_ids.join(scored))
-    is_reference = F.col("trusted").isNotNull() & F.col("trained").isNull()
-    cutoffs = language_cutoffs(marked.withColumn("is_reference", is_reference), quantile, margin)
+    is_held_out = F.col("trusted").isNotNull() & F.col("trained").isNull()
+    cutoffs = language_cutoffs(marked.withColumn("is_held_out", is_held_out), quantile, margin)
     kept = F.col("has_word") & (F.col("perplexity") <= F.col("cutoff"))
     judged = Lookup(cutoffs, ["language"]).join(scored).withColumn("kept", kept)
     return judged.select(*KEY, "doc_id", "language.lang", "perplexity", "cutoff", "kept")
@@ -65,22 +65,16 @@ def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def language_cutoffs(scored: DataFrame, quantile: float, margin: float) -> DataFrame:
-    """Each `language`'s `cutoff`, from rows with a `perplexity` and the flag `is_reference`.
+    """Each `language`'s `cutoff`, from rows with a `perplexity` and the flag `is_held_out`.
 
-    The quantile is read off a fine histogram of all rows, so no language is sorted in one task.
+    Every task counts its rows in fine bins, and only those counts meet to give the quantile.
     """
-    bins = scored.groupBy("language", F.ceil(F.log10("perplexity") * _BINS_PER_DECADE).alias("bin"))
-    counts = bins.agg(F.count_if("is_reference").alias("references"), F.count("*").alias("rows"))
-    language = Window.partitionBy("language")
-    has_references = F.sum("references").over(language) > 0
-    weight = F.when(has_references, F.col("references")).otherwise(F.col("rows"))
-    share = F.sum("weight").over(language.orderBy("bin")) / F.sum("weight").over(language)
+    of_all = f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY bin)"
+    chosen = F.expr(f"coalesce({of_all} FILTER (WHERE is_held_out), {of_all})")
     return (
-        counts.withColumn("weight", weight)
-        .withColumn("share", share)
-        .where(F.col("share") >= quantile)
+        scored.withColumn("bin", F.ceil(F.log10("perplexity") * _BINS_PER_DECADE))
         .groupBy("language")
-        .agg((margin * F.pow(10.0, F.min("bin") / _BINS_PER_DECADE)).alias("cutoff"))
+        .agg((margin * F.pow(10.0, chosen / _BINS_PER_DECADE)).alias("cutoff"))
     )
 
 
