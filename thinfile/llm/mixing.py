@@ -82,7 +82,8 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Every row with its source's `source_size` and `target`, and the words `taken` from it."""
-        return unpack(self._with_taken(), "source_size", "target", "taken")
+        used = self._rows.join(self._taken(), "row_no", "left").fillna({"taken": 0})
+        return unpack(used, "source_size", "target", "taken")
 
     def documents(self) -> DataFrame:
         """The rows, which need a `text` for this, once for each epoch that takes words from them.
@@ -90,15 +91,14 @@ class Mix:
         Where only a part is taken, `text` and `size` are cut down to it.
         """
         size, taken = F.col("size"), F.col("taken")
-        passes = self._with_taken().where(taken > 0)
+        passes = Lookup(self._taken(), ["row_no"]).join(self._rows, "inner", unique=True)
         passes = passes.withColumn("before", F.explode(F.sequence(F.lit(0), taken - 1, size)))
         left, text = taken - F.col("before"), F.col("row.text")
         cut = {"text": F.when(left < size, _first_words(text, left)).otherwise(text)}
         return unpack(passes.withColumns(cut | {"size": F.least(left, size)}), "text", "size")
 
-    def _with_taken(self) -> DataFrame:
-        taken = self.spans.groupBy("row_no").agg(F.sum("words").alias("taken"))
-        return Lookup(taken, ["row_no"]).join(self._rows, unique=True).fillna({"taken": 0})
+    def _taken(self) -> DataFrame:
+        return self.spans.groupBy("row_no").agg(F.sum("words").alias("taken"))
 
 
 def with_word_counts(docs: DataFrame) -> DataFrame:
