@@ -101,7 +101,7 @@ def train_kneser_ney(
 ) -> KneserNey:
     """Count the n-grams of all rows' whole texts, with A to Z lower-cased; null is empty.
 
-    The vocabulary is the 65,534 most frequent words that occur twice. Anchors with more than
+    The vocabulary has up to 65,534 of the words that occur twice. Anchors with more than
     `hot_share` of the tokens are resident, as far as their n-grams fit one shard.
     """
     if not 2 <= order <= 64 // ID_BITS:

@@ -29,10 +29,18 @@ class Vocabulary:
 
     @classmethod
     def most_frequent(cls, counts: DataFrame, size: int) -> Vocabulary:
-        """At most `size` words from `count_words`, each seen twice and of at most 64 bytes."""
+        """At most `size` words from `count_words`, each seen twice and of at most 64 bytes.
+
+        Words with equal counts are listed all or not at all. A histogram of the counts gives the
+        lowest that fits, so no task has to merge the best words of all others.
+        """
         is_short = F.octet_length("word") <= _LONGEST_LISTED_WORD
-        listed = counts.where(is_short & (F.col("count") > 1))
-        table = listed.orderBy(F.desc("count"), "word").limit(size).toArrow()
+        eligible = counts.where(is_short & (F.col("count") > 1))
+        histogram = eligible.groupBy("count").agg(F.count("*").alias("words"))
+        top = histogram.orderBy(F.desc("count")).limit(size + 1).toArrow()
+        too_low = top["count"].to_numpy()[np.cumsum(top["words"].to_numpy()) > size]
+        table = eligible.where(F.col("count") > int(too_low.max(initial=0))).toArrow()
+        table = table.sort_by([("count", "descending"), ("word", "ascending")])
         return cls(table["word"].combine_chunks(), table["count"].to_numpy())
 
     def __len__(self) -> int:
