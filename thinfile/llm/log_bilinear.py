@@ -53,9 +53,13 @@ class LogBilinear:
         """Where the position matrices begin in `weights`."""
         return len(self.prior) + len(self.class_bounds) - 1
 
+    def vectors(self, columns: np.ndarray) -> np.ndarray:
+        """Those columns of `weights`. All are in range, and not checking that halves the time."""
+        return self.weights.take(columns, axis=1, mode="wrap")
+
     def predict(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each column of earlier tokens, their stacked vectors and the predicted vector."""
-        inputs = np.vstack([self.weights.take(tokens, axis=1) for tokens in histories])
+        inputs = np.vstack([self.vectors(tokens) for tokens in histories])
         predicted = self.weights[:, self.first_position_column :] @ inputs
         predicted[-1] = 1
         return inputs, predicted
@@ -112,7 +116,7 @@ class Trainer:
         weights, positions = self.model.weights, self.model.first_position_column
         inputs, predicted = self.model.predict(windows[1:])
         candidates = self._candidates(windows[0])
-        vectors = weights.take(candidates, axis=1)
+        vectors = self.model.vectors(candidates)
         scores = np.einsum("dct,dt->ct", vectors, predicted) - np.float32(np.log(self._noise))
         errors = -0.5 - 0.5 * np.tanh(scores / 2)
         errors[:2] += 1
@@ -122,9 +126,11 @@ class Trainer:
         to_inputs = (weights[:, positions:].T @ to_predicted).reshape(-1, *predicted.shape)
         columns = np.concatenate([candidates, windows[1:]], axis=None)
         gradient = np.empty_like(weights)
+        parts = np.empty((len(errors) + len(to_inputs), windows.shape[1]))
         for row in range(len(weights)):
-            parts = np.concatenate([errors * predicted[row], to_inputs[:, row]], axis=None)
-            gradient[row] = np.bincount(columns, parts, weights.shape[1])
+            np.multiply(errors, predicted[row], out=parts[: len(errors)])
+            parts[len(errors) :] = to_inputs[:, row]
+            gradient[row] = np.bincount(columns, parts.ravel(), weights.shape[1])
         gradient[:, positions:] = to_predicted @ inputs.T
 
         self._squares += np.einsum("dc,dc->c", gradient, gradient)
