@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.building import applicant, table
 from tests.comparing import assert_same_rows
 from thinfile.operators.isotonic import with_isotonic_rate
-from thinfile.operators.lookup import Lookup, salted_join
+from thinfile.operators.lookup import Lookup, find_hot_keys, salted_join
 from thinfile.operators.neighbours import nearest_neighbours
 from thinfile.operators.ordering import (
     contenders,
@@ -228,3 +228,30 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
     assert_same_rows(joined, rows.join(entries, "key", "left"))
     tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 7").select("task")
     assert tasks.distinct().count() > 1
+
+
+@pytest.mark.usefixtures("rough_cluster")
+def test_a_hot_key_gets_salts_in_proportion_to_its_rows(spark):
+    key = "CASE WHEN id < 420 THEN NULL WHEN id < 490 THEN 1 WHEN id < 535 THEN 2 ELSE id END"
+    hot_keys = find_hot_keys(spark.range(1000).selectExpr(f"{key} AS key"), ["key"])
+    assert dict(hot_keys.select("_hot_key.key", "_salts").collect()) == {None: 9, 1: 2}
+
+
+@pytest.mark.usefixtures("rough_cluster")
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_counted_join_reads_its_rows_once_and_spreads_the_hot_key(spark, how):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 600, 1, 5).selectExpr("id", "IF(id % 3 = 0, 7, id % 500) AS key")
+    repeated = rows.groupBy("key").count().where("count > 1")
+    watched = rows.mapInArrow(count_reads, rows.schema)
+    joined = Lookup(repeated, ["key"]).join_counted(watched, "count", how)
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert reads.value == 600
+    assert len({row.task for row in placed if row.key == 7}) > 1
+    assert_same_rows(joined, rows.join(repeated, "key", how).select(*joined.columns))

@@ -73,8 +73,19 @@ class Lookup:
             joined = rows.join(self.table, self.key, how)
         else:
             joined = self._join_split(rows, how)
-        own = rows.columns
-        return joined.select(*own, *(name for name in joined.columns if name not in own))
+        return _own_columns_first(joined, rows)
+
+    def join_counted(self, rows: DataFrame, count: str, how: str = "left") -> DataFrame:
+        """A `join` to a table that lists every repeated key of `rows`, with its `count` there.
+
+        The table itself then tells which keys are hot, so `rows` is read once at any size.
+        """
+        if self.is_small:
+            joined = rows.join(F.broadcast(self.table), self.key, how)
+        else:
+            hot_keys = _hot_among(self.table, self.key, count)
+            joined = _join_with_salts(rows, self.table, self.key, how, hot_keys)
+        return _own_columns_first(joined, rows)
 
     def join_chained(self, rows: DataFrame) -> DataFrame:
         """A left `join` of rows that come out of other lookups.
@@ -96,19 +107,12 @@ class Lookup:
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join `rows` to a table that grows with them, by the same shuffle at every size.
 
-    The rows of a hot key are spread over many tasks, and the table's entries for it are copied to
-    each. A sample is enough to tell which keys are hot, as that has no bearing on the result.
+    The rows of a hot key are spread over as many tasks as their number calls for, and the table's
+    entries for it are copied to each. A sample is enough to tell which keys are hot, as that has no
+    bearing on the result.
     """
-    hot_keys = F.broadcast(find_hot_keys(rows.sample(_SAMPLED_SHARE, seed=0), key))
-    salts = F.when(F.col("_hot_key").isNull(), 1).otherwise(shuffle_tasks(rows.sparkSession))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot_keys, F.struct(*key) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key")
-
-    spread = salted(rows, F.spark_partition_id() % salts)
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+    hot_keys = find_hot_keys(rows.sample(_SAMPLED_SHARE, seed=0), key)
+    return _join_with_salts(rows, table, key, how, hot_keys)
 
 
 def rows_matching(
@@ -123,11 +127,36 @@ def rows_matching(
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each hot key as the struct `_hot_key`. By definition there are at most four per task."""
-    counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    share = _HOT_TASK_SHARE / shuffle_tasks(rows.sparkSession)
-    hot = counts.where(F.col("_rows") > counts.agg(F.sum("_rows") * share).scalar())
-    return freeze(hot.select(F.struct(*key).alias("_hot_key")))
+    """Each hot key as the struct `_hot_key`, with the number of `_salts` that would cool it.
+
+    By definition there are at most four such keys, with eight salts in all, per shuffle task.
+    """
+    return _hot_among(rows.groupBy(*key).agg(F.count("*").alias("_rows")), key, "_rows")
+
+
+def _hot_among(counts: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    share = _HOT_TASK_SHARE / shuffle_tasks(counts.sparkSession)
+    salts = F.ceil(F.col(count) / counts.agg(F.sum(count) * share).scalar())
+    keys = counts.select(F.struct(*key).alias("_hot_key"), salts.cast("int").alias("_salts"))
+    return freeze(keys.where(F.col("_salts") > 1))
+
+
+def _join_with_salts(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, hot_keys: DataFrame
+) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), F.struct(*key) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop(*hot_keys.columns)
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(rows, F.spark_partition_id() % salts)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def _own_columns_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
+    own = rows.columns
+    return joined.select(*own, *(name for name in joined.columns if name not in own))
 
 
 def _total_bytes(fields: T.StructType) -> Column:

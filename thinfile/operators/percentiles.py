@@ -27,7 +27,7 @@ def with_percentiles(
     tasks = shuffle_tasks(rows.sparkSession)
     steps = [step / tasks for step in range(1, tasks + 1)]
     edges = rows.approxQuantile(list(percentiles), steps, 0.25 / tasks)
-    hot_keys = F.broadcast(find_hot_keys(rows, by).toDF("_hot_group"))
+    hot_keys = F.broadcast(find_hot_keys(rows, by).select(F.col("_hot_key").alias("_hot_group")))
     is_hot = F.col("_hot_group").isNotNull()
     bands = {
         f"_{name}_band": F.when(is_hot, _band(name, own)) for name, own in zip(percentiles, edges)
