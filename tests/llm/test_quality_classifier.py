@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tests.building import settings
 from tests.llm.corpora import (
     ODD_DOCS,
     Doc,
@@ -16,7 +18,12 @@ from tests.llm.corpora import (
     words,
 )
 from thinfile.llm.corpus import KEY, document_key
-from thinfile.llm.kneser_ney import FALLBACK_DISCOUNTS, perplexities, train_kneser_ney
+from thinfile.llm.kneser_ney import (
+    FALLBACK_DISCOUNTS,
+    perplexities,
+    request_blocks,
+    train_kneser_ney,
+)
 from thinfile.llm.quality_classifier import (
     classify_quality,
     drop_rejected,
@@ -88,6 +95,14 @@ def test_sharded_perplexities_match_the_textbook_model(spark, order, grams_per_s
         assert row.perplexity == pytest.approx(plain.perplexity(row.text), rel=1e-9)
 
 
+def test_a_task_keeps_one_lane_however_its_rows_are_batched(spark):
+    docs = frame(spark, [Doc(n, prose(n)) for n in range(30)])
+    model = train_kneser_ney(docs)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        lanes = request_blocks(docs, model, lanes=2).select(F.spark_partition_id(), "lane")
+        assert sorted(lanes.distinct().collect()) == [(0, 0), (1, 1), (2, 0)]
+
+
 def test_junk_goes_and_each_language_keeps_its_prose(spark, rough_cluster):
     easy = [Doc(n, prose(n)) for n in range(150)]
     hard = [Doc(n, prose(n, stem="mot", kinds=900), None) for n in range(150, 300)]

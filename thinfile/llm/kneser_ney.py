@@ -129,7 +129,7 @@ def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
     """The `perplexity` of each distinct document by its `KEY`, over all its words and its end.
 
     Each shard is copied to as many lanes as it takes to fill the session's shuffle tasks. A task is
-    one lane of one shard, and the blocks that ask for a shard take turns among its lanes.
+    one lane of one shard, and the partitions of `docs` are dealt over the lanes.
     """
     shards = max(int(model.shard_of_anchor.max()) + 1, 1)
     lanes = max(shuffle_tasks(docs.sparkSession) // shards, 1)
@@ -151,7 +151,7 @@ def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
             yield pa.record_batch([*documents, counts, sums], [*KEY, "tokens", "sum"])
 
     blocks = _count_blocks(model, lanes).unionByName(
-        _request_blocks(docs, model, lanes), allowMissingColumns=True
+        request_blocks(docs, model, lanes), allowMissingColumns=True
     )
     met = blocks.repartitionById(shards * lanes, F.col("shard") * lanes + F.col("lane"))
     counts_first = met.sortWithinPartitions(F.col("documents").isNotNull())
@@ -159,6 +159,41 @@ def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
     return sums.groupBy(*KEY).agg(F.pow(10.0, -F.sum("sum") / F.sum("tokens")).alias("perplexity"))
 
 
+def request_blocks(docs: DataFrame, model: KneserNey, lanes: int) -> DataFrame:
+    """A block for each chunk of texts and shard: its n-grams, and their `counts` by document.
+
+    Resident n-grams are scored on the spot, so their block has `sums` instead.
+    """
+    vocabulary, smoothing, shard_of = model.vocabulary, model.smoothing, model.shard_of_anchor
+    resident = model.counts.where(F.col("shard") == _RESIDENT).select("gram", "count").toArrow()
+    resident_counts = [_deflate(column.to_numpy()) for column in resident.sort_by("gram").columns]
+
+    def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
+        # A task that is run again may get its rows in another order. They must keep their lane, or
+        # lanes that have already finished would miss some documents and count others twice.
+        lane, at_hand = TaskContext.get().partitionId() % lanes, None
+        for chunk in text_chunks(batches):
+            at_hand = at_hand or Shard(*map(_inflate, resident_counts), smoothing)
+            grams, owners = _grams(chunk, vocabulary, max(smoothing.discounts))
+            keys = np.stack([chunk[name].to_numpy() for name in KEY])
+            shards = shard_of[grams >> ID_BITS & ID_MASK]
+            for shard in pd.unique(shards):
+                asked, sums = grams[shards == shard], np.empty(0)
+                documents, counts = np.unique(owners[shards == shard], return_counts=True)
+                if shard == _RESIDENT:
+                    sums = np.add.reduceat(at_hand.log_probabilities(asked), starts_of(counts))
+                    asked = asked[:0]
+                request = {
+                    "lane": pa.array([lane], pa.int32()),
+                    "documents": [_deflate(keys[:, documents])],
+                    "sums": [sums.tobytes()],
+                }
+                yield pa.record_batch(_block(shard, asked, counts) | request)
+
+    schema = f"{_BLOCK_SCHEMA}, lane int, documents binary, sums binary"
+    return keyed_texts(docs).mapInArrow(ask, schema)
+
+
 def estimate_discounts(tallies: np.ndarray) -> np.ndarray:
     """The discounts of counts 0 to 3, where `tallies[c]` n-grams have count c, for c up to 4."""
     discounts = np.array(FALLBACK_DISCOUNTS)
@@ -220,39 +255,6 @@ def _count_blocks(model: KneserNey, lanes: int) -> DataFrame:
     return blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
 
 
-def _request_blocks(docs: DataFrame, model: KneserNey, lanes: int) -> DataFrame:
-    """A block for each chunk of texts and shard: its n-grams, and their `counts` by document.
-
-    Resident n-grams are scored on the spot, so their block has `sums` instead.
-    """
-    vocabulary, smoothing, shard_of = model.vocabulary, model.smoothing, model.shard_of_anchor
-    resident = model.counts.where(F.col("shard") == _RESIDENT).select("gram", "count").toArrow()
-    resident_counts = [_deflate(column.to_numpy()) for column in resident.sort_by("gram").columns]
-
-    def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
-        at_hand = None
-        for turn, chunk in enumerate(text_chunks(batches), TaskContext.get().partitionId()):
-            at_hand = at_hand or Shard(*map(_inflate, resident_counts), smoothing)
-            grams, owners = _grams(chunk, vocabulary, max(smoothing.discounts))
-            keys = np.stack([chunk[name].to_numpy() for name in KEY])
-            shards = shard_of[grams >> ID_BITS & ID_MASK]
-            for shard in pd.unique(shards):
-                asked, sums = grams[shards == shard], np.empty(0)
-                documents, counts = np.unique(owners[shards == shard], return_counts=True)
-                if shard == _RESIDENT:
-                    sums = np.add.reduceat(at_hand.log_probabilities(asked), starts_of(counts))
-                    asked = asked[:0]
-                request = {
-                    "lane": pa.array([turn % lanes], pa.int32()),
-                    "documents": [_deflate(keys[:, documents])],
-                    "sums": [sums.tobytes()],
-                }
-                yield pa.record_batch(_block(shard, asked, counts) | request)
-
-    schema = f"{_BLOCK_SCHEMA}, lane int, documents binary, sums binary"
-    return keyed_texts(docs).mapInArrow(ask, schema)
-
-
 def _block(shard: int, grams: np.ndarray, counts: np.ndarray) -> dict:
     shards = pa.array([shard], pa.int32())
     return {"shard": shards, "grams": [_deflate(grams)], "counts": [_deflate(counts)]}
