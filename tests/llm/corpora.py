@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,17 @@ def frame(spark: SparkSession, docs: Iterable[Doc]) -> DataFrame:
     return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING))
 
 
+def counting_reads(docs: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same documents, and a count of how often a text of theirs is read."""
+    reads = docs.sparkSession.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    return docs.withColumn("text", F.udf(read).asNondeterministic()("text")), reads
+
+
 def tally(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*columns).collect()))
 

@@ -10,6 +10,7 @@ from tests.llm.corpora import (
     assert_extras_survive,
     assert_runs_no_python,
     babble,
+    counting_reads,
     frame,
     lower,
     tally,
@@ -35,6 +36,12 @@ def test_groups_match_brute_force_with_a_third_of_the_rows_equal(spark, rough_cl
     assert_runs_no_python(marked)
 
 
+def test_texts_are_read_three_times_even_if_nothing_can_be_broadcast(spark, rough_cluster):
+    docs, reads = counting_reads(frame(spark, [Doc(n, babble(n % 3 and n)) for n in range(90)]))
+    assert sum(row.kept for row in mark_exact_copies(docs).collect()) == 61
+    assert reads.value == 3 * 90
+
+
 def test_equal_digests_never_merge_different_texts(spark):
     texts = spark.range(0, 12, 1, 4).selectExpr("id AS doc_id", "0 AS digest", "id % 3 AS content")
     winners = tally(combine_copies(texts, salts=2), "content", "keep_id", "group_size")

@@ -22,7 +22,7 @@ def mark_exact_copies(docs: DataFrame, *, salts: int = 256) -> DataFrame:
     groups = winners.select(_sha256(F.col("content")).alias("text_sha256"), "keep_id", "group_size")
     marked = (
         Lookup(groups, ["text_sha256"])
-        .join(hashed)
+        .join_counted(hashed, "group_size")
         .withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
         .withColumn("group_size", F.coalesce("group_size", F.lit(1)))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
@@ -59,8 +59,8 @@ def _possible_copies(docs: DataFrame) -> DataFrame:
     # Full lower-casing is much faster than that of A to Z, and never separates equal texts.
     digest = F.xxhash64(F.lower(whole_text())).alias("digest")
     digested = docs.select("doc_id", whole_text(), digest)
-    repeated = digested.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    candidates = Lookup(repeated, ["digest"]).join(digested, "left_semi")
+    repeated = digested.groupBy("digest").count().where(F.col("count") > 1)
+    candidates = Lookup(repeated, ["digest"]).join_counted(digested, "count", "left_semi")
     return candidates.select("doc_id", "digest", ascii_lower(F.col("text")).alias("content"))
 
 
