@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thinfile.operators.lookup import Lookup
+from thinfile.operators.lookup import Lookup, find_hot_keys
 from thinfile.sources.tables import spread_if_small, table_location
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -62,7 +62,17 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def attach(docs: DataFrame, facts: Lookup, how: str = "left") -> DataFrame:
     """Pair each row of `docs`, packed into the struct `row`, with the facts that have its `KEY`."""
     packed = docs.select(*document_key(), F.struct("*").alias("row"))
-    return facts.join(packed, how)
+    return join_by_document(packed, facts, how)
+
+
+def join_by_document(rows: DataFrame, facts: Lookup, how: str) -> DataFrame:
+    """Join rows that carry their texts to facts about documents, by `KEY`.
+
+    A document can be hot only if its id is. Ids are cheap to scan, so unless one is hot, the texts
+    are read just once even where the facts are too many to broadcast.
+    """
+    is_even = facts.is_small or find_hot_keys(rows, ["id_key"]).isEmpty()
+    return facts.join(rows, how, unique=is_even)
 
 
 def unpack(rows: DataFrame, *added: str) -> DataFrame:

@@ -21,7 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.llm.batches import Batches, as_bytes, ranges, text_chunks
-from thinfile.llm.corpus import KEY, KEY_SCHEMA, WORD, attach, keyed_texts, read_corpus, unpack
+from thinfile.llm.corpus import (
+    KEY,
+    KEY_SCHEMA,
+    WORD,
+    attach,
+    join_by_document,
+    keyed_texts,
+    read_corpus,
+    unpack,
+)
 from thinfile.llm.neighbourhoods import HashedLines, within_edits
 from thinfile.operators.lookup import Lookup, salted_join
 from thinfile.operators.pinning import pin
@@ -104,7 +113,7 @@ def _sharing_a_segment(lines: DataFrame) -> DataFrame:
 
 def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The `text` of the line at each `place`."""
-    found = _by_document(places).join(keyed_texts(docs), "inner")
+    found = join_by_document(keyed_texts(docs), _by_document(places), "inner")
     split = pin(found.select(*KEY, "line_nos", F.split("text", "\n").alias("lines")), "lines")
 
     def line_at(number: Column) -> Column:
