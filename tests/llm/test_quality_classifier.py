@@ -78,6 +78,11 @@ class PlainKneserNey:
         )
         return math.exp(-sum(logs) / grams.total())
 
+    def novelty(self, text):
+        grams = self.grams(text)
+        known = [gram for gram in grams if gram[-1] in self.followers[gram[:-1]]]
+        return 1 - sum(gram[-1] != "<rare>" for gram in known) / len(grams)
+
 
 @pytest.mark.parametrize("order, grams_per_shard", [(2, 10_000), (3, 1200), (4, 300)])
 def test_sharded_perplexities_match_the_textbook_model(spark, order, grams_per_shard):
@@ -93,6 +98,7 @@ def test_sharded_perplexities_match_the_textbook_model(spark, order, grams_per_s
     assert len(rows) == docs.count()
     for row in rows:
         assert row.perplexity == pytest.approx(plain.perplexity(row.text), rel=1e-9)
+        assert row.novelty == pytest.approx(plain.novelty(row.text))
 
 
 def test_a_task_keeps_one_lane_however_its_rows_are_batched(spark):
@@ -127,10 +133,29 @@ def test_junk_goes_and_each_language_keeps_its_prose(spark, rough_cluster):
 def test_a_cutoff_is_a_quantile_of_the_held_out_or_else_of_all(spark):
     scored = [("a", float(n), n <= 20) for n in range(1, 101)] + [("b", 7.0, False)] * 3
     rows = small_frame(spark, scored, "language string, perplexity double, is_held_out boolean")
+    rows = rows.withColumn("novelty", F.lit(1.0))
     cutoffs = dict(language_cutoffs(rows, quantile=0.9, margin=2.0).collect())
     assert cutoffs == pytest.approx({"a": 36, "b": 14}, rel=0.003)
 
 
+def test_a_few_easy_held_out_documents_do_not_reject_their_language(spark):
+    columns = "'a' AS language", "id * 1D AS perplexity", "1D AS novelty", "id <= 3 AS is_held_out"
+    cutoffs = language_cutoffs(spark.range(1, 101).selectExpr(*columns), quantile=0.9, margin=2.0)
+    assert cutoffs.first().cutoff == pytest.approx(100, rel=0.003)
+
+
+def test_large_families_of_copies_do_not_cost_a_language_its_other_prose(spark):
+    def text(seed):
+        return prose(seed, 100, kinds=900)
+
+    docs = [Doc(n, text(n), ("exact", "near")[n % 2]) for n in range(40)]
+    docs += [Doc(n, text(100), "exact") for n in range(100, 700)]
+    docs += [Doc(n, f"{text(700)} copy{n}", "near") for n in range(700, 1300)]
+    docs += [Doc(2000, babble(2000), "exact"), Doc(2001, babble(2001), "near")]
+    verdicts = classify_quality(frame(spark, docs), spark.range(1300).toDF("doc_id"))
+    assert sorted(row.doc_id for row in verdicts.collect() if not row.kept) == [2000, 2001]
+
+
 def test_conflicting_labels_are_not_trusted(spark):
     labels = [(1, 1, 0), (1, 1, 0), (2, 1, 0), (2, 0, 0), (3, 1, 1), (4, None, 0), (5, 1, None)]
     rows = small_frame(spark, labels, "doc_id bigint, quality int, toxic int")

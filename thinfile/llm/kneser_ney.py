@@ -85,15 +85,21 @@ class Shard:
             owners, grams = pd.factorize(grams & _suffix_mask(order - 1))
             counts = np.bincount(owners)
 
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The log10 probability of each n-gram's last word given the others."""
+    def measure(self, grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Two sums over each run of n-grams: their log10 probabilities, and how many are new.
+
+        An n-gram is new if training did not have it, or if its last word is not in the vocabulary.
+        """
         tokens = grams & ID_MASK
         chances = self._smoothing.unigrams[tokens]
         for order, (known, shares, contexts, backoffs) in sorted(self._levels.items()):
             suffixes = grams & _suffix_mask(order)
             lower = backoffs[contexts.get_indexer(suffixes >> ID_BITS)] * chances
-            chances = shares[known.get_indexer(suffixes)] + lower
-        return np.log10(chances) + (tokens == RARE) * self._smoothing.spelling
+            places = known.get_indexer(suffixes)
+            chances = shares[places] + lower
+        logs = np.log10(chances) + (tokens == RARE) * self._smoothing.spelling
+        is_new = (places < 0) | (tokens == RARE)
+        return np.add.reduceat([logs, is_new], starts_of(lengths), axis=1)
 
 
 def train_kneser_ney(
@@ -128,6 +134,9 @@ def train_kneser_ney(
 def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
     """The `perplexity` of each distinct document by its `KEY`, over all its words and its end.
 
+    `novelty` is the share of its n-grams that are new to the model, which is near 0 for a near copy
+    of training text.
+
     Each shard is copied to as many lanes as it takes to fill the session's shuffle tasks. A task is
     one lane of one shard, and the partitions of `docs` are dealt over the lanes.
     """
@@ -144,19 +153,22 @@ def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
                 continue
             if len(grams):
                 shard = shard or Shard(*np.hstack(stored), smoothing)
-                sums = np.add.reduceat(shard.log_probabilities(grams), starts_of(counts))
+                sums = shard.measure(grams, counts)
             else:
-                sums = np.frombuffer(block["sums"])
+                sums = np.frombuffer(block["sums"]).reshape(2, -1)
             documents = _inflate(block["documents"]).reshape(len(KEY), -1)
-            yield pa.record_batch([*documents, counts, sums], [*KEY, "tokens", "sum"])
+            yield pa.record_batch([*documents, counts, *sums], [*KEY, "tokens", "logs", "new"])
 
     blocks = _count_blocks(model, lanes).unionByName(
         request_blocks(docs, model, lanes), allowMissingColumns=True
     )
     met = blocks.repartitionById(shards * lanes, F.col("shard") * lanes + F.col("lane"))
     counts_first = met.sortWithinPartitions(F.col("documents").isNotNull())
-    sums = counts_first.mapInArrow(join, f"{KEY_SCHEMA}, tokens bigint, sum double")
-    return sums.groupBy(*KEY).agg(F.pow(10.0, -F.sum("sum") / F.sum("tokens")).alias("perplexity"))
+    sums = counts_first.mapInArrow(join, f"{KEY_SCHEMA}, tokens bigint, logs double, new double")
+    return sums.groupBy(*KEY).agg(
+        F.pow(10.0, -F.sum("logs") / F.sum("tokens")).alias("perplexity"),
+        (F.sum("new") / F.sum("tokens")).alias("novelty"),
+    )
 
 
 def request_blocks(docs: DataFrame, model: KneserNey, lanes: int) -> DataFrame:
@@ -181,8 +193,7 @@ def request_blocks(docs: DataFrame, model: KneserNey, lanes: int) -> DataFrame:
                 asked, sums = grams[shards == shard], np.empty(0)
                 documents, counts = np.unique(owners[shards == shard], return_counts=True)
                 if shard == _RESIDENT:
-                    sums = np.add.reduceat(at_hand.log_probabilities(asked), starts_of(counts))
-                    asked = asked[:0]
+                    sums, asked = at_hand.measure(asked, counts), asked[:0]
                 request = {
                     "lane": pa.array([lane], pa.int32()),
                     "documents": [_deflate(keys[:, documents])],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.llm.corpus import KEY, WORD, attach, document_key, read_corpus, unpack, whole_text
@@ -13,6 +13,12 @@ from thinfile.workspace import freeze
 # Perplexities are ranked in steps of about a quarter of a percent.
 _BINS_PER_DECADE = 1000
 
+# A text with a smaller share of new n-grams is taken for a near copy of training text.
+_LEAST_NOVELTY = 0.2
+
+# The quantile of fewer held-out documents may well lie below most of a language's prose.
+_FEWEST_HELD_OUT = 20
+
 
 def classify_quality(
     docs: DataFrame,
@@ -28,7 +34,8 @@ def classify_quality(
     `trusted` lists the `doc_id` of documents known to be good. Half of them by hash, and at most
     `training_documents`, train a Kneser-Ney model, which then scores every whole text. A language's
     cutoff is `margin` times the `quantile` of the perplexities of all its other trusted documents,
-    or of all its documents if it has no such ones. Null is a language like any other.
+    or of all its documents if it has no such ones. Copies of training text cannot pull it down, as
+    `language_cutoffs` explains. Null is a language like any other.
 
     A text is kept if it has a word and does not exceed the cutoff, so ties stay and null or empty
     texts go. Rows that agree in id, text and language are one document. Without any trusted
@@ -37,20 +44,21 @@ def classify_quality(
     """
     if not 0 < quantile <= 1:
         raise ValueError("quantile must be above 0 and at most 1")
-    trusted_ids = _flagged(trusted, "trusted")
+    trusted_ids = _flagged(trusted.select("doc_id"), "trusted")
     present = trusted_ids.join(docs.select("doc_id"), "left_semi").distinct()
     draw = F.xxhash64("doc_id")
     sample = present.where(draw % 2 == 0).orderBy(draw).limit(training_documents)
-    training_ids = _flagged(sample, "trained")
-    texts = training_ids.join(docs.select("doc_id", whole_text()), "left_semi")
+    texts = Lookup(sample, ["doc_id"]).join(docs.select("doc_id", whole_text()), "left_semi")
     training = freeze(texts.select("text").distinct())
     scores = perplexities(docs, train_kneser_ney(training, order=order))
 
     # As a join key, a struct matches nulls inside it.
-    language, has_word = F.struct("lang").alias("language"), whole_text().rlike(WORD)
-    documents = docs.select(*document_key(), "doc_id", language, has_word.alias("has_word"))
+    language = F.struct("lang").alias("language")
+    has_word = whole_text().rlike(WORD).alias("has_word")
+    text_hash = F.xxhash64(whole_text()).alias("text_hash")
+    documents = docs.select(*document_key(), "doc_id", language, has_word, text_hash)
     scored = freeze(documents.distinct().join(scores, list(KEY)))
-    marked = training_ids.join(trusted_ids.join(scored))
+    marked = _flagged(training.select(text_hash), "trained").join(trusted_ids.join(scored))
     is_held_out = F.col("trusted").isNotNull() & F.col("trained").isNull()
     cutoffs = language_cutoffs(marked.withColumn("is_held_out", is_held_out), quantile, margin)
     kept = F.col("has_word") & (F.col("perplexity") <= F.col("cutoff"))
@@ -65,12 +73,25 @@ def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def language_cutoffs(scored: DataFrame, quantile: float, margin: float) -> DataFrame:
-    """Each `language`'s `cutoff`, from rows with a `perplexity` and the flag `is_held_out`.
+    """Each `language`'s `cutoff`, from rows with `perplexity`, `novelty` and the flag `is_held_out`.
+
+    The model knows near copies of its training text by heart, so a large family of them would set
+    a cutoff that no other text meets. The held-out quantile is therefore also taken without them,
+    and the higher one counts. With under 20 held-out documents, it is at least the median of all.
 
-    Every task counts its rows in fine bins, and only those counts meet to give the quantile.
+    Every task counts its rows in fine bins, and only those counts meet to give the quantiles.
     """
-    of_all = f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY bin)"
-    chosen = F.expr(f"coalesce({of_all} FILTER (WHERE is_held_out), {of_all})")
+
+    def bin_at(share: float, among: str = "true") -> Column:
+        ranked = f"percentile_disc({share}) WITHIN GROUP (ORDER BY bin)"
+        return F.expr(f"{ranked} FILTER (WHERE {among})")
+
+    held_out = F.count_if("is_held_out")
+    chosen = F.greatest(
+        bin_at(quantile, "is_held_out"),
+        bin_at(quantile, f"is_held_out AND novelty >= {_LEAST_NOVELTY}"),
+        F.when(held_out == 0, bin_at(quantile)).when(held_out < _FEWEST_HELD_OUT, bin_at(0.5)),
+    )
     return (
         scored.withColumn("bin", F.ceil(F.log10("perplexity") * _BINS_PER_DECADE))
         .groupBy("language")
@@ -92,5 +113,5 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(read_corpus(spark, data_dir), trusted).drop(*KEY)
 
 
-def _flagged(ids: DataFrame, flag: str) -> Lookup:
-    return Lookup(ids.select("doc_id", F.lit(True).alias(flag)).distinct(), ["doc_id"])
+def _flagged(keys: DataFrame, flag: str) -> Lookup:
+    return Lookup(keys.distinct().withColumn(flag, F.lit(True)), keys.columns)
