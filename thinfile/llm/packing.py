@@ -128,6 +128,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def training_sequences(docs: DataFrame, fit: VectorBestFit = VectorBestFit()) -> DataFrame:
+    """Tokenize and pack the documents into the rows that `assemble_sequences` describes."""
+    return assemble_sequences(pack_pieces(token_pieces(docs, fit.longest_piece), fit))
+
+
 def packing_manifest(docs: DataFrame, fit: VectorBestFit = VectorBestFit()) -> DataFrame:
     """Tokenize and pack the documents, keeping a checksum of each piece in place of its ids."""
     pieces = token_pieces(docs, fit.longest_piece)
