@@ -2,19 +2,26 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that
 the one before it kept. All but the last return the columns that they were given.
+
+`spark-submit corpus_pipeline.py --data <folder> --output <folder>` writes the sequences' token ids.
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.llm.corpus import quoted, read_corpus
 from thinfile.llm.line_dedup import is_emptied, remove_repeated_lines
 from thinfile.llm.mixing import Mix, tiered_weights, with_word_counts
-from thinfile.llm.packing import packing_manifest
+from thinfile.llm.packing import packing_manifest, training_sequences
 from thinfile.llm.quality_classifier import classify_quality, drop_rejected, trusted_documents
 from thinfile.llm.simhash import drop_near_duplicates
+from thinfile.llm.staging import run_stages, stage_report
 from thinfile.workspace import new_run_folder
 
 
@@ -49,6 +56,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing_manifest(docs)
 
 
+def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack as `pack_sequences` does, but give one row per sequence, with its token ids."""
+    return training_sequences(docs)
+
+
 STAGES = [
     ("quality_classifier", keep_fluent),
     ("line_dedup", drop_repeated_lines),
@@ -60,12 +72,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each one's result in the shared folder."""
-    folder = new_run_folder(spark, "corpus")
-    docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    return run_stages(spark, STAGES, sf_dir, new_run_folder(spark, "corpus"))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write a corpus as training sequences, and print each stage's table and row counts."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    options = parser.parse_args(arguments)
+    builder = SparkSession.builder.appName("corpus-pipeline")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+    stages = [*STAGES[:-1], ("training_sequences", pack_token_ids)]
+    run_stages(spark, stages, options.data, options.output)
+    print(json.dumps(stage_report(spark, options.output), indent=2))
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
@@ -80,3 +100,7 @@ def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
     if "n_chars" in columns:
         columns["n_chars"] = F.length("text").cast("bigint")
     return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
+if __name__ == "__main__":
+    main()
