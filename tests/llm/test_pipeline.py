@@ -1,10 +1,15 @@
+import json
+import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_DOCS, Doc, assert_extras_survive, babble, frame, prose, words
+from thinfile.llm.tokenizing import DEFAULT_TOKENIZER, ID_TYPE
 
 FOOTER = prose(5000, 12)
 LONG = prose(5001, 3000)
@@ -55,3 +60,20 @@ def test_the_whole_run_survives_awkward_tables(spark, tmp_path, docs):
     packed = corpus_pipeline.run(spark, write_folder(spark, tmp_path, docs))
     assert packed.isEmpty() == (not docs)
     assert {"doc_id", "sequence_id", "offset"} <= set(packed.columns)
+
+
+def test_the_command_writes_sequences_that_decode_to_the_mixed_texts(spark, tmp_path, capsys):
+    docs = [Doc(n, prose(n), source="ab"[n % 2]) for n in range(120)]
+    output = str(tmp_path / "output")
+    corpus_pipeline.main(["--data", write_folder(spark, tmp_path, docs), "--output", output])
+    report = json.loads(capsys.readouterr().out)
+    mixed, sequences = (spark.read.parquet(f"{output}/{entry['table']}") for entry in report[-2:])
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    decoded = Counter()
+    for row in sequences.collect():
+        pieces = np.split(np.frombuffer(row.ids, ID_TYPE), row.offsets[1:])
+        assert sum(map(len, pieces)) <= 2048 and all(piece[-1] == 0 for piece in pieces)
+        decoded.update(zip(row.doc_ids, (tokenizer.decode(piece[:-1]) for piece in pieces)))
+    assert decoded == Counter((row.doc_id, row.text) for row in mixed.collect())
+    assert report[0]["rows_in"] == 120 and max(decoded.values()) > 1
