@@ -62,11 +62,12 @@ def drop_near_duplicates(
     members = _members(docs, shingle_words, max_distance)
     grouped = _firsts(members, F.struct(*KEY)).join(members, "inner")
     documents = grouped.groupBy(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays")).count()
-    marked = attach(docs, Lookup(documents.where(~F.col("stays") | (F.col("count") > 1)), KEY))
+    losing_rows = Lookup(documents.where(~F.col("stays") | (F.col("count") > 1)), KEY)
     # Only rows that are repeated under one id have to meet for one of them to be picked.
+    repeated = attach(docs, losing_rows.part(F.col("stays")), "left_semi")
     picked = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    once = marked.where("stays").groupBy(*KEY).agg(picked).select("row")
-    return unpack(marked.where(F.col("stays").isNull()).select("row").union(once))
+    once = repeated.groupBy(*KEY).agg(picked).select("row")
+    return unpack(attach(docs, losing_rows, "left_anti").select("row").union(once))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
