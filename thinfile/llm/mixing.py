@@ -69,15 +69,19 @@ class Mix:
                 F.monotonically_increasing_id().alias("row_no"),
             )
         )
-        sizes = _source_sizes(numbered)
+        # A checkpoint is always read whole, so the planning passes get one without the texts.
+        narrow = freeze(numbered.drop("row"))
+        sizes = _source_sizes(narrow)
         targets = share_out(sizes, weigh(list(sizes)), budget, max_epochs)
         quotas = [round(targets[source]) for source in sizes]
         entries = zip(sizes, range(len(sizes)), sizes.values(), targets.values(), quotas)
         plan = small_frame(spark, entries, _PLAN_SCHEMA).withColumn("origin", F.struct("source"))
-        self._rows = Lookup(plan, ["origin"]).join(numbered)
+        by_source = Lookup(plan, ["origin"])
+        self._rows = by_source.join(numbered)
 
         slots = schedule(spark, [-(-quota // block_words) for quota in quotas])
-        spans = _blocks(self._rows, block_words, seed).join(slots, ["source_no", "block"])
+        blocks = _blocks(by_source.join(narrow), block_words, seed)
+        spans = blocks.join(slots, ["source_no", "block"])
         self.spans = spans.select("slot", "offset", "doc_id", "epoch", "start", "words", "row_no")
 
     def usage(self) -> DataFrame:
