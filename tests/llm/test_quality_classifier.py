@@ -101,6 +101,25 @@ def test_sharded_perplexities_match_the_textbook_model(spark, order, grams_per_s
         assert row.novelty == pytest.approx(plain.novelty(row.text))
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_every_repeated_word_is_modelled_however_many_and_long(spark, order):
+    random = np.random.default_rng(0)
+    ranks = np.concatenate([*(random.permutation(70_000) for _ in "ab"), random.zipf(1.3, 10_000)])
+    texts = [" ".join(f"word{rank}" for rank in row) for row in ranks.reshape(-1, 1000)]
+    texts.append(f"{'x' * 100} word1 {'x' * 100}")
+    training = [Doc(n, text) for n, text in enumerate(texts)]
+    model = train_kneser_ney(frame(spark, training), order=order)
+    plain = PlainKneserNey(texts, order)
+    assert len(model.vocabulary.words) == len(plain.listed) > 70_000
+
+    docs = frame(spark, [*training[:2], *training[-2:], Doc(500, babble(500, 500, kinds=90_000))])
+    rows = docs.select("text", *document_key()).join(perplexities(docs, model), list(KEY)).collect()
+    assert len(rows) == 5
+    for row in rows:
+        assert row.perplexity == pytest.approx(plain.perplexity(row.text), rel=1e-9)
+        assert row.novelty == pytest.approx(plain.novelty(row.text))
+
+
 def test_a_task_keeps_one_lane_however_its_rows_are_batched(spark):
     docs = frame(spark, [Doc(n, prose(n)) for n in range(30)])
     model = train_kneser_ney(docs)

@@ -1,8 +1,9 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1999) in sharded counts.
 
-An n-gram is one 64-bit key of 16-bit token ids, the predicted token lowest. Above the unigrams, all
-counts behind a token's probability share the token just before it, its *anchor*. The counts are
-therefore sharded by anchor, and a single join brings an n-gram to everything that it needs.
+An n-gram is a column of token ids: the predicted token in row 0, and the k-th before it in row k.
+Above the unigrams, all counts behind a token's probability share the token just before it, its
+*anchor*. The counts are therefore sharded by anchor, and a single join brings an n-gram to
+everything that it needs.
 
 Frequent anchors would overload their shards. Their counts, up to a fixed number, go to every task
 instead. All other n-grams travel to their shard in compressed blocks and come back as one sum per
@@ -24,19 +25,9 @@ from pyspark.sql import functions as F
 
 from thinfile.llm.batches import Batches, starts_of, text_chunks
 from thinfile.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, whole_text
-from thinfile.llm.vocabulary import (
-    FIRST_WORD,
-    RARE,
-    Vocabulary,
-    count_words,
-    lower_words,
-    token_windows,
-)
+from thinfile.llm.vocabulary import RARE, Vocabulary, count_words, lower_words, token_windows
 from thinfile.workspace import freeze, shuffle_tasks
 
-ID_BITS = 16
-ID_MASK = 2**ID_BITS - 1
-
 # The discounts of counts 1, 2 and 3 or more where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -56,10 +47,15 @@ class Smoothing:
     unigrams: np.ndarray
     spelling: float
 
+    @property
+    def order(self) -> int:
+        """The number of tokens in the longest n-grams."""
+        return max(self.discounts)
+
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model. `counts` has the `gram`, `count` and `shard` of every top-order n-gram."""
+    """A trained model. `counts` has the token ids, `count` and `shard` of each top-order n-gram."""
 
     vocabulary: Vocabulary
     smoothing: Smoothing
@@ -68,62 +64,82 @@ class KneserNey:
 
 
 class Shard:
-    """The model for some anchors, derived from the top-order counts that have those anchors."""
+    """The model for some anchors, derived from the top-order counts that have those anchors.
+
+    Contexts are numbered order by order. A key pairs such a number with just one more token, so it
+    is exact in 64 bits whatever the order and the size of the vocabulary.
+    """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> None:
         self._smoothing = smoothing
-        self._levels = {}
-        for order in range(max(smoothing.discounts), 1, -1):
-            owners, contexts = pd.factorize(grams >> ID_BITS)
+        numbered, owners = [], 0
+        for earlier in grams[1:]:
+            owners, contexts = pd.factorize(self._keys(owners, earlier))
+            numbered.append((owners, contexts))
+
+        self._levels, distinct = {}, np.arange(len(counts))
+        for order in range(smoothing.order, 1, -1):
+            owners, contexts = numbered.pop()
+            places, known = pd.factorize(self._keys(owners[distinct], grams[0, distinct]))
+            if order < smoothing.order:
+                # Here an n-gram counts once for each different token that precedes it.
+                counts, examples = np.bincount(places), np.empty(len(known), np.int64)
+                examples[places] = distinct
+                distinct = examples
+            owners = owners[distinct]
             discounts = smoothing.discounts[order][np.minimum(counts, 3)]
             totals = np.bincount(owners, counts)
             # The appended values serve the keys that are not found, whose position is -1.
             shares = np.append((counts - discounts) / totals[owners], 0.0)
             backoffs = np.append(np.bincount(owners, discounts) / totals, 1.0)
-            self._levels[order] = pd.Index(grams), shares, pd.Index(contexts), backoffs
-            # One order down, an n-gram counts once for each different token that precedes it.
-            owners, grams = pd.factorize(grams & _suffix_mask(order - 1))
-            counts = np.bincount(owners)
+            self._levels[order] = pd.Index(known), shares, pd.Index(contexts), backoffs
 
     def measure(self, grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Two sums over each run of n-grams: their log10 probabilities, and how many are new.
 
         An n-gram is new if training did not have it, or if its last word is not in the vocabulary.
         """
-        tokens = grams & ID_MASK
+        tokens, owners = grams[0], 0
         chances = self._smoothing.unigrams[tokens]
         for order, (known, shares, contexts, backoffs) in sorted(self._levels.items()):
-            suffixes = grams & _suffix_mask(order)
-            lower = backoffs[contexts.get_indexer(suffixes >> ID_BITS)] * chances
-            places = known.get_indexer(suffixes)
-            chances = shares[places] + lower
+            owners = contexts.get_indexer(self._keys(owners, grams[order - 1]))
+            places = known.get_indexer(self._keys(owners, tokens))
+            chances = shares[places] + backoffs[owners] * chances
         logs = np.log10(chances) + (tokens == RARE) * self._smoothing.spelling
         is_new = (places < 0) | (tokens == RARE)
         return np.add.reduceat([logs, is_new], starts_of(lengths), axis=1)
 
+    def _keys(self, contexts: np.ndarray | int, tokens: np.ndarray) -> np.ndarray:
+        """One key for each pair. That of an unknown context, -1, is negative and so never found."""
+        return contexts * len(self._smoothing.unigrams) + tokens
+
 
 def train_kneser_ney(
     docs: DataFrame, *, order: int = 3, grams_per_shard: int = 2**20, hot_share: float = 1e-3
 ) -> KneserNey:
     """Count the n-grams of all rows' whole texts, with A to Z lower-cased; null is empty.
 
-    The vocabulary has up to 65,534 of the words that occur twice. Anchors with more than
-    `hot_share` of the tokens are resident, as far as their n-grams fit one shard.
+    The vocabulary has every word that occurs at least twice; words seen once teach the model where
+    to expect unseen ones. Anchors with more than `hot_share` of the tokens are resident, as far as
+    their n-grams fit one shard.
     """
-    if not 2 <= order <= 64 // ID_BITS:
-        raise ValueError(f"order must be from 2 to {64 // ID_BITS}")
+    if order < 2:
+        raise ValueError("order must be at least 2")
     words = freeze(count_words(docs))
-    vocabulary = Vocabulary.most_frequent(words, 2**ID_BITS - FIRST_WORD)
+    vocabulary = Vocabulary.of(words.where(F.col("count") > 1))
     spelling = -np.log10(words.count() - len(vocabulary.words) + 1)
+    names = _token_columns(order)
 
     def count_grams(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            grams, counts = np.unique(_grams(chunk, vocabulary, order)[0], return_counts=True)
-            yield pa.record_batch({"gram": grams, "count": counts})
-
-    partial = docs.select(whole_text()).mapInArrow(count_grams, "gram bigint, count bigint")
-    counts = freeze(partial.groupBy("gram").agg(F.sum("count").alias("count")))
-    anchored = counts.withColumn("anchor", F.shiftright("gram", ID_BITS).bitwiseAND(ID_MASK))
+            grams = pa.table(list(_grams(chunk, vocabulary, order)[0]), names)
+            counted = grams.group_by(names, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.select([*names, "count_all"]).to_batches()
+
+    schema = ", ".join(f"{name} bigint" for name in (*names, "count_all"))
+    partial = docs.select(whole_text()).mapInArrow(count_grams, schema)
+    counts = freeze(partial.groupBy(*names).agg(F.sum("count_all").alias("count")))
+    anchored = counts.withColumn("anchor", F.col(names[1]))
     shards = _assign_shards(anchored, len(vocabulary), grams_per_shard, hot_share)
     by_anchor = pa.table({"anchor": np.arange(len(shards)), "shard": shards})
     sharded = anchored.join(F.broadcast(docs.sparkSession.createDataFrame(by_anchor)), "anchor")
@@ -145,14 +161,15 @@ def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
     smoothing = model.smoothing
 
     def join(batches: Batches) -> Iterator[pa.RecordBatch]:
-        stored, shard = [np.empty((2, 0), np.int64)], None
+        stored, shard = [np.empty((smoothing.order + 1, 0), np.int64)], None
         for block in (row for batch in batches for row in _rows(batch)):
-            grams, counts = _inflate(block["grams"]), _inflate(block["counts"])
+            grams = _inflate(block["grams"]).reshape(smoothing.order, -1)
+            counts = _inflate(block["counts"])
             if block["documents"] is None:
-                stored.append(np.stack([grams, counts]))
+                stored.append(np.vstack([grams, counts]))
                 continue
-            if len(grams):
-                shard = shard or Shard(*np.hstack(stored), smoothing)
+            if grams.size:
+                shard = shard or _shard(np.hstack(stored), smoothing)
                 sums = shard.measure(grams, counts)
             else:
                 sums = np.frombuffer(block["sums"]).reshape(2, -1)
@@ -177,23 +194,25 @@ def request_blocks(docs: DataFrame, model: KneserNey, lanes: int) -> DataFrame:
     Resident n-grams are scored on the spot, so their block has `sums` instead.
     """
     vocabulary, smoothing, shard_of = model.vocabulary, model.smoothing, model.shard_of_anchor
-    resident = model.counts.where(F.col("shard") == _RESIDENT).select("gram", "count").toArrow()
-    resident_counts = [_deflate(column.to_numpy()) for column in resident.sort_by("gram").columns]
+    names = _token_columns(smoothing.order)
+    resident = model.counts.where(F.col("shard") == _RESIDENT).select(*names, "count").toArrow()
+    resident = resident.sort_by([(name, "ascending") for name in reversed(names)])
+    resident_counts = [_deflate(column.to_numpy()) for column in resident.columns]
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
         # A task that is run again may get its rows in another order. They must keep their lane, or
         # lanes that have already finished would miss some documents and count others twice.
         lane, at_hand = TaskContext.get().partitionId() % lanes, None
         for chunk in text_chunks(batches):
-            at_hand = at_hand or Shard(*map(_inflate, resident_counts), smoothing)
-            grams, owners = _grams(chunk, vocabulary, max(smoothing.discounts))
+            at_hand = at_hand or _shard(np.stack([*map(_inflate, resident_counts)]), smoothing)
+            grams, owners = _grams(chunk, vocabulary, smoothing.order)
             keys = np.stack([chunk[name].to_numpy() for name in KEY])
-            shards = shard_of[grams >> ID_BITS & ID_MASK]
+            shards = shard_of[grams[1]]
             for shard in pd.unique(shards):
-                asked, sums = grams[shards == shard], np.empty(0)
+                asked, sums = grams.compress(shards == shard, axis=1), np.empty(0)
                 documents, counts = np.unique(owners[shards == shard], return_counts=True)
                 if shard == _RESIDENT:
-                    sums, asked = at_hand.measure(asked, counts), asked[:0]
+                    sums, asked = at_hand.measure(asked, counts), asked[:, :0]
                 request = {
                     "lane": pa.array([lane], pa.int32()),
                     "documents": [_deflate(keys[:, documents])],
@@ -222,8 +241,7 @@ def _estimate_smoothing(counts: DataFrame, order: int, tokens: int, spelling: fl
         part = counts.where(F.col("count") <= 4).select(F.lit(level).alias("order"), "count")
         tallied = part if tallied is None else tallied.union(part)
         if level > 1:
-            suffix = F.col("gram").bitwiseAND(_suffix_mask(level - 1))
-            counts = freeze(counts.groupBy(suffix.alias("gram")).count())
+            counts = freeze(counts.groupBy(*_token_columns(level - 1)).count())
     tallies = np.zeros((order + 1, 5))
     for level, count, grams in tallied.groupBy("order", "count").agg(F.count("*")).collect():
         tallies[level, count] = grams
@@ -231,7 +249,7 @@ def _estimate_smoothing(counts: DataFrame, order: int, tokens: int, spelling: fl
 
     continuations = np.zeros(tokens, np.int64)
     unigrams = counts.toArrow()
-    continuations[unigrams["gram"].to_numpy()] = unigrams["count"].to_numpy()
+    continuations[unigrams["token_0"].to_numpy()] = unigrams["count"].to_numpy()
     kept = continuations - discounts[1][np.minimum(continuations, 3)]
     shares = kept / max(continuations.sum(), 1)
     return Smoothing(discounts, shares + (1 - shares.sum()) / tokens, spelling)
@@ -256,16 +274,23 @@ def _count_blocks(model: KneserNey, lanes: int) -> DataFrame:
 
     def bundle(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, counts, shards = (column.to_numpy() for column in batch.columns)
+            *tokens, counts, shards = (column.to_numpy() for column in batch.columns)
+            grams = np.stack(tokens)
             for shard in pd.unique(shards):
                 is_own = shards == shard
-                yield pa.record_batch(_block(shard, grams[is_own], counts[is_own]))
+                yield pa.record_batch(_block(shard, grams[:, is_own], counts[is_own]))
 
-    sharded = model.counts.where(F.col("shard") != _RESIDENT).select("gram", "count", "shard")
-    blocks = sharded.sortWithinPartitions("shard", "gram").mapInArrow(bundle, _BLOCK_SCHEMA)
+    names = _token_columns(model.smoothing.order)
+    sharded = model.counts.where(F.col("shard") != _RESIDENT).select(*names, "count", "shard")
+    blocks = sharded.sortWithinPartitions("shard", *names[::-1]).mapInArrow(bundle, _BLOCK_SCHEMA)
     return blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
 
 
+def _shard(stored: np.ndarray, smoothing: Smoothing) -> Shard:
+    """The shard of n-grams that have their counts as a last row."""
+    return Shard(stored[:-1], stored[-1], smoothing)
+
+
 def _block(shard: int, grams: np.ndarray, counts: np.ndarray) -> dict:
     shards = pa.array([shard], pa.int32())
     return {"shard": shards, "grams": [_deflate(grams)], "counts": [_deflate(counts)]}
@@ -275,13 +300,12 @@ def _grams(chunk: pa.RecordBatch, vocabulary: Vocabulary, order: int) -> tuple[n
     """The n-gram that ends at each token of a chunk, and the number of the token's text."""
     words = lower_words(chunk)
     ids = vocabulary.ids(words.distinct).astype(np.int64)[words.codes]
-    windows = token_windows(ids, words.counts, order - 1)
-    grams = np.bitwise_or.reduce(windows << ID_BITS * np.arange(order)[:, None])
+    grams = token_windows(ids, words.counts, order - 1)
     return grams, np.repeat(np.arange(len(chunk)), words.counts + 1)
 
 
-def _suffix_mask(tokens: int) -> int:
-    return -1 if tokens * ID_BITS == 64 else 2 ** (tokens * ID_BITS) - 1
+def _token_columns(order: int) -> list[str]:
+    return [f"token_{back}" for back in range(order)]
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:

@@ -39,8 +39,12 @@ class Vocabulary:
         histogram = eligible.groupBy("count").agg(F.count("*").alias("words"))
         top = histogram.orderBy(F.desc("count")).limit(size + 1).toArrow()
         too_low = top["count"].to_numpy()[np.cumsum(top["words"].to_numpy()) > size]
-        table = eligible.where(F.col("count") > int(too_low.max(initial=0))).toArrow()
-        table = table.sort_by([("count", "descending"), ("word", "ascending")])
+        return cls.of(eligible.where(F.col("count") > int(too_low.max(initial=0))))
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> Vocabulary:
+        """All words of these rows from `count_words`, however many and however long."""
+        table = counts.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
         return cls(table["word"].combine_chunks(), table["count"].to_numpy())
 
     def __len__(self) -> int:
