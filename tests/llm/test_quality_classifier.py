@@ -105,14 +105,14 @@ def test_sharded_perplexities_match_the_textbook_model(spark, order, grams_per_s
 def test_every_repeated_word_is_modelled_however_many_and_long(spark, order):
     random = np.random.default_rng(0)
     ranks = np.concatenate([*(random.permutation(70_000) for _ in "ab"), random.zipf(1.3, 10_000)])
-    texts = [" ".join(f"word{rank}" for rank in row) for row in ranks.reshape(-1, 1000)]
+    texts = [" ".join(f"word{rank}" for rank in row) for row in ranks.reshape(-1, 50)]
     texts.append(f"{'x' * 100} word1 {'x' * 100}")
     training = [Doc(n, text) for n, text in enumerate(texts)]
     model = train_kneser_ney(frame(spark, training), order=order)
     plain = PlainKneserNey(texts, order)
     assert len(model.vocabulary.words) == len(plain.listed) > 70_000
 
-    docs = frame(spark, [*training[:2], *training[-2:], Doc(500, babble(500, 500, kinds=90_000))])
+    docs = frame(spark, [*training[:2], *training[-2:], Doc(-1, babble(0, kinds=90_000))])
     rows = docs.select("text", *document_key()).join(perplexities(docs, model), list(KEY)).collect()
     assert len(rows) == 5
     for row in rows:
@@ -157,6 +157,22 @@ def test_a_cutoff_is_a_quantile_of_the_held_out_or_else_of_all(spark):
     assert cutoffs == pytest.approx({"a": 36, "b": 14}, rel=0.003)
 
 
+def test_junk_does_not_set_the_cutoff_of_a_language_without_labels(spark):
+    docs = [Doc(n, prose(n), "en" if n < 100 else None) for n in range(170)]
+    # Junk that is made up for the test: 30% of the unlabelled language.
+    docs += [Doc(n, babble(n, kinds=40), None) for n in range(170, 200)]
+    verdicts = classify_quality(frame(spark, docs), spark.range(100).toDF("doc_id"))
+    assert sorted(row.doc_id for row in verdicts.collect() if not row.kept) == [*range(170, 200)]
+
+
+def test_copies_of_training_text_do_not_set_the_cutoff_of_a_language_without_labels(spark):
+    scored = [(2.0, 0.0)] * 80 + [(100.0, 1.0)] * 14 + [(5000.0, 1.0)] * 6
+    rows = small_frame(spark, scored, "perplexity double, novelty double")
+    rows = rows.withColumns({"language": F.lit("a"), "is_held_out": F.lit(False)})
+    cutoffs = language_cutoffs(rows, quantile=0.95, margin=2.0)
+    assert cutoffs.first().cutoff == pytest.approx(200, rel=0.003)
+
+
 def test_a_few_easy_held_out_documents_do_not_reject_their_language(spark):
     columns = "'a' AS language", "id * 1D AS perplexity", "1D AS novelty", "id <= 3 AS is_held_out"
     cutoffs = language_cutoffs(spark.range(1, 101).selectExpr(*columns), quantile=0.9, margin=2.0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thinfile.llm.corpus import KEY, WORD, attach, document_key, read_corpus, unpack, whole_text
@@ -34,8 +34,8 @@ def classify_quality(
     `trusted` lists the `doc_id` of documents known to be good. Half of them by hash, and at most
     `training_documents`, train a Kneser-Ney model, which then scores every whole text. A language's
     cutoff is `margin` times the `quantile` of the perplexities of all its other trusted documents,
-    or of all its documents if it has no such ones. Copies of training text cannot pull it down, as
-    `language_cutoffs` explains. Null is a language like any other.
+    or times the median of all its documents if it has no such ones. Copies of training text cannot
+    pull the quantile down, as `language_cutoffs` explains. Null is a language like any other.
 
     A text is kept if it has a word and does not exceed the cutoff, so ties stay and null or empty
     texts go. Rows that agree in id, text and language are one document. Without any trusted
@@ -79,6 +79,10 @@ def language_cutoffs(scored: DataFrame, quantile: float, margin: float) -> DataF
     a cutoff that no other text meets. The held-out quantile is therefore also taken without them,
     and the higher one counts. With under 20 held-out documents, it is at least the median of all.
 
+    With none, that median is the basis: a little junk sets a high quantile, but only a majority of
+    junk sets the median. Where near copies pull it down, the median without them counts. As the
+    remainder may be all junk, it does so only up to the highest basis of a labelled language.
+
     Every task counts its rows in fine bins, and only those counts meet to give the quantiles.
     """
 
@@ -86,16 +90,24 @@ def language_cutoffs(scored: DataFrame, quantile: float, margin: float) -> DataF
         ranked = f"percentile_disc({share}) WITHIN GROUP (ORDER BY bin)"
         return F.expr(f"{ranked} FILTER (WHERE {among})")
 
-    held_out = F.count_if("is_held_out")
+    held_out, is_novel = F.count_if("is_held_out"), f"novelty >= {_LEAST_NOVELTY}"
     chosen = F.greatest(
         bin_at(quantile, "is_held_out"),
-        bin_at(quantile, f"is_held_out AND novelty >= {_LEAST_NOVELTY}"),
-        F.when(held_out == 0, bin_at(quantile)).when(held_out < _FEWEST_HELD_OUT, bin_at(0.5)),
+        bin_at(quantile, f"is_held_out AND {is_novel}"),
+        F.when(held_out < _FEWEST_HELD_OUT, bin_at(0.5)),
     )
+    is_labelled = F.col("held_out") > 0
+    highest = F.max(F.when(is_labelled, F.col("chosen"))).over(Window.partitionBy())
+    basis = F.greatest("chosen", F.when(~is_labelled, F.least("novel_median", highest)))
     return (
         scored.withColumn("bin", F.ceil(F.log10("perplexity") * _BINS_PER_DECADE))
         .groupBy("language")
-        .agg((margin * F.pow(10.0, chosen / _BINS_PER_DECADE)).alias("cutoff"))
+        .agg(
+            held_out.alias("held_out"),
+            chosen.alias("chosen"),
+            bin_at(0.5, is_novel).alias("novel_median"),
+        )
+        .select("language", (margin * F.pow(10.0, basis / _BINS_PER_DECADE)).alias("cutoff"))
     )
 
 
