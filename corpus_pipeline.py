@@ -45,10 +45,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, under their own ids, until the sources meet their weights.
 
-    The last document that a source gives may be cut short, and texts without words give nothing.
+    Texts stay whole: a source ends at the document boundary nearest to its target. Texts without
+    words give nothing.
     """
     mix = Mix(with_word_counts(_wrapped(docs, "source")), tiered_weights)
-    return _unwrapped(mix.documents(), docs)
+    return _unwrapped(mix.whole_documents(), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

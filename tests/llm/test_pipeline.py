@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.corpora import ODD_DOCS, Doc, assert_extras_survive, babble, frame, prose, words
 from thinfile.llm.tokenizing import DEFAULT_TOKENIZER, ID_TYPE
+from thinfile.sources.tables import small_frame
 
 FOOTER = prose(5000, 12)
 LONG = prose(5001, 3000)
@@ -24,6 +25,24 @@ def write_folder(spark, folder, docs) -> str:
     return str(folder)
 
 
+def nearest_whole_documents(spark, rows, quota) -> Counter:
+    """The ids in a source's shuffled epochs, up to the boundary that is nearest to `quota`."""
+    sizes = [(row.doc_id, len(words(row.text)), epoch) for row in rows for epoch in range(3)]
+    stream = small_frame(spark, sizes, "doc_id bigint, size int, epoch int")
+    stream = stream.orderBy("epoch", F.xxhash64(F.lit(42), "epoch", "doc_id")).collect()
+    boundaries = np.cumsum([0, *(row.size for row in stream)])
+    end = min(range(len(boundaries)), key=lambda place: (abs(boundaries[place] - quota), -place))
+    return Counter(row.doc_id for row in stream[:end])
+
+
+def test_mixing_passes_on_only_whole_texts(spark):
+    docs = [Doc(n, babble(n, 100), source="abc"[n % 3]) for n in range(11)]
+    mixed = corpus_pipeline.mix_sources(spark, frame(spark, docs), "unused").collect()
+    assert [row.doc_id for row in mixed if row.text != docs[row.doc_id].text] == []
+    # The targets are 687.5, 275 and 137.5 words.
+    assert Counter(row.source for row in mixed) == {"a": 7, "b": 3, "c": 1}
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     def body(n):
         return f"{prose(n)} {prose(n, 4, f'own{n}')}"
@@ -45,11 +64,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row.doc_id for row in unlined} == {*range(120), 202, 203}
     assert [row.doc_id for row in unlined if f"\n{FOOTER}" in row.text] == [0]
     assert {row.doc_id for row in distinct} == {*range(120), 202}
-    shares, total = Counter(), sum(len(words(row.text)) for row in distinct)
+    texts = {row.doc_id: row.text for row in distinct}
+    total = sum(len(words(row.text)) for row in distinct)
     for row in mixed:
-        shares[row.source] += len(words(row.text)) / total
+        assert row.text == texts[row.doc_id]
         assert (row.n_chars, row.kept, row.size, row.removed_lines) == (len(row.text), *["own"] * 3)
-    assert shares == pytest.approx({"a": 5 / 8, "b": 2 / 8, "c": 1 / 8}, abs=0.001)
+    for source, share in {"a": 5 / 8, "b": 2 / 8, "c": 1 / 8}.items():
+        own = [row for row in distinct if row.source == source]
+        expected = nearest_whole_documents(spark, own, round(share * total))
+        assert Counter(row.doc_id for row in mixed if row.source == source) == expected
     first_pieces = Counter(row.doc_id for row in packed if row.piece == 0)
     assert first_pieces == Counter(row.doc_id for row in mixed)
     assert_extras_survive(mixed)

@@ -94,12 +94,23 @@ class Mix:
 
         Where only a part is taken, `text` and `size` are cut down to it.
         """
-        size, taken = F.col("size"), F.col("taken")
-        passes = Lookup(self._taken(), ["row_no"]).join(self._rows, "inner", unique=True)
-        passes = passes.withColumn("before", F.explode(F.sequence(F.lit(0), taken - 1, size)))
-        left, text = taken - F.col("before"), F.col("row.text")
+        size, left, text = F.col("size"), F.col("left"), F.col("row.text")
         cut = {"text": F.when(left < size, _first_words(text, left)).otherwise(text)}
-        return unpack(passes.withColumns(cut | {"size": F.least(left, size)}), "text", "size")
+        passes = self._passes().withColumns(cut | {"size": F.least(left, size)})
+        return unpack(passes, "text", "size")
+
+    def whole_documents(self) -> DataFrame:
+        """The unchanged rows, once per epoch, up to the document boundary nearest to each target.
+
+        A source's last document stays if at least half of it is due, so the source misses its
+        rounded target by at most half of that document.
+        """
+        return unpack(self._passes().where(2 * F.col("left") >= F.col("size")))
+
+    def _passes(self) -> DataFrame:
+        """A row for each epoch that takes from it, with the words `left` to take from then on."""
+        rows = Lookup(self._taken(), ["row_no"]).join(self._rows, "inner", unique=True)
+        return rows.withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
 
     def _taken(self) -> DataFrame:
         return self.spans.groupBy("row_no").agg(F.sum("words").alias("taken"))
