@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import VALID_INPUTS, csv_line, request, table
+from tests.building import VALID_INPUTS, csv_line, request, settings, table
 from tests.comparing import assert_same_rows, expected_table
 from thinfile import schema
 from thinfile.functions.risk import RESULT_COLUMNS
@@ -29,6 +29,7 @@ from thinfile.plans.scoring.prediction_log import PredictionLog, extend_log
 from thinfile.plans.scoring.rescoring import ScoreTable, rescore_updates
 from thinfile.plans.scoring.uploads import export_manifest, score_uploads
 from thinfile.queries import QUERIES
+from thinfile.sources import files
 from thinfile.sources.append_table import AppendTable
 from thinfile.sources.csv_files import read_applicant_lines, read_upload_lines
 from thinfile.sources.journal import Journal
@@ -305,3 +306,25 @@ def test_a_delivered_file_comes_back_unchanged_when_uploaded_again(spark, scorec
     assert first == second and list(first) == [*cells, "probability_of_repayment", "risk_category"]
     assert first['a "note"'] == " 007, é "
     assert [row.risk_score for row in log.read().collect()] == [float(first["risk_score"])] * 4
+
+
+def test_one_upload_is_written_in_several_parts_and_delivered_in_order(
+    spark, scorecard, rough_cluster, tmp_path, monkeypatch
+):
+    source, log = tmp_path / "upload.csv", PredictionLog(spark, f"{tmp_path}/log")
+    lines = [csv_line([n, *VALID_INPUTS.values()]) for n in range(200)]
+    source.write_text("\n".join([csv_line(["n", *VALID_INPUTS]), *lines]))
+    folder, part_sizes, discard = tmp_path / "files", [], files.discard
+
+    def measure_and_discard(spark, staging):
+        part_sizes.extend(part.read_text().count("\n") for part in folder.glob("_staging*/*"))
+        discard(spark, staging)
+
+    monkeypatch.setattr(files, "discard", measure_and_discard)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        deliver_scored_files(read_upload_lines(spark, str(source)), scorecard, str(folder), log)
+
+    (delivered,) = (path for path in folder.rglob("*") if path.is_file())
+    rows = csv.DictReader(delivered.read_text().splitlines())
+    assert [int(row["n"]) for row in rows] == list(range(200))
+    assert len(part_sizes) == 5 and sum(part_sizes) == 200 and max(part_sizes) < 100

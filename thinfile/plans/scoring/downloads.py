@@ -7,9 +7,11 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from shutil import copyfileobj
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ FILE_NAME = "scored_customers.csv"
 _WRITTEN_AS = dict(zip(RESULT_COLUMNS, ("decimal(5, 4)", "decimal(5, 2)", "string")))
 _READ_AS = dict(zip(RESULT_COLUMNS, ("double", "double", "string")))
 _WRITE_BUFFER_BYTES = 2**20
+_LINE_ORDER = ("upload_id", "line_no")
+_PART_SCHEMA = "upload_id bigint, line_no bigint, header_text string, part string"
 
 
 def deliver_scored_files(lines: DataFrame, model: Model, folder: str, log: PredictionLog) -> None:
@@ -42,8 +46,9 @@ def deliver_scored_files(lines: DataFrame, model: Model, folder: str, log: Predi
     A file has the upload's columns and its accepted lines in order. The three results are appended,
     or take the place of uploaded columns of their names, so a delivered file can be uploaded again.
 
-    Spark's writers cannot name a file. Tasks therefore stream the sorted lines through Arrow's file
-    systems into drafts, and move each into place once it is whole.
+    Spark's writers cannot name a file. Tasks therefore write ranges of the sorted lines as parts,
+    through Arrow's file systems. One task then joins the bytes of an upload's parts into a draft,
+    and moves that into place once it is whole.
     """
     names = F.concat("header", F.array_except(F.lit(list(RESULT_COLUMNS)), "header"))
     scored = freeze(
@@ -57,14 +62,18 @@ def deliver_scored_files(lines: DataFrame, model: Model, folder: str, log: Predi
         )
     )
     spark = lines.sparkSession
+    tasks = shuffle_tasks(spark)
     in_order = (
-        scored.repartition(shuffle_tasks(spark), "upload_id")
-        .sortWithinPartitions("upload_id", "line_no")
-        .select("upload_id", "header_text", "text")
+        scored.select(*_LINE_ORDER, "header_text", "text")
+        .repartitionByRange(tasks, *_LINE_ORDER)
+        .sortWithinPartitions(*_LINE_ORDER)
     )
     with files.staging_folder(spark, folder) as staging:
-        write = partial(_write_files, staging=files.full_uri(spark, staging))
-        in_order.mapInArrow(write, "upload_id bigint").write.format("noop").mode("append").save()
+        uri = files.full_uri(spark, staging)
+        parts = freeze(in_order.mapInArrow(partial(_write_parts, staging=uri), _PART_SCHEMA))
+        by_upload = parts.repartition(tasks, "upload_id").sortWithinPartitions(*_LINE_ORDER)
+        joined = by_upload.mapInArrow(partial(_join_parts, staging=uri), "upload_id bigint")
+        joined.write.format("noop").mode("append").save()
     log.add_uploads(scored)
 
 
@@ -105,14 +114,41 @@ def _result_or_cell(name: Column, cell: Column) -> Column:
     return cell
 
 
-def _write_files(batches: Iterable[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
-    store, drafts = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", staging))
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (upload_id, header), lines in groupby(rows, itemgetter(0, 1)):
+def _open_staging(staging: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", staging))
+
+
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The first row of each upload in each batch, with the bytes of all its lines as `text`."""
+    for batch in filter(len, batches):
+        bounds = [0, *pc.run_end_encode(batch["upload_id"]).run_ends.to_pylist()]
+        lines = pa.ListArray.from_arrays(bounds, batch["text"].cast(pa.binary()))
+        firsts = batch.drop_columns("text").take(bounds[:-1])
+        yield from firsts.append_column("text", pc.binary_join(lines, b"\n")).to_pylist()
+
+
+def _write_parts(batches: Iterable[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
+    """Write a task's lines of each upload under a new name, so that retries cannot collide."""
+    store, drafts = _open_staging(staging)
+    for _, stretches in groupby(_stretches(batches), itemgetter("upload_id")):
+        part = uuid4().hex
+        with store.open_output_stream(f"{drafts}/{part}") as stream:
+            for stretch in stretches:
+                stream.write(stretch.pop("text") + b"\n")
+        # Parts do not overlap, so any of their line numbers puts them in order.
+        yield pa.RecordBatch.from_pylist([stretch | {"part": part}])
+
+
+def _join_parts(batches: Iterable[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
+    store, drafts = _open_staging(staging)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (upload_id, header), parts in groupby(rows, itemgetter("upload_id", "header_text")):
         draft = f"{drafts}/{uuid4().hex}"
         with store.open_output_stream(draft, buffer_size=_WRITE_BUFFER_BYTES) as stream:
             stream.write(f"{header}\n".encode())
-            stream.writelines(f"{text}\n".encode() for _, _, text in lines)
+            for row in parts:
+                with store.open_input_stream(f"{drafts}/{row['part']}") as part:
+                    copyfileobj(part, stream, _WRITE_BUFFER_BYTES)
         home = f"{drafts.rpartition('/')[0]}/upload_id={upload_id}"
         store.create_dir(home)
         store.move(draft, f"{home}/{FILE_NAME}")
