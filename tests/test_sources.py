@@ -210,8 +210,18 @@ def test_generated_applicants_depend_on_the_seed_alone(spark):
     assert synthetic.generate_applicants(spark, 50, seed=1).intersect(generated).isEmpty()
 
 
+def stand_in_for(applicants):
+    """The same people and peer groups, with behaviour that is made up for the test."""
+    outline = applicants.select("applicant_id", *schema.TEXT_INPUTS)
+    return synthetic.synthesize(outline.fillna(schema.TEXT_DEFAULTS))
+
+
+def test_portfolio_scenarios_make_up_no_applicants():
+    assert not {"stand_in", "synthesize"} & set(vars(scenarios))
+
+
 def test_a_stand_in_keeps_ids_and_peer_groups_but_no_behaviour(spark, awkward_data):
-    stand_in = scenarios.stand_in(read_table(spark, awkward_data, "applicants"))
+    stand_in = stand_in_for(read_table(spark, awkward_data, "applicants"))
     real = QUERIES["exact_imputation_audit"](spark, awkward_data)
     outline = "applicant_id", *schema.TEXT_INPUTS
     assert_same_rows(stand_in.select(*outline), real.select(*outline))

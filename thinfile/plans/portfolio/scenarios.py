@@ -1,4 +1,4 @@
-"""What-if populations: the book under stress, and an artificial stand-in for it."""
+"""What-if populations: the book under stress."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from thinfile.functions.metrics import share_within
 from thinfile.functions.validation import is_valid
 from thinfile.models.scorecard import saved_scorecard
 from thinfile.models.serving import Model, with_results
-from thinfile.schema import INCOME, LOCATION, TEXT_DEFAULTS, TEXT_INPUTS
-from thinfile.sources.synthetic import INCOME_FACTOR, LOCATION_OFFSETS, synthesize
+from thinfile.schema import INCOME, LOCATION
+from thinfile.sources.synthetic import INCOME_FACTOR, LOCATION_OFFSETS
 from thinfile.sources.tables import read_table
 
 
@@ -51,8 +51,3 @@ def stress_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how applicants would change risk band if incomes fell and habits worsened."""
     applicants = read_table(spark, data_dir, "applicants")
     return band_migration(applicants, saved_scorecard(spark, data_dir), rural_hardship())
-
-
-def stand_in(applicants: DataFrame) -> DataFrame:
-    """A stand-in for trials: the same people and peer groups, with made-up behaviour."""
-    return synthesize(applicants.select("applicant_id", *TEXT_INPUTS).fillna(TEXT_DEFAULTS))
