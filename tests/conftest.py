@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.building import ROUGH_CLUSTER, settings, write_awkward_tables, write_tables
+from thinfile.models import classifiers
 from thinfile.models.scorecard import Scorecard, saved_scorecard
 
 
@@ -39,6 +40,12 @@ def rough_cluster(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def large_training(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Grow trees from binned rows, as on a large training set."""
+    monkeypatch.setattr(classifiers, "MOST_DENSE_ENTRIES", 0)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

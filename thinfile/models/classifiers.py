@@ -1,11 +1,17 @@
-"""Fitting, saving and applying the three repayment classifiers with MLlib."""
+"""Fitting, saving and applying the three repayment classifiers.
+
+MLlib's tree learners store and visit every indicator of every row, set or not. On a large training
+set, trees are therefore grown by the same rules from binned rows, with other random draws.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.draws import DEFAULT_SEED
+from thinfile.models.binned_trees import BinnedTrees
+from thinfile.models.binning import BinnedRows, binned_rows
+from thinfile.models.boosting import fit_boosted_trees
 from thinfile.models.ensembles import BOOSTED_TREES, RANDOM_FOREST
 from thinfile.models.preprocessing import FEATURES, Preprocessor, balanced_weight, count_labels
 from thinfile.operators.cleaning import Medians
@@ -38,6 +47,10 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # A small training set is dealt out to a few tasks, and a large one to as many as it takes.
 _FEW_TASKS, _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 8, 2_500, 250_000
 
+# Up to this many training rows times features, MLlib's shorter start of each pass outweighs its
+# work on indicators that are not set.
+MOST_DENSE_ENTRIES = 2**23
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -64,7 +77,7 @@ class TrainedModel:
 
     name: str
     preprocessor: Preprocessor
-    classifier: PipelineModel
+    classifier: PipelineModel | BinnedTrees
 
     def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Fill gaps as in training, and add the probability of repayment as the column `name`."""
@@ -75,8 +88,14 @@ class TrainedModel:
         """Write or replace the model in `folder`. It counts as saved only once all of it is."""
         mark_unsaved(spark, folder)
         self.preprocessor.save(f"{folder}/preprocessing")
-        self.classifier.write().overwrite().save(f"{folder}/classifier")
-        files.write_json(spark, f"{folder}/model.json", {"complete": True, "name": self.name})
+        manifest = {"complete": True, "name": self.name}
+        if isinstance(self.classifier, BinnedTrees):
+            location = files.new_folder(folder, "ensemble")
+            self.classifier.save(spark, location)
+            manifest["ensemble"] = location.rpartition("/")[2]
+        else:
+            self.classifier.write().overwrite().save(f"{folder}/classifier")
+        files.write_json(spark, f"{folder}/model.json", manifest)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrainedModel:
@@ -85,6 +104,8 @@ class TrainedModel:
         if name is None:
             raise FileNotFoundError(f"There is no completely saved model in {folder}")
         preprocessor = Preprocessor.load(spark, f"{folder}/preprocessing")
+        if ensemble := files.read_json(spark, f"{folder}/model.json").get("ensemble"):
+            return cls(name, preprocessor, BinnedTrees.load(spark, f"{folder}/{ensemble}"))
         return cls(name, preprocessor, PipelineModel.load(f"{folder}/classifier"))
 
 
@@ -121,15 +142,31 @@ class Experiment:
         """The number of rows outside the holdout."""
         return sum(self.label_counts.values())
 
+    @property
+    def is_large(self) -> bool:
+        """Whether trees are grown from binned rows."""
+        return self.train_rows * self.preprocessor.width > MOST_DENSE_ENTRIES
+
     def examples(self, *, holdout: bool = False) -> DataFrame:
         """The training or the holdout part as MLlib takes it, with class-balancing weights."""
         part = self.vectors.where(F.col("in_holdout") == holdout)
         return as_examples(part, balanced_weight(self.label_counts))
 
+    def binned(self, *, balanced: bool = False) -> AbstractContextManager[BinnedRows]:
+        """The training part as blocks of codes, cached for the duration of a `with` block.
+
+        Bins hold about equally many rows, or if `balanced`, about equal class-balancing weight.
+        """
+        examples = self.examples() if balanced else self.examples().withColumn("weight", F.lit(1.0))
+        return binned_rows(examples, self.preprocessor, self.train_rows)
+
     def fit(self, name: str, settings: TrainingSettings = DEFAULT_SETTINGS) -> TrainedModel:
         """Fit one of `MODEL_NAMES`."""
         if name == LOGISTIC_REGRESSION:
             estimator = logistic_regression(settings, self.train_rows)
+        elif self.is_large and name == BOOSTED_TREES:
+            with self.binned() as rows:
+                return self._grow(name, rows, settings)
         else:
             learners = {RANDOM_FOREST: _random_forest, BOOSTED_TREES: _boosted_trees}
             estimator = Pipeline(stages=[learners[name](settings)])
@@ -142,6 +179,19 @@ class Experiment:
             scored = apply_classifier(model.classifier, scored, name)
         return scored.drop(FEATURES)
 
+    def _grow(self, name: str, rows: BinnedRows, settings: TrainingSettings) -> TrainedModel:
+        learners = {
+            BOOSTED_TREES: partial(
+                fit_boosted_trees,
+                rounds=settings.boosting_rounds,
+                depth=settings.boosting_depth,
+                rate=settings.boosting_rate,
+                share=settings.boosting_sample,
+            ),
+        }
+        common = {"smallest_leaf_rows": settings.smallest_leaf_rows, "seed": settings.seed}
+        return TrainedModel(name, self.preprocessor, learners[name](rows, **common))
+
 
 def logistic_regression(settings: TrainingSettings, total_weight: float) -> Pipeline:
     """Minimizes the weighted sum of log losses plus `penalty` times half the squared coefficients.
@@ -199,8 +249,12 @@ def as_examples(vectors: DataFrame, weight: Column) -> DataFrame:
     return vectors.select(FEATURES, label, weight.alias("weight"))
 
 
-def apply_classifier(classifier: PipelineModel, vectors: DataFrame, name: str) -> DataFrame:
+def apply_classifier(
+    classifier: PipelineModel | BinnedTrees, vectors: DataFrame, name: str
+) -> DataFrame:
     """Add the probability of label 1 as the column `name` to rows that have `features`."""
+    if isinstance(classifier, BinnedTrees):
+        return vectors.drop(name).withColumn(name, classifier.probability())
     probability = vector_to_array(F.col(_OUTPUT["probabilityCol"]))[1]
     kept = [column for column in vectors.columns if column != name]
     return classifier.transform(vectors).select(*kept, probability.alias(name))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.validation import is_labelled
+from thinfile.models.binned_trees import BinnedTrees
+from thinfile.models.boosting import losses_by_round
 from thinfile.models.classifiers import (
     DEFAULT_SETTINGS,
     LOGISTIC_REGRESSION,
@@ -77,13 +79,15 @@ def trace_boosting(
     `is_best` marks the earliest round with the lowest holdout loss.
     """
     experiment = prepare_experiment(applicants, settings.seed)
-    (booster,) = experiment.fit(BOOSTED_TREES, settings).classifier.stages
+    booster = experiment.fit(BOOSTED_TREES, settings).classifier
     holdout = experiment.examples(holdout=True)
     sizes = experiment.train_rows, holdout.count()
 
     def losses(examples: DataFrame) -> list[float]:
+        if isinstance(booster, BinnedTrees):
+            return losses_by_round(booster, examples)
         # MLlib reports the deviance, which is twice the log loss.
-        deviances = booster.evaluateEachIteration(examples)
+        deviances = booster.stages[0].evaluateEachIteration(examples)
         return [deviance / 2 for deviance in deviances]
 
     train_losses, holdout_losses = losses(experiment.examples()), losses(holdout)
