@@ -26,6 +26,7 @@ from thinfile.models.binned_trees import BinnedTrees
 from thinfile.models.binning import BinnedRows, binned_rows
 from thinfile.models.boosting import fit_boosted_trees
 from thinfile.models.ensembles import BOOSTED_TREES, RANDOM_FOREST
+from thinfile.models.forest import fit_forest
 from thinfile.models.preprocessing import FEATURES, Preprocessor, balanced_weight, count_labels
 from thinfile.operators.cleaning import Medians
 from thinfile.schema import LABEL
@@ -164,8 +165,8 @@ class Experiment:
         """Fit one of `MODEL_NAMES`."""
         if name == LOGISTIC_REGRESSION:
             estimator = logistic_regression(settings, self.train_rows)
-        elif self.is_large and name == BOOSTED_TREES:
-            with self.binned() as rows:
+        elif self.is_large:
+            with self.binned(balanced=name == RANDOM_FOREST) as rows:
                 return self._grow(name, rows, settings)
         else:
             learners = {RANDOM_FOREST: _random_forest, BOOSTED_TREES: _boosted_trees}
@@ -181,6 +182,13 @@ class Experiment:
 
     def _grow(self, name: str, rows: BinnedRows, settings: TrainingSettings) -> TrainedModel:
         learners = {
+            RANDOM_FOREST: partial(
+                fit_forest,
+                class_weights=[self.train_rows / (2 * self.label_counts[n] or 1) for n in (0, 1)],
+                trees=settings.forest_trees,
+                depth=settings.forest_depth,
+                features_per_node=math.ceil(math.sqrt(self.preprocessor.width)),
+            ),
             BOOSTED_TREES: partial(
                 fit_boosted_trees,
                 rounds=settings.boosting_rounds,
