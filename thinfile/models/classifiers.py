@@ -173,6 +173,17 @@ class Experiment:
             estimator = Pipeline(stages=[learners[name](settings)])
         return TrainedModel(name, self.preprocessor, estimator.fit(self.examples()))
 
+    def fit_all(self, settings: TrainingSettings = DEFAULT_SETTINGS) -> dict[str, TrainedModel]:
+        """Fit all of `MODEL_NAMES`.
+
+        Large fits take turns. Side by side, each short pass of boosting would wait for the forest's
+        long tasks, and blocks would be cached on whichever executors happened to be free.
+        """
+        if self.is_large:
+            return {name: self.fit(name, settings) for name in MODEL_NAMES}
+        fit = partial(self.fit, settings=settings)
+        return dict(zip(MODEL_NAMES, fit_side_by_side(self.vectors.sparkSession, fit, MODEL_NAMES)))
+
     def predict(self, **models: TrainedModel) -> DataFrame:
         """All rows with a column of probabilities per model, named by its keyword."""
         scored = self.vectors

@@ -15,7 +15,6 @@ from thinfile.models.classifiers import (
     MODEL_NAMES,
     TrainedModel,
     TrainingSettings,
-    fit_side_by_side,
     mark_unsaved,
     saved_model_name,
 )
@@ -72,8 +71,7 @@ def select_model(
     """
     spark = applicants.sparkSession
     experiment = prepare_experiment(applicants, settings.seed)
-    fitted = fit_side_by_side(spark, lambda name: experiment.fit(name, settings), MODEL_NAMES)
-    models = dict(zip(MODEL_NAMES, fitted))
+    models = experiment.fit_all(settings)
     report = ModelReport.measure(experiment.predict(**models).where("in_holdout"), MODEL_NAMES)
 
     # The winner is marked complete last, so a complete model always comes with its own report.
