@@ -33,6 +33,15 @@ def pick(array: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.n
     return array.take(places, axis, mode="wrap")
 
 
+def codes_at(
+    codes: np.ndarray, starts: np.ndarray, nodes: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """Each row's code in its node's column, of which `starts` has the place in the flat codes."""
+    places = pick(starts, nodes)
+    places += rows
+    return pick(codes, places)
+
+
 class Tree(NamedTuple):
     """Flat arrays over a tree's nodes, level by level.
 
@@ -57,30 +66,45 @@ class Tree(NamedTuple):
     def leaves(self, codes: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
         """The leaf of every row of `codes`, or of the given ones."""
         count = codes.shape[1]
-        at = np.broadcast_to(self._sweep(codes, 0, _SWEPT_LEVELS), count)
+        at = np.broadcast_to(self._sweep(codes, range(len(self.values))), count)
         at = (at if rows is None else pick(at, rows)).astype(np.intp)
         if self.depth > _SWEPT_LEVELS:
             rows = np.arange(count) if rows is None else rows
-            starts, lefts = self.columns.astype(np.intp) * count, self.lefts.astype(np.intp)
+            starts = self.columns.astype(np.intp) * count
+            lefts = self.lefts.astype(np.min_scalar_type(len(self.lefts)))
             lows, highs = self.lows.astype(codes.dtype), self.highs.astype(codes.dtype)
             for _ in range(self.depth - _SWEPT_LEVELS):
-                code = pick(codes, pick(starts, at) + rows)
-                at = pick(lefts, at) + ((code >= pick(lows, at)) & (code <= pick(highs, at)))
+                code = codes_at(codes, starts, at, rows)
+                at[:] = pick(lefts, at) + ((code >= pick(lows, at)) & (code <= pick(highs, at)))
         return at
 
     def outputs(self, codes: np.ndarray) -> np.ndarray:
         """The value of each row's leaf."""
         return pick(self.values, self.leaves(codes))
 
-    def _sweep(self, codes: np.ndarray, node: int, levels: int) -> np.ndarray | np.integer:
-        child = int(self.lefts[node])
+    def places(self, codes: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Where each row's leaf stands among the given ones; after the last if it is another."""
+        marks = np.full(len(self.values), len(leaves), np.min_scalar_type(len(leaves)))
+        marks[leaves] = np.arange(len(leaves))
+        if self.depth > _SWEPT_LEVELS:
+            return pick(marks, self.leaves(codes))
+        return np.broadcast_to(self._sweep(codes, marks), codes.shape[1])
+
+    def _sweep(
+        self, codes: np.ndarray, marks: Sequence[int], node: int = 0, levels: int = _SWEPT_LEVELS
+    ) -> np.ndarray | np.integer:
+        """The mark, a byte, of the node that each row reaches within `levels` from `node`."""
+        child = self.lefts.item(node)
         if child == node or not levels:
-            return np.uint8(node)
-        code, low = codes[self.columns[node]], int(self.lows[node])
-        goes_right = code == low if low == self.highs[node] else code >= low
-        left = self._sweep(codes, child, levels - 1)
-        right = self._sweep(codes, child + 1, levels - 1)
-        return left ^ (goes_right.view(np.uint8) * (left ^ right))
+            return np.uint8(marks[node])
+        left = self._sweep(codes, marks, child, levels - 1)
+        right = self._sweep(codes, marks, child + 1, levels - 1)
+        code, low = codes[self.columns.item(node)], self.lows.item(node)
+        reached = (code == low if low == self.highs.item(node) else code >= low).view(np.uint8)
+        right ^= left
+        reached *= right
+        reached ^= left
+        return reached
 
 
 class Candidates(NamedTuple):

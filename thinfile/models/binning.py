@@ -6,6 +6,7 @@ code stands for them all, and the cost of a row does not depend on the number of
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -31,6 +32,10 @@ Block = tuple[int, np.ndarray, np.ndarray]
 _BLOCK_ROWS, _MOST_TASK_ROWS = 2**16, 2**22
 _SUMMARY_POINTS = 1024
 
+# Fewer objects than the imported libraries have, and far more than a task brings along.
+_MOST_TRACKED_OBJECTS = 2**15
+_REUSED_BYTES = 2**24
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -145,6 +150,19 @@ def binned_rows(
         blocks.unpersist()
 
 
+def settle_worker() -> None:
+    """Ready this task's Python worker for many short passes over blocks.
+
+    A worker collects garbage after every task, and walking its imported libraries takes as long as
+    the rest of a short pass. They are set aside once; what later tasks leave is still collected.
+    """
+    if len(gc.get_objects()) > _MOST_TRACKED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+        # Having freed one large array, the allocator reuses the memory of smaller ones.
+        np.empty(_REUSED_BYTES, np.uint8)
+
+
 def row_draws(block: Block, seed: int, tree_no: int) -> np.ndarray:
     """A 16-bit random number for each row, the same whenever the block is read for that tree."""
     number, _, labels = block

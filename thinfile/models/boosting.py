@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +31,16 @@ from thinfile.models.binning import (
     Binning,
     Block,
     row_draws,
+    settle_worker,
     vector_entries,
 )
 
 # A block with its rows' log odds under some of the trees.
 _Scored = tuple[Block, np.ndarray]
 
+# Some rows' places among the nodes being summed, their codes, their labels and their log odds.
+_Rows = Sequence[np.ndarray]
+
 # Log odds are cached anew every few rounds. Now and then they start over from the plain blocks,
 # which keeps their lineage short without writing checkpoints.
 _ROUNDS_PER_CACHE, _ROUNDS_PER_LINEAGE = 5, 50
@@ -43,8 +48,9 @@ _ROUNDS_PER_CACHE, _ROUNDS_PER_LINEAGE = 5, 50
 # Multiples of this add up exactly, so the order in which tasks finish cannot change a split.
 _RESIDUAL_STEP = 2.0**-16
 
-# Added to each residual, and more than twice a block's sum of them, so one sum also counts rows.
+# Added to each residual, and more than twice a batch's sum of them, so one sum also counts rows.
 _ONE_ROW = 2.0**20
+_BATCH_ROWS = 2**16
 
 # Beyond this many cells in all tasks' histograms together, executors add them up first.
 _MOST_GATHERED_CELLS = 2**21
@@ -111,7 +117,7 @@ def losses_by_round(model: BinnedTrees, examples: DataFrame) -> list[float]:
 
 def _grow(
     scored: RDD[_Scored],
-    tally: Callable[[Tree, np.ndarray, _Scored], np.ndarray],
+    tally: Callable[[Tree, np.ndarray, Iterable[_Scored]], Iterator[np.ndarray]],
     binning: Binning,
     depth: int,
     share: float,
@@ -123,7 +129,7 @@ def _grow(
     is_tried = np.arange(width) < np.ceil(share * width)
 
     def histograms_of(tree: Tree, nodes: np.ndarray) -> np.ndarray:
-        parts = scored.map(partial(tally, tree, nodes))
+        parts = scored.mapPartitions(partial(tally, tree, nodes))
         gathered = parts.getNumPartitions() * len(nodes) * len(feature_of_cell)
         return parts.treeReduce(np.add) if gathered > _MOST_GATHERED_CELLS else parts.reduce(np.add)
 
@@ -160,32 +166,69 @@ def _tally(
     unapplied: Sequence[Tree],
     tree: Tree,
     nodes: np.ndarray,
-    scored: _Scored,
+    blocks: Iterable[_Scored],
+) -> Iterator[np.ndarray]:
+    """A task's counts and sums of residuals after `done` rounds, by given node and cell."""
+    settle_worker()
+
+    def is_drawn(block: Block) -> np.ndarray:
+        return row_draws(block, seed, done) < round(share * 2**16)
+
+    def rows_in_nodes(block: Block, log_odds: np.ndarray) -> _Rows:
+        _, codes, labels = block
+        places = tree.places(codes, nodes)
+        rows = np.flatnonzero((places < len(nodes)) & is_drawn(block))
+        return [pick(array, rows, -1) for array in (places, codes, labels, log_odds)]
+
+    def weigh(codes: np.ndarray, labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+        residuals = (2 * labels - 1).astype(np.float32)
+        if done:
+            log_odds = _add_outputs(unapplied, codes, log_odds).astype(np.float32)
+            residuals = 4 * residuals / (1 + np.exp(residuals * log_odds))
+            residuals = np.rint(residuals / _RESIDUAL_STEP) * _RESIDUAL_STEP
+        return residuals.astype(float) + _ONE_ROW
+
+    sums = np.zeros((2, len(nodes), sum(binning.sizes)))
+    if tree.depth:
+        for places, codes, labels, log_odds in _batches(starmap(rows_in_nodes, blocks)):
+            sums += _histograms(binning, len(nodes), places, codes, weigh(codes, labels, log_odds))
+    else:
+        # The root has most rows, so giving the others no weight beats taking them out.
+        for block, log_odds in blocks:
+            _, codes, labels = block
+            weights = weigh(codes, labels, log_odds) * is_drawn(block)
+            sums += _histograms(binning, 1, np.zeros_like(labels), codes, weights)
+    yield sums
+
+
+def _batches(parts: Iterable[_Rows]) -> Iterator[_Rows]:
+    """Join the few rows that small nodes have in each block, which then share the fixed costs."""
+    waiting: list[_Rows] = []
+    for part in parts:
+        if waiting and sum(len(rows[0]) for rows in (*waiting, part)) > _BATCH_ROWS:
+            yield [np.hstack(arrays) for arrays in zip(*waiting)]
+            waiting = []
+        waiting.append(part)
+    if waiting:
+        yield [np.hstack(arrays) for arrays in zip(*waiting)]
+
+
+def _histograms(
+    binning: Binning, nodes: int, places: np.ndarray, codes: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """A block's counts and sums of residuals after `done` rounds, by given node and cell."""
-    block, log_odds = scored
-    _, codes, labels = block
-    places = np.full(len(tree.values), -1)
-    places[nodes] = np.arange(len(nodes))
-    place = pick(places, tree.leaves(codes))
-    rows = np.flatnonzero((place >= 0) & (row_draws(block, seed, done) < round(share * 2**16)))
-    place, codes, residuals = pick(place, rows), pick(codes, rows, 1), 2 * pick(labels, rows) - 1
-    if done:
-        log_odds = sum((earlier.outputs(codes) for earlier in unapplied), pick(log_odds, rows))
-        residuals = 4 * residuals / (1 + np.exp(residuals * log_odds.astype(np.float32)))
-        residuals = np.rint(residuals / _RESIDUAL_STEP) * _RESIDUAL_STEP
-    weights = residuals.astype(float) + _ONE_ROW
+    """The counts and sums of residuals, both packed into `weights`, by node and cell."""
 
     def add_up(cells: np.ndarray, size: int) -> np.ndarray:
-        return np.bincount(cells, weights, len(nodes) * size).reshape(len(nodes), size)
+        return np.bincount(cells.astype(np.intp), weights, nodes * size).reshape(nodes, size)
 
+    places = places.astype(np.min_scalar_type(nodes * max(BINS**2, *binning.sizes)))
     # Two numeric columns share one visit of the rows, and are told apart in the joint histogram.
-    numeric, starts, histograms = len(binning.edges), place * BINS**2, []
+    numeric, starts, histograms = len(binning.edges), places * BINS, []
     for first, second in zip(codes[:numeric:2], codes[1:numeric:2]):
-        joint = add_up(starts + (first.astype(np.uint16) * BINS + second), BINS**2)
-        histograms += [joint.reshape(-1, BINS, BINS).sum(axis=axis) for axis in (2, 1)]
+        joint = add_up((starts + first) * BINS + second, BINS**2).reshape(-1, BINS, BINS)
+        histograms += [np.einsum(margin, joint) for margin in ("nij->ni", "nij->nj")]
     for column, size in list(zip(codes, binning.sizes))[len(histograms) :]:
-        histograms.append(add_up(place * size + column, size))
+        histograms.append(add_up(places * size + column, size))
     packed = np.hstack(histograms)
     counts = np.rint(packed / _ONE_ROW)
     return np.stack([counts, packed - counts * _ONE_ROW])
@@ -193,7 +236,14 @@ def _tally(
 
 def _apply(trees: Sequence[Tree], scored: _Scored) -> _Scored:
     block, log_odds = scored
-    return block, sum((tree.outputs(block[1]) for tree in trees), log_odds)
+    return block, _add_outputs(trees, block[1], log_odds)
+
+
+def _add_outputs(trees: Sequence[Tree], codes: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    for tree in trees:
+        outputs = tree.outputs(codes)
+        log_odds = np.add(outputs, log_odds, out=outputs)
+    return log_odds
 
 
 def _unweighted(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -19,9 +19,10 @@ from thinfile.models.binned_trees import (
     Tree,
     above_each_bin,
     add_level,
+    codes_at,
     pick,
 )
-from thinfile.models.binning import BINS, BinnedRows, Binning, Block, row_draws
+from thinfile.models.binning import BINS, BinnedRows, Binning, Block, row_draws, settle_worker
 
 # By tree number: the tree, and for each node of its last level the features to try, ascending.
 _Growing = Mapping[int, tuple[Tree, np.ndarray]]
@@ -59,7 +60,7 @@ def fit_forest(
     def split(growing: _Growing, summed: tuple[int, np.ndarray]) -> tuple[int, tuple, np.ndarray]:
         number, counts = summed
         tree, tried = growing[number]
-        totals, candidates = _candidates(binning, tried, counts)
+        totals, candidates = _candidates(binning, tried, counts.astype(np.int64))
         grown = add_level(tree, totals, candidates, binning, weigh, smallest_leaf_rows)
         nodes = len(grown.values) - len(tree.values) if grown.depth < depth else 0
         return number, tuple(grown), draw_features(number, grown.depth, nodes)
@@ -68,7 +69,7 @@ def fit_forest(
     growing = {n: (tree, draw_features(n, 0, 1)) for n, tree in enumerate(forest) if depth}
     while growing:
         counted = rows.blocks.mapPartitions(partial(_count_all, binning, bootstrap, seed, growing))
-        summed = counted.reduceByKey(np.add, counted.getNumPartitions(), int)
+        summed = counted.reduceByKey(_add_counts, counted.getNumPartitions(), int)
         results, growing = summed.map(partial(split, growing)).collect(), {}
         for number, arrays, tried in results:
             forest[number] = Tree(*arrays)
@@ -90,6 +91,7 @@ def _row_weights(bootstrap: bool) -> np.ndarray:
 def _count_all(
     binning: Binning, bootstrap: bool, seed: int, growing: _Growing, blocks: Iterable[Block]
 ) -> Iterator[tuple[int, np.ndarray]]:
+    settle_worker()
     blocks, weights = list(blocks), _row_weights(bootstrap)
     first_drawn = int(np.flatnonzero(weights)[0])
 
@@ -111,19 +113,22 @@ def _count(
     first, first_slots = size - len(tried), np.cumsum([numeric, *binning.category_counts])
     is_number = tried < numeric
     numbers = np.pad(is_number.sum(axis=1), (first, 0))
-    columns = np.pad(tried[:, : numbers.max()].T.astype(np.intp), ((0, 0), (first, 0)))
-    first_bins = (numbers.cumsum() - numbers) * BINS
+    ranks = numbers.max()
+    columns = np.pad((tried * is_number)[:, :ranks].T.astype(np.intp), ((0, 0), (first, 0)))
     keys = (np.arange(first, size)[:, None] * width + tried)[~is_number]
     counts_all = size * width <= _MOST_TABLE_ENTRIES
+    cell_type = np.int32 if size * max(width, BINS) < 2**31 else np.int64
 
-    lengths = size, numbers.sum() * BINS, size * width if counts_all else len(keys)
-    totals, bins, indicators = (np.zeros(length, np.int64) for length in lengths)
+    shapes = size, (ranks, size * BINS), size * width if counts_all else len(keys)
+    totals, bins, indicators = (np.zeros(shape, np.int64) for shape in shapes)
     for codes, rows, weights in bags:
         nodes = tree.leaves(codes, rows)
-        np.add.at(totals, nodes, weights)
+        if not counts_all:
+            np.add.at(totals, nodes, weights)
 
+        first_cells = nodes.astype(cell_type) * width
         for column, first_slot in zip(codes[numeric:], first_slots):
-            cells = nodes * width + pick(column, rows)
+            cells = first_cells + pick(column, rows)
             if counts_all:
                 np.add.at(indicators[first_slot:], cells, weights)
             elif len(keys):
@@ -131,12 +136,27 @@ def _count(
                 np.add.at(indicators, places, weights * (keys[places] == cells + first_slot))
 
         for rank, starts in enumerate(columns * codes.shape[1]):
-            kept = np.flatnonzero(pick(numbers > rank, nodes))
-            rows, nodes, weights = (pick(array, kept) for array in (rows, nodes, weights))
-            cells = pick(first_bins, nodes) + pick(codes, pick(starts, nodes) + rows)
-            np.add.at(bins[rank * BINS :], cells, weights)
-    packed = np.concatenate([totals[first:], bins, indicators[keys] if counts_all else indicators])
-    return np.stack([packed & ((1 << _COUNT_BITS) - 1), packed >> _COUNT_BITS])
+            # Most nodes try a first number, so counting the others' rows beats taking them out.
+            if rank:
+                kept = np.flatnonzero(pick(numbers > rank, nodes))
+                rows, nodes, weights = (pick(array, kept) for array in (rows, nodes, weights))
+            cells = nodes * BINS
+            cells += codes_at(codes, starts, nodes, rows)
+            np.add.at(bins[rank], cells, weights)
+
+    if counts_all:
+        # Every training row sets exactly one indicator of the first text input.
+        totals = indicators.reshape(size, width)[:, numeric : first_slots[1]].sum(axis=1)
+        indicators = indicators[keys]
+    tried_bins = bins.reshape(ranks, size, BINS).swapaxes(0, 1)[first:][is_number[:, :ranks]]
+    packed = np.concatenate([totals[first:], tried_bins.ravel(), indicators])
+    counts = np.stack([packed & ((1 << _COUNT_BITS) - 1), packed >> _COUNT_BITS])
+    # The counts of deep nodes are many but small, so they are shuffled in the narrowest type.
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
+def _add_counts(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.add(some, others, dtype=np.int64)
 
 
 def _candidates(

@@ -93,14 +93,17 @@ def train_from_raw(
     """
     spark = lines.sparkSession
     processed, model_folder = f"{folder}/processed", f"{folder}/model"
-    if saved_model_name(spark, f"{model_folder}/{BEST_MODEL}") is None:
-        table = build_feature_table(lines, processed, f"{folder}/warehouse")
-        with cached(read_feature_table(spark, table.location)) as features:
+    is_new = saved_model_name(spark, f"{model_folder}/{BEST_MODEL}") is None
+    if is_new:
+        build_feature_table(lines, processed, f"{folder}/warehouse")
+    features = read_feature_table(spark, f"{processed}/{FEATURE_TABLE_NAME}")
+    with cached(features, enabled=is_new):
+        if is_new:
             select_model(features, model_folder, settings)
+        labelled = split_labelled(features, settings.seed)
 
     model = TrainedModel.load(spark, f"{model_folder}/{BEST_MODEL}")
-    features = read_feature_table(spark, f"{processed}/{FEATURE_TABLE_NAME}")
-    return model.with_probability(split_labelled(features, settings.seed)).select(
+    return model.with_probability(labelled).select(
         "applicant_id", LABEL, "in_holdout", F.lit(model.name).alias("model_name"), "probability"
     )
 
