@@ -5,9 +5,13 @@ import weakref
 
 import numpy as np
 
-from thinfile.models import binning, forest
+from tests.borrowers import borrowers
+from tests.building import settings
+from thinfile.models import binning, boosting, forest
 from thinfile.models.binned_trees import Tree
 from thinfile.models.binning import BINS, Binning
+from thinfile.models.classifiers import TrainingSettings
+from thinfile.plans.training.preparation import prepare_experiment
 
 THREE_NUMBERS = Binning([list(range(BINS - 1))] * 3, [2, 5])
 
@@ -49,3 +53,33 @@ def test_small_forest_counts_are_shuffled_as_bytes_and_add_up_beyond_them():
     )
     assert counts.dtype == np.uint8
     assert forest._add_counts(counts, counts).tolist() == (2 * expected).tolist()
+
+
+def test_a_small_node_is_summed_exactly_in_few_joined_blocks(monkeypatch):
+    histograms, summed_rows = boosting._histograms, []
+
+    def logged_histograms(*arguments):
+        summed_rows.append(len(arguments[-1]))
+        return histograms(*arguments)
+
+    monkeypatch.setattr(boosting, "_histograms", logged_histograms)
+    monkeypatch.setattr(boosting, "settle_worker", lambda: None)
+    blocks = [random_block(number, 60_000) for number in range(10)]
+    stump = Tree(1, *np.array([[0, 0, 0], [28, 1, 1], [BINS, 0, 0], [1, 1, 2]]), np.zeros(3))
+    scored = [(block, np.zeros(60_000)) for block in blocks]
+    [sums] = boosting._tally(THREE_NUMBERS, 1, 0, 0, [], stump, np.array([2]), scored)
+
+    _, codes, labels = map(np.hstack, zip(*blocks))
+    in_node = codes[0] >= 28
+    for found, weights in zip(sums[:, 0], (in_node, in_node * (2 * labels - 1))):
+        assert found.tolist() == [x for column in codes for x in np.bincount(column, weights)]
+    assert len(summed_rows) == 2 and max(summed_rows) <= binning._BLOCK_ROWS
+
+
+def test_rows_keep_their_probabilities_when_batches_are_joined(spark, large_training, monkeypatch):
+    experiment = prepare_experiment(borrowers(spark, 500))
+    model = experiment.fit("boosted_trees", TrainingSettings(boosting_rounds=2))
+    at_once = sorted(experiment.predict(probability=model).collect())
+    monkeypatch.setattr(binning, "_BLOCK_ROWS", 100)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert sorted(experiment.predict(probability=model).collect()) == at_once

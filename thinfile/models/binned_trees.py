@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.risk import sigmoid
-from thinfile.models.binning import BINS, Binning, vector_entries
+from thinfile.models.binning import BINS, Binning, in_blocks, vector_entries
 from thinfile.sources import files
 from thinfile.sources.tables import small_frame
 
@@ -107,6 +107,14 @@ class Tree(NamedTuple):
         return reached
 
 
+def add_outputs(trees: Sequence[Tree], codes: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Each row's `total`, which is left as it is, plus the trees' outputs in their order."""
+    for tree in trees:
+        outputs = tree.outputs(codes)
+        total = np.add(outputs, total, out=outputs)
+    return total
+
+
 class Candidates(NamedTuple):
     """Possible splits: a node, counted within the last level, a cell, and the sums to its right.
 
@@ -177,9 +185,9 @@ class BinnedTrees:
         binning, trees = self.binning, self.trees
 
         @F.arrow_udf("double")
-        def summed_output(indices: pa.Array, values: pa.Array) -> pa.Array:
-            codes = binning.encode(indices, values)
-            return pa.array(sum(tree.outputs(codes) for tree in trees))
+        def summed_output(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for (codes,) in in_blocks([binning.encode(*entries)] for entries in batches):
+                yield pa.array(add_outputs(trees, codes, np.zeros(codes.shape[1])))
 
         total = summed_output(*vector_entries())
         return sigmoid(total) if self.is_boosted else total / len(trees)

@@ -150,6 +150,22 @@ def binned_rows(
         blocks.unpersist()
 
 
+def in_blocks(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[Sequence[np.ndarray]]:
+    """Join small parts, in order, up to the size of a block, so that they share the fixed costs.
+
+    A part is a few arrays that have the same rows along their last axis.
+    """
+    waiting, rows = [], 0
+    for part in parts:
+        if waiting and rows + part[0].shape[-1] > _BLOCK_ROWS:
+            yield [np.hstack(arrays) for arrays in zip(*waiting)]
+            waiting, rows = [], 0
+        waiting.append(part)
+        rows += part[0].shape[-1]
+    if waiting:
+        yield [np.hstack(arrays) for arrays in zip(*waiting)]
+
+
 def settle_worker() -> None:
     """Ready this task's Python worker for many short passes over blocks.
 

@@ -22,6 +22,7 @@ from thinfile.models.binned_trees import (
     Tree,
     above_each_bin,
     add_level,
+    add_outputs,
     pick,
 )
 from thinfile.models.binning import (
@@ -30,6 +31,7 @@ from thinfile.models.binning import (
     BinnedRows,
     Binning,
     Block,
+    in_blocks,
     row_draws,
     settle_worker,
     vector_entries,
@@ -48,9 +50,8 @@ _ROUNDS_PER_CACHE, _ROUNDS_PER_LINEAGE = 5, 50
 # Multiples of this add up exactly, so the order in which tasks finish cannot change a split.
 _RESIDUAL_STEP = 2.0**-16
 
-# Added to each residual, and more than twice a batch's sum of them, so one sum also counts rows.
+# Added to each residual, and more than twice a block's sum of them, so one sum also counts rows.
 _ONE_ROW = 2.0**20
-_BATCH_ROWS = 2**16
 
 # Beyond this many cells in all tasks' histograms together, executors add them up first.
 _MOST_GATHERED_CELLS = 2**21
@@ -183,14 +184,14 @@ def _tally(
     def weigh(codes: np.ndarray, labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
         residuals = (2 * labels - 1).astype(np.float32)
         if done:
-            log_odds = _add_outputs(unapplied, codes, log_odds).astype(np.float32)
+            log_odds = add_outputs(unapplied, codes, log_odds).astype(np.float32)
             residuals = 4 * residuals / (1 + np.exp(residuals * log_odds))
             residuals = np.rint(residuals / _RESIDUAL_STEP) * _RESIDUAL_STEP
         return residuals.astype(float) + _ONE_ROW
 
     sums = np.zeros((2, len(nodes), sum(binning.sizes)))
     if tree.depth:
-        for places, codes, labels, log_odds in _batches(starmap(rows_in_nodes, blocks)):
+        for places, codes, labels, log_odds in in_blocks(starmap(rows_in_nodes, blocks)):
             sums += _histograms(binning, len(nodes), places, codes, weigh(codes, labels, log_odds))
     else:
         # The root has most rows, so giving the others no weight beats taking them out.
@@ -201,18 +202,6 @@ def _tally(
     yield sums
 
 
-def _batches(parts: Iterable[_Rows]) -> Iterator[_Rows]:
-    """Join the few rows that small nodes have in each block, which then share the fixed costs."""
-    waiting: list[_Rows] = []
-    for part in parts:
-        if waiting and sum(len(rows[0]) for rows in (*waiting, part)) > _BATCH_ROWS:
-            yield [np.hstack(arrays) for arrays in zip(*waiting)]
-            waiting = []
-        waiting.append(part)
-    if waiting:
-        yield [np.hstack(arrays) for arrays in zip(*waiting)]
-
-
 def _histograms(
     binning: Binning, nodes: int, places: np.ndarray, codes: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
@@ -236,14 +225,7 @@ def _histograms(
 
 def _apply(trees: Sequence[Tree], scored: _Scored) -> _Scored:
     block, log_odds = scored
-    return block, _add_outputs(trees, block[1], log_odds)
-
-
-def _add_outputs(trees: Sequence[Tree], codes: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
-    for tree in trees:
-        outputs = tree.outputs(codes)
-        log_odds = np.add(outputs, log_odds, out=outputs)
-    return log_odds
+    return block, add_outputs(trees, block[1], log_odds)
 
 
 def _unweighted(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
