@@ -11,7 +11,7 @@ from tests.building import VALID_INPUTS, csv_line, settings, table
 from thinfile import schema
 from thinfile.functions.csv_text import split_cells
 from thinfile.functions.numbers import finite, read_number, whole
-from thinfile.operators.parsing import parse_requests
+from thinfile.operators.parsing import parse_headed_lines, parse_requests
 from thinfile.plans.intake.requests import validate_requests
 from thinfile.sources.tables import small_frame
 
@@ -67,6 +67,27 @@ def test_very_long_lines_are_split_whole(spark):
     assert [row[0] for row in rows.select(split_cells(F.col("line"))).collect()] == [cells, None]
 
 
+def test_extra_cells_of_whole_and_odd_lines(spark):
+    expected = {
+        (1, 1, 'note,age,,"a,b",age'): (True, ["note=note", "=", "a,b=a,b", "age=age"]),
+        (1, 2, '"x ""y""",30,z,,31'): (True, ['note=x "y"', "=z", "a,b=", "age=31"]),
+        (1, 3, "x,30,z"): (False, ["note=x", "=z", None, None]),
+        (1, 4, "x,30,z,w,31,more"): (False, ["note=x", "=z", "a,b=w", "age=31", None]),
+        (1, 5, ""): (False, ["note=", None, None, None]),
+        (1, 6, 'x",30,z,w,31'): (None, None),
+        (1, 7, None): (None, None),
+        (2, 1, "age"): (True, []),
+        (3, 1, '"age'): (None, None),
+        (3, 2, "30"): (None, None),
+        (4, 2, "30"): (None, None),
+        (None, 1, "age"): (None, None),
+    }
+    lines = small_frame(spark, [*expected] * 2, "upload_id bigint, line_no int, csv_line string")
+    rows = parse_headed_lines(lines, [schema.AGE]).collect()
+    assert len(rows) == len(expected)
+    assert {row[:3]: (row.fits_header, row.extra_cells) for row in rows} == expected
+
+
 def test_payload_verdicts(spark):
     unreadable = [None, "", " ", "null", "12", '"text"', "[]", f"[{GOOD}]", GOOD[:-1], GOOD + "x"]
     unreadable += [GOOD + "]", GOOD + GOOD, f"{GOOD},{GOOD}", GOOD + ',{"seal":"1"}]']

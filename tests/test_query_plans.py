@@ -5,6 +5,7 @@ import re
 import pytest
 
 from thinfile.operators.ordering import top_rows
+from thinfile.plans.scoring.uploads import parse_uploads
 from thinfile.queries import QUERIES
 from thinfile.sources.tables import read_table
 
@@ -63,6 +64,16 @@ def test_a_payload_is_parsed_once_however_many_rules_are_checked(plan_of):
     assert plan_of(QUERIES["request_validation"]).count("from_json(ArrayType") == 1
 
 
+def test_extra_cells_are_found_without_searching_the_header_for_each_line(plan_of):
+    def extras(spark, data_dir):
+        parsed = parse_uploads(read_table(spark, data_dir, "upload_lines"))
+        return parsed.select("fits_header", "extra_cells")
+
+    work_per_line = plan_of(extras).rpartition("BroadcastHashJoin")[2]
+    assert "extra_cells" in work_per_line
+    assert not re.search(r"\bheader#|array_contains", work_per_line)
+
+
 def test_scans_read_only_what_is_needed_and_filter_at_the_source(plan_of):
     columns = "occupation:string,savings_ratio:double,payment_delay_days:int"
     assert f"ReadSchema: struct<{columns}>" in plan_of(QUERIES["occupation_stats"])

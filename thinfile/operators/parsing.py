@@ -80,15 +80,23 @@ def parse_headed_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         F.col("cells").alias("header"),
         column_positions(F.col("cells"), names).alias("positions"),
     )
-    split = with_cells(Lookup(headers, ["upload_id"]).join(lines.distinct()))
+    # Spark interprets lambdas cell by cell, so the extra columns are picked out once per header.
+    extras = F.array_except(F.transform("header", lambda _, place: place), "positions")
+    layout = {
+        "header_size": F.array_size("header"),
+        "extra_positions": extras,
+        "extra_labels": F.transform(extras, lambda n: F.concat(F.get("header", n), F.lit("="))),
+    }
+    split = with_cells(Lookup(headers.withColumns(layout), ["upload_id"]).join(lines.distinct()))
     typed = with_typed_cells(split, {name: F.col("positions")[n] for n, name in enumerate(names)})
-    pairs = F.zip_with("header", "cells", lambda name, cell: F.concat(name, F.lit("="), cell))
-    return typed.withColumns(
-        {
-            "fits_header": F.array_size("cells") == F.array_size("header"),
-            "extra_cells": F.filter(pairs, lambda _, place: ~F.array_contains("positions", place)),
-        }
+    pairs = F.zip_with(
+        "extra_labels", "extra_positions", lambda label, n: F.concat(label, F.get("cells", n))
     )
+    surplus = F.array_size("cells") - F.col("header_size")
+    nameless = F.array_repeat(F.lit(None).cast("string"), surplus)
+    return typed.withColumns(
+        {"fits_header": surplus == 0, "extra_cells": F.concat(pairs, nameless)}
+    ).drop(*layout)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
