@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from tests.building import applicant, table
 from tests.comparing import assert_same_rows
 from thinfile.operators.isotonic import with_isotonic_rate
+from thinfile.operators.latest import latest_per_key
 from thinfile.operators.lookup import Lookup, find_hot_keys, salted_join
 from thinfile.operators.neighbours import nearest_neighbours
 from thinfile.operators.ordering import (
     contenders,
+    into_slices,
     number_rows,
     top_rows,
     with_previous,
@@ -66,6 +68,39 @@ def test_ordered_operators_equal_window_functions(skewed, by):
         assert_same_rows(with_previous(skewed, value, by=by, order=order), expected)
 
 
+@pytest.mark.parametrize("size", [0, 10, 3000])
+def test_a_chain_on_shared_slices_equals_window_functions(skewed, size):
+    numbers = {"key": F.crc32("key"), "time": F.nullif(F.floor(F.col("id") / 3), F.lit(2))}
+    rows = skewed.where(F.col("id") < size).withColumns(numbers)
+    latest = partial(latest_per_key, version=["id"])
+    sliced, cut = into_slices(rows, by="key", order=F.col("time"), one_per_key=latest)
+    layout = {"by": ["key"], "order": ["time"], "cut": cut}
+    chained = with_running_totals(with_previous(sliced, "mark", **layout), ["id"], **layout)
+
+    group = Window.partitionBy("key")
+    earlier = group.orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    expected = latest(rows, ["key", "time"]).withColumns(
+        {
+            "previous": F.last("mark", ignorenulls=True).over(earlier),
+            "id_so_far": F.sum("id").over(group.orderBy("time")),
+            "id_total": F.sum("id").over(group),
+        }
+    )
+    assert_same_rows(chained.select(*expected.columns), expected)
+
+
+def test_shared_slices_split_a_hot_group_and_thin_out_a_flood_of_ties(spark):
+    rows = spark.range(9000).selectExpr(
+        "id", "if(id < 6000, id % 2, id) AS key", "if(id % 2 = 0, id, 0) AS time"
+    )
+    latest = partial(latest_per_key, version=["id"])
+    _, cut = into_slices(rows, by="key", order=F.col("time"), one_per_key=latest)
+    hot_slices = Counter(row["_slice"] for row in cut.where("key = 0").collect())
+    assert hot_slices.total() == 3000 and max(hot_slices.values()) < 1000
+    assert [row.id for row in cut.where("key = 1").collect()] == [5999]
+    assert cut.where("key > 1").count() < 20
+
+
 @pytest.mark.parametrize("count", [2, 1200])
 def test_top_rows_for_small_and_large_counts(skewed, count):
     rank = F.row_number().over(Window.partitionBy("key").orderBy("id"))

applicant_version_history: merge in one shuffle

Symptom: Building the history from 18 MB of input wrote 137 MB of shuffle and read 177 MB.
Evidence: A merge moved whole records six times: twice to settle ties, then a range and a window shuffle each for the end of the period and the version number; range sampling read two of those again.
Fix: The new into_slices cuts only timelines that hold a sampled border, then shuffles and sorts once for latest_per_key, with_previous and with_running_totals together; long timelines are still split, and floods of copies are still combined before they move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 601 -> 487 s, shuffle 2.65 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.93 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1863 -> 1470 s, shuffle 18.22 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 5.52 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 690 -> 460 s, shuffle 2.65 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.93 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -10,15 +10,15 @@ In all of them `order` must leave no ties within a group, and an empty `by` mean
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thinfile.functions.search import constant_array
+from thinfile.functions.search import borders_passed, constant_array
 from thinfile.operators.lookup import Lookup
-from thinfile.workspace import freeze
+from thinfile.workspace import freeze, shuffle_tasks
 
 Order = Sequence[Column | str]
 
@@ -26,6 +26,10 @@ _GROUP, _SLICE, _POSITION = "_group", "_slice", "_position"
 _HEATS_PER_PLACE = 8
 _IDS_PER_PARTITION = 2**33
 
+# Slices that are dealt out by their hash spread evenly only if each task gets several.
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 25
+
 
 def number_rows(rows: DataFrame, *, by: Sequence[str], order: Order) -> DataFrame:
     """Add `rank`, from 1 within each group, and `group_rows`, the size of the group."""
@@ -57,11 +61,54 @@ def number_in_place(frozen: DataFrame) -> tuple[Column, int]:
     return constant_array(offsets, "bigint")[F.spark_partition_id()] + within_partition, offsets[-1]
 
 
+def into_slices(
+    rows: DataFrame,
+    *,
+    by: str,
+    order: Column,
+    one_per_key: Callable[[DataFrame, Sequence[str]], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """Shuffle and sort rows once for a whole chain of `with_previous` and `with_running_totals`.
+
+    `by` and the ascending `order` are whole numbers. Rows may tie in them, as `one_per_key`
+    aggregates rows to one for each value of the columns that it is given.
+
+    Only groups that hold a slice border are cut, into slices of their own. All others stay whole
+    and need no carry. Returns all rows, and the `cut` groups' rows, from which carries are taken.
+    The columns that the chain reads must therefore be in `rows` already.
+    """
+    frozen = freeze(rows)
+    place = F.struct(F.col(by).cast("bigint").alias("key"), order.cast("bigint").alias("position"))
+    borders = _sample_borders(frozen, place)
+    cut_keys = sorted({border["key"] for border in borders} - {None})
+    is_cut = F.col(by).isNull() | F.col(by).isin(cut_keys)
+    # The number goes up at every border and with every cut group, so no two groups share a slice.
+    border_no = borders_passed(place, borders, "struct<key: bigint, position: bigint>")
+    slice_no = border_no + borders_passed(F.col(by), cut_keys, "bigint")
+
+    def without_ties(sliced: DataFrame) -> DataFrame:
+        placed = sliced.withColumns({_GROUP: F.col(by), _POSITION: order})
+        return one_per_key(placed, [_GROUP, _SLICE, _POSITION])
+
+    # A flood of ties gets its group cut, and so is thinned out before it would meet in one task.
+    cut = freeze(without_ties(frozen.where(is_cut).withColumn(_SLICE, slice_no)))
+    both = frozen.where(~is_cut).unionByName(cut.drop(_GROUP, _POSITION), allowMissingColumns=True)
+    return without_ties(both.repartition(by, _SLICE)), cut
+
+
 def with_running_totals(
-    rows: DataFrame, amounts: Sequence[str], *, by: Sequence[str], order: Order
+    rows: DataFrame,
+    amounts: Sequence[str],
+    *,
+    by: Sequence[str],
+    order: Order,
+    cut: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `<amount>_so_far`, including the row itself, and the group's `<amount>_total`."""
-    sliced = _slices(rows, by, order)
+    """Add `<amount>_so_far`, including the row itself, and the group's `<amount>_total`.
+
+    Rows from `into_slices` come with their `cut`, and are not shuffled again.
+    """
+    sliced, cut, run_key = _layout(rows, by, order, cut)
     group = Window.partitionBy(_GROUP)
     run = Window.partitionBy(_GROUP, _SLICE)
     up_to_row = run.orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -76,29 +123,31 @@ def with_running_totals(
 
     # Only the first and the last group of a slice can reach beyond it: two rows a slice at most.
     crossing = (
-        sliced.groupBy(_GROUP, _SLICE)
+        cut.groupBy(_GROUP, _SLICE)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .withColumns({**carried, "_slices": F.count("*").over(group)})
         .where(F.col("_slices") > 1)
-        .select(_GROUP, _SLICE, *carried)
+        .select(*run_key, *carried)
     )
-    joined = sliced.join(F.broadcast(crossing), [_GROUP, _SLICE], "left")
+    joined = sliced.join(F.broadcast(crossing), run_key, "left")
     return joined.withColumns(totals).select(*rows.columns, *totals)
 
 
-def with_previous(rows: DataFrame, value: str, *, by: Sequence[str], order: Order) -> DataFrame:
+def with_previous(
+    rows: DataFrame, value: str, *, by: Sequence[str], order: Order, cut: DataFrame | None = None
+) -> DataFrame:
     """Add `previous`: the last non-null `value` among the group's earlier rows.
 
     If every row has a value this is `lag`. Over a union of versions, which have a value, and
-    events, which have none, it is an as-of join.
+    events, which have none, it is an as-of join. `cut` is as in `with_running_totals`.
     """
-    sliced = _slices(rows, by, order)
+    sliced, cut, run_key = _layout(rows, by, order, cut)
 
     # A slice opens with the one group that may need a value from before, and closes with the one
     # value that later slices may need.
     opening = F.struct(F.lit(False).alias("_closes"), _GROUP, F.lit(None).alias(value))
     closing = F.struct(F.lit(True).alias("_closes"), _GROUP, value)
-    borders = sliced.groupBy(_SLICE).agg(
+    borders = cut.groupBy(_SLICE).agg(
         F.min_by(opening, _POSITION).alias("opening"),
         F.max_by(closing, F.when(F.col(value).isNotNull(), F.col(_POSITION))).alias("closing"),
     )
@@ -107,14 +156,14 @@ def with_previous(rows: DataFrame, value: str, *, by: Sequence[str], order: Orde
         borders.select(_SLICE, F.inline(F.array("opening", "closing")))
         .withColumn("_carried", F.last(value, ignorenulls=True).over(across_slices))
         .where(~F.col("_closes"))
-        .select(_GROUP, _SLICE, "_carried")
+        .select(*run_key, "_carried")
     )
 
     run = Window.partitionBy(_GROUP, _SLICE).orderBy(_POSITION)
     in_slice = F.last(value, ignorenulls=True).over(run.rowsBetween(Window.unboundedPreceding, -1))
     return (
         sliced.withColumn("previous", in_slice)
-        .join(F.broadcast(one_per_slice), [_GROUP, _SLICE], "left")
+        .join(F.broadcast(one_per_slice), run_key, "left")
         .select(*rows.columns, F.coalesce("previous", "_carried").alias("previous"))
     )
 
@@ -162,6 +211,24 @@ def _slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return freeze(ordered.withColumns(layout))
 
 
+def _layout(
+    rows: DataFrame, by: Sequence[str], order: Order, cut: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The sliced rows, those whose group may cross a border, and the key of their carries."""
+    if cut is not None:
+        return rows, cut, [_SLICE]
+    sliced = _slices(rows, by, order)
+    return sliced, sliced, [_GROUP, _SLICE]
+
+
+def _sample_borders(frozen: DataFrame, place: Column) -> list[dict]:
+    """Ascending values of a struct that divide the rows about evenly. No result depends on them."""
+    wanted = shuffle_tasks(frozen.sparkSession) * _SLICES_PER_TASK * _SAMPLES_PER_SLICE
+    sample = frozen.sample(wanted / max(wanted, frozen.count()), seed=0)
+    in_order = sample.agg(F.sort_array(F.collect_list(place))).first()[0]
+    return [border.asDict() for border in in_order[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
+
+
 def _run_offsets(rows: DataFrame, by: str, run: str, position: str) -> DataFrame:
     """For each run, what turns its positions into ranks, and the size of its group."""
     runs = rows.groupBy(by, run).agg(F.count("*").alias("run_rows"), F.max(position).alias("end"))

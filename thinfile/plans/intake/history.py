@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.operators.latest import latest_per_key
-from thinfile.operators.ordering import with_previous, with_running_totals
+from thinfile.operators.ordering import into_slices, with_previous, with_running_totals
 from thinfile.plans.intake.updates import as_first_versions
 from thinfile.schema import RECORD_COLUMNS
 from thinfile.sources.keyed_table import KeyedTable
@@ -37,15 +39,20 @@ class VersionHistory:
 
     def merge(self, updates: DataFrame) -> None:
         """Fit updates into their applicants' timelines. At one instant, the highest id counts."""
-        arrived = freeze(latest_per_key(_as_events(updates), _EVENT, ["update_id"]))
+        arrived = freeze(_as_events(updates))
         known = self._table.rows_for(arrived, by=_APPLICANT)
         both = known.unionByName(arrived, allowMissingColumns=True)
-        events = latest_per_key(both, _EVENT, ["update_id", "version_no"])
-
-        followed = with_previous(events, "valid_from", by=_APPLICANT, order=[F.desc("instant")])
-        versions = followed.withColumn("versions", (~F.col("is_deleted")).cast("long"))
-        counted = with_running_totals(versions, ["versions"], by=_APPLICANT, order=["instant"])
-        period = {"version_no": F.col("versions_so_far"), "valid_to": F.col("previous")}
+        versions = both.withColumn("versions", F.when(~F.col("is_deleted"), 1).otherwise(0))
+
+        # Every step reads a timeline from its newest event back, so that they share one shuffle.
+        backwards = F.bitwise_not("instant")
+        latest = partial(latest_per_key, version=["update_id", "version_no"])
+        events, cut = into_slices(versions, by="applicant_id", order=backwards, one_per_key=latest)
+        timeline = {"by": _APPLICANT, "order": [backwards], "cut": cut}
+        followed = with_previous(events, "valid_from", **timeline)
+        counted = with_running_totals(followed, ["versions"], **timeline)
+        later = F.col("versions_so_far") - F.col("versions")
+        period = {"version_no": F.col("versions_total") - later, "valid_to": F.col("previous")}
         is_same = F.struct(*period) == F.struct(*period.values())
         self._table.upsert(counted.where(~is_same).withColumns(period).select(*known.columns))
 
