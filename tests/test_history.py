@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import NEW_YEAR, applicant, table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, expected_table
 from thinfile.plans.intake.history import VersionHistory, extend_history
 from thinfile.sources.keyed_table import KeyedTable
 from thinfile.sources.tables import read_table, small_frame
@@ -64,3 +64,13 @@ def test_a_merge_settles_ties_periods_and_numbers_after_one_shuffle_and_sort(
     last_stage = capsys.readouterr().out.partition("Exchange")[0]
     assert all(step in last_stage for step in ("max_by(", "last(valid_from", "sum(versions"))
     assert last_stage.count("Sort [") == 1
+
+
+def test_the_changes_of_one_merge_are_read_without_a_shuffle(spark, small_data, started, capsys):
+    updates = read_table(spark, small_data, "applicant_updates")
+    started.merge(updates.where("update_id % 2 = 0"))
+    started.read().explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+    started.merge(updates.where("update_id % 2 = 1"))
+    assert_same_rows(started.read(), expected_table("applicant_version_history", small_data))

applicant_version_history: read changes in place

Symptom: Reading the stored history back caused 24 of the query's remaining 44 MB of shuffle.
Evidence: KeyedTable.read grouped the changes by key twice, once for the keys and once for the records, and got the same 249,482 rows out, since a merge writes each key once.
Fix: read takes a unique flag for callers whose upserts cannot repeat a key and then scans a single load of changes directly; several loads, and all other callers, are grouped as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 601 -> 487 s, shuffle 2.65 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.93 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1863 -> 1470 s, shuffle 18.22 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 5.52 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 690 -> 460 s, shuffle 2.65 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.93 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -58,7 +58,7 @@ class VersionHistory:
 
     def read(self) -> DataFrame:
         """One row per version. A period includes its start, and a null leaves that end open."""
-        versions = self._table.read().where(~F.col("is_deleted"))
+        versions = self._table.read(unique=True).where(~F.col("is_deleted"))
         return versions.select(
             "applicant_id", "version_no", "update_id", "valid_from", "valid_to", *RECORD_COLUMNS
         )

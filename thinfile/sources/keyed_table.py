@@ -35,12 +35,19 @@ class KeyedTable:
         """Whether any upsert has taken effect."""
         return self.version > 0
 
-    def read(self) -> DataFrame:
-        """The current row of every key. The oldest load, which is most of them, is not shuffled."""
+    def read(self, *, unique: bool = False) -> DataFrame:
+        """The current row of every key.
+
+        The oldest load, which is most of them, is not shuffled unless the changed keys are too many
+        to broadcast. Pass `unique` if it is certain that no later upsert repeated a key. A single
+        load of changes then needs no shuffle either.
+        """
         state = self._loads.state()
         rows = self._loads.read(state, slice(1))
         if state["loads"][1:]:
-            changes = self._newest(self._loads.read(state, slice(1, None)))
+            changes = self._loads.read(state, slice(1, None))
+            if state["loads"][2:] or not unique:
+                changes = self._newest(changes)
             changed_keys = Lookup(changes.select(*self.key), self.key)
             rows = changed_keys.join(rows, "left_anti", unique=True).unionByName(changes)
         return rows.drop(_VERSION)
