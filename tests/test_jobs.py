@@ -124,6 +124,26 @@ def test_uploads_are_exported_in_headed_parts_and_logged_once(spark, scorecard,
     assert sorted(row.source_line for row in log.read().collect()) == [3, 4, 5, 6, 7]
 
 
+def test_each_exported_part_has_one_header_whatever_else_was_uploaded(spark, scorecard, tmp_path):
+    header, good = csv_line(schema.INPUTS), csv_line(VALID_INPUTS.values())
+    # The broken line and the second spelling of a header are made up for the test.
+    rows = [(1, 9, good), (1, 1, header), (1, 2, None), (1, 3, ""), (1, 5, good), (1, None, good)]
+    rows += [(2, 1, header), (2, 2, '"broken'), (3, 2, good), (None, 1, header), (None, 2, good)]
+    rows += [(4, 1, header), (4, 1, header.replace("age", '"age"')), (4, 2, good)]
+    records = [dict(zip(("upload_id", "line_no", "csv_line"), row)) for row in rows]
+    log = PredictionLog(spark, f"{tmp_path}/log")
+    for batch in ([], records * 2):
+        score_uploads(table(spark, "upload_lines", batch), scorecard, str(tmp_path), log, 5)
+
+    manifest = export_manifest(spark, str(tmp_path)).read()
+    assert dict(manifest.select("upload_id", "scored_lines").collect()) == {1: 2, 4: 2}
+    parts = sorted(tmp_path.glob("scored_uploads/*/*/*/part-*"))
+    folders = ["/".join(part.parts[-3:-1]) for part in parts]
+    assert folders == ["upload_id=1/part=1", "upload_id=4/part=0"]
+    for part in parts:
+        assert [row["age"] for row in csv.DictReader(part.read_text().splitlines())] == ["30", "30"]
+
+
 def test_the_log_only_grows_and_survives_an_interruption(awkward, scorecard, tmp_path, monkeypatch):
     history, requests = awkward("prediction_history"), awkward("score_requests")
     early = extend_log(history, requests.where("request_id > 200"), scorecard, str(tmp_path))

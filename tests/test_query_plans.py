@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from thinfile.operators.ordering import top_rows
 from thinfile.plans.scoring.uploads import parse_uploads
@@ -74,6 +75,13 @@ def test_extra_cells_are_found_without_searching_the_header_for_each_line(plan_o
     assert not re.search(r"\bheader#|array_contains", work_per_line)
 
 
+def test_exported_lines_are_sorted_without_their_header(spark, small_data, monkeypatch, capsys):
+    monkeypatch.setattr(DataFrameWriter, "text", lambda writer, _: writer._df.explain())
+    QUERIES["upload_batch_scoring"](spark, small_data)
+    after_shuffle = capsys.readouterr().out.partition("Exchange")[0]
+    assert "Sort" in after_shuffle and not re.search("Window|header_line", after_shuffle)
+
+
 def test_scans_read_only_what_is_needed_and_filter_at_the_source(plan_of):
     columns = "occupation:string,savings_ratio:double,payment_delay_days:int"
     assert f"ReadSchema: struct<{columns}>" in plan_of(QUERIES["occupation_stats"])

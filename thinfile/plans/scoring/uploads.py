@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.risk import RESULT_COLUMNS
@@ -67,22 +67,24 @@ def export_uploads(scored: DataFrame, folder: str, part_lines: int) -> None:
     `export_manifest` names it, so each task may move its own files into place as it ends.
     """
     spark, export = scored.sparkSession, files.new_folder(f"{folder}/scored_uploads", "run")
-    in_part = Window.partitionBy("upload_id", "part").orderBy("line_no")
+    in_parts = scored.withColumn("part", F.floor(F.col("line_no") / part_lines))
+    parts = freeze(in_parts.groupBy("upload_id", "part", "header_line").count())
     header = F.concat_ws(",", "header_line", *map(F.lit, RESULT_COLUMNS))
     line = F.concat_ws(",", "csv_line", *RESULT_COLUMNS)
-    text = F.concat_ws("\n", F.when(F.row_number().over(in_part) == 1, header), line)
+    # A header is often longer than a line, so it travels once per part, as a row that sorts first.
+    first_lines = parts.dropDuplicates(["upload_id", "part"]).withColumn("line_no", F.lit(1))
     # The cost lies in the number of files, so Spark is kept from merging tasks that have few bytes.
     (
-        scored.withColumn("part", F.floor(F.col("line_no") / part_lines))
+        in_parts.select("upload_id", "part", "line_no", line)
+        .union(first_lines.select("upload_id", "part", "line_no", header))
         .repartition(shuffle_tasks(spark), "upload_id", "part")
-        .select("upload_id", "part", "line_no", text)
         .sortWithinPartitions("upload_id", "part", "line_no")
         .drop("line_no")
         .write.partitionBy("upload_id", "part")
         .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .text(export)
     )
-    sizes = scored.groupBy("upload_id").agg(F.count("*").alias("scored_lines"))
+    sizes = parts.groupBy("upload_id").agg(F.sum("count").alias("scored_lines"))
     location = F.concat(F.lit(f"{export}/upload_id="), "upload_id")
     export_manifest(spark, folder).upsert(sizes.withColumn("location", location))
 
