@@ -18,7 +18,7 @@ from thinfile.sources.append_table import AppendTable
 from thinfile.sources.csv_files import read_applicant_lines, read_csv, write_csv
 from thinfile.sources.journal import Journal
 from thinfile.sources.keyed_table import KeyedTable
-from thinfile.sources.loads import FILE_ROWS_SETTING
+from thinfile.sources.loads import FILE_ROWS_SETTING, Loads
 from thinfile.sources.tables import read_table, small_frame
 from thinfile.workspace import new_run_folder, shared_folder
 
@@ -157,6 +157,26 @@ def test_a_lookup_reads_only_the_files_of_its_keys(spark, tmp_path):
     assert len(found.inputFiles()) == 3 and len(stored.read().inputFiles()) > 20
 
 
+def test_a_large_load_is_sorted_and_rid_of_repeats_in_one_shuffle(
+    spark, tmp_path, monkeypatch, capsys
+):
+    rows = spark.range(300).select(F.nullif("id", F.lit(0)).alias("id"), F.lit("a").alias("value"))
+    stored, write = KeyedTable(spark, str(tmp_path), ["id"]), Loads._write
+    stored.upsert(rows.union(rows).repartition(2))
+
+    def explain_and_write(loads, written, kind):
+        written.explain()
+        return write(loads, written, kind)
+
+    monkeypatch.setattr(Loads, "_write", explain_and_write)
+    with settings(spark, {FILE_ROWS_SETTING: "200"}):
+        found = stored.rows_for(spark.range(7, 8))
+    plan = capsys.readouterr().out
+    assert len(found.inputFiles()) == found.count() == 1
+    assert stored.read().count() == 300 and set(stored.read().collect()) == set(rows.collect())
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
 def test_only_folders_made_in_this_run_can_be_discarded(spark, tmp_path):
     (tmp_path / "earlier").mkdir()
     files.discard(spark, str(tmp_path / "earlier"))

applicant_version_history: sort a large load once

Symptom: Once the starting history exceeds spark.thinfile.rowsPerFile, laying it out in sorted files causes more shuffle than the merge itself.
Evidence: The load was shuffled by hash to keep the newest row per key, that shuffle was read twice for range sampling, and every row was then shuffled again by range.
Fix: A keyed table now range-partitions a single load with a whole-number key first and drops repeated keys within that same shuffle and sort; merges of several loads are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 601 -> 487 s, shuffle 2.65 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.93 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1863 -> 1470 s, shuffle 18.22 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 5.52 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 690 -> 460 s, shuffle 2.65 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.93 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -24,7 +24,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str]) -> None:
         self.key = list(key)
-        self._loads = Loads(spark, location, key, self._newest)
+        self._loads = Loads(spark, location, key, self._newest, reduces_by_key=True)
 
     @property
     def version(self) -> int:

@@ -44,13 +44,15 @@ class _File(NamedTuple):
 class Loads:
     """The loads at `location`, searched by the first column of `key`, with one writer at a time.
 
-    `reduce` gets the rows of loads that are being merged, and may leave out obsolete ones.
+    `reduce` gets the rows of loads that are being merged, and may leave out obsolete ones. Set
+    `reduces_by_key` if it only groups by `key`, so that it can share a shuffle with the sorting.
     """
 
     spark: SparkSession
     location: str
     key: Sequence[str]
     reduce: Callable[[DataFrame], DataFrame] | None = None
+    reduces_by_key: bool = False
 
     def state(self) -> State:
         """The current `loads`, oldest first, the number of `writes`, and the last `batch_id`."""
@@ -102,9 +104,8 @@ class Loads:
         if first is None:
             return state
         rows = self.read(state, slice(first, None))
-        rows = self.reduce(rows) if self.reduce else rows
-        order, parts = [self._position(rows), *self.key], sum(sizes[first:]) // file_rows + 1
-        in_order = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        parts = sum(sizes[first:]) // file_rows + 1
+        in_order = self._reduce_and_sort(rows, parts, is_one_load=first == len(loads) - 1)
         merged = [*loads[:first], self._write(in_order, "sorted")]
         self._journal.advance(state, loads=merged, replaced=loads[first:])
         # Replaced loads outlast one more merge, for the sake of readers that are under way.
@@ -112,6 +113,16 @@ class Loads:
             files.discard(self.spark, f"{self.location}/{load}")
         return self._merge_if_due()
 
+    def _reduce_and_sort(self, rows: DataFrame, parts: int, *, is_one_load: bool) -> DataFrame:
+        is_in_key_order = isinstance(rows.schema[self.key[0]].dataType, T.IntegralType)
+        if self.reduces_by_key and is_one_load and is_in_key_order:
+            # A load on its own hardly shrinks, so reducing it first would only add a shuffle.
+            ranges = rows.repartitionByRange(parts, *self.key)
+            return self.reduce(ranges).sortWithinPartitions(*self.key)
+        rows = self.reduce(rows) if self.reduce else rows
+        order = [self._position(rows), *self.key]
+        return rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+
     def _write(self, rows: DataFrame, kind: str) -> str:
         folder = files.new_folder(self.location, kind)
         rows.write.parquet(folder)
